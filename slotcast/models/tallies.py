@@ -1,0 +1,60 @@
+"""Sums that tasks compute over their own rows and that Spark adds up.
+
+Quantiles come from exact counts of values rounded to a few significant bits. Unlike a sampling
+sketch, these don't depend on the order or partitioning of the rows, and so neither does a model.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+_CODE_BITS = 33
+_ZERO_CODE = 1 << 32
+_FLOAT_BITS = 24
+
+
+class Tally(NamedTuple):
+    """``amounts`` for the ascending ``cells``; without cells, for every position of an array."""
+
+    amounts: np.ndarray
+    cells: np.ndarray | None = None
+
+    def plus(self, other: "Tally") -> "Tally":
+        """The tally of both sets of rows."""
+        if self.cells is None:
+            return Tally(self.amounts + other.amounts)
+        cells, position = np.unique(np.concatenate([self.cells, other.cells]), return_inverse=True)
+        amounts = np.bincount(position, np.concatenate([self.amounts, other.amounts]), len(cells))
+        return Tally(amounts, cells)
+
+
+def count_values(groups: np.ndarray, values: np.ndarray, bits: int) -> Tally:
+    """Count each group's values after rounding them to ``bits`` significant bits."""
+    step = 1 << (_FLOAT_BITS - bits)
+    magnitude = np.abs(values).astype(np.float32).view(np.int32).astype(np.int64)
+    rounded = (magnitude + step // 2) & -step
+    codes = _ZERO_CODE + np.where(values < 0, -rounded, rounded)
+    cells, counts = np.unique((groups << _CODE_BITS) + codes, return_counts=True)
+    return Tally(counts.astype(float), cells)
+
+
+def counted_values(tally: Tally) -> tuple[np.ndarray, np.ndarray]:
+    """The group and the value behind each cell of ``count_values``, ascending by both."""
+    codes = (tally.cells & ((1 << _CODE_BITS) - 1)) - _ZERO_CODE
+    values = np.sign(codes) * np.abs(codes).astype(np.int32).view(np.float32)
+    return tally.cells >> _CODE_BITS, values
+
+
+def medians(tally: Tally, group_count: int) -> np.ndarray:
+    """Each group's median from ``count_values``; 0 for an empty group."""
+    groups, values = counted_values(tally)
+    sizes = np.bincount(groups, tally.amounts, group_count)
+    filled = sizes > 0
+    before, running = (np.cumsum(sizes) - sizes)[filled], np.cumsum(tally.amounts)
+    low, high = (
+        values[np.searchsorted(running, before + rank)]
+        for rank in ((sizes[filled] + 1) // 2, sizes[filled] // 2 + 1)
+    )
+    result = np.zeros(group_count)
+    result[filled] = (low + high) / 2
+    return result

@@ -1,14 +1,17 @@
 """Statistics over the last values of an array that holds a series' recent past, oldest first.
 
-NaN marks a missing value in such an array. A statistic is null unless all its values exist.
+NaN marks a missing value in such an array and spreads through the arithmetic, so a statistic is
+null unless all its values exist. No lambda is used, since Spark cannot compile those.
 """
 
-from slotcast.functions.measures import finite, not_nan
+from itertools import combinations
+
+from slotcast.functions.measures import not_nan
 
 
 def as_recent_value(column: str) -> str:
     """A series value in the form that the arrays hold. Spark would skip a null when collecting."""
-    return f"coalesce({finite(f'double({column})')}, double('nan'))"
+    return f"coalesce(double({column}), double('nan'))"
 
 
 def lag(recent: str, rows: int | str) -> str:
@@ -18,35 +21,31 @@ def lag(recent: str, rows: int | str) -> str:
 
 def mean(recent: str, rows: int) -> str:
     """The mean of the last ``rows`` values."""
-    return not_nan(_average(recent, rows))
+    return not_nan(f"({' + '.join(_last(recent, rows))}) / {rows}")
 
 
 def std(recent: str, rows: int) -> str:
-    """Their sample standard deviation."""
-    deviations = [f"({value} - {_average(recent, rows)})" for value in _last(recent, rows)]
-    squares = " + ".join(f"{deviation} * {deviation}" for deviation in deviations)
-    return not_nan(f"sqrt(({squares}) / {rows - 1})")
+    """Their sample standard deviation, from their differences, so equal values give exactly 0."""
+    squares = " + ".join(f"pow({a} - {b}, 2)" for a, b in combinations(_last(recent, rows), 2))
+    return not_nan(f"sqrt(({squares}) / {rows * (rows - 1)})")
 
 
 def median(recent: str, rows: int) -> str:
     """Their exact median; of an even count, the mean of the middle two."""
-    middle = f"slice(sort_array(slice({recent}, -{rows}, {rows})), {(rows + 1) // 2}, {2 - rows % 2})"
-    average = f"aggregate({middle}, 0D, (total, value) -> total + value) / {2 - rows % 2}"
-    return f"IF({all_present(recent, rows)}, {average}, NULL)"
+    ordered = f"sort_array(slice({recent}, -{rows}, {rows}))"
+    low, high, last = (f"get({ordered}, {i})" for i in ((rows - 1) // 2, rows // 2, rows - 1))
+    # NaN sorts last, so the final term is NaN if any value is missing and 0 otherwise.
+    return not_nan(f"({low} + {high}) / 2 + 0 * {last}")
 
 
 def all_present(recent: str, rows: int | str) -> str:
-    """True if there are ``rows`` values and none is missing. NaN sorts above every number."""
+    """True if there are ``rows`` values and none of them is missing."""
     return f"({not_nan(f'array_max(slice({recent}, -({rows}), {rows}))')} IS NOT NULL)"
 
 
 def _back(recent: str, rows: int | str) -> str:
-    return f"get({recent}, size({recent}) - ({rows}))"
+    return f"try_element_at({recent}, -({rows}))"
 
 
 def _last(recent: str, rows: int) -> list[str]:
     return [_back(recent, offset) for offset in range(rows, 0, -1)]
-
-
-def _average(recent: str, rows: int) -> str:
-    return f"({' + '.join(_last(recent, rows))}) / {rows}"

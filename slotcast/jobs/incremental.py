@@ -8,7 +8,6 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from slotcast.frames import aggregate, cached, select, top_rows, union_all
 from slotcast.functions.sql import ROWS_SO_FAR, literal, over
@@ -101,8 +100,7 @@ class FeatureStore:
         spark, key = workspace.spark, workspace.key_schema
         self._workspace, self._only = workspace, only
         self._series_keys = [*workspace.keys, "period"]
-        columns = features.feature_schema(workspace.periods)
-        columns = StructType([field for field in columns if only is None or field.name in only])
+        columns = features.feature_schema(workspace.periods, only)
         rows = schema(key, schemas.SERIES, columns, complete=BOOLEAN)
         self._rows = KeyedTable(spark, workspace.path("feature_store"), rows, self._series_keys)
         weeks = schema(key, period=STRING, week=DATE, rows=LONG)

@@ -35,8 +35,9 @@ class Scaler(NamedTuple):
 
 def count_features(rows: pa.Table, scaler: Scaler) -> Tally:
     """Count the standardized values of every feature in the rows that are fitted."""
-    values = scaler.transform(rows)[:, ~np.asarray(rows["held_out"])]
-    return count_values(np.arange(len(values))[:, None], values, FEATURE_BITS)
+    fitted = ~np.asarray(rows["held_out"])
+    each = (count_values(n, v[fitted], FEATURE_BITS) for n, v in enumerate(scaler.transform(rows)))
+    return Tally(*map(np.concatenate, zip(*each)))
 
 
 class Cuts:

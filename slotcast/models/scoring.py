@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -86,10 +87,7 @@ class Forecaster:
         self._shared = None
         if (aggregate(models, (), nodes="sum(size(nodes))").first().nodes or 0) <= broadcast_nodes:
             table = select(self._models, "*", name=self._name).toArrow()
-            by_name = {}
-            for name, model in zip(table["name"].to_pylist(), Model.all_in(table)):
-                by_name.setdefault(name, []).append(model)
-            self._shared = models.sparkSession.sparkContext.broadcast(by_name)
+            self._shared = models.sparkSession.sparkContext.broadcast(table)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self._by_join(rows) if self._shared is None else self._in_place(rows)
@@ -99,10 +97,10 @@ class Forecaster:
 
         @F.pandas_udf(_FORECASTS)
         def forecast(name: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
-            parts = (
-                pd.DataFrame(_forecasts(shared.value.get(key, ()), part), index=part.index)
-                for key, part in features.groupby(name)
-            )
+            parts = []
+            for key, part in features.groupby(name):
+                models = Model.all_in(shared.value.filter(pc.equal(shared.value["name"], key)))
+                parts.append(pd.DataFrame(_forecasts(models, part), index=part.index))
             return pd.concat(parts).sort_index()
 
         scored = rows.withColumn("_gbt", forecast(F.expr(self._name), F.struct(*self._features)))

@@ -28,7 +28,7 @@ class Tally(NamedTuple):
         return Tally(amounts, cells)
 
 
-def count_values(groups: np.ndarray, values: np.ndarray, bits: int) -> Tally:
+def count_values(groups: np.ndarray | int, values: np.ndarray, bits: int) -> Tally:
     """Count each group's values after rounding them to ``bits`` significant bits."""
     step = 1 << (_FLOAT_BITS - bits)
     magnitude = np.abs(values).astype(np.float32).view(np.int32).astype(np.int64)

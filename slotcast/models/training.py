@@ -114,7 +114,7 @@ def _train(
     large = _large_batches(work, keys, block_rows)
 
     result = schema(work.schema, outcome_schema)
-    parts = [_fit_small(rows, work.where(f"set_rows <= {block_rows}"), keys, outcome, result)]
+    parts = [_fit_small(rows, work.where(f"group_rows <= {block_rows}"), keys, outcome, result)]
     if large:
         spark = rows.sparkSession
 
@@ -124,29 +124,28 @@ def _train(
 
         with ThreadPoolExecutor(CONCURRENT_LARGE_FITS) as pool:
             parts.append(spark.createDataFrame(pa.concat_tables(pool.map(fit, large)), result))
-    return union_all(*parts).drop("set_rows", "batch", "broken_rules")
+    return union_all(*parts).drop("group_rows", "batch", "broken_rules")
 
 
 def _batched(
     rows: DataFrame, candidates: DataFrame, keys: Keys, features: Sequence[str], block_rows: int
 ) -> DataFrame:
     """The candidates with their set's scaler and size, and the ``batch`` that fits them."""
-    fitted_only = select(rows, *keys, **{name: f"IF(held_out, NULL, {name})" for name in features})
-    sets = fit_scalers(fitted_only, keys, features).withColumnRenamed("fitted_rows", "set_rows")
-    per_task = f"greatest(1, least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV set_rows))"
-    per_batch = f"IF(set_rows > {block_rows}, {LEARNERS_PER_PASS}, {per_task})"
+    sets = fit_scalers(rows, keys, features, "NOT held_out")
+    per_task = f"greatest(1, least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV group_rows))"
+    per_batch = f"IF(group_rows > {block_rows}, {LEARNERS_PER_PASS}, {per_task})"
     broken = ", ".join(f"IF(NOT ({rule}), {literal(rule)}, NULL)" for rule in RULES)
     return select(
         join_on(candidates, sets, keys),
         "*",
         batch=f"(dense_rank() {over(keys, ', '.join(LEARNER_COLUMNS))} - 1) DIV {per_batch}",
         broken_rules=f"concat_ws('; ', {broken})",
-    ).where("size(features) > 0")
+    )
 
 
 def _large_batches(work: DataFrame, keys: Keys, block_rows: int) -> list[pa.Table]:
     """The batches of candidates for large sets. Also stops at parameters that make no sense."""
-    flagged = work.where(f"set_rows > {block_rows} OR broken_rules <> ''").toArrow()
+    flagged = work.where(f"group_rows > {block_rows} OR broken_rules <> ''").toArrow()
     batches = defaultdict(list)
     for index, row in enumerate(flagged.select([*keys, "batch", "broken_rules"]).to_pylist()):
         if row["broken_rules"]:
@@ -179,7 +178,7 @@ def _fit_large(
 ) -> pa.Table:
     scaler, learners = _read_batch(batch)
     own = rows.where(" AND ".join(f"{key} <=> {literal(batch[key][0].as_py())}" for key in keys))
-    row_count = batch["set_rows"][0].as_py()
+    row_count = batch["group_rows"][0].as_py()
     with (
         scratch_folder(rows.sparkSession, "boosting") as folder,
         closing(SpreadBlocks(own, row_count, block_rows, scaler, learners, folder)) as blocks,

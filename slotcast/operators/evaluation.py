@@ -12,6 +12,7 @@ from slotcast.functions.measures import mae
 from slotcast.functions.sql import ROWS_SO_FAR, literal, over, rows_of
 from slotcast.functions.times import week_of
 from slotcast.operators.feature_checks import WEEK_ALIGNED, with_calendar_lag
+from slotcast.operators.features import USABLE
 from slotcast.operators.splits import TEST, VALIDATION
 from slotcast.settings import BASELINE_LAGS, BASELINES, BY_QUEUE, MODELS, TARGETS, Keys
 from slotcast.sources.schemas import PREDICTED_VALUES
@@ -61,10 +62,9 @@ def naive_errors(validation_rows: DataFrame, keys: Keys) -> DataFrame:
 
 def seasonal_alignment(featured: DataFrame, series: DataFrame, keys: Keys = BY_QUEUE) -> DataFrame:
     """The error of the week lag counted in rows, beside that of the value seven days earlier."""
-    scored = featured.where("complete AND aht IS NOT NULL")
-    rows = with_calendar_lag(scored, series, "prev_week", 7, keys).where("aht_prev_week IS NOT NULL")
+    rows = with_calendar_lag(featured.where(USABLE), series, "prev_week", 7, keys)
     return aggregate(
-        _per_target(rows, by_calendar="prev_week"),
+        _per_target(rows.where("aht_prev_week IS NOT NULL"), by_calendar="prev_week"),
         ["period", "target"],
         test_rows="count(*)",
         misaligned_rows=f"count_if(NOT {WEEK_ALIGNED})",

@@ -8,7 +8,8 @@ from slotcast.frames import aggregate, join_on, select
 from slotcast.functions.measures import approximate_quantiles
 from slotcast.functions.sql import literal, rows_of
 from slotcast.functions.times import add_minutes
-from slotcast.operators.scaling import CONSTANT_BELOW
+from slotcast.operators.features import USABLE
+from slotcast.operators.scaling import CONSTANT_BELOW, per_feature
 from slotcast.settings import BY_QUEUE, MINUTES_PER_DAY, TARGETS, Keys
 
 # True for a featured row whose week lag comes from exactly seven days earlier.
@@ -22,7 +23,7 @@ def row_loss(featured: DataFrame, keys: Keys = BY_QUEUE) -> DataFrame:
         featured,
         [*keys, "period"],
         rows_before="count(*)",
-        rows_after="count_if(complete AND aht IS NOT NULL)",
+        rows_after=f"count_if({USABLE})",
         warm_up_rows="count_if(warm_up)",
         no_aht_rows="count_if(NOT warm_up AND aht IS NULL)",
         no_history_rows="count_if(NOT warm_up AND aht IS NOT NULL AND NOT complete)",
@@ -59,8 +60,7 @@ def target_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     for column in (target.column for target in TARGETS):
         measures[f"{column}_spread"] = f"stddev_pop({column})"
         measures[f"{column}_covariance"] = f"covar_pop(value, {column})"
-    values = select(rows, "*", f"posexplode(array({', '.join(features)})) AS (index, value)")
-    moments = aggregate(values.where("value IS NOT NULL"), ["period", "index"], **measures)
+    moments = per_feature(rows, ["period"], features, **measures)
 
     def correlation(column: str) -> str:
         varies = f"least(value_spread, {column}_spread) >= {CONSTANT_BELOW}"
@@ -70,7 +70,7 @@ def target_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     per_target = rows_of(
         {
             "target": literal(target.name),
-            "feature": f"array({', '.join(map(literal, features))})[index]",
+            "feature": "feature",
             "train_rows": "train_rows",
             "correlation": correlation(target.column),
         }

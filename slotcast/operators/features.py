@@ -5,7 +5,7 @@ no feature knows anything about its own bucket or a later one.
 """
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from slotcast.operators.ordered import CHUNK_ROWS, with_row_history
 from slotcast.settings import BUSINESS_HOURS, BY_QUEUE, PERIODS, TARGETS, Keys, OpeningHours, Period
 from slotcast.sources.schemas import DOUBLE, INT, schema
 
+# The featured rows that models can learn from and be scored on.
+USABLE = "(complete AND aht IS NOT NULL)"
+
 _MEASURES = tuple(target.column for target in TARGETS)
 _CALENDAR = calendar_parts("interval_start")
 _CYCLIC = {
@@ -26,114 +29,114 @@ _CYCLIC = {
     **cyclic("month", "month - 1", 12),
 }
 
+# Names of lag and rolling features to limit a job to, or None for all.
+Selection = Collection[str] | None
+
 
-@dataclass(frozen=True)
-class PastFeature:
-    """A ``statistic`` from ``functions.rolling`` that looks ``rows`` rows back in a column."""
+class PastFeature(NamedTuple):
+    """A ``statistic`` of the last ``rows`` values of a column; without one, the oldest of them."""
 
     column: str
-    statistic: Callable[[str, int], str]
     rows: int
+    statistic: Callable[[str, int], str] | None = None
 
 
-def past_features(period: Period, only: Collection[str] | None = None) -> dict[str, PastFeature]:
+def past_features(period: Period, only: Selection = None) -> dict[str, PastFeature]:
     """A period's lag and rolling features by name, in column order."""
     features = {
-        "volume_lag1": PastFeature("volume", rolling.lag, 1),
-        "volume_lag2": PastFeature("volume", rolling.lag, 2),
-        "aht_lag1": PastFeature("aht", rolling.lag, 1),
-        "aht_lag2": PastFeature("aht", rolling.lag, 2),
-        "volume_lag_day": PastFeature("volume", rolling.lag, period.day_rows),
-        "aht_lag_day": PastFeature("aht", rolling.lag, period.day_rows),
-        "volume_lag_week": PastFeature("volume", rolling.lag, period.week_rows),
-        "aht_lag_week": PastFeature("aht", rolling.lag, period.week_rows),
-        "volume_roll_mean_4": PastFeature("volume", rolling.mean, 4),
-        "aht_roll_mean_4": PastFeature("aht", rolling.mean, 4),
-        "aht_roll_mean_8": PastFeature("aht", rolling.mean, 8),
-        "aht_roll_std_4": PastFeature("aht", rolling.std, 4),
-        "volume_roll_std_4": PastFeature("volume", rolling.std, 4),
+        "volume_lag1": PastFeature("volume", 1),
+        "volume_lag2": PastFeature("volume", 2),
+        "aht_lag1": PastFeature("aht", 1),
+        "aht_lag2": PastFeature("aht", 2),
+        "volume_lag_day": PastFeature("volume", period.day_rows),
+        "aht_lag_day": PastFeature("aht", period.day_rows),
+        "volume_lag_week": PastFeature("volume", period.week_rows),
+        "aht_lag_week": PastFeature("aht", period.week_rows),
+        "volume_roll_mean_4": PastFeature("volume", 4, rolling.mean),
+        "aht_roll_mean_4": PastFeature("aht", 4, rolling.mean),
+        "aht_roll_mean_8": PastFeature("aht", 8, rolling.mean),
+        "aht_roll_std_4": PastFeature("aht", 4, rolling.std),
+        "volume_roll_std_4": PastFeature("volume", 4, rolling.std),
     }
     for rows in period.median_windows:
-        features[f"aht_roll_median_{rows}"] = PastFeature("aht", rolling.median, rows)
+        features[f"aht_roll_median_{rows}"] = PastFeature("aht", rows, rolling.median)
     return {name: feature for name, feature in features.items() if only is None or name in only}
 
 
-def past_feature_names(periods: Sequence[Period] = PERIODS) -> list[str]:
+def past_feature_names(periods: Sequence[Period] = PERIODS, only: Selection = None) -> list[str]:
     """The lag and rolling columns of a table that holds ``periods``, the medians by size."""
-    merged = {name: feature for p in periods for name, feature in past_features(p).items()}
+    merged = _of_any_period(periods, only)
     medians = {name: f.rows for name, f in merged.items() if f.statistic is rolling.median}
     return sorted(merged, key=lambda name: medians.get(name, 0))
 
 
-def feature_names(periods: Sequence[Period] = PERIODS) -> list[str]:
+def feature_names(periods: Sequence[Period] = PERIODS, only: Selection = None) -> list[str]:
     """All model inputs. Keys, the time and the two targets are not among them."""
-    return [*_CALENDAR, *_CYCLIC, *past_feature_names(periods)]
+    return [*_CALENDAR, *_CYCLIC, *past_feature_names(periods, only)]
 
 
-def feature_schema(periods: Sequence[Period] = PERIODS) -> StructType:
+def feature_schema(periods: Sequence[Period] = PERIODS, only: Selection = None) -> StructType:
     """The types of ``feature_names``."""
-    return schema(**{name: INT if name in _CALENDAR else DOUBLE for name in feature_names(periods)})
+    names = feature_names(periods, only)
+    return schema(**{name: INT if name in _CALENDAR else DOUBLE for name in names})
 
 
-def reach(period: Period, only: Collection[str] | None = None) -> int:
+def reach(period: Period, only: Selection = None) -> int:
     """How many earlier rows a row's features depend on."""
     return max(feature.rows for feature in past_features(period, only).values())
 
 
 def per_period(periods: Sequence[Period], value: Callable[[Period], object]) -> str:
     """The expression that ``value`` gives for each row's period."""
-    return _by_period({period.name: str(value(period)) for period in periods}, periods)
+    cases = {period.name: str(value(period)) for period in periods}
+    distinct = set(cases.values())
+    return distinct.pop() if len(distinct) == 1 else lookup("period", cases)
 
 
 def add_features(
     series: DataFrame,
     keys: Keys = BY_QUEUE,
     periods: Sequence[Period] = PERIODS,
-    only: Collection[str] | None = None,
+    only: Selection = None,
     changed: str | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add the features to every row of a series table; one that lacks history is null.
 
-    ``only`` limits the lag and rolling features. Three more columns describe each row:
-    ``complete`` (it has all its period's features), ``warm_up`` (its series is too young for
-    that) and ``week_lag_start`` (the time of the row that its week lag comes from). Given a
-    ``changed`` condition, only the rows that meet it or depend on one that does are returned.
+    Three more columns describe each row: ``complete`` (it has all its period's features),
+    ``warm_up`` (its series is too young for that) and ``week_lag_start`` (the time of the row that
+    its week lag comes from). Given a ``changed`` condition, only the rows that meet it or depend
+    on one that does are returned.
     """
-    wanted = {period.name: past_features(period, only) for period in periods}
 
     def look_back(partition: Keys) -> dict[str, str]:
         def earlier(value: str, rows: int) -> str:
             return f"lag({value}, {rows}) {over(partition, 'interval_start')}"
 
-        columns = _expressions(
-            wanted, periods, lambda f: earlier(f"_{f.column}", f.rows), statistics=[rolling.lag]
-        )
-        for column in _MEASURES:
-            widest = max(_widest_frame(features, column) for features in wanted.values())
-            frame = f"ROWS BETWEEN {widest or 1} PRECEDING AND 1 PRECEDING"
+        columns = _lags(periods, only, lambda column, rows: earlier(f"double({column})", rows))
+        for column in _framed_columns(periods, only):
+            widest = max(_widest_frame(period, only, column) for period in periods)
+            frame = f"ROWS BETWEEN {widest} PRECEDING AND 1 PRECEDING"
             values = f"collect_list({rolling.as_recent_value(column)})"
             columns[f"recent_{column}"] = f"{values} {over(partition, 'interval_start', frame)}"
-        oldest = per_period(periods, lambda p: earlier("interval_start", reach(p, only)))
-        week_ago = per_period(periods, lambda p: earlier("interval_start", p.week_rows))
+        oldest = per_period(periods, lambda period: earlier("interval_start", reach(period, only)))
+        week_ago = per_period(periods, lambda period: earlier("interval_start", period.week_rows))
         if changed:
             so_far = over(partition, "interval_start", ROWS_SO_FAR)
             last_change = f"max(IF({changed}, interval_start, NULL)) {so_far}"
             columns["_affected"] = f"{last_change} >= coalesce({oldest}, {last_change})"
         return {**columns, "warm_up": f"{oldest} IS NULL", "week_lag_start": week_ago}
 
-    numeric = select(series, "*", **{f"_{column}": f"double({column})" for column in _MEASURES})
-    furthest = max(reach(period, only) for period in periods)
-    rows = with_row_history(numeric, [*keys, "period"], furthest, look_back, chunk_rows)
+    furthest = max(map(reach, periods))
+    rows = with_row_history(series, [*keys, "period"], furthest, look_back, chunk_rows)
     if changed:
         rows = rows.where("_affected")
-    return _with_features(rows, [*series.columns, "warm_up", "week_lag_start"], wanted, periods)
+    return _finish(rows, [*series.columns, "warm_up", "week_lag_start"], periods, only)
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
-    """The rows fit for training and scoring: those with an AHT and all their features."""
-    kept = featured.where("complete AND aht IS NOT NULL")
-    return kept.drop("complete", "warm_up", "week_lag_start")
+    """The rows that have an AHT and all their features."""
+    return featured.where(USABLE).drop("complete", "warm_up", "week_lag_start")
 
 
 def feature_table(
@@ -171,62 +174,54 @@ def next_features(
     recent: DataFrame, periods: Sequence[Period] = PERIODS, hours: OpeningHours = BUSINESS_HOURS
 ) -> DataFrame:
     """Add to ``recent_past`` the next bucket's ``interval_start``, features and ``complete``."""
-    wanted = {period.name: past_features(period) for period in periods}
     start = per_period(periods, lambda p: next_bucket_start("last_start", p.minutes, hours))
-    lags = _expressions(wanted, periods, _from_recent, statistics=[rolling.lag])
+    lags = _lags(periods, None, lambda column, rows: rolling.lag(f"recent_{column}", rows))
     rows = with_columns(recent, interval_start=start, **lags)
-    return _with_features(rows, [*recent.columns, "interval_start"], wanted, periods)
+    return _finish(rows, [*recent.columns, "interval_start"], periods, None)
 
 
-_Wanted = dict[str, dict[str, PastFeature]]
+def _finish(
+    rows: DataFrame, kept: Sequence[str], periods: Sequence[Period], only: Selection
+) -> DataFrame:
+    """Complete rows that already have their lag columns and their arrays of recent values."""
+    features = _of_any_period(periods, only)
 
+    def value(name: str) -> str:
+        column, size, statistic = features[name]
+        recent = per_period(periods, lambda p: f"recent_{column}" if name in past_features(p) else "NULL")
+        return statistic(recent, size) if statistic else name
+
+    def frames_are_full(column: str) -> str:
+        widest = per_period(periods, lambda period: _widest_frame(period, only, column))
+        return rolling.all_present(f"recent_{column}", widest)
 
-def _with_features(
-    rows: DataFrame, kept: Sequence[str], wanted: _Wanted, periods: Sequence[Period]
-) -> DataFrame:
-    """Finish rows that already have their lag columns and their arrays of recent values."""
-    rolled = _expressions(wanted, periods, _from_recent, [rolling.mean, rolling.std, rolling.median])
-    lags = _expressions(wanted, periods, _from_recent, [rolling.lag])
     # Judged from the inputs, so that a filter on it doesn't compute the statistics twice.
-    present = [f"{name} IS NOT NULL" for name in lags]
-    for column in _MEASURES:
-        widths = {name: str(_widest_frame(features, column)) for name, features in wanted.items()}
-        width = _by_period(widths, periods)
-        present.append(f"({width} = 0 OR {rolling.all_present(f'recent_{column}', width)})")
-    past = {
-        name: rolled.get(name, name)
-        for name in past_feature_names(periods)
-        if name in rolled or name in lags
-    }
+    present = [f"{name} IS NOT NULL" for name, f in features.items() if not f.statistic]
+    present += map(frames_are_full, _framed_columns(periods, only))
     dated = select(rows, "*", complete=" AND ".join(present), **_CALENDAR)
+    past = {name: value(name) for name in past_feature_names(periods, only)}
     return select(dated, *kept, "complete", *_CALENDAR, **_CYCLIC, **past)
 
 
-def _expressions(
-    wanted: _Wanted,
-    periods: Sequence[Period],
-    express: Callable[[PastFeature], str],
-    statistics: Collection[Callable],
+def _lags(
+    periods: Sequence[Period], only: Selection, earlier: Callable[[str, int], str]
 ) -> dict[str, str]:
-    """One expression per feature of the given kinds; null for the periods that don't have it."""
-    cases: dict[str, dict[str, str]] = {}
-    for period, features in wanted.items():
-        for name, feature in features.items():
-            if feature.statistic in statistics:
-                cases.setdefault(name, {})[period] = express(feature)
-    return {name: _by_period(by_period, periods) for name, by_period in cases.items()}
+    """The lag features, given how to express a column's value so many rows back."""
 
+    def lag(name: str) -> str:
+        return per_period(periods, lambda period: earlier(*past_features(period)[name][:2]))
 
-def _by_period(cases: dict[str, str], periods: Sequence[Period]) -> str:
-    distinct = set(cases.values())
-    same_for_all = len(distinct) == 1 and len(cases) == len(periods)
-    return distinct.pop() if same_for_all else lookup("period", cases)
+    return {name: lag(name) for name, f in _of_any_period(periods, only).items() if not f.statistic}
+
+
+def _of_any_period(periods: Sequence[Period], only: Selection) -> dict[str, PastFeature]:
+    return {name: f for period in periods for name, f in past_features(period, only).items()}
 
 
-def _from_recent(feature: PastFeature) -> str:
-    return feature.statistic(f"recent_{feature.column}", feature.rows)
+def _framed_columns(periods: Sequence[Period], only: Selection) -> list[str]:
+    return sorted({f.column for f in _of_any_period(periods, only).values() if f.statistic})
 
 
-def _widest_frame(features: dict[str, PastFeature], column: str) -> int:
-    frames = (f for f in features.values() if f.column == column and f.statistic is not rolling.lag)
-    return max((feature.rows for feature in frames), default=0)
+def _widest_frame(period: Period, only: Selection, column: str) -> int:
+    features = past_features(period, only).values()
+    return max((f.rows for f in features if f.statistic and f.column == column), default=1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import aggregate, select, with_columns
+from slotcast.frames import aggregate, select
 from slotcast.functions.sql import literal
 from slotcast.operators.splits import FIT, TRAIN
 from slotcast.settings import Keys
@@ -14,44 +14,65 @@ from slotcast.settings import Keys
 CONSTANT_BELOW = 1e-6
 
 
-def fit_scalers(rows: DataFrame, keys: Keys, features: Sequence[str]) -> DataFrame:
-    """A scaler per group: ``fitted_rows`` and the arrays ``features``, ``means`` and ``scales``.
+def per_feature(
+    rows: DataFrame, keys: Keys, features: Sequence[str], /, **measures: str
+) -> DataFrame:
+    """Aggregate every non-null ``value`` by group and ``feature``, whose place is ``index``.
 
-    A constant feature gets the scale 1. One that the group doesn't have is left out.
+    Spark compiles a few aggregates over many rows, but not a few dozen side by side.
     """
-    moments = ", ".join(
-        f"struct({literal(name)} AS name, avg({name}) AS mean, stddev_pop({name}) AS spread)"
-        for name in features
-    )
-    fitted = aggregate(rows, keys, fitted_rows="count(*)", moments=f"array({moments})")
-    return select(
-        with_columns(fitted, moments="filter(moments, feature -> feature.mean IS NOT NULL)"),
-        *keys,
-        "fitted_rows",
-        features="moments.name",
-        means="moments.mean",
-        scales=f"transform(moments.spread, spread -> IF(spread < {CONSTANT_BELOW}, 1, spread))",
+    values = select(rows, "*", f"posexplode(array({', '.join(features)})) AS (index, value)")
+    totals = aggregate(values.where("value IS NOT NULL"), [*keys, "index"], **measures)
+    return select(totals, "*", feature=f"array({', '.join(map(literal, features))})[index]")
+
+
+def fit_scalers(
+    rows: DataFrame, keys: Keys, features: Sequence[str], fitted: str = "true"
+) -> DataFrame:
+    """A scaler per group from its ``fitted`` rows: the arrays ``features``, ``means``, ``scales``.
+
+    A feature that the group doesn't have is left out. ``group_rows`` counts all its rows.
+    """
+    moments = per_feature(rows, keys, features, rows="count(*)", **_statistics(fitted))
+    scalers = aggregate(
+        moments.where("fitted_rows > 0"),
+        keys,
+        group_rows="max(rows)",
+        each="sort_array(collect_list(struct(index, feature, mean, scale)))",
     )
+    arrays = {"features": "each.feature", "means": "each.mean", "scales": "each.scale"}
+    return select(scalers, *keys, "group_rows", **arrays)
 
 
 def backtest_scalers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """A row per period, feature and scaler: 'tune' from the fit rows, 'final' from all train."""
-    uses = f"explode(IF({FIT}, array('tune', 'final'), array('final')))"
-    scalers = fit_scalers(select(rows.where(TRAIN), "*", scaler=uses), ["period", "scaler"], features)
-    long = select(scalers, "*", "inline(arrays_zip(features, means, scales)) AS (feature, mean, scale)")
+    scalers = {}
+    for scaler, fitted in (("tune", FIT), ("final", "true")):
+        fields = ", ".join(f"'{name}', {sql}" for name, sql in _statistics(fitted).items())
+        scalers[scaler] = f"named_struct('scaler', '{scaler}', {fields})"
+    both = per_feature(rows.where(TRAIN), ["period"], features, **scalers)
+    long = select(both, "period", "feature", "inline(array(tune, final))").where("fitted_rows > 0")
     return select(long, "period", "scaler", "feature", "fitted_rows", "mean", "scale")
 
 
 def standardize(rows: DataFrame, fitted_on: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale each period's features by its rows in ``fitted_on``; a period without any is lost."""
-    scalers = select(
-        fit_scalers(fitted_on, ["period"], features),
-        "period",
-        _means="map_from_arrays(features, means)",
-        _scales="map_from_arrays(features, scales)",
-    )
-    flat = {f"_{kind}_{name}": f"_{kind}s['{name}']" for name in features for kind in ("mean", "scale")}
-    scaled = {name: f"({name} - _mean_{name}) / _scale_{name}" for name in features}
+    flat, scaled = {}, {}
+    for name in features:
+        for statistic in ("mean", "scale"):
+            flat[f"_{statistic}_{name}"] = f"map_from_arrays(features, {statistic}s)['{name}']"
+        scaled[name] = f"({name} - _mean_{name}) / _scale_{name}"
+    scalers = select(fit_scalers(fitted_on, ["period"], features), "period", **flat)
     # The broadcast side has one row per period, however many series there are.
-    joined = rows.join(F.broadcast(select(scalers, "period", **flat)), "period")
+    joined = rows.join(F.broadcast(scalers), "period")
     return select(joined, **{name: scaled.get(name, name) for name in rows.columns})
+
+
+def _statistics(fitted: str) -> dict[str, str]:
+    """A constant feature gets the scale 1, which leaves it at 0 instead of dividing by nothing."""
+    value = f"IF({fitted}, value, NULL)"
+    return {
+        "fitted_rows": f"count({value})",
+        "mean": f"avg({value})",
+        "scale": f"IF(stddev_pop({value}) < {CONSTANT_BELOW}, 1, stddev_pop({value}))",
+    }

@@ -1,7 +1,7 @@
 SELECT r.queue_id, m.* REPLACE (
-    nullif(naive_mae, 'NaN') AS naive_mae,
-    nullif(seasonal_mae, 'NaN') AS seasonal_mae,
-    nullif(gbt_mae, 'NaN') AS gbt_mae
+    if(isnan(naive_mae), NULL, naive_mae) AS naive_mae,
+    if(isnan(seasonal_mae), NULL, seasonal_mae) AS seasonal_mae,
+    if(isnan(gbt_mae), NULL, gbt_mae) AS gbt_mae
 )
 FROM run_metrics m
 JOIN backtest_runs r USING (run_id)

@@ -1,51 +1,69 @@
-"""Statistics over the last values of an array that holds a series' recent past, oldest first.
+"""Lags and statistics over the ``rows`` rows that precede each row of a series.
 
-NaN marks a missing value in such an array and spreads through the arithmetic, so a statistic is
-null unless all its values exist. No lambda is used, since Spark cannot compile those.
+A statistic is null unless all its values exist, where Spark's own would skip the missing ones.
 """
 
-from itertools import combinations
-
 from slotcast.functions.measures import not_nan
+from slotcast.functions.sql import ROWS_SO_FAR, over
+from slotcast.settings import Keys
 
 
-def as_recent_value(column: str) -> str:
-    """A series value in the form that the arrays hold. Spark would skip a null when collecting."""
-    return f"coalesce(double({column}), double('nan'))"
-
+class Past:
+    """Builds such expressions, and notes the window columns that they are written in.
 
-def lag(recent: str, rows: int | str) -> str:
-    """The value ``rows`` rows back."""
-    return not_nan(_back(recent, rows))
+    Spark computes a window function again wherever it appears, so each gets a column of its own:
+    select ``windows`` first and the expressions afterwards.
+    """
 
+    def __init__(self, widest_median: int):
+        self._widest_median = widest_median
+        self._needed: dict[tuple[str, str], str] = {}
 
-def mean(recent: str, rows: int) -> str:
-    """The mean of the last ``rows`` values."""
-    return not_nan(f"({' + '.join(_last(recent, rows))}) / {rows}")
+    def windows(self, partition: Keys) -> dict[str, str]:
+        """The window columns that the expressions so far refer to."""
+        return {
+            name: f"{function} {over(partition, 'interval_start', frame)}"
+            for (function, frame), name in self._needed.items()
+        }
 
+    def lag(self, column: str, rows: int) -> str:
+        """The value ``rows`` rows back."""
+        return self._window(f"lag({column}, {rows})")
 
-def std(recent: str, rows: int) -> str:
-    """Their sample standard deviation, from their differences, so equal values give exactly 0."""
-    squares = " + ".join(f"pow({a} - {b}, 2)" for a, b in combinations(_last(recent, rows), 2))
-    return not_nan(f"sqrt(({squares}) / {rows * (rows - 1)})")
+    def all_present(self, column: str, rows: int) -> str:
+        """True if there are that many rows and each has a value."""
+        return f"{self._over_last(rows, f'count({column})')} = {rows}"
 
+    def mean(self, column: str, rows: int) -> str:
+        """The mean."""
+        return self._of_all("avg", column, rows)
 
-def median(recent: str, rows: int) -> str:
-    """Their exact median; of an even count, the mean of the middle two."""
-    ordered = f"sort_array(slice({recent}, -{rows}, {rows}))"
-    low, high, last = (f"get({ordered}, {i})" for i in ((rows - 1) // 2, rows // 2, rows - 1))
-    # NaN sorts last, so the final term is NaN if any value is missing and 0 otherwise.
-    return not_nan(f"({low} + {high}) / 2 + 0 * {last}")
+    def std(self, column: str, rows: int) -> str:
+        """The sample standard deviation."""
+        return self._of_all("stddev_samp", column, rows)
 
+    def median(self, column: str, rows: int) -> str:
+        """The exact median; of an even count, the mean of the middle two.
 
-def all_present(recent: str, rows: int | str) -> str:
-    """True if there are ``rows`` values and none of them is missing."""
-    return f"({not_nan(f'array_max(slice({recent}, -({rows}), {rows}))')} IS NOT NULL)"
+        Medians of all sizes sort slices of one list, several times faster than ``percentile``.
+        """
+        values = f"collect_list(coalesce({column}, double('nan')))"
+        recent = self._over_last(self._widest_median, values)
+        ordered = f"sort_array(slice({recent}, -{rows}, {rows}))"
+        low, high, last = (f"get({ordered}, {i})" for i in ((rows - 1) // 2, rows // 2, rows - 1))
+        # NaN sorts last, so the final term is NaN if any value is missing and 0 otherwise.
+        return not_nan(f"({low} + {high}) * 0.5 + 0 * {last}")
 
+    def latest(self, condition: str) -> str:
+        """The time of the latest row that meets a condition, the current one included."""
+        return self._window(f"max(IF({condition}, interval_start, NULL))", ROWS_SO_FAR)
 
-def _back(recent: str, rows: int | str) -> str:
-    return f"try_element_at({recent}, -({rows}))"
+    def _of_all(self, function: str, column: str, rows: int) -> str:
+        value = self._over_last(rows, f"{function}({column})")
+        return f"IF({self.all_present(column, rows)}, {value}, NULL)"
 
+    def _over_last(self, rows: int, function: str) -> str:
+        return self._window(function, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 
-def _last(recent: str, rows: int) -> list[str]:
-    return [_back(recent, offset) for offset in range(rows, 0, -1)]
+    def _window(self, function: str, frame: str = "") -> str:
+        return self._needed.setdefault((function, frame), f"_window_{len(self._needed)}")

@@ -8,10 +8,16 @@ import pyarrow as pa
 
 from slotcast.models.params import SEED, Learners
 from slotcast.models.tallies import Tally, count_values, counted_values
+from slotcast.settings import TARGETS
 
 FEATURE_BITS = 12
 MEDIAN_BITS = 8
-FEWEST_BINS, MOST_BINS = 32, 256
+# A feature gets a bin for so many fitted rows, within these bounds.
+ROWS_PER_BIN, FEWEST_BINS, MOST_BINS = 16, 32, 256
+# Histograms are filled from this many rows at a time, which keeps the temporary arrays small.
+ROWS_PER_STEP = 8192
+
+BLOCK_ARRAYS = {"bins": np.uint16, "values": float, "row_hash": np.uint64, "held_out": bool}
 
 
 class Scaler(NamedTuple):
@@ -41,27 +47,35 @@ def count_features(rows: pa.Table, scaler: Scaler) -> Tally:
 
 
 class Cuts:
-    """The thresholds that trees may split at: each feature's quantiles, feature after feature."""
+    """The bins of all features, numbered through, each with its ``feature`` and upper ``threshold``.
+
+    Trees may split above any bin. Every feature's last bin is unbounded.
+    """
 
-    def __init__(self, counts: Tally):
+    def __init__(self, threshold: np.ndarray):
+        ends = np.flatnonzero(np.isposinf(threshold)) + 1
+        self.threshold = threshold
+        self.first_bins = np.append(0, ends[:-1])
+        self.feature = np.repeat(np.arange(len(ends)), ends - self.first_bins)
+
+    @classmethod
+    def at_quantiles(cls, counts: Tally) -> "Cuts":
+        """Bins that are about equally full, from the counts of ``count_features``."""
         features, values = counted_values(counts)
-        self.by_feature = [
-            _quantile_cuts(values[features == feature], counts.amounts[features == feature])
-            for feature in range(features.max() + 1)
-        ]
-        sizes = [len(cuts) for cuts in self.by_feature]
-        self.threshold = np.concatenate(self.by_feature)
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.bin = np.concatenate([np.arange(size) for size in sizes])
-        self.bins = max(sizes) + 1
-        self.starts = np.cumsum([0, *sizes])
+        own = (features == feature for feature in range(features.max() + 1))
+        return cls(np.concatenate([_quantile_cuts(values[at], counts.amounts[at]) for at in own]))
+
+    def bins_of(self, values: np.ndarray) -> np.ndarray:
+        """The row-by-feature bin numbers of a feature-by-row matrix."""
+        own = map(np.searchsorted, np.split(self.threshold, self.first_bins[1:]), values)
+        return np.column_stack([(b + first).astype(np.uint16) for b, first in zip(own, self.first_bins)])
 
 
 class Stage(NamedTuple):
     """The ``tree_no``-th tree of every learner, grown to ``depth``.
 
     Node i is learner i's root. A row goes to a node's ``left`` child, or to the one after it if
-    its feature lies above ``bin``. A leaf is its own child, and no feature lies above its bin.
+    its feature lies above ``bin``. A leaf is its own child, and nothing lies above its bin.
     """
 
     tree_no: int
@@ -69,40 +83,50 @@ class Stage(NamedTuple):
     nodes: dict[str, np.ndarray]
 
 
+def encode(rows: pa.Table, scaler: Scaler, cuts: Cuts) -> dict[str, np.ndarray]:
+    """Feature rows as the arrays of ``BLOCK_ARRAYS``. The ``values`` are each target's labels."""
+    return {
+        "bins": cuts.bins_of(scaler.transform(rows)),
+        "values": np.array([np.asarray(rows[target.column], float) for target in TARGETS]),
+        "row_hash": np.asarray(rows["row_hash"]).view(np.uint64),
+        "held_out": np.asarray(rows["held_out"]),
+    }
+
+
 class Block:
     """Binned rows, with every learner's residual for each."""
 
-    def __init__(self, bins, residuals, row_hash, held_out, cuts: Cuts, learners: Learners):
-        self.bins, self.residuals, self.row_hash, self.held_out = bins, residuals, row_hash, held_out
-        self._cuts, self._learners = cuts, learners
-        self._tree_no = None
+    def __init__(self, arrays: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners):
+        self.row_hash, self.held_out = arrays["row_hash"], arrays["held_out"]
+        self.bins = arrays["bins"].reshape(len(self.row_hash), -1)
+        self.residuals = arrays["values"].reshape(-1, len(self.row_hash))
+        self._cuts, self._learners, self._tree_no = cuts, learners, None
 
     @classmethod
-    def of(cls, rows: pa.Table, scaler: Scaler, cuts: Cuts, learners: Learners) -> "Block":
-        """Bin feature rows. Nothing is predicted yet, so the residuals are the labels."""
-        bins = np.array(list(map(np.searchsorted, cuts.by_feature, scaler.transform(rows))), np.uint8)
-        labels = np.array([np.asarray(rows[label], float) for label in learners.label])
-        row_hash = np.asarray(rows["row_hash"]).view(np.uint64)
-        return cls(bins, labels, row_hash, np.asarray(rows["held_out"]), cuts, learners)
+    def untrained(cls, encoded: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners) -> "Block":
+        """Start from ``encode``: nothing is predicted yet, so the residuals are the labels."""
+        labels = encoded["values"].reshape(len(TARGETS), -1)
+        return cls({**encoded, "values": labels[learners.target]}, cuts, learners)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The arrays that would make this block again. The ``values`` are the residuals."""
+        return dict(zip(BLOCK_ARRAYS, (self.bins, self.residuals, self.row_hash, self.held_out)))
 
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
-        """Row counts and gradient sums, by node, left of every cut and finally in all."""
-        cuts, place = self._cuts, self._locate(stage)
-        slot_of_node = np.full(len(stage.nodes["left"]), -1)
-        slot_of_node[nodes] = np.arange(len(nodes))
-        slots = slot_of_node.take(place)
-        chosen = np.flatnonzero((slots >= 0) & self._sampled)
-        slots, gradients = slots.take(chosen), self._gradients.take(chosen)
-        rows, first_cell = chosen % place.shape[1], slots * cuts.bins
-
-        sums = np.zeros((2, len(nodes), len(cuts.threshold) + 1))
-        sums[:, :, -1] = [np.bincount(slots, weights, len(nodes)) for weights in (None, gradients)]
-        for feature in self._features:
-            start, stop = cuts.starts[feature : feature + 2]
-            cells = first_cell + self.bins[feature].take(rows)
-            for total, weights in zip(sums, (None, gradients)):
-                per_bin = np.bincount(cells, weights, len(nodes) * cuts.bins).reshape(len(nodes), -1)
-                total[:, start:stop] = per_bin[:, : stop - start].cumsum(axis=1)
+        """The row count and the gradient sum of every bin in each of ``nodes``."""
+        features, width = self.bins.shape[1], len(self._cuts.threshold)
+        offset_of_node = np.full(len(stage.nodes["left"]), -1)
+        offset_of_node[nodes] = np.arange(len(nodes)) * width
+        offsets = offset_of_node.take(self._locate(stage))
+        chosen = np.flatnonzero((offsets >= 0) & self._sampled)
+
+        sums = np.zeros((2, len(nodes) * width))
+        for start in range(0, len(chosen), ROWS_PER_STEP):
+            part = chosen[start : start + ROWS_PER_STEP]
+            cells = offsets.take(part).repeat(features)
+            cells += self.bins.take(part, axis=0, mode="wrap").ravel()
+            sums[0] += np.bincount(cells, None, sums.shape[1])
+            sums[1] += np.bincount(cells, self._gradients.take(part).repeat(features), sums.shape[1])
         return Tally(sums.ravel())
 
     def leaf_residuals(self, stage: Stage) -> Tally:
@@ -113,7 +137,7 @@ class Block:
 
     def errors(self) -> Tally:
         """For the fitted rows and then the held-out: their count and each learner's total error."""
-        parts = np.array([~self.held_out, self.held_out])
+        parts = (~self.held_out, self.held_out)
         totals = [[part.sum(), *np.abs(self.residuals[:, part]).sum(axis=1)] for part in parts]
         return Tally(np.ravel(totals))
 
@@ -123,13 +147,13 @@ class Block:
 
     def _locate(self, stage: Stage) -> np.ndarray:
         """Each row's node in each learner's tree, continuing from where it last was."""
-        row_count = len(self.row_hash)
         if self._tree_no != stage.tree_no:
             self._start_tree(stage.tree_no)
-        offsets, bins = stage.nodes["feature"] * row_count, stage.nodes["bin"].astype(np.uint8)
+        row_starts = np.arange(0, self.bins.size, self.bins.shape[1])
+        feature, split_bin, left = (stage.nodes[name] for name in ("feature", "bin", "left"))
         for _ in range(stage.depth - self._depth):
-            own = self.bins.take(offsets.take(self._place) + np.arange(row_count))
-            self._place = stage.nodes["left"].take(self._place) + (own > bins.take(self._place))
+            own_bin = self.bins.take(row_starts + feature.take(self._place))
+            self._place = left.take(self._place) + (own_bin > split_bin.take(self._place))
         self._depth = stage.depth
         return self._place
 
@@ -141,9 +165,7 @@ class Block:
         self._gradients[learners.absolute] = np.sign(self.residuals[learners.absolute])
         self._sampled = ~self.held_out
         if tree_no and (learners.row_share < 1).any():
-            self._sampled = self._sampled & (self._draws(tree_no) < learners.row_share[:, None])
-        allowed = learners.sampled_features(tree_no, len(self.bins)).any(axis=0)
-        self._features = np.flatnonzero(allowed & (np.diff(self._cuts.starts) > 0) & (tree_no > 0))
+            self._sampled = self._sampled & (self._draws(tree_no) <= learners.row_share[:, None])
 
     def _draws(self, tree_no: int) -> np.ndarray:
         """A uniform number per row that depends on the row and the tree, but not on the block."""
@@ -154,9 +176,9 @@ class Block:
 def _quantile_cuts(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Thresholds halfway between neighbouring values that part them into equally full bins."""
     rows = counts.sum()
-    bins = int(np.clip(2 * np.sqrt(rows), FEWEST_BINS, MOST_BINS))
+    bins = int(np.clip(rows // ROWS_PER_BIN, FEWEST_BINS, MOST_BINS))
     last = np.arange(len(values))
     if len(values) > bins:
         last = np.unique(np.searchsorted(np.cumsum(counts), rows * np.arange(1, bins) / bins))
     last = last[last < len(values) - 1]
-    return ((values[last] + values[last + 1]) / 2).astype(np.float32)
+    return np.append((values[last] + values[last + 1]) / 2, np.inf).astype(np.float32)

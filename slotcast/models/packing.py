@@ -1,0 +1,39 @@
+"""NumPy arrays as binary columns, so that a block of rows crosses to Python as a single value."""
+
+from collections.abc import Iterable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import BinaryType, StructType
+
+from slotcast.sources.schemas import schema
+
+Batches = Iterable[pa.RecordBatch]
+# The element type of each array, by column name.
+Layout = Mapping[str, type]
+
+
+def packed_schema(layout: Layout) -> StructType:
+    """The columns that hold the arrays of a layout."""
+    return schema(**dict.fromkeys(layout, BinaryType()))
+
+
+def pack(arrays: Mapping[str, np.ndarray | None]) -> pa.RecordBatch:
+    """One row with a column per array. Shapes are not kept."""
+    values = {name: None if array is None else array.tobytes() for name, array in arrays.items()}
+    return pa.record_batch({name: pa.array([value], pa.binary()) for name, value in values.items()})
+
+
+def unpack(batches: Batches, layout: Layout) -> Iterator[dict[str, np.ndarray | None]]:
+    """Each row's arrays, flat and without copying them."""
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from_buffers({name: batch[name][index].as_buffer() for name in layout}, layout)
+
+
+def from_buffers(row: Mapping, layout: Layout) -> dict[str, np.ndarray | None]:
+    """The arrays in one row of binary values."""
+    return {
+        name: None if row[name] is None else np.frombuffer(row[name], kind)
+        for name, kind in layout.items()
+    }

@@ -60,8 +60,8 @@ class Learners:
         self.trees = np.zeros(self.count, dtype=int)
         np.maximum.at(self.trees, self.of_candidate, self.candidate_trees)
 
-        columns = {target.name: target.column for target in TARGETS}
-        self.label = [columns[name] for name in values["target"]]
+        target_names = [target.name for target in TARGETS]
+        self.target = [target_names.index(name) for name in values["target"]]
         self.depth = values["max_depth"]
         self.rate = values["learning_rate"]
         self.row_share = values["subsample"]

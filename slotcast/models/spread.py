@@ -5,7 +5,7 @@ shuffles. What comes back depends on the number of nodes and cuts, not on the nu
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import methodcaller
 
@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slotcast.models.blocks import Block, Cuts, Scaler, Stage, count_features
+from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, Stage, count_features, encode
+from slotcast.models.packing import Batches, from_buffers, pack, packed_schema, unpack
 from slotcast.models.params import Learners
 from slotcast.models.tallies import Tally
 from slotcast.sources.tables import write_table
@@ -26,11 +27,9 @@ BLOCKS_PER_TASK = 10
 # Tasks replay the newest trees over the stored residuals, which are renewed at this interval.
 TREES_PER_SAVE = 4
 
-_TALLY_SCHEMA = "amounts binary, cells binary"
-_BLOCK_ARRAYS = {"bins": np.uint8, "residuals": float, "row_hash": np.uint64, "held_out": bool}
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
-
-Batches = Iterable[pa.RecordBatch]
+_TALLY_ARRAYS = {"amounts": float, "cells": np.int64}
+_TALLY_SCHEMA = packed_schema(_TALLY_ARRAYS)
+_BLOCK_SCHEMA = packed_schema(BLOCK_ARRAYS)
 
 
 class SpreadBlocks:
@@ -56,13 +55,13 @@ class SpreadBlocks:
         def count(batches: Batches) -> Iterator[Tally]:
             return (count_features(table, scaler) for table in _tables(batches, block_rows))
 
-        def encode(batches: Batches) -> Batches:
+        def to_blocks(batches: Batches) -> Batches:
             for table in _tables(batches, block_rows):
-                yield _pack_block(Block.of(table, scaler, cuts, learners))
+                yield pack(Block.untrained(encode(table, scaler, cuts), cuts, learners).arrays())
 
-        self.cuts = cuts = Cuts(_add_up(rows.coalesce(self._tasks), self._tasks, count))
+        self.cuts = cuts = Cuts.at_quantiles(_add_up(rows.coalesce(self._tasks), self._tasks, count))
         self._learners = learners
-        self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(encode, _BLOCK_SCHEMA))
+        self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(to_blocks, _BLOCK_SCHEMA))
 
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
         """See ``Block.histograms``."""
@@ -85,8 +84,11 @@ class SpreadBlocks:
         self._unsaved = [*self._unsaved, stage]
         if 0 < stage.tree_no < self._learners.trees.max() and stage.tree_no % TREES_PER_SAVE == 0:
             load = self._loader()
-            current = self._stored.mapInArrow(lambda b: map(_pack_block, load(b)), _BLOCK_SCHEMA)
-            self._save(current)
+
+            def renew(batches: Batches) -> Batches:
+                return (pack(block.arrays()) for block in load(batches))
+
+            self._save(self._stored.mapInArrow(renew, _BLOCK_SCHEMA))
 
     def close(self) -> None:
         """Release the cached blocks."""
@@ -104,11 +106,8 @@ class SpreadBlocks:
         cuts, learners, unsaved = self.cuts, self._learners, self._unsaved
 
         def load(batches: Batches) -> Iterator[Block]:
-            for row in _buffers(batches):
-                arrays = {name: np.frombuffer(row[name], kind) for name, kind in _BLOCK_ARRAYS.items()}
-                for name in ("bins", "residuals"):
-                    arrays[name] = arrays[name].reshape(-1, len(arrays["row_hash"]))
-                block = Block(**arrays, cuts=cuts, learners=learners)
+            for arrays in unpack(batches, BLOCK_ARRAYS):
+                block = Block(arrays, cuts, learners)
                 for stage in unsaved:
                     block.apply(stage)
                 yield block
@@ -125,10 +124,8 @@ def _add_up(frame: DataFrame, tasks: int, measure: Callable[[Batches], Iterator[
     partial = frame.mapInArrow(lambda batches: _pack_sum(measure(batches)), _TALLY_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(
-            lambda batches: _pack_sum(map(_unpack_tally, _buffers(batches))), _TALLY_SCHEMA
-        )
-    return reduce(Tally.plus, map(_unpack_tally, partial.collect()))
+        partial = partial.repartition(tasks).mapInArrow(_merge_sums, _TALLY_SCHEMA)
+    return reduce(Tally.plus, (Tally(**from_buffers(r, _TALLY_ARRAYS)) for r in partial.collect()))
 
 
 def _tables(batches: Batches, rows: int) -> Iterator[pa.Table]:
@@ -143,26 +140,10 @@ def _tables(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(gathered)
 
 
-def _buffers(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(len(batch)):
-            yield {name: batch[name][index].as_buffer() for name in batch.column_names}
-
-
-def _pack(**arrays: np.ndarray | None) -> pa.RecordBatch:
-    values = {name: None if array is None else array.tobytes() for name, array in arrays.items()}
-    return pa.record_batch({name: pa.array([value], pa.binary()) for name, value in values.items()})
-
-
-def _pack_block(block: Block) -> pa.RecordBatch:
-    return _pack(**{name: getattr(block, name) for name in _BLOCK_ARRAYS})
-
-
 def _pack_sum(tallies: Iterator[Tally]) -> Batches:
     if (first := next(tallies, None)) is not None:
-        yield _pack(**reduce(Tally.plus, tallies, first)._asdict())
+        yield pack(reduce(Tally.plus, tallies, first)._asdict())
 
 
-def _unpack_tally(row) -> Tally:
-    cells = None if row["cells"] is None else np.frombuffer(row["cells"], np.int64)
-    return Tally(np.frombuffer(row["amounts"]), cells)
+def _merge_sums(batches: Batches) -> Batches:
+    return _pack_sum(Tally(**arrays) for arrays in unpack(batches, _TALLY_ARRAYS))

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Row
 
 from slotcast.frames import aggregate, select
 from slotcast.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, literal, over, rows_of
-from slotcast.models.trees import TIE_TOLERANCE
 from slotcast.sources.schemas import DOUBLE, INT, STRING, schema
 from slotcast.sources.tables import empty_table, materialize
 
+# Scores this close to the best, relatively, count as equal to it.
+TIE_TOLERANCE = 1e-9
+
 RULE = schema(
     round_no=INT,
     feature=STRING,

@@ -3,8 +3,8 @@
 ``keys`` name the training set that a row or a candidate belongs to: a period, a fold, or a queue
 and period. Spark counts every set and spreads the work accordingly:
 
-- A set of at most ``block_rows`` rows is copied to one task per batch of candidates. This is what
-  makes a thousand candidates, or a million queues, cheap.
+- A set of at most ``block_rows`` rows is binned once, and a copy goes to one task per batch of
+  candidates. This is what makes a thousand candidates, or a million queues, cheap.
 - A larger set is spread over the cluster, and a batch of candidates shares each pass over it.
 
 Both ways grow the same trees.
@@ -19,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from slotcast.errors import ConfigurationError
-from slotcast.frames import cogroup, join_on, select, union_all
+from slotcast.frames import aggregate, cogroup, join_on, observe, select, union_all
 from slotcast.functions.sql import literal, over
-from slotcast.models.blocks import Block, Cuts, Scaler, Stage, count_features
+from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, Stage, count_features, encode
+from slotcast.models.packing import Batches, pack, packed_schema, unpack
 from slotcast.models.params import LEARNER_COLUMNS, RULES, Learners
 from slotcast.models.spread import SpreadBlocks
 from slotcast.models.trees import Rows, boost
@@ -37,8 +39,8 @@ from slotcast.sources.tables import materialize
 # The most rows that a task holds at a time: about 25 MB of features.
 BLOCK_ROWS = 100_000
 # A batch aims at this many residuals, which keeps a small set's arrays in the processor's cache.
-RESIDUALS_PER_BATCH = 16_384
-MOST_LEARNERS_PER_TASK = 32
+RESIDUALS_PER_BATCH = 8192
+MOST_LEARNERS_PER_TASK = 16
 LEARNERS_PER_PASS = 8
 CONCURRENT_LARGE_FITS = 4
 
@@ -59,6 +61,7 @@ SCALER = schema(features=ArrayType(STRING), means=ArrayType(DOUBLE), scales=Arra
 TREES = schema(nodes=ArrayType(NODE))
 ERRORS = schema(fit_mae=DOUBLE, val_mae=DOUBLE)
 
+_SMALL_SET = {**BLOCK_ARRAYS, "thresholds": np.float32}
 _NUMPY_TYPES = {INT: np.int32, LONG: np.int64, DOUBLE: np.float64}
 
 _Outcome = Callable[[Rows, Iterator[Stage], Learners], dict[str, pa.Array]]
@@ -110,11 +113,17 @@ def _train(
 ) -> DataFrame:
     labels = [target.column for target in TARGETS]
     rows = select(rows, *keys, *features, *labels, "row_hash", "held_out")
-    work = materialize(_batched(rows, candidates, keys, features, block_rows), "candidates")
+    unit = ", ".join([*keys, "batch"])
+    batched, size = observe(
+        _batched(rows, candidates, keys, features, block_rows),
+        batches=f"approx_count_distinct(xxhash64({unit}), 0.1D)",
+    )
+    work = materialize(batched, "candidates")
     large = _large_batches(work, keys, block_rows)
 
-    result = schema(work.schema, outcome_schema)
-    parts = [_fit_small(rows, work.where(f"group_rows <= {block_rows}"), keys, outcome, result)]
+    result, small = schema(work.schema, outcome_schema), work.where(f"group_rows <= {block_rows}")
+    blocks = _small_blocks(rows, small, keys)
+    parts = [_fit_small(blocks, small, keys, size.get["batches"] - len(large), outcome, result)]
     if large:
         spark = rows.sparkSession
 
@@ -154,31 +163,54 @@ def _large_batches(work: DataFrame, keys: Keys, block_rows: int) -> list[pa.Tabl
     return [flagged.take(indices) for indices in batches.values()]
 
 
+def _small_blocks(rows: DataFrame, work: DataFrame, keys: Keys) -> DataFrame:
+    """One row for each set in ``work``, which holds its rows as a binned block."""
+
+    def to_block(table: pa.Table, scalers: pa.Table) -> pa.Table:
+        scaler, ordered = Scaler.of(scalers.to_pylist()[0]), table.sort_by("row_hash")
+        cuts = Cuts.at_quantiles(count_features(ordered, scaler))
+        block = pack({**encode(ordered, scaler, cuts), "thresholds": cuts.threshold})
+        return _extend(scalers.select(keys), dict(zip(block.column_names, block.columns)))
+
+    scalers = select(work, *keys, *SCALER.names).dropDuplicates(list(keys))
+    groups = cogroup(join_on(rows, select(work, *keys), keys, "left_semi"), scalers, keys)
+    return groups.applyInArrow(to_block, schema(select(work, *keys).schema, packed_schema(_SMALL_SET)))
+
+
 def _fit_small(
-    rows: DataFrame, work: DataFrame, keys: Keys, outcome: _Outcome, result: StructType
+    blocks: DataFrame,
+    work: DataFrame,
+    keys: Keys,
+    batch_count: int,
+    outcome: _Outcome,
+    result: StructType,
 ) -> DataFrame:
-    def fit(table: pa.Table, batch: pa.Table) -> pa.Table:
-        scaler, learners = _read_batch(batch)
-        ordered = table.sort_by("row_hash")
-        cuts = Cuts(count_features(ordered, scaler))
-        block = Block.of(ordered, scaler, cuts, learners)
-        return _extend(batch, outcome(block, boost(block, cuts, learners), learners))
-
-    # Fitting is slow for its few bytes, so Spark must not merge these partitions by size.
-    spark, unit = rows.sparkSession, [*keys, "batch"]
+    def fit(tasks: Batches) -> Batches:
+        for task in tasks:
+            for arrays, listed in zip(unpack([task], _SMALL_SET), task["candidates"]):
+                batch = pa.Table.from_struct_array(listed.values)
+                cuts, learners = Cuts(arrays["thresholds"]), Learners(batch.to_pylist())
+                block = Block.untrained(arrays, cuts, learners)
+                found = outcome(block, boost(block, cuts, learners), learners)
+                yield from _extend(batch, found).to_batches()
+
+    # Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
+    spark = blocks.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(configured, 4 * spark.sparkContext.defaultParallelism)
-    copies = join_on(rows, select(work, *unit).distinct(), keys)
-    groups = cogroup(copies.repartition(tasks, *unit), work.repartition(tasks, *unit), unit)
-    return groups.applyInArrow(fit, result)
+    partitions = min(max(batch_count, 1), max(configured, 16 * spark.sparkContext.defaultParallelism))
+    place = F.expr(f"int(pmod(hash({', '.join(keys)}) + batch, {partitions}))")
+    listed = f"collect_list(struct({', '.join(work.columns)}))"
+    batches = aggregate(work, [*keys, "batch"], candidates=listed)
+    return join_on(blocks, batches, keys).repartitionById(partitions, place).mapInArrow(fit, result)
 
 
 def _fit_large(
     rows: DataFrame, batch: pa.Table, keys: Keys, block_rows: int, outcome: _Outcome
 ) -> pa.Table:
-    scaler, learners = _read_batch(batch)
-    own = rows.where(" AND ".join(f"{key} <=> {literal(batch[key][0].as_py())}" for key in keys))
-    row_count = batch["group_rows"][0].as_py()
+    candidates = batch.to_pylist()
+    scaler, learners = Scaler.of(candidates[0]), Learners(candidates)
+    own = rows.where(" AND ".join(f"{key} <=> {literal(candidates[0][key])}" for key in keys))
+    row_count = candidates[0]["group_rows"]
     with (
         scratch_folder(rows.sparkSession, "boosting") as folder,
         closing(SpreadBlocks(own, row_count, block_rows, scaler, learners, folder)) as blocks,
@@ -186,11 +218,6 @@ def _fit_large(
         return _extend(batch, outcome(blocks, boost(blocks, blocks.cuts, learners), learners))
 
 
-def _read_batch(batch: pa.Table) -> tuple[Scaler, Learners]:
-    candidates = batch.to_pylist()
-    return Scaler.of(candidates[0]), Learners(candidates)
-
-
 def _extend(batch: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
     return pa.table({**dict(zip(batch.column_names, batch.columns)), **columns})
 

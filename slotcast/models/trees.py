@@ -5,14 +5,14 @@ from typing import Protocol
 
 import numpy as np
 
-from slotcast.models.blocks import MOST_BINS, Cuts, Stage
+from slotcast.models.blocks import Cuts, Stage
 from slotcast.models.params import Learners
 from slotcast.models.tallies import Tally, medians
 
 # A split must lower the penalized loss by more than this.
 LEAST_GAIN = 1e-6
-# Scores this close count as equal and go to the earlier cut, whatever order they were summed in.
-TIE_TOLERANCE = 1e-9
+# Splits are scored for this many bins at a time, which keeps the arrays in the processor's cache.
+BINS_PER_STEP = 24_000
 
 
 class Rows(Protocol):
@@ -51,71 +51,88 @@ def boost(rows: Rows, cuts: Cuts, learners: Learners) -> Iterator[Stage]:
 
 
 def _grow(rows: Rows, cuts: Cuts, learners: Learners, tree_no: int) -> Stage:
-    """Grow a stage level by level. Only the smaller of two siblings is summed from the rows."""
+    """Grow a stage level by level. Only the smaller of two siblings is summed from the rows.
+
+    ``sums`` holds, for each open node, the row count and gradient sum up to every bin.
+    """
     stage = Stage(tree_no, 0, _leaves(np.arange(learners.count), np.zeros((2, learners.count)), 0))
     frontier = np.flatnonzero(learners.trees >= tree_no)
-    sums = _histograms(rows, stage, frontier)
+    sums = np.empty((2, len(frontier), len(cuts.threshold)))
+    _accumulate(rows.histograms(stage, frontier), cuts, out=sums)
     stage.nodes["rows"][frontier], stage.nodes["total"][frontier] = sums[:, :, -1]
-    allowed = learners.sampled_features(tree_no, len(cuts.by_feature))[:, cuts.feature]
+    allowed = learners.sampled_features(tree_no, len(cuts.first_bins)).take(cuts.feature, axis=1)
 
-    while tree_no and allowed.size:
+    while tree_no:
         learner = stage.nodes["learner"][frontier]
-        cut, gain = _best_cuts(sums, allowed[learner], learners, learner)
+        best, whole = _best_bins(sums, allowed, learners, learner), sums[:, :, -1]
+        left = sums[:, np.arange(len(frontier)), best]
+        parts = np.stack([left, whole - left, whole], axis=1)
+        gain = [1, 1, -1] @ _score(*parts, learners.l1[learner], learners.l2[learner])
         split = np.flatnonzero(gain > LEAST_GAIN)
-        left = sums[:, split, cut[split]]
-        right = sums[:, split, -1] - left
-        stage = _divide(stage, frontier[split], cuts, cut[split], gain[split], left, right)
+        sides, learner = parts[:, :2, split], learner[split]
+        stage = _divide(stage, frontier[split], cuts, best[split], gain[split], sides)
 
-        learner = learner[split]
-        room = np.maximum(left[0], right[0]) >= 2 * learners.leaf_rows[learner]
+        room = sides[0].max(axis=0) >= 2 * learners.leaf_rows[learner]
         deeper = room & (learners.depth[learner] > stage.depth)
         if not deeper.any():
             break
-        first = stage.nodes["left"][frontier[split[deeper]]]
-        right_is_smaller = (right[0] < left[0])[deeper]
-        smaller = _histograms(rows, stage, first + right_is_smaller)
-        frontier = np.concatenate([first + right_is_smaller, first + ~right_is_smaller])
-        sums = np.concatenate([smaller, sums[:, split[deeper]] - smaller], axis=1)
+        first, right_is_smaller = stage.nodes["left"][frontier[split]], sides[0, 1] < sides[0, 0]
+        smaller, larger = (first + right_is_smaller)[deeper], (first + ~right_is_smaller)[deeper]
+        frontier = np.concatenate([smaller, larger])
+        parents, sums = sums.take(split[deeper], axis=1), np.empty((2, len(frontier), sums.shape[2]))
+        measured = _accumulate(rows.histograms(stage, smaller), cuts, out=sums[:, : len(smaller)])
+        np.subtract(parents, measured, out=sums[:, len(smaller) :])
     return stage
 
 
-def _histograms(rows: Rows, stage: Stage, nodes: np.ndarray) -> np.ndarray:
-    return rows.histograms(stage, nodes).amounts.reshape(2, len(nodes), -1)
+def _accumulate(histograms: Tally, cuts: Cuts, out: np.ndarray) -> np.ndarray:
+    """Running sums within each feature. All features sum to the same total, which restarts them."""
+    per_bin = histograms.amounts.reshape(out.shape)
+    total = per_bin[:, :, : np.count_nonzero(cuts.feature == 0)].sum(axis=2, keepdims=True)
+    per_bin[:, :, cuts.first_bins[1:]] -= total
+    return per_bin.cumsum(axis=2, out=out)
 
 
-def _best_cuts(sums, allowed, learners: Learners, learner) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best cut, and how much it lowers the penalized loss."""
-    l1, l2, fewest = (each[learner, None] for each in (learners.l1, learners.l2, learners.leaf_rows))
+def _best_bins(sums, allowed, learners: Learners, learner: np.ndarray) -> np.ndarray:
+    """The bin to split each node above; the last, which splits nothing off, if none is allowed.
 
-    def score(count: np.ndarray, total: np.ndarray) -> np.ndarray:
-        result = _excess(total, l1)
-        result *= result
-        result /= count + np.maximum(l2, 1e-12)
-        return result
-
-    whole, left = sums[:, :, -1:], sums[:, :, :-1]
-    right = whole - left
-    scores = score(*left)
-    scores += score(*right)
-    scores *= allowed & (left[0] >= fewest) & (right[0] >= fewest)
-    bar = scores.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE)
-    return (scores >= bar).argmax(axis=1), (bar - score(*whole)).ravel()
+    Single precision hides the order in which the sums were added, so equally good splits tie
+    exactly and the earlier one wins.
+    """
+    best, step = np.empty(len(learner), dtype=int), max(BINS_PER_STEP // sums.shape[2], 1)
+    settings = np.array([learners.l1, learners.l2, learners.leaf_rows], dtype=np.float32)
+    for start in range(0, len(learner), step):
+        left, own = sums[:, start : start + step], learner[start : start + step]
+        l1, l2, fewest = settings[:, own, None]
+        count, total = sides = np.empty((2, *left.shape), dtype=np.float32)
+        sides[:, 0], sides[:, 1] = left, left[:, :, -1:] - left
+        scores = np.add(*_score(count, total, l1, l2))
+        scores *= allowed[own] & (np.minimum(*count) >= fewest)
+        chosen = scores.argmax(axis=1)
+        best[start : start + step] = np.where(scores[np.arange(len(own)), chosen] > 0, chosen, -1)
+    return best
+
+
+def _score(count: np.ndarray, total: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """How much the best value for a leaf with these sums lowers the penalized loss."""
+    score = np.square(_excess(total, l1) if l1.any() else total)
+    score /= count + np.maximum(l2, 1e-9)
+    return score
 
 
 def _excess(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
     excess = np.abs(total)
     excess -= l1
-    return np.maximum(excess, 0, out=excess)
+    return excess.clip(0, np.inf, out=excess)
 
 
-def _divide(stage: Stage, parents, cuts: Cuts, cut, gain, left, right) -> Stage:
+def _divide(stage: Stage, parents, cuts: Cuts, bins, gain, sides: np.ndarray) -> Stage:
     """The stage one level deeper, with two new leaves under each of ``parents``."""
     nodes, size = stage.nodes, len(stage.nodes["left"])
-    nodes["feature"][parents], nodes["bin"][parents] = cuts.feature[cut], cuts.bin[cut]
-    nodes["threshold"][parents], nodes["gain"][parents] = cuts.threshold[cut], gain
+    nodes["feature"][parents], nodes["bin"][parents] = cuts.feature[bins], bins
+    nodes["threshold"][parents], nodes["gain"][parents] = cuts.threshold[bins], gain
     nodes["left"][parents] = size + 2 * np.arange(len(parents))
-    sums = np.stack([left, right], axis=2).reshape(2, -1)
-    children = _leaves(np.repeat(nodes["learner"][parents], 2), sums, size)
+    children = _leaves(nodes["learner"][parents].repeat(2), sides.swapaxes(1, 2).reshape(2, -1), size)
     grown = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
     return Stage(stage.tree_no, stage.depth + 1, grown)
 
@@ -125,7 +142,7 @@ def _leaves(learner: np.ndarray, sums: np.ndarray, first: int) -> dict[str, np.n
     return {
         "learner": learner,
         "feature": np.zeros(count, dtype=int),
-        "bin": np.full(count, MOST_BINS - 1),
+        "bin": np.full(count, np.iinfo(np.uint16).max, dtype=np.uint16),
         "threshold": np.full(count, np.inf),
         "left": first + np.arange(count),
         "rows": sums[0],

@@ -10,18 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from slotcast.frames import aggregate, select, top_rows, with_columns
-from slotcast.functions import rolling
-from slotcast.functions.sql import ROWS_SO_FAR, lookup, over
+from slotcast.frames import aggregate, select, top_rows, union_all
+from slotcast.functions.rolling import Past
+from slotcast.functions.sql import lookup
 from slotcast.functions.times import calendar_parts, cyclic, next_bucket_start
 from slotcast.operators.ordered import CHUNK_ROWS, with_row_history
-from slotcast.settings import BUSINESS_HOURS, BY_QUEUE, PERIODS, TARGETS, Keys, OpeningHours, Period
+from slotcast.settings import BUSINESS_HOURS, BY_QUEUE, PERIODS, Keys, OpeningHours, Period
 from slotcast.sources.schemas import DOUBLE, INT, schema
 
 # The featured rows that models can learn from and be scored on.
 USABLE = "(complete AND aht IS NOT NULL)"
 
-_MEASURES = tuple(target.column for target in TARGETS)
 _CALENDAR = calendar_parts("interval_start")
 _CYCLIC = {
     **cyclic("hour", "hour", 24),
@@ -34,11 +33,11 @@ Selection = Collection[str] | None
 
 
 class PastFeature(NamedTuple):
-    """A ``statistic`` of the last ``rows`` values of a column; without one, the oldest of them."""
+    """A ``statistic``, one of the methods of ``Past``, that looks ``rows`` back in a column."""
 
     column: str
     rows: int
-    statistic: Callable[[str, int], str] | None = None
+    statistic: Callable[[Past, str, int], str] = Past.lag
 
 
 def past_features(period: Period, only: Selection = None) -> dict[str, PastFeature]:
@@ -52,21 +51,21 @@ def past_features(period: Period, only: Selection = None) -> dict[str, PastFeatu
         "aht_lag_day": PastFeature("aht", period.day_rows),
         "volume_lag_week": PastFeature("volume", period.week_rows),
         "aht_lag_week": PastFeature("aht", period.week_rows),
-        "volume_roll_mean_4": PastFeature("volume", 4, rolling.mean),
-        "aht_roll_mean_4": PastFeature("aht", 4, rolling.mean),
-        "aht_roll_mean_8": PastFeature("aht", 8, rolling.mean),
-        "aht_roll_std_4": PastFeature("aht", 4, rolling.std),
-        "volume_roll_std_4": PastFeature("volume", 4, rolling.std),
+        "volume_roll_mean_4": PastFeature("volume", 4, Past.mean),
+        "aht_roll_mean_4": PastFeature("aht", 4, Past.mean),
+        "aht_roll_mean_8": PastFeature("aht", 8, Past.mean),
+        "aht_roll_std_4": PastFeature("aht", 4, Past.std),
+        "volume_roll_std_4": PastFeature("volume", 4, Past.std),
     }
     for rows in period.median_windows:
-        features[f"aht_roll_median_{rows}"] = PastFeature("aht", rows, rolling.median)
+        features[f"aht_roll_median_{rows}"] = PastFeature("aht", rows, Past.median)
     return {name: feature for name, feature in features.items() if only is None or name in only}
 
 
 def past_feature_names(periods: Sequence[Period] = PERIODS, only: Selection = None) -> list[str]:
     """The lag and rolling columns of a table that holds ``periods``, the medians by size."""
-    merged = _of_any_period(periods, only)
-    medians = {name: f.rows for name, f in merged.items() if f.statistic is rolling.median}
+    merged = {name: f for period in periods for name, f in past_features(period, only).items()}
+    medians = {name: f.rows for name, f in merged.items() if f.statistic is Past.median}
     return sorted(merged, key=lambda name: medians.get(name, 0))
 
 
@@ -99,7 +98,7 @@ def add_features(
     periods: Sequence[Period] = PERIODS,
     only: Selection = None,
     changed: str | None = None,
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = CHUNK_ROWS,
 ) -> DataFrame:
     """Add the features to every row of a series table; one that lacks history is null.
 
@@ -108,30 +107,22 @@ def add_features(
     its week lag comes from). Given a ``changed`` condition, only the rows that meet it or depend
     on one that does are returned.
     """
-
-    def look_back(partition: Keys) -> dict[str, str]:
-        def earlier(value: str, rows: int) -> str:
-            return f"lag({value}, {rows}) {over(partition, 'interval_start')}"
-
-        columns = _lags(periods, only, lambda column, rows: earlier(f"double({column})", rows))
-        for column in _framed_columns(periods, only):
-            widest = max(_widest_frame(period, only, column) for period in periods)
-            frame = f"ROWS BETWEEN {widest} PRECEDING AND 1 PRECEDING"
-            values = f"collect_list({rolling.as_recent_value(column)})"
-            columns[f"recent_{column}"] = f"{values} {over(partition, 'interval_start', frame)}"
-        oldest = per_period(periods, lambda period: earlier("interval_start", reach(period, only)))
-        week_ago = per_period(periods, lambda period: earlier("interval_start", period.week_rows))
-        if changed:
-            so_far = over(partition, "interval_start", ROWS_SO_FAR)
-            last_change = f"max(IF({changed}, interval_start, NULL)) {so_far}"
-            columns["_affected"] = f"{last_change} >= coalesce({oldest}, {last_change})"
-        return {**columns, "warm_up": f"{oldest} IS NULL", "week_lag_start": week_ago}
+    past = Past(max(max(period.median_windows) for period in periods))
+    columns = {name: _feature(past, name, periods) for name in past_feature_names(periods, only)}
+    oldest = per_period(periods, lambda period: past.lag("interval_start", reach(period, only)))
+    described = {
+        "complete": per_period(periods, lambda period: _has_history(past, period, only)),
+        "warm_up": f"{oldest} IS NULL",
+        "week_lag_start": per_period(periods, lambda p: past.lag("interval_start", p.week_rows)),
+    }
+    affected = "true"
+    if changed:
+        affected = f"{past.latest(changed)} >= coalesce({oldest}, {past.latest(changed)})"
 
     furthest = max(map(reach, periods))
-    rows = with_row_history(series, [*keys, "period"], furthest, look_back, chunk_rows)
-    if changed:
-        rows = rows.where("_affected")
-    return _finish(rows, [*series.columns, "warm_up", "week_lag_start"], periods, only)
+    rows = with_row_history(series, [*keys, "period"], furthest, past.windows, chunk_rows)
+    dated = select(rows.where(affected), "*", **_CALENDAR)
+    return select(dated, *series.columns, *_CALENDAR, **_CYCLIC, **columns, **described)
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
@@ -155,73 +146,42 @@ def last_rows(
     return newest.where(f"position <= {per_period(periods, reach)}").drop("position")
 
 
-def recent_past(
-    series: DataFrame, keys: Keys = BY_QUEUE, periods: Sequence[Period] = PERIODS
-) -> DataFrame:
-    """A row per series with its ``last_start`` and its ``last_rows`` as arrays, oldest first."""
-    values = ", ".join(f"{rolling.as_recent_value(column)} AS {column}" for column in _MEASURES)
-    packed = aggregate(
-        last_rows(series, keys, periods),
-        [*keys, "period"],
-        last_start="max(interval_start)",
-        rows=f"sort_array(collect_list(struct(interval_start, {values})))",
-    )
-    arrays = {f"recent_{column}": f"rows.{column}" for column in _MEASURES}
-    return select(packed, *keys, "period", "last_start", **arrays)
-
-
 def next_features(
-    recent: DataFrame, periods: Sequence[Period] = PERIODS, hours: OpeningHours = BUSINESS_HOURS
+    series: DataFrame,
+    keys: Keys = BY_QUEUE,
+    periods: Sequence[Period] = PERIODS,
+    hours: OpeningHours = BUSINESS_HOURS,
 ) -> DataFrame:
-    """Add to ``recent_past`` the next bucket's ``interval_start``, features and ``complete``."""
+    """A row per series for the regular bucket after its last: ``complete`` and the features."""
+    per_series = [*keys, "period"]
+    known = select(last_rows(series, keys, periods), *per_series, "interval_start", "volume", "aht")
+    ends = aggregate(series, per_series, last_start="max(interval_start)")
     start = per_period(periods, lambda p: next_bucket_start("last_start", p.minutes, hours))
-    lags = _lags(periods, None, lambda column, rows: rolling.lag(f"recent_{column}", rows))
-    rows = with_columns(recent, interval_start=start, **lags)
-    return _finish(rows, [*recent.columns, "interval_start"], periods, None)
-
-
-def _finish(
-    rows: DataFrame, kept: Sequence[str], periods: Sequence[Period], only: Selection
-) -> DataFrame:
-    """Complete rows that already have their lag columns and their arrays of recent values."""
-    features = _of_any_period(periods, only)
-
-    def value(name: str) -> str:
-        column, size, statistic = features[name]
-        recent = per_period(periods, lambda p: f"recent_{column}" if name in past_features(p) else "NULL")
-        return statistic(recent, size) if statistic else name
-
-    def frames_are_full(column: str) -> str:
-        widest = per_period(periods, lambda period: _widest_frame(period, only, column))
-        return rolling.all_present(f"recent_{column}", widest)
-
-    # Judged from the inputs, so that a filter on it doesn't compute the statistics twice.
-    present = [f"{name} IS NOT NULL" for name, f in features.items() if not f.statistic]
-    present += map(frames_are_full, _framed_columns(periods, only))
-    dated = select(rows, "*", complete=" AND ".join(present), **_CALENDAR)
-    past = {name: value(name) for name in past_feature_names(periods, only)}
-    return select(dated, *kept, "complete", *_CALENDAR, **_CYCLIC, **past)
-
-
-def _lags(
-    periods: Sequence[Period], only: Selection, earlier: Callable[[str, int], str]
-) -> dict[str, str]:
-    """The lag features, given how to express a column's value so many rows back."""
-
-    def lag(name: str) -> str:
-        return per_period(periods, lambda period: earlier(*past_features(period)[name][:2]))
-
-    return {name: lag(name) for name, f in _of_any_period(periods, only).items() if not f.statistic}
-
-
-def _of_any_period(periods: Sequence[Period], only: Selection) -> dict[str, PastFeature]:
-    return {name: f for period in periods for name, f in past_features(period, only).items()}
-
-
-def _framed_columns(periods: Sequence[Period], only: Selection) -> list[str]:
-    return sorted({f.column for f in _of_any_period(periods, only).values() if f.statistic})
-
-
-def _widest_frame(period: Period, only: Selection, column: str) -> int:
-    features = past_features(period, only).values()
-    return max((f.rows for f in features if f.statistic and f.column == column), default=1)
+    extended = union_all(known, select(ends, *per_series, interval_start=start, is_next="true"))
+    rows = add_features(extended, keys, periods, chunk_rows=None).where("is_next")
+    return select(rows, *per_series, "interval_start", "complete", *feature_names(periods))
+
+
+def _feature(past: Past, name: str, periods: Sequence[Period]) -> str:
+    """A lag or rolling feature by each row's period; null where the period doesn't have it."""
+    having = [period for period in periods if name in past_features(period)]
+
+    def value(period: Period) -> str:
+        column, rows, statistic = past_features(period)[name]
+        return f"double({statistic(past, column, rows)})"
+
+    if len(having) == len(periods):
+        return per_period(having, value)
+    # A factor rather than a branch, because Spark shares no subexpression within a branch.
+    return f"{per_period(having, value)} * {lookup('period', {period.name: 1 for period in having})}"
+
+
+def _has_history(past: Past, period: Period, only: Selection) -> str:
+    """True if no feature is null. Judged from the inputs, so a filter on it costs little."""
+    tests, widest = [], {}
+    for column, rows, statistic in past_features(period, only).values():
+        if statistic is Past.lag:
+            tests.append(f"{past.lag(column, rows)} IS NOT NULL")
+        else:
+            widest[column] = max(rows, widest.get(column, 0))
+    return " AND ".join([*tests, *(past.all_present(*frame) for frame in widest.items())])

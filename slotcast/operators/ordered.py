@@ -48,14 +48,17 @@ def with_row_history(
     keys: Keys,
     reach: int,
     columns: Callable[[Keys], dict[str, str]],
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = CHUNK_ROWS,
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back in a series, across any gap.
 
     ``columns`` receives the window's partition columns and returns the expressions. A long series
     is cut between weeks, and each chunk is lent the weeks that hold the ``reach`` rows before it,
-    so the result equals that of one window over the whole series.
+    so the result equals that of one window over the whole series. For series that are known to be
+    short, a ``chunk_rows`` of None saves counting them.
     """
+    if chunk_rows is None:
+        return select(series, "*", **columns(keys))
     weekly = select(series, "*", _week=week_of("interval_start"))
     per_week = [*keys, "_week"]
     counts = aggregate(weekly, per_week, _rows="count(*)")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from slotcast.errors import ConfigurationError
-from slotcast.frames import aggregate, select, top_rows, union_all
+from slotcast.frames import aggregate, join_on, select, union_all
 from slotcast.functions.parsing import decimal_number
 from slotcast.functions.sql import literal, lookup, one_of, rows_of
 from slotcast.operators.runs import without_nan
@@ -57,7 +57,7 @@ def resolve_spaces(settings: DataFrame, periods: Sequence[Period] = PERIODS) ->
     )
 
 
-def expand_spaces(spaces: DataFrame) -> DataFrame:
+def expand_spaces(spaces: DataFrame, *kept: str) -> DataFrame:
     """A row per combination of a space's choices, numbered with the last setting varying fastest.
 
     A parameter that the space doesn't set is null.
@@ -67,7 +67,8 @@ def expand_spaces(spaces: DataFrame) -> DataFrame:
     choice = f"s.choices[int((candidate_no - 1) DIV {later} % size(s.choices))]"
     chosen = f"map_from_arrays(settings.param, transform(settings, (s, i) -> {choice}))"
     typed = {name: _typed(name, f"chosen['{name}']") for name in PARAMETERS.names}
-    return select(select(numbered, "*", chosen=chosen), "period", "target", "candidate_no", **typed)
+    combined = select(numbered, "*", chosen=chosen)
+    return select(combined, "period", "target", "candidate_no", *kept, **typed)
 
 
 def candidates(settings: DataFrame, periods: Sequence[Period] = PERIODS) -> DataFrame:
@@ -75,18 +76,30 @@ def candidates(settings: DataFrame, periods: Sequence[Period] = PERIODS) -> Data
     return expand_spaces(resolve_spaces(settings, periods))
 
 
-def candidates_with_reuse(spaces: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates, with each reusable space replaced by the last ``stored`` line if it has one.
+def candidates_for(
+    sets: DataFrame, spaces: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The candidates of every training set; ``sets`` has their keys, ``period`` among them.
 
-    ``reused_line_id`` names that line.
+    Where a space is reusable and ``stored`` has parameter lines with a set's keys, the last of
+    them is the only candidate, and ``reused_line_id`` names it.
     """
-    space = ["period", "target"]
-    last = top_rows(stored.where(f"target = {literal(VOLUME.name)}"), space, "line_id DESC", 1)
-    line = f"struct(line_id AS reused_line_id, {', '.join(PARAMETERS.names)})"
-    offered = spaces.join(select(without_nan(last), *space, line=line), space, "left")
-    reuses = "reusable AND line IS NOT NULL"
-    reused = select(offered.where(reuses), *space, "line.*", candidate_no="1")
-    return union_all(expand_spaces(offered.where(f"NOT ({reuses})")), reused)
+    keys = sets.columns
+    offered = expand_spaces(spaces, "reusable")
+    if stored is None:
+        return select(sets.join(offered, "period").drop("reusable"), "*", reused_line_id="bigint(NULL)")
+    line = f"struct(line_id, {', '.join(PARAMETERS.names)})"
+    last = aggregate(without_nan(stored), [*keys, "target"], line=f"max_by({line}, line_id)")
+    choices = join_on(sets.join(offered, "period"), last, [*keys, "target"], "left")
+    reuses = "(reusable AND line IS NOT NULL)"
+    return select(
+        choices.where(f"candidate_no = 1 OR NOT {reuses}"),
+        *keys,
+        "target",
+        "candidate_no",
+        **{name: f"IF({reuses}, line.{name}, {name})" for name in PARAMETERS.names},
+        reused_line_id=f"IF({reuses}, line.line_id, NULL)",
+    )
 
 
 def _combinations(settings: str) -> str:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.jobs import publish
 from slotcast.operators import evaluation, features, splits
-from slotcast.plans.features import featurized_history, series_of_history, split_features
+from slotcast.plans.inputs import featurized_history, series_of_history, split_features
+from slotcast.settings import ALIGNED_PERIODS
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.baseline_backtest(featurized_history(spark, data_dir))
 
 
+def aligned_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with true week lags at 4h and 8h, which is the fair baseline for a model there."""
+    return publish.baseline_backtest(featurized_history(spark, data_dir, ALIGNED_PERIODS))
+
+
 def seasonal_lag_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy the seasonal baseline loses by counting its week in rows, not days."""
     series = series_of_history(spark, data_dir)

@@ -6,15 +6,11 @@ from slotcast.frames import select
 from slotcast.jobs import prepare
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, exports, profiles, quality
+from slotcast.plans.inputs import valid_calls
 from slotcast.sources.exports import DELIVERY_FOLDERS, lay_out_exports
 from slotcast.sources.tables import materialize, read_input
 
 
-def valid_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The call log's valid calls, without storing them."""
-    return cleaning.clean_calls(read_input(spark, data_dir, "call_log"))
-
-
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's valid calls, typed and without personal data, and report what was lost."""
     return prepare.clean(read_input(spark, data_dir, "call_log"), Workspace.fresh(spark, "clean"))

@@ -8,40 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.frames import select
 from slotcast.functions.sql import literal
-from slotcast.jobs import prepare
+from slotcast.jobs import prepare, publish
 from slotcast.jobs.incremental import FeatureStore
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import feature_checks, features, scaling, splits
 from slotcast.operators.features import feature_names
-from slotcast.operators.series import history_series
-from slotcast.plans.calls import valid_calls
-from slotcast.settings import PERIODS, Period
+from slotcast.plans.inputs import featurized_history, series_of_history, split_features, valid_calls
 from slotcast.sources.tables import materialize, read_input
 
 # Where the history is cut into loads. The second cut falls inside a bucket of every longer period.
 LOAD_CUTS = (datetime(2023, 7, 10), datetime(2023, 7, 17, 12, 30))
 
 
-def featurized_history(
-    spark: SparkSession, data_dir: str, periods: Sequence[Period] = PERIODS
-) -> Workspace:
-    """A new workspace that holds the slot history's series and feature tables."""
-    workspace = Workspace.fresh(spark, "features", periods=periods)
-    prepare.aggregate_history(read_input(spark, data_dir, "slot_history"), workspace)
-    prepare.featurize(workspace)
-    return workspace
-
-
-def series_of_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot history's series at all periods, without storing them."""
-    return history_series(read_input(spark, data_dir, "slot_history"))
-
-
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slot history's complete feature rows with their split, without storing them."""
-    return splits.with_split(features.feature_table(series_of_history(spark, data_dir)))
-
-
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calendar, cyclic, lag and rolling features of every complete series row."""
     return featurized_history(spark, data_dir).features()
@@ -54,6 +32,15 @@ def calls_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.featurize(workspace)
 
 
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the raw log through to features, and show the size and time range of each stage."""
+    workspace = Workspace.fresh(spark, "stage-sizes")
+    prepare.clean(read_input(spark, data_dir, "call_log"), workspace)
+    prepare.aggregate_calls(workspace.calls(), workspace)
+    prepare.featurize(workspace)
+    return publish.stage_sizes(workspace)
+
+
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
@@ -68,8 +55,7 @@ def incremental_feature_refresh(
 
 def next_interval_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input for the bucket that follows each series' last one."""
-    rows = features.next_features(features.recent_past(series_of_history(spark, data_dir)))
-    return select(rows, "queue_id", "period", "interval_start", "complete", *feature_names())
+    return features.next_features(series_of_history(spark, data_dir))
 
 
 def calendar_true_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +83,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's train and test input, scaled by the train rows alone."""
-    table = features.feature_table(series_of_history(spark, data_dir))
-    rows = splits.train_and_test(table)
+    rows = splits.train_and_test(build_feature_tables(spark, data_dir))
     scaled = scaling.standardize(rows, rows.where("split = 'train'"), feature_names())
     identity = ["queue_id", "period", "interval_start", "split"]
     return select(scaled, *identity, "volume", "aht", *feature_names())

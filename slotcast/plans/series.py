@@ -9,7 +9,7 @@ from slotcast.jobs import prepare
 from slotcast.jobs.incremental import SeriesStore
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, profiles, series, series_checks
-from slotcast.plans.calls import valid_calls
+from slotcast.plans.inputs import series_of_history, valid_calls
 from slotcast.settings import HOUR
 from slotcast.sources.csv_tables import read_csv, write_csv
 from slotcast.sources.folders import new_folder
@@ -66,14 +66,14 @@ def gap_fill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history's series as a CSV folder per period, and return what reads back."""
     folder = new_folder(spark, "series-csv")
-    rows = series.history_series(_history(spark, data_dir))
+    rows = series_of_history(spark, data_dir)
     write_csv(rows, folder, order=["queue_id", "interval_start"], partition_by=["period"])
     return read_csv(spark, folder, schema(QUEUE_KEY, SERIES))
 
 
 def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of every queue's series at each period."""
-    return series_checks.preview(series.history_series(_history(spark, data_dir)))
+    return series_checks.preview(series_of_history(spark, data_dir))
 
 
 def site_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +81,14 @@ def site_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.site_series(_history(spark, data_dir), read_input(spark, data_dir, "call_queues"))
 
 
+def slots_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored slots of each queue and day, to find the days that lost some."""
+    return series_checks.slots_per_day(_history(spark, data_dir))
+
+
 def slots_per_day_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each queue's stored days have each number of slots; 32 is healthy."""
-    return series_checks.slot_histogram(series_checks.slots_per_day(_history(spark, data_dir)))
+    return series_checks.slot_histogram(slots_per_day(spark, data_dir))
 
 
 def validate_slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +108,7 @@ def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue's five busiest hours of every month."""
-    return profiles.monthly_peaks(series.history_series(_history(spark, data_dir), periods=[HOUR]))
+    return profiles.monthly_peaks(series_of_history(spark, data_dir, [HOUR]))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: history_series AS series
+-- uses: history_series AS series, standard_lags AS lags
 SELECT *, list_count([
         volume_lag1, volume_lag2, aht_lag1, aht_lag2, volume_lag_day, aht_lag_day, volume_lag_week,
         aht_lag_week, volume_roll_mean_4, aht_roll_mean_4, aht_roll_mean_8, aht_roll_std_4,
@@ -43,10 +43,8 @@ FROM (
             AS aht_roll_median_32,
         lag(interval_start, 7 * day_rows) OVER w AS row_lag_start,
         row_number() OVER w <= greatest(7 * day_rows, 8) AS warm_up
-    FROM (
-        SELECT *, CASE period WHEN '15m' THEN 32 WHEN '1h' THEN 8 WHEN '4h' THEN 2 ELSE 1 END AS day_rows
-        FROM series
-    )
+    FROM series
+    JOIN lags USING (period)
     WINDOW w AS (PARTITION BY queue_id, period ORDER BY interval_start),
         w2 AS (w ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING),
         w4 AS (w ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),

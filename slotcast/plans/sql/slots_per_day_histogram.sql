@@ -1,3 +1,4 @@
+-- uses: slots_per_day
 SELECT queue_id, slots, count(*) AS days, min(day) AS first_day, max(day) AS last_day
-FROM (SELECT queue_id, interval_start::DATE AS day, count(*) AS slots FROM slot_history GROUP BY ALL)
+FROM slots_per_day
 GROUP BY ALL

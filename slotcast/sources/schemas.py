@@ -22,6 +22,14 @@ def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
 QUEUE_KEY = schema(queue_id=LONG)
 NO_KEY = schema()
 
+RAW_CALLS = schema(
+    first_name=STRING,
+    last_name=STRING,
+    calling_number=STRING,
+    time_stamp=STRING,
+    talk_time=STRING,
+    answered=STRING,
+)
 CALLS = schema(time_stamp=TIME, talk_time=DOUBLE, answered=STRING)
 SLOTS = schema(interval_start=TIME, volume=LONG, aht=DOUBLE)
 SERIES = schema(schema(period=STRING), SLOTS)
@@ -57,17 +65,7 @@ METRICS = schema(
 BEST_PARAMETERS = schema(schema(period=STRING, target=STRING, val_mae=DOUBLE), PARAMETERS)
 
 INPUT_TABLES = {
-    "call_log": schema(
-        row_index=LONG,
-        queue_id=LONG,
-        first_name=STRING,
-        last_name=STRING,
-        calling_number=STRING,
-        time_stamp=STRING,
-        talk_time=STRING,
-        answered=STRING,
-        received_at=TIME,
-    ),
+    "call_log": schema(schema(row_index=LONG), QUEUE_KEY, RAW_CALLS, received_at=TIME),
     "call_files": schema(file_id=LONG, queue_id=LONG, file_name=STRING, csv_text=STRING),
     "call_archive": schema(queue_id=LONG, time_stamp=STRING, talk_time=STRING, answered=STRING),
     "call_queues": schema(

@@ -2,18 +2,25 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotcast.plans import sql
+from slotcast.sources import revisions
+from slotcast.sources.folders import write_json
 from slotcast.sources.schemas import INPUT_TABLES
 
 
@@ -79,6 +86,24 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def by_sql(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's plain SQL statements."""
+    return run_sql(sql.statement(name), data_dir).to_pandas()
+
+
+@contextmanager
+def stopped_before_marker(table_path: str) -> Iterator[None]:
+    """Stop the block when a table has written an update's files but not yet its marker."""
+
+    def write_unless_marker(spark, path, document):
+        if f"{table_path}/_applied" in path:
+            raise InterruptedError
+        write_json(spark, path, document)
+
+    with patch.object(revisions, "write_json", write_unless_marker), pytest.raises(InterruptedError):
+        yield
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; floats within a tolerance, NaN unlike null."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

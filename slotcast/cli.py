@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("slotcast").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName("slotcast").getOrCreate()
+    spark = SparkSession.builder.getOrCreate()
     try:
         args.command(spark, args)
     except SlotcastError as error:

@@ -23,9 +23,15 @@ def literal(value: str | int | float | date | None) -> str:
     return str(value)
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any character, such as one from a CSV header."""
+    escaped = name.replace("`", "``")
+    return f"`{escaped}`"
+
+
 def named(expressions: Mapping[str, str]) -> list[str]:
     """``expression AS name`` for every entry."""
-    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
+    return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
 
 
 def one_of(column: str, values: Iterable) -> str:

@@ -90,4 +90,5 @@ def calendar_parts(time: str) -> dict[str, str]:
 
 def cyclic(name: str, position: str, cycle: int) -> dict[str, str]:
     """A position in a cycle as a point on a circle, so that its end lies next to its start."""
-    return {f"{name}_{wave}": f"{wave}(2 * pi() * ({position}) / {cycle})" for wave in ("sin", "cos")}
+    angle = f"2 * pi() * ({position}) / {cycle}"
+    return {f"{name}_sin": f"sin({angle})", f"{name}_cos": f"cos({angle})"}

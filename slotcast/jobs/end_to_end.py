@@ -10,7 +10,9 @@ from slotcast.jobs.backtest import Backtest
 log = logging.getLogger(__name__)
 
 
-def run_all(raw: DataFrame, settings: DataFrame, backtest: Backtest, resume: bool = True) -> DataFrame:
+def run_all(
+    raw: DataFrame, settings: DataFrame, backtest: Backtest, resume: bool = True
+) -> DataFrame:
     """Clean, aggregate, featurize and backtest in the backtest's workspace; return the metrics.
 
     Each stage reads what the one before it stored. With ``resume``, the stages that an earlier

@@ -9,17 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.frames import aggregate, cached, select, top_rows, union_all
-from slotcast.functions.sql import ROWS_SO_FAR, literal, over
+from slotcast.frames import aggregate, cached, select, top_rows, union_all, with_columns
+from slotcast.functions.sql import ROWS_SO_FAR, literal, over, rows_of
 from slotcast.functions.times import day_of, week_of
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import features, runs, series
 from slotcast.operators.series import CALL_TOTALS, SLOT_AHT
 from slotcast.settings import QUARTER_HOUR
 from slotcast.sources import schemas
+from slotcast.sources.folders import scratch_folder
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
 from slotcast.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema
-from slotcast.sources.tables import in_periods
+from slotcast.sources.tables import in_periods, write_table
 
 _SLOT_PERIOD = literal(QUARTER_HOUR.name)
 
@@ -54,37 +55,42 @@ class SeriesStore:
             return
         keys, hours = self._workspace.keys, self._workspace.hours
         totals = series.per_slot(calls, keys, hours, **CALL_TOTALS)
-        with cached(select(totals, "*", period=_SLOT_PERIOD, last_load=literal(load))) as new:
-            changed = self._touched_days(new).where(f"last_load = {literal(load)}")
-            rows = union_all(changed, self._added_days(revision, new))
-            bucket = [*keys, "period", "interval_start"]
-            self._buckets.upsert(revision, top_rows(rows, bucket, "volume DESC", 1))
-
-    def _touched_days(self, new: DataFrame) -> DataFrame:
-        """The non-empty buckets of the days that have new calls, old and new calls together."""
-        keys = self._workspace.keys
-        stored = self._buckets.lookup(new, span=day_of).where(f"period = {_SLOT_PERIOD}")
-        sums = {name: f"sum({name})" for name in ("handled_calls", "talk_seconds")}
-        carried = {**sums, "last_load": "max(last_load)"}
-        both = union_all(new, stored.where("volume > 0"))
-        slots = aggregate(both, [*keys, "interval_start"], volume="sum(volume)", **carried)
-        return series.roll_up(select(slots, "*", aht=SLOT_AHT), keys, self._workspace.periods, **carried)
-
-    def _added_days(self, revision: int, new: DataFrame) -> DataFrame:
-        """Widen each series' stored range, and return the empty buckets of the days that adds."""
-        keys = self._workspace.keys
-        old = self._ranges.read(before=revision)
-        old = select(old, *keys, "first_day", "last_day", old_first="first_day", old_last="last_day")
+        with cached(select(totals, "*", period=_SLOT_PERIOD, last_load=literal(load))) as arrived:
+            empty = self._added_days(revision, arrived)
+            new = select(union_all(arrived, empty), "*", is_new="true")
+            same_days = self._buckets.lookup(arrived, span=day_of).where(f"period = {_SLOT_PERIOD}")
+            self._buckets.upsert(revision, self._rebuilt(union_all(new, same_days)).where("is_new"))
+
+    def _rebuilt(self, totals: DataFrame) -> DataFrame:
+        """All buckets of whole days of slot totals. One shuffle by day serves every period."""
+        per_day = [*self._workspace.keys, "day"]
+        days = select(totals, "*", day=day_of("interval_start")).repartition(*per_day)
+        carried = {name: f"sum({name})" for name in ("handled_calls", "talk_seconds")}
+        carried |= {name: f"max({name})" for name in ("last_load", "is_new")}
+        slots = aggregate(days, [*per_day, "interval_start"], volume="sum(volume)", **carried)
+        measured = select(slots, "*", aht=SLOT_AHT)
+        return series.roll_up(measured, per_day, self._workspace.periods, **carried)
+
+    def _added_days(self, revision: int, arrived: DataFrame) -> DataFrame:
+        """Widen each series' stored range, and return the empty slots of the days that adds."""
+        keys, known = self._workspace.keys, self._ranges.read(before=revision)
+        old = with_columns(known, old_first="first_day", old_last="last_day")
         widened = aggregate(
-            union_all(old, series.day_ranges(new, keys)),
+            union_all(old, series.day_ranges(arrived, keys)),
             keys,
             **{name: f"min({name})" for name in ("first_day", "old_first")},
             **{name: f"max({name})" for name in ("last_day", "old_last")},
         )
         self._ranges.replace(revision, widened)
-        added = "(day BETWEEN old_first AND old_last) IS NOT TRUE"
-        days = series.days_between(self._ranges.read(), [*keys, "old_first", "old_last"]).where(added)
-        spine = series.calendar_spine(days, keys, self._workspace.hours, self._workspace.periods)
+        ends = rows_of(
+            [
+                {"first_day": "first_day", "last_day": "coalesce(old_first - 1, last_day)"},
+                {"first_day": "old_last + 1", "last_day": "last_day"},
+            ]
+        )
+        added = select(self._ranges.read(), *keys, ends).where("first_day <= last_day")
+        days = series.days_between(added, keys)
+        spine = series.calendar_spine(days, self._workspace.hours, [QUARTER_HOUR])
         return select(spine, "*", volume="0L")
 
 
@@ -99,12 +105,12 @@ class FeatureStore:
     def __init__(self, workspace: Workspace, only: Collection[str] | None = None):
         spark, key = workspace.spark, workspace.key_schema
         self._workspace, self._only = workspace, only
-        self._series_keys = [*workspace.keys, "period"]
+        self._keys = [*workspace.keys, "period"]
         columns = features.feature_schema(workspace.periods, only)
         rows = schema(key, schemas.SERIES, columns, complete=BOOLEAN)
-        self._rows = KeyedTable(spark, workspace.path("feature_store"), rows, self._series_keys)
+        self._rows = KeyedTable(spark, workspace.path("feature_store"), rows, self._keys)
         weeks = schema(key, period=STRING, week=DATE, rows=LONG)
-        self._weeks = SnapshotTable(spark, workspace.path("feature_weeks"), weeks)
+        self._weeks = KeyedTable(spark, workspace.path("feature_weeks"), weeks, self._keys, "week")
 
     def read(self) -> DataFrame:
         """Every series row with its features; ``features.complete_rows`` keeps the usable ones."""
@@ -114,19 +120,18 @@ class FeatureStore:
         """Add one load of slots; one that is already stored is replaced. Load numbers must rise."""
         if self._rows.is_applied(load):
             return
-        workspace, bucket = self._workspace, [*self._series_keys, "interval_start"]
-        index = self._weeks.read(before=load)
-        with (
-            cached(self._changed_buckets(slots)) as changed,
-            cached(self._weeks_around(changed, index)) as weeks,
-        ):
-            stored = select(self._rows.lookup(weeks, span=week_of), *bucket, "volume", "aht")
-            with cached(_newest(changed, stored, bucket)) as rows:
-                self._weeks.replace(load, self._reindexed(index, rows))
-                affected = features.add_features(
-                    rows, workspace.keys, workspace.periods, self._only, changed="is_new"
-                )
-                self._rows.upsert(load, affected)
+        workspace, bucket = self._workspace, [*self._keys, "interval_start"]
+        with scratch_folder(workspace.spark, "feature-refresh") as folder:
+            changed = write_table(self._changed_buckets(slots), f"{folder}/changed")
+            with cached(self._weeks_around(changed, self._weeks.read(before=load))) as weeks:
+                stored = select(self._rows.lookup(weeks, span=week_of), *changed.columns)
+                rows = write_table(_newest(changed, stored, bucket), f"{folder}/rows")
+            week = f"{week_of('interval_start')} AS week"
+            self._weeks.upsert(load, aggregate(rows, [*self._keys, week], rows="count(*)"))
+            affected = features.add_features(
+                rows, workspace.keys, workspace.periods, self._only, changed="is_new"
+            )
+            self._rows.upsert(load, affected)
 
     def _changed_buckets(self, slots: DataFrame) -> DataFrame:
         """The new slots, and the longer buckets that hold one, made from all their slots."""
@@ -141,7 +146,7 @@ class FeatureStore:
 
     def _weeks_around(self, changed: DataFrame, index: DataFrame) -> DataFrame:
         """The weeks that lie within a feature's reach of a changed one, before or after it."""
-        keys = self._series_keys
+        keys = self._keys
         touched = select(changed, *keys, week=week_of("interval_start"), rows="0L", touched="true")
         weeks = aggregate(
             union_all(index, touched), [*keys, "week"], rows="max(rows)", touched="bool_or(touched)"
@@ -153,14 +158,10 @@ class FeatureStore:
             after=f"stop - rows - max(IF(touched, stop, NULL)) {forward}",
             before=f"min(IF(touched, stop - rows, NULL)) {backward} - stop",
         )
-        reach = features.per_period(self._workspace.periods, lambda p: features.reach(p, self._only))
+        periods = self._workspace.periods
+        reach = features.per_period(periods, lambda period: features.reach(period, self._only))
         return select(spaced.where(f"least(after, before) < {reach}"), *keys, interval_start="week")
 
-    def _reindexed(self, index: DataFrame, rows: DataFrame) -> DataFrame:
-        week = f"{week_of('interval_start')} AS week"
-        counted = aggregate(rows, [*self._series_keys, week], rows="count(*)")
-        return aggregate(union_all(index, counted), [*self._series_keys, "week"], rows="max(rows)")
-
 
 class MetricsStore:
     """Each queue's current metrics lines. A partial rerun replaces only the periods it names."""

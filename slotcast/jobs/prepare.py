@@ -85,8 +85,9 @@ def featurize(workspace: Workspace) -> DataFrame:
     """Overwrite ``features``, a folder per period, with the complete rows of the stored series."""
     periods = workspace.periods
     stored = workspace.series().where(in_periods(periods))
-    featured, before = count_by_period(features.add_features(stored, workspace.keys, periods), periods)
-    complete, after = count_by_period(features.complete_rows(featured), periods)
+    featured = features.add_features(stored, workspace.keys, periods)
+    counted, before = count_by_period(featured, periods)
+    complete, after = count_by_period(features.complete_rows(counted), periods)
     with workspace.stage("featurize") as report:
         table = write_table(complete, workspace.path("features"), "period")
         report.update(rows_before=before.get, rows_after=after.get)

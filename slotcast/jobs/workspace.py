@@ -94,4 +94,5 @@ class Workspace:
         if stage not in self.finished_stages():
             raise MissingInputError(f"There is no finished table at {self.path(table)}. {advice}")
         declared = schema(self.key_schema, columns)
-        return read_table(self.spark, self.path(table), declared, advice).selectExpr(*declared.names)
+        stored = read_table(self.spark, self.path(table), declared, advice)
+        return stored.selectExpr(*declared.names)

@@ -47,7 +47,7 @@ def count_features(rows: pa.Table, scaler: Scaler) -> Tally:
 
 
 class Cuts:
-    """The bins of all features, numbered through, each with its ``feature`` and upper ``threshold``.
+    """The bins of all features in one list, each with its ``feature`` and upper ``threshold``.
 
     Trees may split above any bin. Every feature's last bin is unbounded.
     """
@@ -68,7 +68,8 @@ class Cuts:
     def bins_of(self, values: np.ndarray) -> np.ndarray:
         """The row-by-feature bin numbers of a feature-by-row matrix."""
         own = map(np.searchsorted, np.split(self.threshold, self.first_bins[1:]), values)
-        return np.column_stack([(b + first).astype(np.uint16) for b, first in zip(own, self.first_bins)])
+        numbered = [(first + bins).astype(np.uint16) for first, bins in zip(self.first_bins, own)]
+        return np.column_stack(numbered)
 
 
 class Stage(NamedTuple):
@@ -103,7 +104,9 @@ class Block:
         self._cuts, self._learners, self._tree_no = cuts, learners, None
 
     @classmethod
-    def untrained(cls, encoded: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners) -> "Block":
+    def untrained(
+        cls, encoded: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners
+    ) -> "Block":
         """Start from ``encode``: nothing is predicted yet, so the residuals are the labels."""
         labels = encoded["values"].reshape(len(TARGETS), -1)
         return cls({**encoded, "values": labels[learners.target]}, cuts, learners)
@@ -125,8 +128,9 @@ class Block:
             part = chosen[start : start + ROWS_PER_STEP]
             cells = offsets.take(part).repeat(features)
             cells += self.bins.take(part, axis=0, mode="wrap").ravel()
+            gradients = self._gradients.take(part).repeat(features)
             sums[0] += np.bincount(cells, None, sums.shape[1])
-            sums[1] += np.bincount(cells, self._gradients.take(part).repeat(features), sums.shape[1])
+            sums[1] += np.bincount(cells, gradients, sums.shape[1])
         return Tally(sums.ravel())
 
     def leaf_residuals(self, stage: Stage) -> Tally:

@@ -103,8 +103,9 @@ class Forecaster:
                 parts.append(pd.DataFrame(_forecasts(models, part), index=part.index))
             return pd.concat(parts).sort_index()
 
-        scored = rows.withColumn("_gbt", forecast(F.expr(self._name), F.struct(*self._features)))
-        return select(scored, *rows.columns, "_gbt.*")
+        # As a generator's output, the forecasts are not computed again for a filter on them.
+        both = forecast(F.expr(self._name), F.expr(f"struct({', '.join(self._features)})"))
+        return rows.select("*", F.inline(F.array(both)))
 
     def _by_join(self, rows: DataFrame) -> DataFrame:
         """Cut each key's rows into shards of one block, and give every shard the key's models."""
@@ -116,8 +117,12 @@ class Forecaster:
 
         keys = self._keys
         shards = aggregate(rows, keys, _shards=f"count(*) DIV {BLOCK_ROWS} + 1")
-        sharded = select(join_on(rows, shards, keys), *rows.columns, _shard="pmod(xxhash64(*), _shards)")
-        copies = select(join_on(self._models, shards, keys), "*", _shard="explode(sequence(0L, _shards - 1))")
+        sharded = select(
+            join_on(rows, shards, keys), *rows.columns, _shard="pmod(xxhash64(*), _shards)"
+        )
+        copies = select(
+            join_on(self._models, shards, keys), "*", _shard="explode(sequence(0L, _shards - 1))"
+        )
         groups = cogroup(sharded, copies, [*keys, "_shard"])
         return groups.applyInArrow(forecast, schema(sharded.schema, _FORECASTS)).drop("_shard")
 

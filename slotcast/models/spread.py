@@ -59,7 +59,9 @@ class SpreadBlocks:
             for table in _tables(batches, block_rows):
                 yield pack(Block.untrained(encode(table, scaler, cuts), cuts, learners).arrays())
 
-        self.cuts = cuts = Cuts.at_quantiles(_add_up(rows.coalesce(self._tasks), self._tasks, count))
+        self.cuts = cuts = Cuts.at_quantiles(
+            _add_up(rows.coalesce(self._tasks), self._tasks, count)
+        )
         self._learners = learners
         self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(to_blocks, _BLOCK_SCHEMA))
 

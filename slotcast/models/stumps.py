@@ -64,18 +64,18 @@ def stump_rules(rows: DataFrame, settings: StumpSettings = StumpSettings()) -> D
     if not rules:
         return empty_table(rows.sparkSession, RULE)
 
-    numbers = range(1, len(rules) + 1)
-    errors = {f"mae_{n}": f"avg(abs({_residual(steps[: n + 1])}))" for n in numbers}
+    # Each search measured the error of the rules before it, so only the last one is still missing.
+    errors = [*(literal(rule.mae_before) for rule in rules[1:]), "final_mae"]
     table = rows_of(
         {
             "round_no": str(number),
             "feature": literal(settings.features[rule.feature]),
             **{name: literal(rule[name]) for name in ("threshold", "left_value", "right_value")},
-            "train_mae": f"mae_{number}",
+            "train_mae": error,
         }
-        for number, rule in zip(numbers, rules)
+        for number, (rule, error) in enumerate(zip(rules, errors), start=1)
     )
-    return select(aggregate(examples, (), **errors), table)
+    return select(aggregate(examples, (), final_mae=f"avg(abs({_residual(steps)}))"), table)
 
 
 def _residual(steps: Sequence[str]) -> str:
@@ -83,18 +83,20 @@ def _residual(steps: Sequence[str]) -> str:
 
 
 def _best_rule(examples: DataFrame, steps: Sequence[str], settings: StumpSettings) -> Row | None:
-    """The best split of the current residuals; ties go to the earlier feature, then the lower value."""
+    """The best split of the residuals; ties go to the earlier feature, then the lower value."""
     residuals = select(examples, "inputs", residual=_residual(steps))
     values = select(residuals, "residual", "posexplode(inputs) AS (feature, threshold)")
-    per_value = aggregate(values, ["feature", "threshold"], n="count(*)", g="sum(residual)")
+    sums = {"n": "count(*)", "g": "sum(residual)", "error": "sum(abs(residual))"}
+    per_value = aggregate(values, ["feature", "threshold"], **sums)
 
-    up_to = over(["feature"], "threshold", ROWS_SO_FAR)
+    whole, up_to = over(["feature"]), over(["feature"], "threshold", ROWS_SO_FAR)
     sides = select(
         per_value,
         "feature",
         "threshold",
+        mae_before=f"sum(error) {whole} / sum(n) {whole}",
         **{f"left_{x}": f"sum({x}) {up_to}" for x in "ng"},
-        **{f"right_{x}": f"sum({x}) {over(['feature'])} - sum({x}) {up_to}" for x in "ng"},
+        **{f"right_{x}": f"sum({x}) {whole} - sum({x}) {up_to}" for x in "ng"},
     ).where(f"least(left_n, right_n) >= {settings.rows_per_side}")
     left, right = (f"{side}_g / ({side}_n + {literal(settings.l2)})" for side in ("left", "right"))
     rate = literal(settings.learning_rate)
@@ -102,6 +104,7 @@ def _best_rule(examples: DataFrame, steps: Sequence[str], settings: StumpSetting
         sides,
         "feature",
         "threshold",
+        "mae_before",
         left_value=f"{rate} * {left}",
         right_value=f"{rate} * {right}",
         score=f"left_g * {left} + right_g * {right}",
@@ -109,7 +112,7 @@ def _best_rule(examples: DataFrame, steps: Sequence[str], settings: StumpSetting
 
     # Only a threshold near its feature's best that beats all lower ones can win. Those are few.
     tied = literal(1 - TIE_TOLERANCE)
-    near_best = f"score >= {tied} * max(score) {over(['feature'])}"
+    near_best = f"score >= {tied} * max(score) {whole}"
     beats_lower = f"score > coalesce(max(score) {over(['feature'], 'threshold', EARLIER_ROWS)}, -1)"
     finalists = select(scored, "*", wins=f"{near_best} AND {beats_lower}").where("wins").collect()
     bar = max((rule.score for rule in finalists), default=0) * (1 - TIE_TOLERANCE)

@@ -14,11 +14,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -42,7 +43,7 @@ BLOCK_ROWS = 100_000
 RESIDUALS_PER_BATCH = 8192
 MOST_LEARNERS_PER_TASK = 16
 LEARNERS_PER_PASS = 8
-CONCURRENT_LARGE_FITS = 4
+CONCURRENT_FITS = 5
 
 # A model's nodes, tree after tree. Tree 0 is one leaf with the starting prediction. ``left`` is
 # the index of the child for values up to ``threshold``; the other child follows it. A leaf points
@@ -119,21 +120,17 @@ def _train(
         batches=f"approx_count_distinct(xxhash64({unit}), 0.1D)",
     )
     work = materialize(batched, "candidates")
+    small = work.where(f"group_rows <= {block_rows}")
     large = _large_batches(work, keys, block_rows)
 
-    result, small = schema(work.schema, outcome_schema), work.where(f"group_rows <= {block_rows}")
-    blocks = _small_blocks(rows, small, keys)
-    parts = [_fit_small(blocks, small, keys, size.get["batches"] - len(large), outcome, result)]
+    result, blocks = schema(work.schema, outcome_schema), _small_blocks(rows, small, keys)
+    fitted = _fit_small(blocks, small, keys, size.get["batches"] - len(large), outcome, result)
     if large:
         spark = rows.sparkSession
-
-        @inheritable_thread_target(spark)
-        def fit(batch: pa.Table) -> pa.Table:
-            return _fit_large(rows, batch, keys, block_rows, outcome)
-
-        with ThreadPoolExecutor(CONCURRENT_LARGE_FITS) as pool:
-            parts.append(spark.createDataFrame(pa.concat_tables(pool.map(fit, large)), result))
-    return union_all(*parts).drop("group_rows", "batch", "broken_rules")
+        fits = [partial(_fit_large, rows, batch, keys, block_rows, outcome) for batch in large]
+        stored, *tables = _side_by_side(spark, [partial(materialize, fitted, "small-fits"), *fits])
+        fitted = union_all(stored, spark.createDataFrame(pa.concat_tables(tables), result))
+    return fitted.drop("group_rows", "batch", "broken_rules")
 
 
 def _batched(
@@ -172,9 +169,9 @@ def _small_blocks(rows: DataFrame, work: DataFrame, keys: Keys) -> DataFrame:
         block = pack({**encode(ordered, scaler, cuts), "thresholds": cuts.threshold})
         return _extend(scalers.select(keys), dict(zip(block.column_names, block.columns)))
 
-    scalers = select(work, *keys, *SCALER.names).dropDuplicates(list(keys))
-    groups = cogroup(join_on(rows, select(work, *keys), keys, "left_semi"), scalers, keys)
-    return groups.applyInArrow(to_block, schema(select(work, *keys).schema, packed_schema(_SMALL_SET)))
+    sets, scalers = select(work, *keys), select(work, *keys, *SCALER.names).dropDuplicates([*keys])
+    groups = cogroup(join_on(rows, sets, keys, "left_semi"), scalers, keys)
+    return groups.applyInArrow(to_block, schema(sets.schema, packed_schema(_SMALL_SET)))
 
 
 def _fit_small(
@@ -197,7 +194,8 @@ def _fit_small(
     # Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
     spark = blocks.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(max(batch_count, 1), max(configured, 16 * spark.sparkContext.defaultParallelism))
+    most = max(configured, 16 * spark.sparkContext.defaultParallelism)
+    partitions = min(max(batch_count, 1), most)
     place = F.expr(f"int(pmod(hash({', '.join(keys)}) + batch, {partitions}))")
     listed = f"collect_list(struct({', '.join(work.columns)}))"
     batches = aggregate(work, [*keys, "batch"], candidates=listed)
@@ -218,6 +216,13 @@ def _fit_large(
         return _extend(batch, outcome(blocks, boost(blocks, blocks.cuts, learners), learners))
 
 
+def _side_by_side(spark: SparkSession, jobs: Sequence[Callable]) -> list:
+    """Run jobs from several threads, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 def _extend(batch: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
     return pa.table({**dict(zip(batch.column_names, batch.columns)), **columns})
 
@@ -250,7 +255,7 @@ def _trees(_rows: Rows, stages: Iterator[Stage], learners: Learners) -> dict[str
     for trees, learner in zip(learners.candidate_trees, learners.of_candidate):
         own = (nodes["learner"] == learner) & (nodes["tree_no"] <= trees)
         renumbered = {**nodes, "left": (np.cumsum(own) - 1)[nodes["left"]]}
-        fields = [renumbered[field.name][own].astype(_NUMPY_TYPES[field.dataType]) for field in NODE]
+        fields = [renumbered[f.name][own].astype(_NUMPY_TYPES[f.dataType]) for f in NODE]
         models.append(pa.StructArray.from_arrays(fields, NODE.names))
     offsets = np.cumsum([0, *map(len, models)])
     return {"nodes": pa.ListArray.from_arrays(offsets, pa.concat_arrays(models))}

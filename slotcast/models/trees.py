@@ -39,7 +39,9 @@ def boost(rows: Rows, cuts: Cuts, learners: Learners) -> Iterator[Stage]:
         nodes, learner = stage.nodes, stage.nodes["learner"]
         if (learners.absolute & (learners.trees >= tree_no)).any():
             centres = medians(rows.leaf_residuals(stage), len(learner))
-            nodes["total"] = np.where(learners.absolute[learner], nodes["rows"] * centres, nodes["total"])
+            nodes["total"] = np.where(
+                learners.absolute[learner], nodes["rows"] * centres, nodes["total"]
+            )
         size = np.maximum(nodes["rows"], 1)
         if tree_no == 0:
             nodes["value"] = nodes["total"] / size
@@ -79,7 +81,8 @@ def _grow(rows: Rows, cuts: Cuts, learners: Learners, tree_no: int) -> Stage:
         first, right_is_smaller = stage.nodes["left"][frontier[split]], sides[0, 1] < sides[0, 0]
         smaller, larger = (first + right_is_smaller)[deeper], (first + ~right_is_smaller)[deeper]
         frontier = np.concatenate([smaller, larger])
-        parents, sums = sums.take(split[deeper], axis=1), np.empty((2, len(frontier), sums.shape[2]))
+        parents = sums.take(split[deeper], axis=1)
+        sums = np.empty((2, len(frontier), len(cuts.threshold)))
         measured = _accumulate(rows.histograms(stage, smaller), cuts, out=sums[:, : len(smaller)])
         np.subtract(parents, measured, out=sums[:, len(smaller) :])
     return stage
@@ -132,7 +135,9 @@ def _divide(stage: Stage, parents, cuts: Cuts, bins, gain, sides: np.ndarray) ->
     nodes["feature"][parents], nodes["bin"][parents] = cuts.feature[bins], bins
     nodes["threshold"][parents], nodes["gain"][parents] = cuts.threshold[bins], gain
     nodes["left"][parents] = size + 2 * np.arange(len(parents))
-    children = _leaves(nodes["learner"][parents].repeat(2), sides.swapaxes(1, 2).reshape(2, -1), size)
+    children = _leaves(
+        nodes["learner"][parents].repeat(2), sides.swapaxes(1, 2).reshape(2, -1), size
+    )
     grown = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
     return Stage(stage.tree_no, stage.depth + 1, grown)
 

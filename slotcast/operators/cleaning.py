@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from slotcast.frames import evaluate_once, require_columns, select, with_columns
 from slotcast.functions.parsing import call_time, decimal_number, minutes_to_seconds, stored_time
+from slotcast.functions.sql import quoted
 
 PERSONAL_COLUMNS = ("first_name", "last_name", "calling_number")
 CALL_COLUMNS = ("time_stamp", "talk_time", "answered")
@@ -51,7 +52,7 @@ def keep_valid(parsed: DataFrame) -> DataFrame:
     """The parsed rows without a fault. Repeated rows stay, since a call has no key."""
     typed = {raw: name for name, raw in _RAW_TEXTS.items()}
     in_place = [typed.get(name, name) for name in parsed.columns if name not in _RAW_TEXTS]
-    return select(parsed.where(VALID), *(f"`{name}`" for name in in_place))
+    return select(parsed.where(VALID), *map(quoted, in_place))
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def clean_calls(raw: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """The rows that cleaning removes, as delivered but for personal columns, with ``reasons``."""
     anonymous = drop_personal_columns(raw)
-    delivered = {name: f"`{_RAW_TEXTS.get(name, name)}`" for name in anonymous.columns}
+    delivered = {name: quoted(_RAW_TEXTS.get(name, name)) for name in anonymous.columns}
     reasons = ", ".join(f"IF({broken}, '{fault}', NULL)" for fault, broken in FAULTS.items())
     invalid = parse_calls(anonymous).where(f"NOT {VALID}")
     return select(invalid, **delivered, reasons=f"concat_ws(',', {reasons})")

@@ -81,7 +81,9 @@ def audit_exports(judged: DataFrame, keys: Keys) -> DataFrame:
 
 
 def _raw_calls(judged: DataFrame, keys: Keys, generator: str) -> DataFrame:
-    places = {f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS}
+    places = {
+        f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS
+    }
     lines = select(
         evaluate_once(judged, **places),
         *keys,

@@ -173,7 +173,8 @@ def _feature(past: Past, name: str, periods: Sequence[Period]) -> str:
     if len(having) == len(periods):
         return per_period(having, value)
     # A factor rather than a branch, because Spark shares no subexpression within a branch.
-    return f"{per_period(having, value)} * {lookup('period', {period.name: 1 for period in having})}"
+    one_or_null = lookup("period", {period.name: 1 for period in having})
+    return f"{per_period(having, value)} * {one_or_null}"
 
 
 def _has_history(past: Past, period: Period, only: Selection) -> str:

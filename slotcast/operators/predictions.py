@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from slotcast.frames import aggregate, join_on, select, top_rows, with_columns
 from slotcast.functions.measures import approximate_quantiles, finite, mae, weighted_aht
 from slotcast.functions.sql import literal, one_of, rows_of
-from slotcast.functions.times import day_of
+from slotcast.functions.times import calendar_parts
 from slotcast.operators.profiles import TAIL_QUANTILES
 from slotcast.operators.series import per_bucket
 from slotcast.settings import BY_RUN, MODELS, PERIODS, QUARTER_HOUR, TARGETS, Keys, Period
@@ -88,10 +88,7 @@ def score_predictions(predictions: DataFrame, keys: Keys = BY_RUN) -> DataFrame:
 
 def errors_by_hour(predictions: DataFrame, keys: Keys = BY_RUN) -> DataFrame:
     """Each model's errors by weekday, Monday being 0, and hour, all backtests pooled."""
-    weekday = f"weekday({day_of('interval_start')})"
-    timed = select(
-        distinct_predictions(predictions, keys), "*", day_of_week=weekday, hour="hour(interval_start)"
-    )
+    timed = select(distinct_predictions(predictions, keys), "*", **calendar_parts("interval_start"))
     return aggregate(
         per_model(timed).where(IS_PAIR),
         ["period", "target", "model", "day_of_week", "hour"],

@@ -136,7 +136,9 @@ def result_audit(
         for kind in ("metric", "param")
         for target in TARGETS
     )
-    counts = {f"{kind}_rows": f"count_if(kind = '{kind}')" for kind in ("metric", "param", "prediction")}
+    counts = {
+        f"{kind}_rows": f"count_if(kind = '{kind}')" for kind in ("metric", "param", "prediction")
+    }
     found = aggregate(
         evidence,
         ["run_id", "period"],
@@ -150,7 +152,7 @@ def result_audit(
         WHEN listed IS NULL THEN 'unknown_run'
         WHEN NOT requested THEN 'not_requested'
         WHEN least(metric_rows, param_rows, prediction_rows) = 0 THEN 'missing'
-        WHEN NOT one_line_each OR greatest(metric_rows, param_rows) > {len(TARGETS)} THEN 'bad_lines'
+        WHEN NOT one_line_each OR metric_rows + param_rows > {2 * len(TARGETS)} THEN 'bad_lines'
         WHEN fewest <> prediction_rows OR most <> prediction_rows THEN 'count_mismatch'
         ELSE 'ok' END"""
     checked = found.join(select(runs, "run_id", listed="true"), "run_id", "left")

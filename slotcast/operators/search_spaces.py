@@ -85,12 +85,12 @@ def candidates_for(
     them is the only candidate, and ``reused_line_id`` names it.
     """
     keys = sets.columns
-    offered = expand_spaces(spaces, "reusable")
+    offered = sets.join(expand_spaces(spaces, "reusable"), "period")
     if stored is None:
-        return select(sets.join(offered, "period").drop("reusable"), "*", reused_line_id="bigint(NULL)")
+        return select(offered.drop("reusable"), "*", reused_line_id="bigint(NULL)")
     line = f"struct(line_id, {', '.join(PARAMETERS.names)})"
     last = aggregate(without_nan(stored), [*keys, "target"], line=f"max_by({line}, line_id)")
-    choices = join_on(sets.join(offered, "period"), last, [*keys, "target"], "left")
+    choices = join_on(offered, last, [*keys, "target"], "left")
     reuses = "(reusable AND line IS NOT NULL)"
     return select(
         choices.where(f"candidate_no = 1 OR NOT {reuses}"),
@@ -117,28 +117,28 @@ def _typed(param: str, text: str) -> str:
 
 
 def _validate(settings: DataFrame, spaces: DataFrame) -> None:
+    """Stop at anything that cannot be honoured, and warn of settings that seem misaddressed."""
     unreadable = lookup("param", {p: f"{_typed(p, 'choice')} IS NULL" for p in PARAMETERS.names})
-    setting_problem = f"""CASE
+    setting = "format_string('Setting %s (%s) ', setting_id, param)"
+    bad_setting = f"""{setting} || CASE
         WHEN NOT {one_of("param", PARAMETERS.names)} THEN 'is not a known parameter'
         WHEN coalesce(size(choices), 0) < 1 THEN 'has no choices'
         WHEN exists(choices, choice -> {unreadable}) THEN 'has a null or unreadable choice' END"""
-    space_problem = """CASE
+    bad_space = """format_string('The %s %s space ', period, target) || CASE
         WHEN settings IS NULL THEN 'is missing'
-        WHEN size(array_distinct(settings.param)) < size(settings) THEN 'sets a parameter twice' END"""
+        WHEN array_distinct(settings.param) <> settings.param THEN 'sets a parameter twice' END"""
     known_target = one_of("target", (target.name for target in TARGETS))
     known_period = one_of("period", (period.name for period in PERIODS))
-    setting = "format_string('Setting %s (%s) ', setting_id, param)"
+    stray_setting = f"""{setting} || CASE WHEN NOT ({known_target} AND {known_period})
+        THEN 'is not for one of the standard targets and periods' END"""
+
     findings = union_all(
-        select(settings, fatal="true", message=f"{setting} || {setting_problem}"),
-        select(spaces, fatal="true", message=f"'The ' || period || ' ' || target || ' space ' || {space_problem}"),
-        select(
-            settings.where(f"NOT ({known_target} AND {known_period})"),
-            fatal="false",
-            message=f"{setting} || 'is not for one of the standard targets and periods'",
-        ),
+        select(settings, harmless="false", message=bad_setting),
+        select(spaces, harmless="false", message=bad_space),
+        select(settings, harmless="true", message=stray_setting),
     )
-    shown = findings.dropna().orderBy(["fatal", "message"], ascending=[False, True]).take(_PROBLEMS_SHOWN)
-    if errors := [finding.message for finding in shown if finding.fatal]:
+    shown = findings.dropna().orderBy("harmless", "message").take(_PROBLEMS_SHOWN)
+    if errors := [finding.message for finding in shown if not finding.harmless]:
         raise ConfigurationError(f"The search spaces cannot be used. {'. '.join(errors)}.")
     for finding in shown:
         log.warning("%s.", finding.message)

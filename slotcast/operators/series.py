@@ -67,7 +67,8 @@ def per_bucket(
         {"period": literal(period.name), "_minute": floor_minute("_at", period.minutes)}
         for period in periods
     )
-    totals = aggregate(select(timed, "*", buckets), [*keys, "period", "_day", "_minute"], **measures)
+    bucket = [*keys, "period", "_day", "_minute"]
+    totals = aggregate(select(timed, "*", buckets), bucket, **measures)
     start = f"{at_minute('_day', '_minute')} AS interval_start"
     return select(totals, *keys, "period", start, *measures)
 
@@ -112,17 +113,14 @@ def days_between(ranges: DataFrame, keys: Keys = BY_QUEUE) -> DataFrame:
 
 
 def calendar_spine(
-    days: DataFrame,
-    keys: Keys = BY_QUEUE,
-    hours: OpeningHours = BUSINESS_HOURS,
-    periods: Sequence[Period] = PERIODS,
+    days: DataFrame, hours: OpeningHours = BUSINESS_HOURS, periods: Sequence[Period] = PERIODS
 ) -> DataFrame:
-    """Every ``period`` and ``interval_start`` that a series should have on the given days."""
+    """Replace each row's ``day`` by every ``period`` and ``interval_start`` that the day has."""
     lengths = rows_of({"period": literal(p.name), "_length": str(p.minutes)} for p in periods)
-    buckets = select(
-        select(days, "*", lengths), "*", _minute=f"explode({bucket_minutes('_length', hours)})"
-    )
-    return select(buckets, *keys, "period", interval_start=at_minute("day", "_minute"))
+    minutes = f"explode({bucket_minutes('_length', hours)})"
+    buckets = select(select(days, "*", lengths), "*", _minute=minutes)
+    start = at_minute("day", "_minute")
+    return select(buckets, "* EXCEPT (day, _length, _minute)", interval_start=start)
 
 
 def fill_gaps(spine: DataFrame, series: DataFrame, keys: Keys = BY_QUEUE) -> DataFrame:
@@ -141,7 +139,7 @@ def gap_free_series(
 
     ``slots`` is read more than once, so cache it if it is computed from calls.
     """
-    spine = calendar_spine(days_between(day_ranges(slots, keys), keys), keys, hours, periods)
+    spine = calendar_spine(days_between(day_ranges(slots, keys), keys), hours, periods)
     return fill_gaps(spine, roll_up(slots, keys, periods), keys)
 
 

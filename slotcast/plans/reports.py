@@ -12,7 +12,9 @@ def results_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summary(_metrics(spark, data_dir))
 
 
-def period_detail_report(spark: SparkSession, data_dir: str, period: str | None = None) -> DataFrame:
+def period_detail_report(
+    spark: SparkSession, data_dir: str, period: str | None = None
+) -> DataFrame:
     """The errors in long form with model labels and units, for one ``period`` or for all."""
     return reports.period_detail(_metrics(spark, data_dir), period=period)
 

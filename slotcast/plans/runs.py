@@ -21,7 +21,9 @@ def expand_search_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_run_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each run's command-line arguments select."""
-    return select(runs.run_periods(_runs(spark, data_dir)), "run_id", "period", "queue_id", "position")
+    return select(
+        runs.run_periods(_runs(spark, data_dir)), "run_id", "period", "queue_id", "position"
+    )
 
 
 def preset_grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,9 @@ def upsert_run_metrics(spark: SparkSession, data_dir: str, batches: int = 2) ->
 def publish_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each queue's current predictions: per period, those of its latest run that has any."""
     stored = read_input(spark, data_dir, "run_predictions")
-    return publish.publish_predictions(stored, _runs(spark, data_dir), new_folder(spark, "published"))
+    return publish.publish_predictions(
+        stored, _runs(spark, data_dir), new_folder(spark, "published")
+    )
 
 
 def result_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from slotcast.jobs.workspace import Workspace
 from slotcast.plans.models import quarter_hour_model
 from slotcast.settings import QUARTER_HOUR, VOLUME
 from slotcast.sources.tables import read_input
+from slotcast.streaming.base import StreamJob
 from slotcast.streaming.calls import CleanCalls, ClosedSlots, LiveSlots, QualityMonitor
-from slotcast.streaming.feeds import Replay, StreamJob
+from slotcast.streaming.feeds import Replay
 from slotcast.streaming.forecasts import ForecastErrors, LiveForecasts, SlotScoring
 from slotcast.streaming.slots import PeriodRollups, RollingFeatures
 
@@ -92,8 +93,7 @@ def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = read_input(spark, data_dir, "search_spaces")
     forecast.train(workspace, forecast.first_candidates(settings, workspace.periods), before=start)
 
-    job = LiveForecasts(workspace)
-    job.start_from(calls, start)
+    job = LiveForecasts(workspace, calls, start)
     return _replay(raw.where(f"NOT {known}"), _BY_ARRIVAL, job)
 
 

@@ -7,8 +7,11 @@ are read as text and taken apart by ``operators.exports``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slotcast.frames import select
+from slotcast.errors import MissingInputError
+from slotcast.frames import require_columns, select
+from slotcast.sources.folders import exists
 from slotcast.sources.schemas import LONG, NO_KEY, STRING, schema
+from slotcast.sources.tables import empty_table
 
 # The folder levels that identify a delivered file: queue_id=<queue>/file_id=<file>.
 DELIVERY_FOLDERS = schema(queue_id=LONG, file_id=LONG)
@@ -26,5 +29,11 @@ def lay_out_exports(deliveries: DataFrame, folder: str) -> None:
 
 def read_exports(spark: SparkSession, folder: str, levels: StructType = NO_KEY) -> DataFrame:
     """A row per file: ``csv_text``, ``file_path`` and a column per ``name=value`` folder level."""
-    files = spark.read.schema(schema(levels, csv_text=STRING)).text(folder, wholetext=True)
-    return select(files, "*", file_path="_metadata.file_path")
+    if not exists(spark, folder):
+        raise MissingInputError(f"There is no folder of exports at {folder}.")
+    files = spark.read.text(folder, wholetext=True)
+    if files.columns == ["value"] and files.isEmpty():
+        return empty_table(spark, schema(levels, csv_text=STRING, file_path=STRING))
+    require_columns(files, levels.names, f"The folder {folder}")
+    typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in levels}
+    return select(files, **typed, csv_text="value", file_path="_metadata.file_path")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.errors import MissingInputError
 from slotcast.frames import observe, require_columns, select
-from slotcast.functions.sql import literal, one_of
+from slotcast.functions.sql import literal, one_of, quoted
 from slotcast.settings import Period
 from slotcast.sources.folders import exists, new_folder
 from slotcast.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
@@ -95,4 +95,5 @@ def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], mode: s
 
 
 def _stored_like(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return select(stored, *map(quoted, frame.columns))

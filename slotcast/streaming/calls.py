@@ -16,134 +16,146 @@ from slotcast.settings import SLOT_MINUTES
 from slotcast.sources import schemas
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
 from slotcast.sources.schemas import DOUBLE, LONG, TIME, schema
-from slotcast.sources.tables import read_optional, write_table
-from slotcast.streaming.feeds import each_batch
+from slotcast.streaming.base import BatchwiseJob, StreamJob
 
-TOTALS = schema(interval_start=TIME, volume=LONG, handled_calls=LONG, talk_seconds=DOUBLE)
-SUMMED_TOTALS = {name: f"sum({name})" for name in CALL_TOTALS}
+_TOTALS = schema(interval_start=TIME, volume=LONG, handled_calls=LONG, talk_seconds=DOUBLE)
 
 
-class CleanCalls:
+class SlotState:
+    """Call totals per slot that a job carries from batch to batch, with the feed's clock.
+
+    The clock is the latest ``received_at`` so far. A watermark on the call time would not do:
+    a single call dated decades ahead would move it past every real slot.
+    """
+
+    def __init__(self, workspace: Workspace, table: str):
+        columns = schema(workspace.key_schema, _TOTALS)
+        self.table = SnapshotTable(workspace.spark, workspace.path(table), columns)
+        self._keys, self._hours = workspace.keys, workspace.hours
+
+    def clock(self) -> datetime:
+        """The clock as last saved."""
+        return datetime.fromisoformat(self.table.note().get("clock", str(datetime.min)))
+
+    def clock_after(self, rows: DataFrame) -> datetime:
+        """The clock once ``rows`` have arrived."""
+        latest = aggregate(rows, (), latest="max(received_at)").first().latest
+        return max(self.clock(), latest or datetime.min)
+
+    def plus(self, calls: DataFrame) -> DataFrame:
+        """The saved totals with those of clean ``calls`` added."""
+        both = union_all(self.table.read(), per_slot(calls, self._keys, self._hours, **CALL_TOTALS))
+        sums = {name: f"sum({name})" for name in CALL_TOTALS}
+        return aggregate(both, [*self._keys, "interval_start"], **sums)
+
+    def save(self, revision: int, totals: DataFrame, clock: datetime) -> None:
+        """Replace the totals and the clock in one step."""
+        self.table.replace(revision, totals, {"clock": str(clock), "revision": revision})
+
+
+class CleanCalls(StreamJob):
     """Appends valid calls to ``calls`` and the others, with their reasons, to ``quarantine``."""
 
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
+    name = "calls"
 
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        """One exactly-once file sink per table."""
-        path = self._workspace.path
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        tables = {self.name: clean_calls(stream), "quarantine": quarantine(stream)}
         return [
-            rows.writeStream.format("parquet").options(
-                path=path(table), checkpointLocation=path(f"checkpoints/{table}")
-            )
-            for table, rows in (("calls", clean_calls(raw)), ("quarantine", quarantine(raw)))
+            self._writer(rows, table).format("parquet").option("path", self.workspace.path(table))
+            for table, rows in tables.items()
         ]
 
     def read(self) -> DataFrame:
-        """The clean calls so far."""
-        workspace = self._workspace
-        columns = schema(workspace.key_schema, schemas.CALLS, received_at=TIME)
-        return read_optional(workspace.spark, workspace.path("calls"), columns)
+        return self._appended(schema(schemas.CALLS, received_at=TIME))
 
 
-class LiveSlots:
+class LiveSlots(BatchwiseJob):
     """Keeps quarter-hour volume and AHT current, revising a slot however late its calls come."""
 
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
-        columns = schema(workspace.key_schema, TOTALS, aht=DOUBLE)
-        self._slots = KeyedTable(workspace.spark, workspace.path("live_slots"), columns, workspace.keys)
+    name = "live_slots"
 
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        """A writer that adds each batch's totals to the stored slots."""
-        return [each_batch(clean_calls(raw), self._workspace.path("checkpoints/live_slots"), self.add)]
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        columns, path = schema(workspace.key_schema, _TOTALS, aht=DOUBLE), workspace.path(self.name)
+        self._slots = KeyedTable(workspace.spark, path, columns, workspace.keys)
 
-    def add(self, calls: DataFrame, batch: int) -> None:
-        """Take in one batch of clean calls."""
-        totals = per_slot(calls, self._workspace.keys, self._workspace.hours, **CALL_TOTALS)
+    def add(self, rows: DataFrame, batch: int) -> None:
+        keys, hours = self.workspace.keys, self.workspace.hours
+        totals = per_slot(clean_calls(rows), keys, hours, **CALL_TOTALS)
         self._slots.accumulate(batch, totals, aht=SLOT_AHT)
 
     def read(self) -> DataFrame:
-        """Every slot that has had a call."""
         return self._slots.read().drop("handled_calls", "talk_seconds")
 
 
-class ClosedSlots:
+class ClosedSlots(BatchwiseJob):
     """Publishes each slot once, when it is final, and sets later calls aside in ``late_calls``.
 
-    A slot closes ``grace_minutes`` after its end, by the clock of ``received_at``, in whose order
-    the stream must arrive. A watermark on the call time would not do: a single call dated decades
-    ahead would close every slot. Only slots that are still open are kept as state.
+    A slot closes ``grace_minutes`` after its end by the clock of ``received_at``, in whose order
+    the stream must arrive. Only the slots that are still open are kept as state.
     """
 
-    def __init__(self, workspace: Workspace, grace_minutes: int = 60):
-        self._workspace, self._lifetime = workspace, SLOT_MINUTES + grace_minutes
-        columns = schema(workspace.key_schema, TOTALS)
-        self.open_slots = SnapshotTable(workspace.spark, workspace.path("open_slots"), columns)
+    name = "closed_slots"
 
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        """A writer that appends the slots that each batch closes."""
-        return [each_batch(clean_calls(raw), self._workspace.path("checkpoints/closed_slots"), self.add)]
+    def __init__(self, workspace: Workspace, grace_minutes: int = 60):
+        super().__init__(workspace)
+        self._lifetime = SLOT_MINUTES + grace_minutes
+        self._open = SlotState(workspace, "open_slots")
 
-    def add(self, calls: DataFrame, batch: int) -> None:
-        """Take in one batch of clean calls."""
+    def add(self, rows: DataFrame, batch: int) -> None:
         # Odd revisions are left free for ``finish``.
-        revision, keys, hours = 2 * batch, self._workspace.keys, self._workspace.hours
-        if self.open_slots.is_applied(revision):
+        revision = 2 * batch
+        if self._open.table.is_applied(revision):
             return
-        before = self.open_slots.note().get("clock", str(datetime.min))
         deadline = add_minutes(bucket_start("time_stamp"), self._lifetime)
-        on_time = f"{deadline} >= greatest(received_at, TIMESTAMP_NTZ {literal(before)})"
-        with cached(calls):
-            newest = aggregate(calls, (), clock="string(max(received_at))").first().clock
-            late = calls.where(f"{is_open('time_stamp', hours)} AND NOT {on_time}")
-            write_table(late, self._workspace.path(f"late_calls/batch={revision}"))
-            totals = per_slot(calls.where(on_time), keys, hours, **CALL_TOTALS)
-            both = union_all(self.open_slots.read(), totals)
-            with cached(aggregate(both, [*keys, "interval_start"], **SUMMED_TOTALS)) as slots:
-                self._advance(revision, slots, max(before, newest or before))
+        on_time = f"{deadline} >= greatest(received_at, {literal(self._open.clock())})"
+        with (
+            cached(clean_calls(rows).where(is_open("time_stamp", self.workspace.hours))) as calls,
+            cached(self._open.plus(calls.where(on_time))) as slots,
+        ):
+            self._append(calls.where(f"NOT {on_time}"), revision, "late_calls")
+            self._close(revision, slots, self._open.clock_after(rows))
 
     def finish(self) -> None:
         """Declare the feed ended, which closes every slot that is still open."""
-        revision = self.open_slots.note().get("revision", 0) | 1
-        if not self.open_slots.is_applied(revision):
-            self._advance(revision, self.open_slots.read(), str(datetime.max))
+        revision = self._open.table.note().get("revision", 0) | 1
+        if not self._open.table.is_applied(revision):
+            self._close(revision, self.open_slots(), datetime.max)
+
+    def open_slots(self) -> DataFrame:
+        """The totals of the slots that can still change."""
+        return self._open.table.read()
 
     def read(self) -> DataFrame:
-        """The slots closed so far."""
-        workspace = self._workspace
-        columns = schema(workspace.key_schema, schemas.SLOTS)
-        return read_optional(workspace.spark, workspace.path("closed_slots"), columns).drop("batch")
+        return self._appended(schemas.SLOTS)
 
-    def _advance(self, revision: int, slots: DataFrame, clock: str) -> None:
-        is_final = f"{add_minutes('interval_start', self._lifetime)} < TIMESTAMP_NTZ {literal(clock)}"
-        closed = select(slots.where(is_final), *self._workspace.keys, "interval_start", "volume", aht=SLOT_AHT)
-        write_table(closed, self._workspace.path(f"closed_slots/batch={revision}"))
-        self.open_slots.replace(revision, slots.where(f"NOT {is_final}"), {"clock": clock, "revision": revision})
+    def _close(self, revision: int, slots: DataFrame, clock: datetime) -> None:
+        is_final = f"{add_minutes('interval_start', self._lifetime)} < {literal(clock)}"
+        slot = [*self.workspace.keys, "interval_start"]
+        self._append(select(slots.where(is_final), *slot, "volume", aht=SLOT_AHT), revision)
+        self._open.save(revision, slots.where(f"NOT {is_final}"), clock)
 
 
-class QualityMonitor:
+class QualityMonitor(StreamJob):
     """Counts the feed's faults and delays per hour of arrival. Its state is one row per hour."""
 
+    name = "feed_quality"
+
     def __init__(self, workspace: Workspace, late_after_minutes: int = 60):
-        self._workspace = workspace
+        super().__init__(workspace)
         delayed = f"received_at > {add_minutes('time_stamp', late_after_minutes)}"
         self._counts = {**FAULT_COUNTS, "late_rows": f"count_if({VALID} AND {delayed})"}
         columns = schema(received_hour=TIME, **dict.fromkeys(self._counts, LONG))
-        self._hours = KeyedTable(workspace.spark, workspace.path("feed_quality"), columns, (), "received_hour")
+        self._hours = KeyedTable(
+            workspace.spark, workspace.path(self.name), columns, keys=(), time="received_hour"
+        )
 
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        """A writer that stores the hours whose counts each batch changes."""
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         hour = f"{bucket_start('received_at', 60)} AS received_hour"
-        writer = each_batch(
-            aggregate(parse_calls(raw), [hour], **self._counts),
-            self._workspace.path("checkpoints/feed_quality"),
-            self._store,
-        )
-        return [writer.outputMode("update")]
+        counts = aggregate(parse_calls(stream), [hour], **self._counts)
+        return [self._writer(counts, self.name).outputMode("update").foreachBatch(self._store)]
 
     def read(self) -> DataFrame:
-        """The counts of every hour in which rows arrived."""
         return self._hours.read()
 
     def _store(self, changed: DataFrame, batch: int) -> None:

@@ -1,8 +1,7 @@
-"""Running streams: sinks that take each batch as a table, and replays of stored tables."""
+"""Running streaming jobs until they have caught up, and replaying stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,21 +13,6 @@ from slotcast.sources.folders import list_names, make_folder, move, new_folder
 from slotcast.sources.tables import write_table
 
 
-class StreamJob(Protocol):
-    """What all streaming jobs offer."""
-
-    def writers(self, stream: DataFrame, /) -> list[DataStreamWriter]: ...
-
-    def read(self) -> DataFrame: ...
-
-
-def each_batch(
-    stream: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that calls ``process`` with every batch. After a stop, the last may come again."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-
-
 def catch_up(writers: Sequence[DataStreamWriter]) -> None:
     """Run the writers until they have processed all input that is there now."""
     queries = []
@@ -51,7 +35,7 @@ def batch_number(table: DataFrame, arrival: str, batches: int) -> str:
 
 @dataclass(frozen=True)
 class Replay:
-    """A stored table, delivered piece by piece to a folder that a stream reads, as in a backfill."""
+    """A backfill: a stored table, delivered piece by piece to a folder that a stream reads."""
 
     spark: SparkSession
     folder: str

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from slotcast.frames import aggregate, cached, join_on, select, union_all
 from slotcast.functions.sql import literal
@@ -18,181 +17,169 @@ from slotcast.settings import QUARTER_HOUR, SLOT_MINUTES
 from slotcast.sources import schemas
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
 from slotcast.sources.schemas import DATE, DOUBLE, LONG, STRING, TIME, schema
-from slotcast.sources.tables import read_optional, write_table
-from slotcast.streaming.calls import SUMMED_TOTALS, TOTALS
-from slotcast.streaming.feeds import each_batch
+from slotcast.streaming.base import BatchwiseJob
+from slotcast.streaming.calls import SlotState
 
 # Batch ids start at 0, so the history known before a stream starts is the revision before that.
 _HISTORY = -1
 _SLOTS_ONLY = (QUARTER_HOUR,)
 
 
-class SlotScoring:
+class SlotScoring(BatchwiseJob):
     """Scores quarter-hour totals, which must arrive in time order, with the saved models.
 
-    The state is the last week of rows of each series, which is all that the features need.
+    Every slot that has all its features gives a row of actual values and forecasts. The state is
+    the last week of rows of each series, which is all that the features need.
     """
 
+    name = "scored_slots"
+
     def __init__(self, workspace: Workspace):
-        self._workspace, self._forecast = workspace, saved_forecaster(workspace)
+        super().__init__(workspace)
+        self._forecast = saved_forecaster(workspace)
         columns = schema(workspace.key_schema, schemas.SERIES)
         self._recent = SnapshotTable(workspace.spark, workspace.path("recent_slots"), columns)
 
     def start_from(self, history: DataFrame) -> None:
         """Remember the slots that precede the stream. On a restart, this does nothing."""
-        self._remember(_HISTORY, series.history_series(history, self._workspace.keys, _SLOTS_ONLY))
-
-    def writers(self, slots: DataFrame) -> list[DataStreamWriter]:
-        """A writer that appends each batch's predictions."""
-        return [each_batch(slots, self._workspace.path("checkpoints/scored_slots"), self.add)]
+        self._remember(_HISTORY, series.history_series(history, self.workspace.keys, _SLOTS_ONLY))
 
-    def add(self, slots: DataFrame, batch: int) -> None:
-        """Take in one batch of slots."""
+    def add(self, rows: DataFrame, batch: int) -> None:
         if self._recent.is_applied(batch):
             return
-        keys = self._workspace.keys
-        arrived = select(series.history_series(slots, keys, _SLOTS_ONLY), "*", is_new="true")
+        keys = self.workspace.keys
+        arrived = select(series.history_series(rows, keys, _SLOTS_ONLY), "*", is_new="true")
         known = union_all(self._recent.read(), arrived)
-        rows = features.feature_table(known, keys, _SLOTS_ONLY).where("is_new")
-        scored = predictions_table(self._forecast(rows), keys)
-        write_table(scored, self._workspace.path(f"scored_slots/batch={batch}"))
+        complete = features.feature_table(known, keys, _SLOTS_ONLY).where("is_new")
+        self._append(predictions_table(self._forecast(complete), keys), batch)
         self._remember(batch, known)
 
     def read(self) -> DataFrame:
-        """The actual values and forecasts of every streamed slot that had all its features."""
-        workspace = self._workspace
-        columns = schema(workspace.key_schema, schemas.PREDICTIONS)
-        return read_optional(workspace.spark, workspace.path("scored_slots"), columns).drop("batch")
+        return self._appended(schemas.PREDICTIONS)
 
     def _remember(self, revision: int, known: DataFrame) -> None:
-        self._recent.replace(revision, features.last_rows(known, self._workspace.keys, _SLOTS_ONLY))
+        self._recent.replace(revision, features.last_rows(known, self.workspace.keys, _SLOTS_ONLY))
 
 
-class LiveForecasts:
+class LiveForecasts(BatchwiseJob):
     """Publishes each queue's next-slot forecasts from raw calls, once the previous slot has ended.
 
-    The clock is ``received_at``, in whose order the stream must arrive. A forecast never uses a
-    call that arrived after it was due, even when one batch spans many slots; such a call joins the
-    history of the following batches. The state is about a week of slot totals, so a queue that has
-    been silent for longer gets no forecasts until its next call.
+    The stream must arrive in the order of ``received_at``. A forecast never uses a call that
+    arrived after it was due, even when one batch spans many slots; such a call joins the history
+    of the following batches. The state is about a week of slot totals, so a queue that has been
+    silent for longer gets no forecasts until its next call.
 
     Where gaps in a queue's handle times leave the models without features, ``method`` is
-    'seasonal' instead of 'gbt': last week's volume, and the nearest lag that has an AHT.
+    'seasonal' instead of 'gbt': the volume of a week ago, and the AHT of the whole last week.
     """
 
-    FORECAST = schema(interval_start=TIME, volume_pred=DOUBLE, aht_pred=DOUBLE, method=STRING)
+    name = "live_forecasts"
+    _FORECAST = schema(interval_start=TIME, volume_pred=DOUBLE, aht_pred=DOUBLE, method=STRING)
     _MEMORY = timedelta(days=8)
 
-    def __init__(self, workspace: Workspace):
-        self._workspace, self._forecast = workspace, saved_forecaster(workspace)
-        columns = schema(workspace.key_schema, TOTALS)
-        self._recent = SnapshotTable(workspace.spark, workspace.path("recent_totals"), columns)
-
-    def start_from(self, calls: DataFrame, clock: datetime) -> None:
-        """Remember the clean calls received before ``clock``. On a restart, this does nothing."""
-        self._remember(_HISTORY, calls, clock)
-
-    def writers(self, raw: DataFrame) -> list[DataStreamWriter]:
-        """A writer that appends the forecasts that fall due with each batch."""
-        checkpoint = self._workspace.path("checkpoints/live_forecasts")
-        return [each_batch(clean_calls(raw), checkpoint, self.add)]
+    def __init__(self, workspace: Workspace, earlier_calls: DataFrame, start: datetime):
+        """``earlier_calls`` are the clean calls received before ``start``; a restart skips them."""
+        super().__init__(workspace)
+        self._forecast = saved_forecaster(workspace)
+        self._recent = SlotState(workspace, "recent_totals")
+        self._remember(_HISTORY, earlier_calls, start)
 
-    def add(self, calls: DataFrame, batch: int) -> None:
-        """Take in one batch of clean calls."""
-        if self._recent.is_applied(batch):
+    def add(self, rows: DataFrame, batch: int) -> None:
+        if self._recent.table.is_applied(batch):
             return
-        before = datetime.fromisoformat(self._recent.note()["clock"])
-        slot_end = add_minutes(bucket_start("time_stamp"), SLOT_MINUTES)
-        with cached(calls):
-            now = max(before, aggregate(calls, (), now="max(received_at)").first().now or before)
-            known = self._totals(calls.where(f"received_at <= {slot_end}"), before, now)
-            with cached(self._series(known, before, now)) as slots:
-                due = f"interval_start > {self._due(before)} AND interval_start > first_slot"
-                rows = features.add_features(slots, self._workspace.keys, _SLOTS_ONLY).where(due)
-                write_table(self._forecasts(rows), self._workspace.path(f"live_forecasts/batch={batch}"))
+        before, now = self._recent.clock(), self._recent.clock_after(rows)
+        in_time = f"received_at <= {add_minutes(bucket_start('time_stamp'), SLOT_MINUTES)}"
+        with (
+            cached(clean_calls(rows)) as calls,
+            cached(self._series(calls.where(in_time), before, now)) as slots,
+        ):
+            featured = features.add_features(slots, self.workspace.keys, _SLOTS_ONLY)
+            due = featured.where(f"interval_start > greatest({self._due(before)}, first_slot)")
+            self._append(self._forecasts(due), batch)
             self._remember(batch, calls, now)
 
     def read(self) -> DataFrame:
-        """Every forecast published so far."""
-        workspace = self._workspace
-        columns = schema(workspace.key_schema, self.FORECAST)
-        return read_optional(workspace.spark, workspace.path("live_forecasts"), columns).drop("batch")
+        return self._appended(self._FORECAST)
 
     def _due(self, clock: datetime) -> str:
         """The slot after the last one that has ended by ``clock``."""
         last_ended = literal(clock - timedelta(minutes=SLOT_MINUTES))
-        return next_bucket_start(last_ended, SLOT_MINUTES, self._workspace.hours)
+        return next_bucket_start(last_ended, SLOT_MINUTES, self.workspace.hours)
 
     def _totals(self, calls: DataFrame, since: datetime, until: datetime) -> DataFrame:
         """The remembered totals plus those of ``calls``, from a week before ``since``."""
-        keys = self._workspace.keys
-        new = series.per_slot(calls, keys, self._workspace.hours, **series.CALL_TOTALS)
         recent = f"interval_start BETWEEN {literal(since - self._MEMORY)} AND {literal(until)}"
-        both = union_all(self._recent.read(), new).where(recent)
-        return aggregate(both, [*keys, "interval_start"], **SUMMED_TOTALS)
+        return self._recent.plus(calls).where(recent)
 
-    def _series(self, totals: DataFrame, before: datetime, now: datetime) -> DataFrame:
+    def _series(self, calls: DataFrame, before: datetime, now: datetime) -> DataFrame:
         """Gap-free slots up to the one that is due now, with each queue's ``first_slot``."""
-        keys, hours = self._workspace.keys, self._workspace.hours
+        keys, totals = self.workspace.keys, self._totals(calls, before, now)
         ranges = select(
             aggregate(totals, keys, first_slot="min(interval_start)"),
             "*",
             first_day=literal((before - self._MEMORY).date()),
             last_day=day_of(self._due(now)),
         )
-        described = [*keys, "first_slot"]
-        spine = series.calendar_spine(series.days_between(ranges, described), described, hours, _SLOTS_ONLY)
+        days = series.days_between(ranges, [*keys, "first_slot"])
+        spine = series.calendar_spine(days, self.workspace.hours, _SLOTS_ONLY)
         slots = series.roll_up(select(totals, "*", aht=series.SLOT_AHT), keys, _SLOTS_ONLY)
         return series.fill_gaps(spine.where(f"interval_start <= {self._due(now)}"), slots, keys)
 
     def _forecasts(self, rows: DataFrame) -> DataFrame:
+        keys = self.workspace.keys
+        usual = aggregate(
+            self._recent.table.read(),
+            [*keys, f"{literal(QUARTER_HOUR.name)} AS period"],
+            usual_aht="try_divide(sum(talk_seconds), sum(handled_calls))",
+        )
         return select(
-            self._forecast(rows),
-            *self._workspace.keys,
+            join_on(self._forecast(rows), usual, [*keys, "period"], "left"),
+            *keys,
             "interval_start",
             volume_pred="coalesce(volume_pred_gbt, volume_lag_week)",
-            aht_pred="coalesce(aht_pred_gbt, aht_lag_week, aht_lag_day, aht_lag1, aht_lag2)",
+            aht_pred="coalesce(aht_pred_gbt, usual_aht, aht_lag1, aht_lag2)",
             method="IF(volume_pred_gbt IS NULL, 'seasonal', 'gbt')",
         )
 
     def _remember(self, revision: int, calls: DataFrame, clock: datetime) -> None:
-        self._recent.replace(revision, self._totals(calls, clock, clock), {"clock": str(clock)})
+        self._recent.save(revision, self._totals(calls, clock, clock), clock)
 
 
-class ForecastErrors:
+class ForecastErrors(BatchwiseJob):
     """Keeps each model's daily error per queue current as predictions of listed ``runs`` arrive.
 
     The keys of the predictions seen so far are stored too, so that a copy counts once however
     long after the original it comes.
     """
 
+    name = "daily_errors"
     _PREDICTION = schema(run_id=LONG, period=STRING, interval_start=TIME)
     _GROUP = schema(queue_id=LONG, period=STRING, forecast_day=DATE, target=STRING, model=STRING)
 
     def __init__(self, workspace: Workspace, runs: DataFrame):
-        spark, path = workspace.spark, workspace.path
-        self._workspace, self._runs = workspace, select(runs, "run_id", "queue_id")
-        self._seen = KeyedTable(spark, path("seen_predictions"), self._PREDICTION, ["run_id", "period"])
+        super().__init__(workspace)
+        self._runs = select(runs, "run_id", "queue_id")
+        self._seen = KeyedTable(
+            workspace.spark,
+            workspace.path("seen_predictions"),
+            self._PREDICTION,
+            keys=["run_id", "period"],
+        )
         self._errors = KeyedTable(
-            spark,
-            path("daily_errors"),
+            workspace.spark,
+            workspace.path(self.name),
             schema(self._GROUP, pairs=LONG, mae=DOUBLE, total_error=DOUBLE),
-            ["queue_id", "period", "target", "model"],
-            "forecast_day",
+            keys=["queue_id", "period", "target", "model"],
+            time="forecast_day",
         )
 
-    def writers(self, predictions: DataFrame) -> list[DataStreamWriter]:
-        """A writer that adds each batch's errors to the stored ones."""
-        return [each_batch(predictions, self._workspace.path("checkpoints/daily_errors"), self.add)]
-
-    def add(self, predictions: DataFrame, batch: int) -> None:
-        """Take in one batch of predictions."""
-        with cached(distinct_predictions(predictions)) as arrived:
+    def add(self, rows: DataFrame, batch: int) -> None:
+        with cached(distinct_predictions(rows)) as arrived:
             seen = self._seen.lookup(arrived, before=batch)
             fresh = join_on(arrived, seen, self._PREDICTION.names, "left_anti")
-            dated = select(fresh.join(self._runs, "run_id"), "*", forecast_day=day_of("interval_start"))
+            dated = select(fresh, "*", forecast_day=day_of("interval_start"))
             totals = aggregate(
-                per_model(dated).where(IS_PAIR),
+                per_model(dated.join(self._runs, "run_id")).where(IS_PAIR),
                 self._GROUP.names,
                 pairs="count(*)",
                 total_error="sum(abs(actual - predicted))",
@@ -201,5 +188,4 @@ class ForecastErrors:
             self._seen.upsert(batch, arrived)
 
     def read(self) -> DataFrame:
-        """The pairs and MAE so far per queue, period, day, target and model."""
         return self._errors.read().drop("total_error")

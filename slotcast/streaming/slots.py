@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from slotcast.frames import select
 from slotcast.jobs.incremental import FeatureStore
@@ -13,7 +12,7 @@ from slotcast.settings import SLOT_MINUTES
 from slotcast.sources import schemas
 from slotcast.sources.revisions import KeyedTable
 from slotcast.sources.schemas import DOUBLE, LONG, schema
-from slotcast.streaming.feeds import each_batch
+from slotcast.streaming.base import BatchwiseJob
 
 SHORT_FEATURES = (
     "volume_lag1",
@@ -26,51 +25,44 @@ SHORT_FEATURES = (
 )
 
 
-class PeriodRollups:
-    """Keeps the series of the longer periods current, whatever order the slots come in."""
+class PeriodRollups(BatchwiseJob):
+    """Keeps the longer periods' buckets and their ``slots`` current, in any order of arrival."""
+
+    name = "live_series"
 
     def __init__(self, workspace: Workspace):
-        self._workspace = workspace
+        super().__init__(workspace)
         self._periods = [period for period in workspace.periods if period.minutes > SLOT_MINUTES]
         totals = schema(slots=LONG, aht_weight=LONG, weighted_seconds=DOUBLE)
         self._buckets = KeyedTable(
             workspace.spark,
-            workspace.path("live_series"),
+            workspace.path(self.name),
             schema(workspace.key_schema, schemas.SERIES, totals),
-            [*workspace.keys, "period"],
+            keys=[*workspace.keys, "period"],
             partition_by=["period"],
         )
 
-    def writers(self, slots: DataFrame) -> list[DataStreamWriter]:
-        """A writer that adds each batch's totals to the stored buckets."""
-        return [each_batch(slots, self._workspace.path("checkpoints/live_series"), self.add)]
-
-    def add(self, slots: DataFrame, batch: int) -> None:
-        """Take in one batch of slots."""
-        keys = self._workspace.keys
-        totals = per_bucket(with_finite_aht(slots), keys, self._periods, slots="count(*)", **SLOT_TOTALS)
+    def add(self, rows: DataFrame, batch: int) -> None:
+        slots, keys = with_finite_aht(rows), self.workspace.keys
+        totals = per_bucket(slots, keys, self._periods, slots="count(*)", **SLOT_TOTALS)
         self._buckets.accumulate(batch, totals, aht=BUCKET_AHT)
 
     def read(self) -> DataFrame:
-        """Every bucket so far, with the number of ``slots`` in it."""
         return self._buckets.read().drop("aht_weight", "weighted_seconds")
 
 
-class RollingFeatures:
-    """Keeps lags and rolling statistics current, repairing the rows that follow a late slot."""
+class RollingFeatures(BatchwiseJob):
+    """Keeps the named features current for every row, repairing those that follow a late slot."""
 
-    def __init__(self, workspace: Workspace, names: Collection[str] = SHORT_FEATURES):
-        self._workspace, self._names = workspace, names
-        self._store = FeatureStore(workspace, names)
+    name = "feature_store"
 
-    def writers(self, slots: DataFrame) -> list[DataStreamWriter]:
-        """A writer that refreshes the stored rows that each batch affects."""
-        return [each_batch(slots, self._workspace.path("checkpoints/feature_store"), self.add)]
+    def __init__(self, workspace: Workspace, features: Collection[str] = SHORT_FEATURES):
+        super().__init__(workspace)
+        self._features, self._store = features, FeatureStore(workspace, features)
 
-    def add(self, slots: DataFrame, batch: int) -> None:
-        """Take in one batch of slots."""
-        self._store.refresh(batch, slots)
+    def add(self, rows: DataFrame, batch: int) -> None:
+        self._store.refresh(batch, rows)
 
     def read(self) -> DataFrame:
-        """The features of every row so far, for each of the workspace's periods."""
-        return select(self._store.read(), *self._workspace.keys, "period", "interval_start", *self._names)
+        bucket = [*self.workspace.keys, "period", "interval_start"]
+        return select(self._store.read(), *bucket, *self._features)

@@ -32,6 +32,12 @@ def data_dir(tmp_path_factory):
     return with_odd_rows(data_folder("sf0.001"), tmp_path_factory.mktemp("data"))
 
 
+@pytest.fixture(scope="session")
+def many_queues_dir():
+    """A data set with enough queues for statements about how they differ."""
+    return data_folder("sf0.01")
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -12,7 +12,9 @@ from tests.support import at, slot_rows, write_inputs
 
 def call(queue_id, time_stamp, talk_time="4", answered="Y", received="2023-07-01 12:00") -> tuple:
     """A call_log row."""
-    return (None, queue_id, "Ann", "Example", "555-0100", time_stamp, talk_time, answered, at(received))
+    return (
+        None, queue_id, "Ann", "Example", "555-0100", time_stamp, talk_time, answered, at(received)
+    )
 
 
 _CALLS = [

@@ -100,7 +100,9 @@ def stopped_before_marker(table_path: str) -> Iterator[None]:
             raise InterruptedError
         write_json(spark, path, document)
 
-    with patch.object(revisions, "write_json", write_unless_marker), pytest.raises(InterruptedError):
+    with patch.object(
+        revisions, "write_json", write_unless_marker
+    ), pytest.raises(InterruptedError):
         yield
 
 

@@ -15,12 +15,16 @@ def interrupt(*_):
     raise KeyboardInterrupt
 
 
-def test_a_stopped_run_resumes_and_its_results_can_be_reported(spark, data_dir, tmp_path, monkeypatch, capsys):
+def test_a_stopped_run_resumes_and_its_results_can_be_reported(
+    spark, data_dir, tmp_path, monkeypatch, capsys
+):
     log = pd.read_parquet(f"{data_dir}/call_log.parquet").rename(columns={"answered": "Answered"})
     log.drop(columns=["row_index", "queue_id", "received_at"]).to_csv(tmp_path / "log.csv")
     workspace = [str(tmp_path / "centre"), "--single-series"]
     run = ["run", str(tmp_path / "log.csv"), workspace[0], "8h", "1h", *workspace[1:]]
-    run += ["--format", "csv", "--multiline", "--search-spaces", f"{data_dir}/search_spaces.parquet"]
+    run += [
+        "--format", "csv", "--multiline", "--search-spaces", f"{data_dir}/search_spaces.parquet"
+    ]
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(prepare, "featurize", interrupt)
@@ -41,7 +45,9 @@ def test_a_stopped_run_resumes_and_its_results_can_be_reported(spark, data_dir,
     forecasts = pd.read_parquet(tmp_path / "centre" / "forecasts").dropna(subset="volume_pred_gbt")
     assert set(forecasts.period) <= {"1h", "8h"}
 
-    assert cli.main(["export", workspace[0], "features", str(tmp_path / "csv"), *workspace[1:]]) == 0
+    assert cli.main(
+        ["export", workspace[0], "features", str(tmp_path / "csv"), *workspace[1:]]
+    ) == 0
     assert "aht_roll_median_8" in read_csv_folder(tmp_path / "csv" / "period=1h").columns
 
 
@@ -61,7 +67,9 @@ def test_exports_are_ingested_and_aggregated_within_other_hours(spark, tmp_path)
     )
     assert cli.main(["ingest", str(tmp_path / "exports"), str(tmp_path / "work")]) == 0
     assert cli.main(["aggregate", str(tmp_path / "work"), "--hours", "07:30-08:00"]) == 0
-    slots = pd.read_parquet(tmp_path / "work" / "series" / "period=15m").sort_values("interval_start")
+    slots = pd.read_parquet(
+        tmp_path / "work" / "series" / "period=15m"
+    ).sort_values("interval_start")
     assert slots[["queue_id", "volume"]].values.tolist() == [[7, 1], [7, 0]]
 
 

@@ -35,7 +35,9 @@ def test_talk_time_quantiles(spark, data_dir):
 def test_error_quantiles(spark, data_dir):
     pairs = by_sql("calibration_pairs", data_dir).eval("error = abs(actual - predicted)")
     groups = pairs.groupby(["period", "target", "model"])
-    assert_quantiles(reports.approx_error_quantiles(spark, data_dir), groups, "error", "pairs", 0.001)
+    assert_quantiles(
+        reports.approx_error_quantiles(spark, data_dir), groups, "error", "pairs", 0.001
+    )
 
 
 def test_feature_quantiles(spark, data_dir):
@@ -51,7 +53,9 @@ def test_distinct_callers(spark, data_dir):
         number=valid.calling_number.where(valid.calling_number.str.contains("[0-9]", na=False)),
         week=valid.called_at.dt.to_period("W"),
     )
-    exact = numbered.groupby(["queue_id", "week"], dropna=False).number.agg(["size", "count", "nunique"])
+    exact = numbered.groupby(
+        ["queue_id", "week"], dropna=False
+    ).number.agg(["size", "count", "nunique"])
     result = to_pandas(calls.approx_distinct_callers(spark, data_dir), "queue_id", "week_start")
     assert result.calls.tolist() == exact["size"].tolist()
     assert result.identified_calls.tolist() == exact["count"].tolist()

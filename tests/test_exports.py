@@ -59,7 +59,9 @@ def expected_results(spark, files):
         status, header, records = read_by_python(text)
         for record in records:
             fields = dict(reversed(list(zip(header, record))))
-            raw.append((file_id, queue_id, *(fields.get(n) or None for n in exports.LOADED_HEADERS)))
+            raw.append(
+                (file_id, queue_id, *(fields.get(n) or None for n in exports.LOADED_HEADERS))
+            )
         has_index = header and (header[0] == "" or "Unnamed: 0" in header)
         audit.append((file_id, status, has_index, header and len(records)))
     calls = keep_valid(parse_calls(table(spark, RAW, raw))).toArrow()

@@ -70,7 +70,9 @@ def test_cutting_series_into_chunks_changes_nothing(spark, chunk_rows):
 
 def test_folds_over_earlier_rows_carry_across_blocks(spark):
     generator = random.Random(2)
-    rows = [(generator.choice([None, 1]), n, generator.choice([None, *range(9)])) for n in range(90)]
+    rows = [
+        (generator.choice([None, 1]), n, generator.choice([None, *range(9)])) for n in range(90)
+    ]
     folded = with_earlier(
         table(spark, "key long, n long, value long", rows),
         ["key"],
@@ -84,14 +86,22 @@ def test_folds_over_earlier_rows_carry_across_blocks(spark):
     for key, n, _ in rows:
         earlier = [row for row in rows[:n] if row[0] == key]
         values = [value for *_, value in earlier if value is not None]
-        expected.append((n, sum(values), min(values, default=None), earlier[-1][1] if earlier else None))
+        expected.append(
+            (n, sum(values), min(values, default=None), earlier[-1][1] if earlier else None)
+        )
     assert rows_of(folded, "n", "total", "lowest", "previous") == expected
 
 
 def test_scaling_uses_the_population_deviation_of_the_fitted_rows(spark):
-    values = [("1h", 1.0, 5.0), ("1h", 2.0, 5.0), ("1h", 3.0, 5.0), ("1h", 100.0, 6.0), ("4h", 100.0, 1.0)]
-    rows = select(table(spark, "period string, x double, flat double", values), "*", absent="double(NULL)")
-    scaled = to_pandas(scaling.standardize(rows, rows.where("x < 10"), ["x", "flat", "absent"]), "x")
+    values = [
+        ("1h", 1.0, 5.0), ("1h", 2.0, 5.0), ("1h", 3.0, 5.0), ("1h", 100.0, 6.0), ("4h", 100.0, 1.0)
+    ]
+    rows = select(
+        table(spark, "period string, x double, flat double", values), "*", absent="double(NULL)"
+    )
+    scaled = to_pandas(
+        scaling.standardize(rows, rows.where("x < 10"), ["x", "flat", "absent"]), "x"
+    )
     assert scaled["x"].tolist() == pytest.approx([-1.224745, 0, 1.224745, 120.024997])
     assert scaled["flat"].tolist() == [0, 0, 0, 1]
     assert scaled["absent"].isna().all()

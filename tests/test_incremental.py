@@ -14,14 +14,18 @@ from tests.support import assert_same_rows, at, rows_of, slot_rows, stopped_befo
 
 
 def test_late_calls_merge_into_old_buckets_and_widen_the_range(spark, workspace):
-    first = [call(None, "7/5/23 9:00 AM", "2"), call(None, "7/6/23 9:20 AM"), call(1, "7/5/23 4:00 PM")]
+    first = [
+        call(None, "7/5/23 9:00 AM", "2"), call(None, "7/6/23 9:20 AM"), call(1, "7/5/23 4:00 PM")
+    ]
     late = [call(None, "7/5/23 9:05 AM", "6"), call(None, "7/3/23 1:00 PM", "0", "N")]
     first, late = (clean_calls(table(spark, "call_log", rows)) for rows in (first, late))
     store = SeriesStore(workspace)
     store.merge(date(2023, 7, 3), first)
     with stopped_before_marker("series_store"):
         store.merge(date(2023, 7, 10), late)
-    for load, calls in ((date(2023, 7, 3), first), (date(2023, 7, 10), late), (date(2023, 7, 10), late)):
+    for load, calls in (
+        (date(2023, 7, 3), first), (date(2023, 7, 10), late), (date(2023, 7, 10), late)
+    ):
         SeriesStore(workspace).merge(load, calls)
 
     rebuilt = series.gap_free_series(series.slot_measures(first.union(late))).drop("filled")
@@ -44,7 +48,9 @@ def test_features_are_repaired_for_late_and_corrected_slots(spark, workspace):
 
     slots[900:901] = corrected
     final = series.history_series(table(spark, "slot_history", slots), periods=periods)
-    assert_same_rows(features.complete_rows(store.read()), features.feature_table(final, periods=periods))
+    assert_same_rows(
+        features.complete_rows(store.read()), features.feature_table(final, periods=periods)
+    )
     changed = [slots.index(slot) for slot in late + corrected]
     affected = {(slots[n + step][1],) for n in changed for step in range(225)}
     written = spark.read.parquet(workspace.path("feature_store/revision=2")).where("period = '15m'")

@@ -17,11 +17,15 @@ SLOT = ["queue_id", "interval_start"]
 
 
 def errors_by_split(result):
-    return result[["naive", "predicted"]].sub(result.actual, axis=0).abs().groupby(result.split).mean()
+    return result[
+        ["naive", "predicted"]
+    ].sub(result.actual, axis=0).abs().groupby(result.split).mean()
 
 
 def hourly_train_rows(data_dir):
-    return by_sql("split_features", data_dir).query("period == '1h' and split in ('fit', 'validation')")
+    return by_sql("split_features", data_dir).query(
+        "period == '1h' and split in ('fit', 'validation')"
+    )
 
 
 def test_squared_loss_estimates_means_and_scores_alike_in_a_stream(spark, data_dir):
@@ -52,7 +56,9 @@ def test_leaves_follow_the_penalties_and_account_for_every_row(spark, data_dir):
     assert np.allclose(leaves.leaf_value, 0.3 * shrunk / (leaves.leaf_rows + 5))
 
     trees = leaves.eval("moved = leaf_rows * leaf_value").groupby("tree_no")
-    assert list(trees.groups) == list(range(1, 13)) and leaves.leaf_no.eq(trees.cumcount() + 1).all()
+    assert list(trees.groups) == list(range(1, 13)) and leaves.leaf_no.eq(
+        trees.cumcount() + 1
+    ).all()
     assert trees.leaf_rows.sum().eq(len(aht)).all() and leaves.leaf_rows.min() >= 2
     left_over = -trees.moved.sum().cumsum().shift(fill_value=0)
     assert np.allclose(trees.residual_sum.sum(), left_over, atol=1e-5)
@@ -72,7 +78,10 @@ def test_stump_rules_equal_an_exhaustive_search(spark, data_dir):
     assert rules.round_no.tolist() == list(range(1, 21))
     for rule in rules.itertuples():
         scores = np.array(
-            [sum(residuals[s].sum() ** 2 / (s.sum() + 1) for s in (left, ~left)) for *_, left in splits]
+            [
+                sum(residuals[s].sum() ** 2 / (s.sum() + 1) for s in (left, ~left))
+                for *_, left in splits
+            ]
         )
         name, value, left = splits[np.argmax(scores >= scores.max() * (1 - 1e-9))]
         steps = [0.3 * residuals[side].sum() / (side.sum() + 1) for side in (left, ~left)]
@@ -90,22 +99,28 @@ def test_the_learning_curve_falls_tree_by_tree(spark, data_dir):
         assert curve.val_mae.iloc[-1] < curve.naive_val_mae.iloc[-1]
 
 
-def test_every_series_gets_a_next_forecast_if_its_features_are_complete(spark, data_dir):
+def test_every_series_gets_a_next_forecast_if_its_features_are_complete(spark, many_queues_dir):
     key = ["queue_id", "period", "interval_start"]
-    result = to_pandas(models.forecast_next_interval(spark, data_dir), *key)
-    inputs = by_sql("next_interval_features", data_dir).sort_values(key, ignore_index=True)
+    result = to_pandas(models.forecast_next_interval(spark, many_queues_dir), *key)
+    inputs = by_sql("next_interval_features", many_queues_dir).sort_values(key, ignore_index=True)
     assert result[key].equals(inputs[key]) and 0 < inputs.complete.sum() < len(inputs)
     for target in ("volume", "aht"):
         assert result[f"{target}_pred_gbt"].notna().equals(inputs.complete)
-        assert np.allclose(result[f"{target}_pred_seasonal"], inputs[f"{target}_lag_week"], equal_nan=True)
+        assert np.allclose(
+            result[f"{target}_pred_seasonal"], inputs[f"{target}_lag_week"], equal_nan=True
+        )
     assert result.aht_pred_gbt.corr(inputs.aht_roll_mean_4) > 0.7
 
 
 def test_the_day_forecast_beats_repeating_the_last_value(spark, data_dir):
     result = to_pandas(models.forecast_next_day(spark, data_dir), *SLOT)
     hourly = by_sql("history_series", data_dir).query("period == '1h'").sort_values(SLOT)
-    week = hourly[hourly.interval_start < at("2023-07-17")].groupby("queue_id").tail(56).groupby("queue_id")
-    last = week.last()[(week.aht.count() == 56) & (week.interval_start.max() == at("2023-07-16 16:00"))]
+    week = hourly[
+        hourly.interval_start < at("2023-07-17")
+    ].groupby("queue_id").tail(56).groupby("queue_id")
+    last = week.last()[
+        (week.aht.count() == 56) & (week.interval_start.max() == at("2023-07-16 16:00"))
+    ]
     assert result.queue_id.tolist() == last.index.repeat(8).tolist()
     assert result.horizon.eq(result.interval_start.dt.hour - 8).all()
     for target in ("volume", "aht"):
@@ -115,21 +130,34 @@ def test_the_day_forecast_beats_repeating_the_last_value(spark, data_dir):
 
 def test_the_day_forecast_feeds_on_its_own_values(spark, tmp_path):
     workspace, midnight = Workspace(spark, str(tmp_path), periods=[HOUR]), at("2023-07-17")
-    prepare.aggregate_history(table(spark, "slot_history", slot_rows(1, "2023-06-20", 29)), workspace)
+    prepare.aggregate_history(
+        table(spark, "slot_history", slot_rows(1, "2023-06-20", 29)), workspace
+    )
     prepare.featurize(workspace)
     spaces = {(target, None): {"n_estimators": [10]} for target in ("volume", "AHT")}
-    forecast.train(workspace, forecast.first_candidates(settings_table(spark, spaces), [HOUR]), midnight)
+    forecast.train(
+        workspace, forecast.first_candidates(settings_table(spark, spaces), [HOUR]), midnight
+    )
     day = forecast.forecast_day(workspace, HOUR, midnight)
 
-    as_series = day.selectExpr("queue_id", "'1h' AS period", "interval_start", "volume_pred AS volume", "aht_pred AS aht")
+    as_series = day.selectExpr(
+        "queue_id", "'1h' AS period", "interval_start", "volume_pred AS volume", "aht_pred AS aht"
+    )
     series = workspace.series().where(f"interval_start < '{midnight}'").unionByName(as_series)
     rescored = forecast.saved_forecaster(workspace)(feature_table(series, periods=[HOUR]))
     rescored = rescored.where(f"interval_start >= '{midnight}'")
-    assert_same_rows(rescored.selectExpr(*SLOT, "period", "volume_pred_gbt AS volume", "aht_pred_gbt AS aht"), as_series)
+    assert_same_rows(
+        rescored.selectExpr(*SLOT, "period", "volume_pred_gbt AS volume", "aht_pred_gbt AS aht"),
+        as_series,
+    )
 
 
-@pytest.mark.parametrize("query", [models.fit_squared_loss, models.fit_regularized, models.boosted_stump_rules])
+@pytest.mark.parametrize(
+    "query", [models.fit_squared_loss, models.fit_regularized, models.boosted_stump_rules]
+)
 def test_without_train_rows_there_is_no_result(spark, tmp_path, query):
     settings = [(1, "volume", None, "max_depth", ["2"]), (2, "AHT", None, "max_depth", ["2"])]
-    folder = write_inputs(tmp_path, slot_history=slot_rows(1, "2023-07-11", 10), search_spaces=settings)
+    folder = write_inputs(
+        tmp_path, slot_history=slot_rows(1, "2023-07-11", 10), search_spaces=settings
+    )
     assert query(spark, folder).isEmpty()

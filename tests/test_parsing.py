@@ -79,7 +79,9 @@ def test_next_bucket_skips_the_night(spark):
         at("2023-07-17 15:59"): at("2023-07-17 16:00"),
         at("2023-07-31 16:00"): at("2023-08-01 08:00"),
     }
-    following = evaluate(spark, lambda t: times.next_bucket_start(t, 240), expected, "timestamp_ntz")
+    following = evaluate(
+        spark, lambda t: times.next_bucket_start(t, 240), expected, "timestamp_ntz"
+    )
     assert following == expected
 
 

@@ -20,7 +20,12 @@ def test_calls_are_parsed_once_and_reduced_before_their_only_shuffle(spark, data
 
 
 @pytest.mark.parametrize(
-    "name", ["series_preview", "largest_forecast_misses", "sample_calibration_points", "next_interval_features"]
+    "name", [
+        "series_preview",
+        "largest_forecast_misses",
+        "sample_calibration_points",
+        "next_interval_features",
+    ]
 )
 def test_rankings_trim_their_groups_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(spark, data_dir, name))
@@ -28,7 +33,13 @@ def test_rankings_trim_their_groups_before_the_shuffle(spark, data_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["call_file_audit", "gap_fill_history", "weekly_baseline_errors", "plan_parameter_search", "staffing_need"],
+    [
+        "call_file_audit",
+        "gap_fill_history",
+        "weekly_baseline_errors",
+        "plan_parameter_search",
+        "staffing_need",
+    ],
 )
 def test_data_paths_stay_in_the_jvm_and_pair_no_rows_blindly(spark, data_dir, name):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(spark, data_dir, name))

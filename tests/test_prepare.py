@@ -71,7 +71,9 @@ def test_stored_calls_keep_other_columns_but_no_index_or_personal_ones(prepared)
 
 
 def test_series_cover_empty_days_in_a_folder_per_period(prepared):
-    assert prepared.finished_stages()["aggregate"]["rows"] == {"15m": 96, "1h": 24, "4h": 9, "8h": 6}
+    assert prepared.finished_stages()["aggregate"]["rows"] == {
+        "15m": 96, "1h": 24, "4h": 9, "8h": 6
+    }
     folders = {path.name for path in Path(prepared.path("series")).glob("period=*")}
     assert folders == {"period=15m", "period=1h", "period=4h", "period=8h"}
 

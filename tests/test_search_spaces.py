@@ -29,7 +29,9 @@ def test_presets_expand_like_a_cartesian_product(spark, data_dir):
             space = PRESET_SPACES.get((target, run.period)) or PRESET_SPACES[target, None]
             for number, values in enumerate(product(*space.values()), start=1):
                 chosen = dict(zip(space, values))
-                expected.append((run.run_id, run.period, target, number, *map(chosen.get, PARAMETERS.names)))
+                expected.append(
+                    (run.run_id, run.period, target, number, *map(chosen.get, PARAMETERS.names))
+                )
     assert rows_of(preset_grid_candidates(spark, data_dir)) == sorted(expected)
     assert max(Counter(row[0] for row in expected).values()) == 1296
 
@@ -53,7 +55,9 @@ def test_configuration_errors_stop_the_job(spark, settings, complaint):
 
 
 def test_a_setting_that_no_space_uses_is_reported(spark, caplog):
-    search_spaces.candidates(table(spark, "search_spaces", [*SOUND, (3, "aht", None, "max_depth", ["4"])]))
+    search_spaces.candidates(
+        table(spark, "search_spaces", [*SOUND, (3, "aht", None, "max_depth", ["4"])])
+    )
     assert "Setting 3 (max_depth) is not for" in caplog.text
 
 
@@ -62,7 +66,9 @@ def test_stored_parameters_replace_only_a_default_volume_space(spark):
     spaces = {("volume", None): depths, ("volume", "4h"): depths, ("AHT", None): depths}
     stored = [
         {"line_id": line, "period": period, "target": target, "max_depth": line}
-        for line, period, target in [(5, "1h", "volume"), (6, "1h", "volume"), (7, "4h", "volume"), (8, "1h", "AHT")]
+        for line, period, target in [
+            (5, "1h", "volume"), (6, "1h", "volume"), (7, "4h", "volume"), (8, "1h", "AHT")
+        ]
     ]
     candidates = search_spaces.candidates_for(
         table(spark, "period string", [("1h",), ("4h",), ("8h",)]),

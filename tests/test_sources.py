@@ -108,7 +108,9 @@ def test_small_upserts_are_merged_as_they_pile_up(spark, keyed, monkeypatch):
     for revision in range(5):
         keyed.upsert(revision, slots(spark, (revision % 3, JULY, revision, None)))
     assert rows_of(keyed.read(), "queue_id", "volume") == [(0, 3), (1, 4), (2, 2)]
-    assert {Path(file).parts[-3] for file in keyed.read().inputFiles()} == {"revision=3", "revision=4"}
+    assert {
+        Path(file).parts[-3] for file in keyed.read().inputFiles()
+    } == {"revision=3", "revision=4"}
 
 
 def test_a_snapshot_keeps_its_note(spark, tmp_path):

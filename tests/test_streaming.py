@@ -8,7 +8,7 @@ import numpy as np
 from slotcast.functions.times import epoch_seconds
 from slotcast.jobs import forecast, prepare
 from slotcast.operators import features, series
-from slotcast.operators.cleaning import PERSONAL_COLUMNS, clean_calls
+from slotcast.operators.cleaning import PERSONAL_COLUMNS
 from slotcast.operators.presets import settings_table
 from slotcast.plans import streams
 from slotcast.settings import QUARTER_HOUR
@@ -21,7 +21,6 @@ from tests.support import (
     assert_same_rows,
     at,
     by_sql,
-    data_folder,
     rows_of,
     slot_rows,
     stopped_before_marker,
@@ -76,7 +75,7 @@ def test_a_slot_is_published_once_and_then_forgotten(spark, workspace):
     job = ClosedSlots(workspace)
 
     def add(batch, *rows):
-        job.add(clean_calls(table(spark, "call_log", rows)), batch)
+        job.add(table(spark, "call_log", rows), batch)
         return rows_of(job.read(), "interval_start", "volume")
 
     far_off = call(1, "1/1/68 9:00 AM", received="2023-07-17 09:15")
@@ -86,13 +85,13 @@ def test_a_slot_is_published_once_and_then_forgotten(spark, workspace):
     with stopped_before_marker("open_slots"):
         add(1, last_moment, too_late)
     assert add(1, last_moment, too_late) == [(NINE, 2)]
-    assert rows_of(job.open_slots.read(), "interval_start") == [(at("2068-01-01 09:00"),)]
+    assert rows_of(job.open_slots(), "interval_start") == [(at("2068-01-01 09:00"),)]
 
     assert add(2, CALLS[0]) == [(NINE, 2)]
     assert spark.read.parquet(workspace.path("late_calls")).count() == 2
     job.finish()
     job.finish()
-    assert job.read().count() == 2 and job.open_slots.read().isEmpty()
+    assert job.read().count() == 2 and job.open_slots().isEmpty()
 
 
 def test_rolling_features_do_not_depend_on_the_order_of_arrival(spark, workspace):
@@ -124,28 +123,32 @@ def test_a_forecast_falls_due_when_the_previous_slot_ends(spark, workspace):
     prepare.aggregate_calls(prepare.clean(table(spark, "call_log", history), workspace), workspace)
     prepare.featurize(workspace)
     forecast.train(workspace, forecast.first_candidates(settings_table(spark), [QUARTER_HOUR]))
-    job = LiveForecasts(workspace)
-    job.start_from(workspace.calls(), at("2023-07-17 08:00"))
+    job = LiveForecasts(workspace, workspace.calls(), at("2023-07-17 08:00"))
 
-    late = call(1, "7/17/23 9:05 AM", "99", received="2023-07-17 09:40")
-    batch = clean_calls(table(spark, "call_log", [CALLS[0], late]))
+    prompt = call(2, "7/17/23 9:01 AM", "2", received="2023-07-17 09:15")
+    late = call(2, "7/17/23 9:05 AM", "99", received="2023-07-17 09:40")
     for _ in range(2):
-        job.add(batch, 0)
+        job.add(table(spark, "call_log", [prompt, late]), 0)
     assert rows_of(job.read()) == [
         (1, at("2023-07-17 09:15"), 3.0, 300.0, "seasonal"),
-        (1, at("2023-07-17 09:30"), 0.0, 120.0, "seasonal"),
+        (1, at("2023-07-17 09:30"), 0.0, 300.0, "seasonal"),
+        (2, at("2023-07-17 09:15"), 0.0, 120.0, "seasonal"),
+        (2, at("2023-07-17 09:30"), 0.0, 120.0, "seasonal"),
     ]
 
 
-def test_live_forecasts_cover_every_slot_and_beat_the_naive_forecast(spark):
-    data_dir = data_folder("sf0.01")
-    result = to_pandas(streams.stream_live_forecasts(spark, data_dir), "queue_id", "interval_start")
+def test_live_forecasts_cover_every_slot_and_beat_the_naive_forecast(spark, many_queues_dir):
+    result = to_pandas(
+        streams.stream_live_forecasts(spark, many_queues_dir), "queue_id", "interval_start"
+    )
     busiest = result.query("queue_id == 1").interval_start
     assert busiest.is_unique and (busiest.dt.date.value_counts().sort_index()[1:-1] == 32).all()
 
-    actual = by_sql("calls_to_features", data_dir).query("period == '15m'")
+    actual = by_sql("calls_to_features", many_queues_dir).query("period == '15m'")
     scored = result.query("method == 'gbt'").merge(actual)
     assert len(scored) > 50 and np.isfinite(result.volume_pred).all()
     for target in ("volume", "aht"):
-        errors = scored[[f"{target}_pred", f"{target}_lag1"]].sub(scored[target], axis=0).abs().mean()
+        errors = scored[
+            [f"{target}_pred", f"{target}_lag1"]
+        ].sub(scored[target], axis=0).abs().mean()
         assert errors.iloc[0] < errors.iloc[1]

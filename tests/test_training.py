@@ -38,7 +38,9 @@ def rows(spark):
         y="int(id % 24)",
         absent="double(NULL)",
     )
-    labelled = select(features, "*", volume="bigint(50 * x + y)", aht="300 + 9 * y + 20 * cos(7 * id)")
+    labelled = select(
+        features, "*", volume="bigint(50 * x + y)", aht="300 + 9 * y + 20 * cos(7 * id)"
+    )
     return materialize(examples(labelled, (), held_out="id % 5 = 0"), "test")
 
 
@@ -50,7 +52,9 @@ def models(spark, rows):
 def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monkeypatch):
     for name, value in {"FAN_IN": 3, "NODES_PER_PASS": 1, "TREES_PER_SAVE": 1}.items():
         monkeypatch.setattr(spread, name, value)
-    in_blocks = fit_models(rows.repartition(3), candidates(spark), ["period"], FEATURES, block_rows=700)
+    in_blocks = fit_models(
+        rows.repartition(3), candidates(spark), ["period"], FEATURES, block_rows=700
+    )
 
     def nodes(table):
         listed = select(table, "period", "target", "posexplode(nodes) AS (index, node)")
@@ -70,7 +74,9 @@ def test_a_model_carries_the_scaler_of_its_fitted_rows(rows, models):
 
 def test_scores_equal_the_errors_of_the_fitted_models(spark, rows, models):
     longer = {**CANDIDATES[0], "n_estimators": 5}
-    scores = score_candidates(rows, candidates(spark, [CANDIDATES[0], longer]), ["period"], FEATURES)
+    scores = score_candidates(
+        rows, candidates(spark, [CANDIDATES[0], longer]), ["period"], FEATURES
+    )
     short, long = rows_of(scores, "n_estimators", "fit_mae", "val_mae")
     scored = Forecaster(models, FEATURES)(rows.where("period = 'a'"))
     errors = rows_of(aggregate(scored, ["held_out"], mae=mae("volume", "volume_pred_gbt")))

@@ -23,7 +23,9 @@ def train(x, y, *candidates, held_out=None):
     names = [f"x{n}" for n in range(len(x))]
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, len(y))
     marks = np.zeros(len(y), bool) if held_out is None else held_out
-    rows = pa.table({**dict(zip(names, x)), "volume": y, "aht": y, "row_hash": hashes, "held_out": marks})
+    rows = pa.table(
+        {**dict(zip(names, x)), "volume": y, "aht": y, "row_hash": hashes, "held_out": marks}
+    )
     scaler = Scaler(names, [0] * len(x), [1] * len(x))
     learners = Learners([{**dict.fromkeys(DEFAULTS), "target": "AHT", **c} for c in candidates])
     cuts = Cuts.at_quantiles(count_features(rows, scaler))
@@ -52,7 +54,9 @@ def exhaustive_tree(x, residuals, depth, fewest, l1, l2):
     return values
 
 
-@pytest.mark.parametrize(("depth", "fewest", "l1", "l2"), [(1, 1, 0, 0), (3, 1, 0, 1), (4, 9, 25, 5)])
+@pytest.mark.parametrize(
+    ("depth", "fewest", "l1", "l2"), [(1, 1, 0, 0), (3, 1, 0, 1), (4, 9, 25, 5)]
+)
 def test_squared_loss_equals_an_exhaustive_search(depth, fewest, l1, l2):
     x, y = sample()
     expected = np.full(len(y), y.mean())
@@ -66,9 +70,11 @@ def test_squared_loss_equals_an_exhaustive_search(depth, fewest, l1, l2):
 def test_absolute_loss_gives_medians_that_an_outlier_cannot_pull():
     x, y = np.array([[0.0, 0, 0, 1, 1, 1]]), np.array([1.0, 2, 3, 11, 12, 9000])
     stump = {"n_estimators": 1, "learning_rate": 1.0, "objective": "absolute", "reg_lambda": 0}
-    (plain, penalized), _ = train(x, y, stump, {**stump, "reg_lambda": 1, "reg_alpha": 3})
+    penalties = ({**stump, "reg_lambda": 1, "reg_alpha": l1} for l1 in (1, 3))
+    (plain, shrunk, unsplit), _ = train(x, y, stump, *penalties)
     assert plain.tolist() == [2, 2, 2, 12, 12, 12]
-    assert penalized.tolist() == [4, 4, 4, 10, 10, 10]
+    assert shrunk.tolist() == [3.5, 3.5, 3.5, 10.5, 10.5, 10.5]
+    assert unsplit.tolist() == [7] * 6
 
 
 @pytest.mark.parametrize("objective", ["squared", "absolute"])
@@ -78,7 +84,10 @@ def test_every_parameter_matters_and_companions_do_not(objective):
     changes |= {"min_child_weight": 40, "reg_lambda": 30.0, "reg_alpha": 10.0}
     candidates = [base, *({**base, name: value} for name, value in changes.items())]
     together, _ = train(*sample(), *candidates)
-    alone = [train(*sample(), candidate)[0][0] for candidate in [*candidates, {**base, "n_estimators": 2}]]
+    alone = [
+        train(*sample(), candidate)[0][0]
+        for candidate in [*candidates, {**base, "n_estimators": 2}]
+    ]
     assert len({predicted.tobytes() for predicted in alone}) == len(alone)
     assert together == pytest.approx(np.array(alone[:-1]))
 
@@ -102,7 +111,9 @@ def test_held_out_rows_influence_nothing(objective):
 
 def test_degenerate_sets_give_finite_predictions():
     lone = {"n_estimators": 3, "subsample": 0.01, "reg_lambda": 0.0}
-    for x, y in [(np.ones((2, 1)), np.array([7.0])), (np.arange(8.0).reshape(2, 4), np.full(4, 7.0))]:
+    for x, y in [
+        (np.ones((2, 1)), np.array([7.0])), (np.arange(8.0).reshape(2, 4), np.full(4, 7.0))
+    ]:
         predicted, _ = train(x, y, lone, {**lone, "objective": "absolute"})
         assert (predicted == 7).all()
 

@@ -120,7 +120,7 @@ class Block:
         features, width = self.bins.shape[1], len(self._cuts.threshold)
         offset_of_node = np.full(len(stage.nodes["left"]), -1)
         offset_of_node[nodes] = np.arange(len(nodes)) * width
-        offsets = offset_of_node.take(self._locate(stage))
+        offsets = _pick(offset_of_node, self._locate(stage))
         chosen = np.flatnonzero((offsets >= 0) & self._sampled)
 
         sums = np.zeros((2, len(nodes) * width))
@@ -156,8 +156,8 @@ class Block:
         row_starts = np.arange(0, self.bins.size, self.bins.shape[1])
         feature, split_bin, left = (stage.nodes[name] for name in ("feature", "bin", "left"))
         for _ in range(stage.depth - self._depth):
-            own_bin = self.bins.take(row_starts + feature.take(self._place))
-            self._place = left.take(self._place) + (own_bin > split_bin.take(self._place))
+            own_bin = _pick(self.bins, row_starts + _pick(feature, self._place))
+            self._place = _pick(left, self._place) + (own_bin > _pick(split_bin, self._place))
         self._depth = stage.depth
         return self._place
 
@@ -177,6 +177,11 @@ class Block:
         return (self.row_hash * odd) / 2.0**64
 
 
+def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Index with valid indices. Clipping them is twice as fast as checking them."""
+    return values.take(indices, mode="clip")
+
+
 def _quantile_cuts(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Thresholds halfway between neighbouring values that part them into equally full bins."""
     rows = counts.sum()

@@ -59,10 +59,8 @@ class SpreadBlocks:
             for table in _tables(batches, block_rows):
                 yield pack(Block.untrained(encode(table, scaler, cuts), cuts, learners).arrays())
 
-        self.cuts = cuts = Cuts.at_quantiles(
-            _add_up(rows.coalesce(self._tasks), self._tasks, count)
-        )
-        self._learners = learners
+        cuts = Cuts.at_quantiles(_add_up(rows.coalesce(self._tasks), self._tasks, count))
+        self.cuts, self._learners = cuts, learners
         self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(to_blocks, _BLOCK_SCHEMA))
 
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
@@ -101,7 +99,7 @@ class SpreadBlocks:
         """Alternate between two folders, so that the one being read is never overwritten."""
         stored = write_table(blocks, f"{self._folder}/blocks-{self._saves % 2}")
         self.close()
-        self._stored, self._unsaved = stored.coalesce(self._tasks).persist(), []
+        self._stored, self._unsaved = stored.persist(), []
         self._saves += 1
 
     def _loader(self) -> Callable[[Batches], Iterator[Block]]:
@@ -122,7 +120,7 @@ class SpreadBlocks:
 
 
 def _add_up(frame: DataFrame, tasks: int, measure: Callable[[Batches], Iterator[Tally]]) -> Tally:
-    """The sum of the tallies that ``measure`` yields in each of at most ``tasks`` partitions."""
+    """The sum of the tallies that ``measure`` yields in at most ``tasks`` non-empty partitions."""
     partial = frame.mapInArrow(lambda batches: _pack_sum(measure(batches)), _TALLY_SCHEMA)
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)

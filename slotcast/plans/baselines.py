@@ -14,7 +14,7 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with true week lags at 4h and 8h, which is the fair baseline for a model there."""
+    """The baseline backtest with true week lags at 4h and 8h, a fairer bar for a model there."""
     return publish.baseline_backtest(featurized_history(spark, data_dir, ALIGNED_PERIODS))
 
 

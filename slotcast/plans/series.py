@@ -25,7 +25,7 @@ def build_interval_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the same series for archived calls, which were kept as text and may be damaged."""
+    """Store the gap-free series of archived calls, which were kept as text and may be damaged."""
     calls = cleaning.parse_stored_calls(read_input(spark, data_dir, "call_archive"))
     return prepare.aggregate_calls(calls, Workspace.fresh(spark, "archive"))
 

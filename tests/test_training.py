@@ -50,7 +50,7 @@ def models(spark, rows):
 
 
 def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monkeypatch):
-    for name, value in {"FAN_IN": 3, "NODES_PER_PASS": 1, "TREES_PER_SAVE": 1}.items():
+    for name, value in {"FAN_IN": 3, "NODES_PER_PASS": 1, "TREES_PER_SAVE": 2}.items():
         monkeypatch.setattr(spread, name, value)
     in_blocks = fit_models(
         rows.repartition(3), candidates(spark), ["period"], FEATURES, block_rows=700

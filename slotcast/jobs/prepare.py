@@ -48,16 +48,14 @@ def ingest_exports(folder: str, workspace: Workspace, levels: StructType = NO_KE
     ``levels`` are the folder's ``name=value`` levels, which the calls keep. Files that cannot be
     trusted are left out whole and listed in ``rejected_files``.
     """
-    judged = exports.judge_exports(read_exports(workspace.spark, folder, levels))
-    with workspace.stage("clean") as report, cached(judged):
-        rejected, rejections = observe(
-            exports.rejected_exports(judged, [*levels.names, "file_path"]),
-            rejected_files="count(*)",
-        )
-        write_table(rejected, workspace.path("rejected_files"))
-        valid, loaded = observe(exports.export_calls(judged, levels.names), kept_rows="count(*)")
-        calls = write_table(valid, workspace.path("calls"))
-        report.update(rejections.get | loaded.get)
+    file = [*levels.names, "file_path"]
+    pieces = exports.export_pieces(read_exports(workspace.spark, folder, levels), file)
+    with workspace.stage("clean") as report, cached(pieces):
+        unsound, files = observe(exports.rejected_exports(pieces, file), rejected_files="count(*)")
+        rejected = write_table(unsound, workspace.path("rejected_files"))
+        valid, rows = observe(exports.export_calls(pieces, rejected, file), kept_rows="count(*)")
+        calls = write_table(valid.drop("file_path"), workspace.path("calls"))
+        report.update(files.get | rows.get)
     return calls
 
 

@@ -1,12 +1,12 @@
 """Judge CSV exports file by file, and extract the calls of those that can be trusted.
 
-The input has a row per file with its ``csv_text``. Nothing is shuffled: as with any CSV whose
-fields may hold line breaks, the file is the unit of parallelism.
+The input has a row per file with its ``csv_text``. Since a quoted field may hold line breaks, one
+task has to find a file's records; all work on their fields is then spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
 
-from slotcast.frames import aggregate, evaluate_once, select
+from slotcast.frames import aggregate, evaluate_once, join_on, select, top_rows
 from slotcast.functions.sql import literal
 from slotcast.operators.cleaning import VALID, keep_valid, parse_calls
 from slotcast.settings import Keys
@@ -22,6 +22,7 @@ REQUIRED_HEADERS = (
 )
 # The only columns taken from a file, which leaves the index and the personal ones behind.
 LOADED_HEADERS = ("time_stamp", "talk_time", "Answered", "agent_note")
+RECORDS_PER_PIECE = 10_000
 
 # The quantifiers are possessive, so matching takes linear time and no stack on a field of any size.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -33,66 +34,78 @@ _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def judge_exports(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by the file's ``status``, ``header`` names and raw ``records``.
+def export_pieces(files: DataFrame, keys: Keys, size: int = RECORDS_PER_PIECE) -> DataFrame:
+    """Cut the files that ``keys`` identify into pieces: ``header``, raw ``records``, ``status``.
 
     The status is the first that applies of 'empty', 'open_quote', 'missing_column' and
-    'long_record', and otherwise 'ok'.
+    'long_record', and otherwise 'ok'. A file is sound only if all its pieces are.
     """
     text = f"regexp_replace(coalesce(csv_text, ''), {literal(_BYTE_ORDER_MARK)}, '')"
     split = evaluate_once(files, _lines=f"regexp_extract_all({text}, {literal(_RECORD)}, 0)")
-    headed = evaluate_once(
-        split.drop("csv_text"),
-        header=f"transform({_fields('get(_lines, 0)')}, name -> {_unquoted('name')})",
-        records="slice(_lines, 2, size(_lines))",
-    )
+    unreadable = f"""CASE
+        WHEN size(_lines) = 0 THEN 'empty'
+        WHEN element_at(_lines, -1) RLIKE {literal(_OPEN_QUOTE)} THEN 'open_quote' END"""
+    starts = f"explode(sequence(2, greatest(size(_lines), 2), {size}))"
+    pieces = select(
+        select(evaluate_once(split, _unreadable=unreadable), "*", _start=starts),
+        *keys,
+        "_start",
+        "_unreadable",
+        _header="get(_lines, 0)",
+        records=f"slice(_lines, _start, {size})",
+    ).repartition(*keys, "_start")
+
+    header = f"transform({_fields('_header')}, name -> {_unquoted('name')})"
     required = ", ".join(map(literal, REQUIRED_HEADERS))
     status = f"""CASE
-        WHEN size(_lines) = 0 THEN 'empty'
-        WHEN element_at(_lines, -1) RLIKE {literal(_OPEN_QUOTE)} THEN 'open_quote'
+        WHEN _unreadable IS NOT NULL THEN _unreadable
         WHEN size(array_except(array({required}), header)) > 0 THEN 'missing_column'
         WHEN exists(records, line -> size({_fields("line")}) > size(header)) THEN 'long_record'
         ELSE 'ok' END"""
-    return evaluate_once(headed, status=status).drop("_lines")
+    judged = evaluate_once(evaluate_once(pieces, header=header), status=status)
+    return select(judged, *keys, "header", "records", "status")
 
 
-def rejected_exports(judged: DataFrame, keys: Keys) -> DataFrame:
-    """The ``keys`` and ``status`` of the files that are not loaded."""
-    return select(judged.where("status <> 'ok'"), *keys, "status")
+def rejected_exports(pieces: DataFrame, keys: Keys) -> DataFrame:
+    """The ``keys`` and ``status`` of the files that must not be loaded."""
+    return select(pieces.where("status <> 'ok'"), *keys, "status").distinct()
 
 
-def export_calls(judged: DataFrame, keys: Keys) -> DataFrame:
-    """The valid calls of the accepted files, each with its file's ``keys``."""
-    return keep_valid(parse_calls(_raw_calls(judged, keys, "explode")))
+def export_calls(pieces: DataFrame, rejected: DataFrame, keys: Keys) -> DataFrame:
+    """The valid calls of all but the ``rejected`` files, each with its file's ``keys``."""
+    accepted = join_on(pieces, select(rejected, *keys), keys, "left_anti")
+    return keep_valid(parse_calls(_raw_calls(accepted, keys, "explode").drop("_line")))
 
 
-def audit_exports(judged: DataFrame, keys: Keys) -> DataFrame:
-    """A row per file: its status and, if accepted, its index flag, records and valid calls."""
+def audit_exports(pieces: DataFrame, keys: Keys) -> DataFrame:
+    """A row per file: its status and, if it is sound, its index flag, records and valid calls."""
     indexed = "get(header, 0) = '' OR array_contains(header, 'Unnamed: 0')"
-    described = evaluate_once(
-        judged,
-        has_index=f"IF(status = 'ok', {indexed}, NULL)",
-        record_count="IF(status = 'ok', bigint(size(records)), NULL)",
+    described = evaluate_once(pieces, indexed=indexed)
+    records = parse_calls(_raw_calls(described, [*keys, "status", "indexed"], "explode_outer"))
+    per_status = aggregate(
+        records,
+        [*keys, "status"],
+        has_index="IF(status = 'ok', max(indexed), NULL)",
+        records="IF(status = 'ok', count(_line), NULL)",
+        valid_calls=f"IF(status = 'ok', count_if({VALID}), NULL)",
     )
-    per_file = [*keys, "status", "has_index", "record_count"]
-    calls = parse_calls(_raw_calls(described, per_file, "explode_outer"))
-    audit = aggregate(calls, per_file, valid_calls=f"IF(status = 'ok', count_if({VALID}), NULL)")
-    return audit.withColumnRenamed("record_count", "records")
+    return top_rows(per_status, keys, "status = 'ok'", 1).drop("position")
 
 
-def _raw_calls(judged: DataFrame, keys: Keys, generator: str) -> DataFrame:
+def _raw_calls(pieces: DataFrame, keys: Keys, generator: str) -> DataFrame:
     places = {
         f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS
     }
     lines = select(
-        evaluate_once(judged, **places),
+        evaluate_once(pieces, **places),
         *keys,
         *places,
         _line=f"{generator}(IF(status = 'ok', records, NULL))",
     )
     fields = evaluate_once(lines, _fields=_fields("_line"))
     values = {name: _unquoted(f"get(_fields, _at_{name})") for name in LOADED_HEADERS}
-    return select(fields, *keys, **{name: f"nullif({sql}, '')" for name, sql in values.items()})
+    filled = {name: f"nullif({value}, '')" for name, value in values.items()}
+    return select(fields, *keys, "_line", **filled)
 
 
 def _fields(record: str) -> str:

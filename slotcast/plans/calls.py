@@ -26,8 +26,8 @@ def ingest_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered export can be loaded, and how many records and valid calls it has."""
-    judged = exports.judge_exports(read_input(spark, data_dir, "call_files"))
-    return exports.audit_exports(judged, ["file_id"])
+    pieces = exports.export_pieces(read_input(spark, data_dir, "call_files"), ["file_id"])
+    return exports.audit_exports(pieces, ["file_id"])
 
 
 def call_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,27 @@ changed or removed here; those that the newest marker doesn't list are no longer
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
+from heapq import nlargest
+from itertools import chain, pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotcast.errors import DataCheckError
-from slotcast.frames import aggregate, cached, join_on, select, top_rows, union_all
-from slotcast.functions.sql import literal, one_of
-from slotcast.functions.times import month_of, week_of
+from slotcast.frames import aggregate, cached, join_on, observe, select, top_rows, union_all
+from slotcast.functions.times import day_of, week_of
 from slotcast.settings import Keys
 from slotcast.sources.folders import list_names, read_json, write_json
-from slotcast.sources.schemas import DATE, LONG, schema
+from slotcast.sources.schemas import LONG, schema
 from slotcast.sources.tables import empty_table, write_table
 
 # Whenever this many upsert folders of one size have piled up, they are merged into one.
 FOLDERS_PER_MERGE = 8
+# A lookup filters by this many time ranges at most; wider ones then cover the weeks in between.
+STRETCHES_PER_LOOKUP = 16
+
+_WEEK = timedelta(days=7)
 
 
 @dataclass
@@ -44,17 +49,19 @@ class _RevisedTable:
                     return marker
         return {"folders": []}
 
-    def _scan(self, folders: Sequence[int], stored: StructType) -> DataFrame:
-        stored = schema(stored, revision=LONG)
+    def _scan(self, folders: Sequence[int]) -> DataFrame:
+        stored = schema(self.schema, revision=LONG)
         if not folders:
             return empty_table(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/revision={folder}" for folder in folders))
 
-    def _commit(self, revision: int, rows: DataFrame, partition_by: Keys, marker: dict) -> None:
+    def _write(self, revision: int, rows: DataFrame, *partition_by: str) -> None:
         if any(folder > revision for folder in self._marker()["folders"]):
             raise DataCheckError(f"{self.path} already holds a revision later than {revision}.")
         write_table(rows, f"{self.path}/revision={revision}", *partition_by)
+
+    def _mark(self, revision: int, **marker) -> None:
         write_json(self.spark, f"{self.path}/_applied/{revision}", marker)
 
 
@@ -63,7 +70,7 @@ class SnapshotTable(_RevisedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before a revision. Empty until one is applied."""
-        return self._scan(self._marker(before)["folders"], self.schema).drop("revision")
+        return self._scan(self._marker(before)["folders"]).drop("revision")
 
     def note(self, before: int | None = None) -> dict:
         """What was noted with the revision that ``read`` would return."""
@@ -72,16 +79,16 @@ class SnapshotTable(_RevisedTable):
     def replace(self, revision: int, rows: DataFrame, note: dict | None = None) -> None:
         """Make ``rows`` the table's content, unless the revision is applied already."""
         if not self.is_applied(revision):
-            marker = {"folders": [revision], "note": note or {}}
-            self._commit(revision, select(rows, *self.schema.names), (), marker)
+            self._write(revision, select(rows, *self.schema.names))
+            self._mark(revision, folders=[revision], note=note or {})
 
 
 @dataclass
 class KeyedTable(_RevisedTable):
     """A table with one row per ``keys`` and ``time``, in which a key's newest row counts.
 
-    An upsert writes only the rows that it is given, in folders per month, and a lookup reads only
-    the months that it asks about. Neither gets dearer as older months accumulate.
+    An upsert writes only the rows that it is given, sorted by time, and notes their range of days.
+    A lookup opens only the folders, and in them reads only the pages, that overlap its weeks.
     """
 
     keys: Keys
@@ -90,7 +97,7 @@ class KeyedTable(_RevisedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before a revision. Empty until one is applied."""
-        return self._newest(self._versions(self._marker(before)["folders"]))
+        return self._newest(self._scan(self._marker(before)["folders"]))
 
     def lookup(
         self,
@@ -102,11 +109,16 @@ class KeyedTable(_RevisedTable):
 
         With a ``span`` such as ``day_of`` or ``week_of``, any time in the same span matches.
         """
-        folders = self._marker(before)["folders"]
-        weeks = select(wanted, week=week_of(self.time)).distinct().collect() if folders else []
-        if not weeks:
+        marker = self._marker(before)
+        stretches = self._stretches(wanted) if marker["folders"] else []
+        folders = [
+            folder
+            for folder, days in zip(marker["folders"], marker.get("days", ()))
+            if days and any(str(a) <= days[1] and days[0] < str(b) for a, b in stretches)
+        ]
+        if not folders:
             return empty_table(self.spark, self.schema)
-        nearby = self._versions(folders).where(self._within([row.week for row in weeks]))
+        nearby = self._scan(folders).where(" OR ".join(starmap(self._between, stretches)))
         when = span(self.time) if span else self.time
         matches = join_on(
             select(nearby, "*", _when=when),
@@ -122,15 +134,22 @@ class KeyedTable(_RevisedTable):
             return
         marker = self._marker()
         upserts = marker.get("upserts", 0) + 1
-        kept_count = len(marker["folders"]) - _folders_to_merge(upserts)
-        kept, merged = marker["folders"][:kept_count], marker["folders"][kept_count:]
-        if merged:
-            versions = union_all(self._versions(merged), select(rows, "*", revision=str(revision)))
-            rows = self._newest(versions)
-        folders = [*self.partition_by, "stored_month"]
-        rows = select(rows, *self.schema.names, stored_month=month_of(self.time))
-        marker = {"folders": [*kept, revision], "upserts": upserts}
-        self._commit(revision, rows.sortWithinPartitions(*folders, self.time), folders, marker)
+        kept = len(marker["folders"]) - _folders_to_merge(upserts)
+        rows = select(rows, *self.schema.names)
+        if merged := marker["folders"][kept:]:
+            new = select(rows, "*", revision=str(revision))
+            rows = self._newest(union_all(self._scan(merged), new))
+
+        ends = {end: f"string({day_of(f'{end}({self.time})')})" for end in ("min", "max")}
+        observed, extent = observe(rows, **ends)
+        ordered = observed.sortWithinPartitions(*self.partition_by, self.time)
+        self._write(revision, ordered, *self.partition_by)
+        self._mark(
+            revision,
+            folders=[*marker["folders"][:kept], revision],
+            days=[*marker.get("days", ())[:kept], list(filter(None, extent.get.values()))],
+            upserts=upserts,
+        )
 
     def accumulate(self, revision: int, increments: DataFrame, **derived: str) -> None:
         """Add each non-key column of ``increments`` to the stored total, then renew ``derived``."""
@@ -142,20 +161,21 @@ class KeyedTable(_RevisedTable):
             totals = aggregate(union_all(increments, self.lookup(increments)), key, **sums)
             self.upsert(revision, select(totals, "*", **derived))
 
-    def _versions(self, folders: Sequence[int]) -> DataFrame:
-        return self._scan(folders, schema(self.schema, stored_month=DATE))
-
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = top_rows(versions, [*self.keys, self.time], "revision DESC", 1)
         return select(newest, *self.schema.names)
 
-    def _within(self, mondays: Sequence[date]) -> str:
-        days = [monday + timedelta(days=offset) for monday in mondays for offset in (0, 6)]
-        months = one_of("stored_month", sorted({day.replace(day=1) for day in days}))
-        start = min(days)
-        if self.schema[self.time].dataType != DATE:
-            start = datetime.combine(start, datetime.min.time())
-        return f"{months} AND {self.time} >= {literal(start)}"
+    def _stretches(self, wanted: DataFrame) -> list[tuple[date, date]]:
+        """A few ranges of days that cover the weeks of ``wanted``, parted at the widest gaps."""
+        weeks = sorted(week for (week,) in select(wanted, week_of(self.time)).distinct().collect())
+        gaps = [(a + _WEEK, b) for a, b in pairwise(weeks) if b - a > _WEEK]
+        widest = nlargest(STRETCHES_PER_LOOKUP - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        bounds = sorted([weeks[0], *chain(*widest), weeks[-1] + _WEEK]) if weeks else []
+        return list(zip(bounds[::2], bounds[1::2]))
+
+    def _between(self, start: date, end: date) -> str:
+        kind = self.schema[self.time].dataType.simpleString()
+        return f"({self.time} >= {kind} '{start}' AND {self.time} < {kind} '{end}')"
 
 
 def _folders_to_merge(upserts: int) -> int:

@@ -5,5 +5,5 @@ trigger and starts them, and its ``read`` returns the stored result. All of them
 checkpoints without losing or repeating input.
 
 Where every late row must count, no watermark could ever release a state store. Those jobs keep
-their totals in the output table instead, and each batch reads only the months that it touches.
+their totals in the output table instead, and each batch reads only the weeks that it touches.
 """

@@ -22,9 +22,9 @@ RAW = (
 
 AWKWARD_FILES = [
     (None, "empty"),
-    ("﻿\r\n\n", "empty"),
+    ("\ufeff\r\n\n", "empty"),
     (HEADER, "ok"),
-    (f"﻿\r\n{HEADER}\r\n\r\n{CALL}\r\n{HEADER}\r\n{CALL}", "ok"),
+    (f"\ufeff\r\n{HEADER}\r\n\r\n{CALL}\r\n{HEADER}\r\n{CALL}", "ok"),
     (f'Unnamed: 0,{HEADER},agent_note\n0,{CALL},"two\r\n\r\nlines, ""quoted"""\n1,a,b', "ok"),
     (f'"",{HEADER},"agent_note",talk_time\n0,{CALL},5" disk,9\n1,{CALL},""\n""\n \n', "ok"),
     (f"{HEADER}\n{CALL}\r", "ok"),
@@ -38,7 +38,7 @@ AWKWARD_FILES = [
 
 def read_by_python(text):
     """A file's status, header and records. A marker line shows whether a quote stayed open."""
-    text = (text or "").removeprefix("﻿")
+    text = (text or "").removeprefix("\ufeff")
     guarded = text.replace("\r\n", "\0").replace("\r", "\1").replace("\0", "\r\n")
     lines = [row for row in csv.reader(io.StringIO(guarded + "\nEND", newline="")) if row]
     if lines.pop() != ["END"]:
@@ -91,13 +91,15 @@ def test_awkward_files_survive_the_trip_through_a_folder(spark, workspace):
     assert workspace.finished_stages()["clean"] == {"rejected_files": 6, "kept_rows": 6}
 
 
-def test_random_quoting(spark):
+def test_random_quoting_in_files_of_many_pieces(spark):
     generator = random.Random(1)
     pieces = ['"', '"', '""', ",", "\n", "\r\n", "\r", " ", "x", "\\", f"\n{CALL},", f"\n{CALL},"]
     tails = ("".join(generator.choices(pieces, k=generator.randrange(9))) for _ in range(3000))
     files = [(n, 1, "f", f"{HEADER},agent_note,x\n{CALL},{tail}") for n, tail in enumerate(tails)]
     calls, audit = expected_results(spark, files)
 
-    judged = exports.judge_exports(table(spark, "call_files", files))
-    assert rows_of(exports.audit_exports(judged, ["file_id"])) == audit
-    assert_same_rows(exports.export_calls(judged, ["file_id", "queue_id"]), calls)
+    keys = ["file_id", "queue_id"]
+    pieces = exports.export_pieces(table(spark, "call_files", files), keys, size=2)
+    assert rows_of(exports.audit_exports(pieces, ["file_id"])) == audit
+    rejected = exports.rejected_exports(pieces, keys)
+    assert_same_rows(exports.export_calls(pieces, rejected, keys), calls)

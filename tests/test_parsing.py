@@ -28,7 +28,7 @@ def test_call_times(spark):
     }
     rejected = ["2/30/23 9:00 AM", "13/1/23 9:00 AM", "0/1/23 9:00 AM", "7/3/23 0:05 AM", "", None]
     rejected += ["7/3/23 13:05 PM", "7/3/23 9:60 AM", "7/3/2023 9:05 AM", "7/3/23 9:05AM"]
-    rejected += [" 7/3/23 9:05 AM", "7/3/23 9:05 AM\n", "７/3/23 9:05 AM", "7/3/23 9:05 AM"]
+    rejected += [" 7/3/23 9:05 AM", "7/3/23 9:05 AM\n", "７/3/23 9:05 AM", "7/3/23\u00a09:05 AM"]
     expected |= dict.fromkeys(rejected)
     assert evaluate(spark, parsing.call_time, expected) == expected
 

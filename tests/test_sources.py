@@ -1,5 +1,6 @@
 """Reading and writing tables, and updating them safely."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -29,6 +30,10 @@ def slots(spark, *rows):
     return table(spark, "slot_history", rows)
 
 
+def folders_read(frame):
+    return {Path(file).parent.name for file in frame.inputFiles()}
+
+
 def test_csv_files_are_ordered_plain_and_read_back_exactly(spark, tmp_path):
     rows = [
         (None, "1h", at("2023-03-12 02:30"), 3, 0.1 + 0.2),
@@ -96,11 +101,20 @@ def test_a_stopped_update_is_invisible_and_can_be_repeated(spark, keyed):
     assert rows_of(keyed.read()) == [(1, JULY, 20, 10.0)]
 
 
-def test_a_lookup_opens_only_the_months_it_needs(spark, keyed):
-    keyed.upsert(0, slots(spark, (1, JUNE, 1, None), (1, JULY, 2, None), (2, JULY, 3, None)))
-    for file in Path(keyed.path).glob("*/stored_month=2023-06-01/*.parquet"):
-        file.write_text("made unreadable for this test")
-    assert rows_of(keyed.lookup(slots(spark, (1, JULY, 0, None)))) == [(1, JULY, 2, None)]
+def test_a_lookup_opens_only_the_folders_that_it_needs(spark, keyed):
+    keyed.upsert(0, slots(spark, (1, JUNE, 1, None)))
+    keyed.upsert(1, slots(spark))
+    keyed.upsert(2, slots(spark, (1, JULY, 2, None), (2, JULY, 3, None)))
+    found = keyed.lookup(slots(spark, (1, JULY), (1, at("2001-01-01"))))
+    assert rows_of(found) == [(1, JULY, 2, None)]
+    assert folders_read(found) == {"revision=2"}
+    assert "GreaterThanOrEqual(interval_start" in found._jdf.queryExecution().toString()
+
+
+def test_a_lookup_of_scattered_weeks_misses_nothing(spark, keyed):
+    rows = [(1, JUNE + timedelta(days=n * n), n, None) for n in range(60)]
+    keyed.upsert(0, slots(spark, *rows))
+    assert rows_of(keyed.lookup(slots(spark, *rows[::2]))) == rows[::2]
 
 
 def test_small_upserts_are_merged_as_they_pile_up(spark, keyed, monkeypatch):
@@ -108,9 +122,7 @@ def test_small_upserts_are_merged_as_they_pile_up(spark, keyed, monkeypatch):
     for revision in range(5):
         keyed.upsert(revision, slots(spark, (revision % 3, JULY, revision, None)))
     assert rows_of(keyed.read(), "queue_id", "volume") == [(0, 3), (1, 4), (2, 2)]
-    assert {
-        Path(file).parts[-3] for file in keyed.read().inputFiles()
-    } == {"revision=3", "revision=4"}
+    assert folders_read(keyed.read()) == {"revision=3", "revision=4"}
 
 
 def test_a_snapshot_keeps_its_note(spark, tmp_path):

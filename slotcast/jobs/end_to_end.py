@@ -16,18 +16,19 @@ def run_all(
     """Clean, aggregate, featurize and backtest in the backtest's workspace; return the metrics.
 
     Each stage reads what the one before it stored. With ``resume``, the stages that an earlier
-    run finished are skipped; turn it off when the log or the settings have changed.
+    run finished are skipped; turn it off when the log or the search spaces have changed.
     """
     workspace = backtest.workspace
     stages = {
         "clean": lambda: prepare.clean(raw, workspace),
         "aggregate": lambda: prepare.aggregate_calls(workspace.calls(), workspace),
         "featurize": lambda: prepare.featurize(workspace),
-        "backtest": lambda: backtest.run(settings),
     }
     for name, run in stages.items():
         if resume and name in workspace.finished_stages():
             log.info("Skipping %s, which is finished.", name)
         else:
             run()
+    if not backtest.is_finished():
+        backtest.run(settings)
     return backtest.metrics()

@@ -38,7 +38,7 @@ def clean(raw: DataFrame, workspace: Workspace) -> DataFrame:
         calls = write_table(cleaning.keep_valid(parsed), workspace.path("calls"))
         answers = aggregate(raw, ["answered"], calls="count(*)")
         write_table(answers, workspace.path("answered_values"))
-        report.update(profile.get)
+        report.update(profile.get, columns=calls.columns)
     return calls
 
 
@@ -55,7 +55,7 @@ def ingest_exports(folder: str, workspace: Workspace, levels: StructType = NO_KE
         rejected = write_table(unsound, workspace.path("rejected_files"))
         valid, rows = observe(exports.export_calls(pieces, rejected, file), kept_rows="count(*)")
         calls = write_table(valid.drop("file_path"), workspace.path("calls"))
-        report.update(files.get | rows.get)
+        report.update(files.get | rows.get, columns=calls.columns)
     return calls
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slotcast.errors import MissingInputError
+from slotcast.errors import MissingColumnError, MissingInputError
 from slotcast.operators.features import feature_names, feature_schema
 from slotcast.settings import (
     BUSINESS_HOURS,
@@ -27,6 +27,7 @@ from slotcast.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 STAGES = ("clean", "aggregate", "featurize", "backtest")
+_PROGRESS = "progress.json"
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,11 @@ class Workspace:
         return f"{self.root}/{table}"
 
     def calls(self) -> DataFrame:
-        """The stored clean calls."""
-        return self._output("clean", "calls", schemas.CALLS)
+        """The stored clean calls, which must have the series keys."""
+        calls = self._output("clean", "calls", schemas.CALLS)
+        if absent := set(self.keys) - set(self.finished_stages()["clean"]["columns"]):
+            raise MissingColumnError(f"The stored calls have no {', '.join(sorted(absent))}.")
+        return calls
 
     def series(self) -> DataFrame:
         """The stored series of all periods."""
@@ -71,8 +75,12 @@ class Workspace:
         return self._output("featurize", "features", columns)
 
     def finished_stages(self) -> dict[str, dict]:
-        """The report of every stage whose output is complete and up to date."""
-        return read_json(self.spark, self.path("progress.json")) or {}
+        """The report of every stage whose output is complete and was made with these settings."""
+        return {
+            name: entry["report"]
+            for name, entry in self._progress().items()
+            if entry["settings"] == self._settings_of(name)
+        }
 
     @contextmanager
     def stage(self, name: str) -> Iterator[dict]:
@@ -80,17 +88,31 @@ class Workspace:
 
         Starting it outdates the stages after it. It counts as finished only if the block succeeds.
         """
-        finished = self.finished_stages()
-        earlier = {key: finished[key] for key in STAGES[: STAGES.index(name)] if key in finished}
-        if earlier != finished:
-            write_json(self.spark, self.path("progress.json"), earlier)
+        progress = self._progress()
+        earlier = {key: progress[key] for key in STAGES[: STAGES.index(name)] if key in progress}
+        if earlier != progress:
+            write_json(self.spark, self.path(_PROGRESS), earlier)
         report = {}
         yield report
-        write_json(self.spark, self.path("progress.json"), {**earlier, name: report})
+        entry = {"settings": self._settings_of(name), "report": report}
+        write_json(self.spark, self.path(_PROGRESS), {**earlier, name: entry})
         log.info("Finished %s in %s: %s", name, self.root, report)
 
+    def _progress(self) -> dict[str, dict]:
+        return read_json(self.spark, self.path(_PROGRESS)) or {}
+
+    def _settings_of(self, stage: str) -> list[str]:
+        """The settings that a stage's output depends on, through its input too."""
+        first_used = {
+            "aggregate": [self.keys, self.hours, [period.name for period in self.periods]],
+            "featurize": self.periods,
+            "backtest": [self.dates],
+        }
+        so_far = STAGES[: STAGES.index(stage) + 1]
+        return [repr(setting) for name in so_far for setting in first_used.get(name, ())]
+
     def _output(self, stage: str, table: str, columns: StructType) -> DataFrame:
-        advice = f"The {stage} stage must run first."
+        advice = f"The {stage} stage must run first, with the same settings."
         if stage not in self.finished_stages():
             raise MissingInputError(f"There is no finished table at {self.path(table)}. {advice}")
         declared = schema(self.key_schema, columns)

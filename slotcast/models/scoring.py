@@ -117,12 +117,11 @@ class Forecaster:
 
         keys = self._keys
         shards = aggregate(rows, keys, _shards=f"count(*) DIV {BLOCK_ROWS} + 1")
-        sharded = select(
-            join_on(rows, shards, keys), *rows.columns, _shard="pmod(xxhash64(*), _shards)"
-        )
-        copies = select(
-            join_on(self._models, shards, keys), "*", _shard="explode(sequence(0L, _shards - 1))"
-        )
+        # Floats may differ in their last bit when recomputed, which must not move a row.
+        exact = ", ".join(field.name for field in rows.schema if field.dataType != DOUBLE)
+        own_shard, each_shard = f"pmod(xxhash64({exact}), _shards)", "sequence(0L, _shards - 1)"
+        sharded = select(join_on(rows, shards, keys), *rows.columns, _shard=own_shard)
+        copies = select(join_on(self._models, shards, keys), "*", _shard=f"explode({each_shard})")
         groups = cogroup(sharded, copies, [*keys, "_shard"])
         return groups.applyInArrow(forecast, schema(sharded.schema, _FORECASTS)).drop("_shard")
 

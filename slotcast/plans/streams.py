@@ -7,7 +7,8 @@ from slotcast.functions.sql import literal
 from slotcast.functions.times import epoch_seconds
 from slotcast.jobs import forecast, prepare
 from slotcast.jobs.workspace import Workspace
-from slotcast.plans.models import quarter_hour_model
+from slotcast.operators.cleaning import PERSONAL_COLUMNS
+from slotcast.plans.inputs import quarter_hour_model
 from slotcast.settings import QUARTER_HOUR, VOLUME
 from slotcast.sources.tables import read_input
 from slotcast.streaming.base import StreamJob
@@ -98,6 +99,6 @@ def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(table: DataFrame, arrival: str, job: StreamJob) -> DataFrame:
-    replay = Replay.of(table, arrival)
-    replay.drain(job.writers(replay.stream()))
+    with Replay.of(table, arrival, withheld=PERSONAL_COLUMNS) as replay:
+        replay.drain(job.writers(replay.stream()))
     return job.read()

@@ -39,15 +39,20 @@ class _RevisedTable:
 
     def is_applied(self, revision: int) -> bool:
         """Whether this revision has been written completely."""
-        return read_json(self.spark, f"{self.path}/_applied/{revision}") is not None
+        return self._marker_of(revision) is not None
+
+    def _marker_of(self, revision: int | None) -> dict | None:
+        return read_json(self.spark, f"{self.path}/_applied/{revision}")
 
     def _marker(self, before: int | None = None) -> dict:
-        revisions = sorted(map(int, list_names(self.spark, f"{self.path}/_applied")), reverse=True)
-        for revision in revisions:
-            if before is None or revision < before:
-                if marker := read_json(self.spark, f"{self.path}/_applied/{revision}"):
-                    return marker
-        return {"folders": []}
+        """The newest marker. A hint names where to look, which spares listing all of them."""
+        hint = read_json(self.spark, f"{self.path}/_latest")
+        listed = hint["revisions"] if hint else list_names(self.spark, f"{self.path}/_applied")
+        markers = map(self._marker_of, sorted(map(int, listed), reverse=True))
+        marker = next(filter(None, markers), None)
+        while marker and before is not None and marker["folders"][-1] >= before:
+            marker = self._marker_of(marker["previous"])
+        return marker or {"folders": []}
 
     def _scan(self, folders: Sequence[int]) -> DataFrame:
         stored = schema(self.schema, revision=LONG)
@@ -62,6 +67,9 @@ class _RevisedTable:
         write_table(rows, f"{self.path}/revision={revision}", *partition_by)
 
     def _mark(self, revision: int, **marker) -> None:
+        previous = self._marker()["folders"][-1:]
+        write_json(self.spark, f"{self.path}/_latest", {"revisions": [*previous, revision]})
+        marker["previous"] = max(previous, default=None)
         write_json(self.spark, f"{self.path}/_applied/{revision}", marker)
 
 
@@ -140,8 +148,8 @@ class KeyedTable(_RevisedTable):
             new = select(rows, "*", revision=str(revision))
             rows = self._newest(union_all(self._scan(merged), new))
 
-        ends = {end: f"string({day_of(f'{end}({self.time})')})" for end in ("min", "max")}
-        observed, extent = observe(rows, **ends)
+        day = day_of(self.time)
+        observed, extent = observe(rows, first=f"string(min({day}))", last=f"string(max({day}))")
         ordered = observed.sortWithinPartitions(*self.partition_by, self.time)
         self._write(revision, ordered, *self.partition_by)
         self._mark(

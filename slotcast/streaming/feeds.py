@@ -1,6 +1,7 @@
 """Running streaming jobs until they have caught up, and replaying stored tables through them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.frames import select
 from slotcast.functions.sql import literal
-from slotcast.sources.folders import list_names, make_folder, move, new_folder
+from slotcast.sources.folders import list_names, make_folder, move, scratch_folder
 from slotcast.sources.tables import write_table
 
 
@@ -42,13 +43,19 @@ class Replay:
     schema: StructType
 
     @classmethod
-    def of(cls, table: DataFrame, arrival: str, deliveries: int = 3) -> "Replay":
-        """Prepare deliveries in the order of the number ``arrival``; equal ones stay together."""
-        replay = cls(table.sparkSession, new_folder(table.sparkSession, "replay"), table.schema)
+    @contextmanager
+    def of(
+        cls, table: DataFrame, arrival: str, deliveries: int = 3, withheld: Sequence[str] = ()
+    ) -> Iterator["Replay"]:
+        """Prepare deliveries in the order of the number ``arrival``; equal ones stay together.
+
+        The copy lasts as long as the block. ``withheld`` columns are not copied and read as null.
+        """
         numbered = select(table, "*", delivery=batch_number(table, arrival, deliveries))
-        write_table(numbered, f"{replay.folder}/waiting", "delivery")
-        make_folder(replay.spark, f"{replay.folder}/inbox")
-        return replay
+        with scratch_folder(table.sparkSession, "replay") as folder:
+            write_table(numbered.drop(*withheld), f"{folder}/waiting", "delivery")
+            make_folder(table.sparkSession, f"{folder}/inbox")
+            yield cls(table.sparkSession, folder, table.schema)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""

@@ -88,7 +88,8 @@ def test_awkward_files_survive_the_trip_through_a_folder(spark, workspace):
     rejected = [(n, status) for n, (_, status) in enumerate(AWKWARD_FILES) if status != "ok"]
     listed = spark.read.parquet(workspace.path("rejected_files"))
     assert rows_of(listed, "file_id", "status") == rejected
-    assert workspace.finished_stages()["clean"] == {"rejected_files": 6, "kept_rows": 6}
+    report = workspace.finished_stages()["clean"]
+    assert report == {"rejected_files": 6, "kept_rows": 6, "columns": stored.columns}
 
 
 def test_random_quoting_in_files_of_many_pieces(spark):

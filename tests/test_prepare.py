@@ -1,5 +1,6 @@
 """The cleaning and aggregation stages on a small log whose results are worked out by hand."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,9 @@ from slotcast.jobs import prepare
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, series
 from slotcast.plans.calls import clean_calls
-from slotcast.settings import HOUR
+from slotcast.settings import ALIGNED_PERIODS, HOUR, OpeningHours
 from slotcast.sources.csv_tables import read_raw_csv
-from slotcast.sources.schemas import NO_KEY
+from slotcast.sources.schemas import NO_KEY, QUEUE_KEY
 from tests.odd_rows import call
 from tests.support import at, rows_of, table
 
@@ -60,6 +61,7 @@ def test_cleaning_reports_faults_losses_and_handle_time(prepared):
         "last_call": "2023-07-19 16:59:00",
         "handled_calls": 6,
         "aht": 235.0,
+        "columns": ["time_stamp", "talk_time", "answered", "call.topic"],
     }
     answers = prepared.spark.read.parquet(prepared.path("answered_values"))
     assert rows_of(answers) == [(None, 1), ("N", 3), ("Y", 11), ("y", 1)]
@@ -120,6 +122,16 @@ def test_a_stage_refuses_absent_or_unfinished_input(spark, workspace):
         workspace.calls()
 
 
+def test_output_made_with_other_settings_is_refused(prepared):
+    per_queue = replace(prepared, key_schema=QUEUE_KEY)
+    with pytest.raises(MissingColumnError, match="queue_id"):
+        per_queue.calls()
+    for other in (per_queue, replace(prepared, hours=OpeningHours(0, 600))):
+        with pytest.raises(MissingInputError, match="same settings"):
+            other.series()
+    assert "aggregate" in replace(prepared, periods=ALIGNED_PERIODS).finished_stages()
+
+
 def test_running_a_stage_again_outdates_the_later_ones(workspace):
     for name in ("clean", "aggregate", "featurize", "aggregate"):
         with workspace.stage(name):

@@ -96,7 +96,8 @@ def test_a_stopped_update_is_invisible_and_can_be_repeated(spark, keyed):
     Path(keyed.path, "_applied", "1").write_text('{"folders": [0,')
     assert rows_of(keyed.read()) == [(1, JULY, 10, 5.0)]
 
-    Path(keyed.path, "_applied", "1").write_text("")
+    for file in Path(keyed.path).glob("*_latest*"):
+        file.unlink()
     keyed.accumulate(1, increments, aht="volume / 2")
     assert rows_of(keyed.read()) == [(1, JULY, 20, 10.0)]
 

@@ -41,16 +41,16 @@ CALLS = [
 
 def run_with_a_repeated_batch(spark, workspace, job):
     """Replay ``CALLS`` as if the job had stopped after its second batch's output was written."""
-    replay = Replay.of(table(spark, "call_log", CALLS), epoch_seconds("received_at"))
-    for _ in range(2):
+    with Replay.of(table(spark, "call_log", CALLS), epoch_seconds("received_at")) as replay:
+        for _ in range(2):
+            assert replay.deliver()
+            catch_up(job.writers(replay.stream()))
+        commits = list(Path(workspace.path("checkpoints")).glob("*/commits/*1*"))
+        assert commits
+        for commit in commits:
+            commit.unlink()
         assert replay.deliver()
         catch_up(job.writers(replay.stream()))
-    commits = list(Path(workspace.path("checkpoints")).glob("*/commits/*1*"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
-    assert replay.deliver()
-    catch_up(job.writers(replay.stream()))
     return job.read()
 
 
@@ -98,8 +98,9 @@ def test_rolling_features_do_not_depend_on_the_order_of_arrival(spark, workspace
     rows = slot_rows(1, "2023-01-02", 30) + slot_rows(2, "2022-10-03", 200)[::290]
     slots = table(spark, "slot_history", rows)
     job = RollingFeatures(replace(workspace, periods=[QUARTER_HOUR]))
-    replay = Replay.of(slots, "xxhash64(weekofyear(interval_start), hour(interval_start) = 12)")
-    replay.drain(job.writers(replay.stream()))
+    scrambled = "xxhash64(weekofyear(interval_start), hour(interval_start) = 12)"
+    with Replay.of(slots, scrambled) as replay:
+        replay.drain(job.writers(replay.stream()))
 
     in_order = series.history_series(slots, periods=[QUARTER_HOUR])
     expected = features.add_features(in_order, periods=[QUARTER_HOUR])

@@ -28,12 +28,8 @@ def unpack(batches: Batches, layout: Layout) -> Iterator[dict[str, np.ndarray |
     """Each row's arrays, flat and without copying them."""
     for batch in batches:
         for index in range(len(batch)):
-            yield from_buffers({name: batch[name][index].as_buffer() for name in layout}, layout)
-
-
-def from_buffers(row: Mapping, layout: Layout) -> dict[str, np.ndarray | None]:
-    """The arrays in one row of binary values."""
-    return {
-        name: None if row[name] is None else np.frombuffer(row[name], kind)
-        for name, kind in layout.items()
-    }
+            buffers = {name: batch[name][index].as_buffer() for name in layout}
+            yield {
+                name: None if buffer is None else np.frombuffer(buffer, layout[name])
+                for name, buffer in buffers.items()
+            }

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, Stage, count_features, encode
-from slotcast.models.packing import Batches, from_buffers, pack, packed_schema, unpack
+from slotcast.models.packing import Batches, pack, packed_schema, unpack
 from slotcast.models.params import Learners
 from slotcast.models.tallies import Tally
 from slotcast.sources.tables import write_table
@@ -125,7 +125,7 @@ def _add_up(frame: DataFrame, tasks: int, measure: Callable[[Batches], Iterator[
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(_merge_sums, _TALLY_SCHEMA)
-    return reduce(Tally.plus, (Tally(**from_buffers(r, _TALLY_ARRAYS)) for r in partial.collect()))
+    return reduce(Tally.plus, _tallies(partial.toArrow().to_batches()))
 
 
 def _tables(batches: Batches, rows: int) -> Iterator[pa.Table]:
@@ -146,4 +146,8 @@ def _pack_sum(tallies: Iterator[Tally]) -> Batches:
 
 
 def _merge_sums(batches: Batches) -> Batches:
-    return _pack_sum(Tally(**arrays) for arrays in unpack(batches, _TALLY_ARRAYS))
+    return _pack_sum(_tallies(batches))
+
+
+def _tallies(batches: Batches) -> Iterator[Tally]:
+    return (Tally(**arrays) for arrays in unpack(batches, _TALLY_ARRAYS))

@@ -63,6 +63,20 @@ def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monke
     assert_same_rows(nodes(in_blocks), nodes(models))
 
 
+def test_losing_every_cached_block_changes_no_score(spark, rows, monkeypatch):
+    def after_a_loss(*arguments, add_up=spread._add_up):
+        spark.catalog.clearCache()
+        return add_up(*arguments)
+
+    monkeypatch.setattr(spread, "_add_up", after_a_loss)
+    monkeypatch.setattr(spread, "TREES_PER_SAVE", 1)
+    chosen = candidates(spark, CANDIDATES[:1])
+    in_blocks, in_one_task = (
+        score_candidates(rows, chosen, ["period"], FEATURES, block_rows=n) for n in (1500, 3000)
+    )
+    assert_same_rows(in_blocks, in_one_task)
+
+
 def test_a_model_carries_the_scaler_of_its_fitted_rows(rows, models):
     fitted = to_pandas(rows.where("period = 'b' AND NOT held_out"), "id")[["x", "y"]]
     model = models.where("period = 'b'").first()

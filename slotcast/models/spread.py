@@ -23,7 +23,8 @@ from slotcast.sources.tables import write_table
 FAN_IN = 16
 # Bounds a partial sum to about 10 MB, however deep the trees are.
 NODES_PER_PASS = 128
-BLOCKS_PER_TASK = 10
+# A set is dealt out over all cores, as long as that gives each task a share within these bounds.
+FEWEST_BLOCKS_PER_TASK, MOST_BLOCKS_PER_TASK = 0.5, 10
 # Tasks replay the newest trees over the stored residuals, which are renewed at this interval.
 TREES_PER_SAVE = 4
 
@@ -47,9 +48,9 @@ class SpreadBlocks:
         learners: Learners,
         folder: str,
     ):
-        blocks = math.ceil(row_count / block_rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(min(blocks, cores), math.ceil(blocks / BLOCKS_PER_TASK))
+        blocks, cores = row_count / block_rows, rows.sparkSession.sparkContext.defaultParallelism
+        bounds = blocks / MOST_BLOCKS_PER_TASK, blocks / FEWEST_BLOCKS_PER_TASK
+        self._tasks = math.ceil(np.clip(cores, *bounds))
         self._folder, self._saves, self._stored, self._unsaved = folder, 0, None, []
 
         def count(batches: Batches) -> Iterator[Tally]:

@@ -100,9 +100,8 @@ def stopped_before_marker(table_path: str) -> Iterator[None]:
             raise InterruptedError
         write_json(spark, path, document)
 
-    with patch.object(
-        revisions, "write_json", write_unless_marker
-    ), pytest.raises(InterruptedError):
+    stopping = patch.object(revisions, "write_json", write_unless_marker)
+    with stopping, pytest.raises(InterruptedError):
         yield
 
 

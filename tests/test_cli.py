@@ -11,44 +11,56 @@ def read_csv_folder(folder):
     return pd.concat(map(pd.read_csv, folder.rglob("*.csv")))
 
 
+def run(*arguments):
+    assert cli.main(list(map(str, arguments))) == 0
+
+
 def interrupt(*_):
-    raise KeyboardInterrupt
+    raise InterruptedError
 
 
-def test_a_stopped_run_resumes_and_its_results_can_be_reported(
-    spark, data_dir, tmp_path, monkeypatch, capsys
-):
+@pytest.fixture(scope="module")
+def centre(spark, data_dir, tmp_path_factory):
+    """The workspace of a run that was stopped in its third stage and then started again."""
+    folder = tmp_path_factory.mktemp("cli")
     log = pd.read_parquet(f"{data_dir}/call_log.parquet").rename(columns={"answered": "Answered"})
-    log.drop(columns=["row_index", "queue_id", "received_at"]).to_csv(tmp_path / "log.csv")
-    workspace = [str(tmp_path / "centre"), "--single-series"]
-    run = ["run", str(tmp_path / "log.csv"), workspace[0], "8h", "1h", *workspace[1:]]
-    run += [
-        "--format", "csv", "--multiline", "--search-spaces", f"{data_dir}/search_spaces.parquet"
-    ]
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+    log = log[~(log.queue_id > 9000)].drop(columns=["row_index", "queue_id", "received_at"])
+    log.to_csv(folder / "log.csv")
+    command = ["run", folder / "log.csv", folder / "centre", "8h", "1h", "--single-series"]
+    command += ["--format", "csv", "--multiline"]
+    command += ["--search-spaces", f"{data_dir}/search_spaces.parquet"]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(prepare, "featurize", interrupt)
-        cli.main(run)
-    for finished in ("clean", "aggregate_calls"):
-        monkeypatch.setattr(prepare, finished, interrupt)
-    assert cli.main(run) == 0
-    assert "VOLUME" in capsys.readouterr().out
-
-    assert cli.main(["report", *workspace]) == 0
-    reports = tmp_path / "centre" / "reports"
+        run(*command)
+    with pytest.MonkeyPatch.context() as patch:
+        for finished in ("clean", "aggregate_calls"):
+            patch.setattr(prepare, finished, interrupt)
+        run(*command)
+    return folder / "centre"
+
+
+def test_a_resumed_run_can_be_reported(centre):
+    run("report", centre, "--single-series")
+    reports = centre / "reports"
+    assert set(read_csv_folder(reports / "summary").target) == {"VOLUME", "AHT"}
     assert len(read_csv_folder(reports / "best_models")) == 4
     bars = read_csv_folder(reports / "mae_comparison" / "target=volume")
     assert bars.sort_values("position").period.tolist() == ["1h", "8h"]
     assert len(read_csv_folder(reports / "actual_vs_forecast" / "period=8h")) == 14 * 8
 
-    assert cli.main(["forecast", *workspace]) == 0
-    forecasts = pd.read_parquet(tmp_path / "centre" / "forecasts").dropna(subset="volume_pred_gbt")
-    assert set(forecasts.period) <= {"1h", "8h"}
 
-    assert cli.main(
-        ["export", workspace[0], "features", str(tmp_path / "csv"), *workspace[1:]]
-    ) == 0
-    assert "aht_roll_median_8" in read_csv_folder(tmp_path / "csv" / "period=1h").columns
+def test_the_backtested_periods_get_boosted_forecasts(centre):
+    run("forecast", centre, "--single-series")
+    forecasts = pd.read_parquet(centre / "forecasts")
+    assert len(forecasts) == 4
+    assert set(forecasts.dropna(subset="volume_pred_gbt").period) == {"1h", "8h"}
+
+
+def test_a_stage_is_exported_as_csv(centre, tmp_path):
+    run("export", centre, "features", tmp_path, "--single-series")
+    exported = read_csv_folder(tmp_path / "period=1h")
+    assert len(exported) == len(pd.read_parquet(centre / "features" / "period=1h"))
 
 
 @pytest.mark.parametrize("command", ["aggregate", "featurize", "backtest", "forecast", "report"])
@@ -65,15 +77,13 @@ def test_exports_are_ingested_and_aggregated_within_other_hours(spark, tmp_path)
         "Answered,talk_time,time_stamp,first_name,last_name,calling_number\n"
         "Y,2,7/17/23 7:40 AM,Ann,Example,555-0100\n"
     )
-    assert cli.main(["ingest", str(tmp_path / "exports"), str(tmp_path / "work")]) == 0
-    assert cli.main(["aggregate", str(tmp_path / "work"), "--hours", "07:30-08:00"]) == 0
-    slots = pd.read_parquet(
-        tmp_path / "work" / "series" / "period=15m"
-    ).sort_values("interval_start")
+    workspace = tmp_path / "work"
+    run("ingest", folder.parent, workspace)
+    run("aggregate", workspace, "--hours", "07:30-08:00")
+    slots = pd.read_parquet(workspace / "series" / "period=15m").sort_values("interval_start")
     assert slots[["queue_id", "volume"]].values.tolist() == [[7, 1], [7, 0]]
 
 
 def test_a_query_is_written_where_asked(spark, data_dir, tmp_path):
-    output = ["--output", str(tmp_path / "out"), "--format", "csv"]
-    assert cli.main(["query", "answered_value_counts", data_dir, *output]) == 0
-    assert read_csv_folder(tmp_path / "out").query("position == 1").answered.tolist() == ["Y"]
+    run("query", "answered_value_counts", data_dir, "--output", tmp_path, "--format", "csv")
+    assert read_csv_folder(tmp_path).query("position == 1").answered.tolist() == ["Y"]

@@ -53,9 +53,8 @@ def test_distinct_callers(spark, data_dir):
         number=valid.calling_number.where(valid.calling_number.str.contains("[0-9]", na=False)),
         week=valid.called_at.dt.to_period("W"),
     )
-    exact = numbered.groupby(
-        ["queue_id", "week"], dropna=False
-    ).number.agg(["size", "count", "nunique"])
+    weeks = numbered.groupby(["queue_id", "week"], dropna=False)
+    exact = weeks.number.agg(["size", "count", "nunique"])
     result = to_pandas(calls.approx_distinct_callers(spark, data_dir), "queue_id", "week_start")
     assert result.calls.tolist() == exact["size"].tolist()
     assert result.identified_calls.tolist() == exact["count"].tolist()

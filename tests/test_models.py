@@ -17,9 +17,8 @@ SLOT = ["queue_id", "interval_start"]
 
 
 def errors_by_split(result):
-    return result[
-        ["naive", "predicted"]
-    ].sub(result.actual, axis=0).abs().groupby(result.split).mean()
+    errors = result[["naive", "predicted"]].sub(result.actual, axis=0).abs()
+    return errors.groupby(result.split).mean()
 
 
 def hourly_train_rows(data_dir):
@@ -56,9 +55,8 @@ def test_leaves_follow_the_penalties_and_account_for_every_row(spark, data_dir):
     assert np.allclose(leaves.leaf_value, 0.3 * shrunk / (leaves.leaf_rows + 5))
 
     trees = leaves.eval("moved = leaf_rows * leaf_value").groupby("tree_no")
-    assert list(trees.groups) == list(range(1, 13)) and leaves.leaf_no.eq(
-        trees.cumcount() + 1
-    ).all()
+    assert list(trees.groups) == list(range(1, 13))
+    assert leaves.leaf_no.eq(trees.cumcount() + 1).all()
     assert trees.leaf_rows.sum().eq(len(aht)).all() and leaves.leaf_rows.min() >= 2
     left_over = -trees.moved.sum().cumsum().shift(fill_value=0)
     assert np.allclose(trees.residual_sum.sum(), left_over, atol=1e-5)
@@ -115,12 +113,10 @@ def test_every_series_gets_a_next_forecast_if_its_features_are_complete(spark, m
 def test_the_day_forecast_beats_repeating_the_last_value(spark, data_dir):
     result = to_pandas(models.forecast_next_day(spark, data_dir), *SLOT)
     hourly = by_sql("history_series", data_dir).query("period == '1h'").sort_values(SLOT)
-    week = hourly[
-        hourly.interval_start < at("2023-07-17")
-    ].groupby("queue_id").tail(56).groupby("queue_id")
-    last = week.last()[
-        (week.aht.count() == 56) & (week.interval_start.max() == at("2023-07-16 16:00"))
-    ]
+    known = hourly[hourly.interval_start < at("2023-07-17")]
+    week = known.groupby("queue_id").tail(56).groupby("queue_id")
+    last = week.last()[week.aht.count() == 56]
+    last = last[last.interval_start == at("2023-07-16 16:00")]
     assert result.queue_id.tolist() == last.index.repeat(8).tolist()
     assert result.horizon.eq(result.interval_start.dt.hour - 8).all()
     for target in ("volume", "aht"):

@@ -149,7 +149,5 @@ def test_live_forecasts_cover_every_slot_and_beat_the_naive_forecast(spark, many
     scored = result.query("method == 'gbt'").merge(actual)
     assert len(scored) > 50 and np.isfinite(result.volume_pred).all()
     for target in ("volume", "aht"):
-        errors = scored[
-            [f"{target}_pred", f"{target}_lag1"]
-        ].sub(scored[target], axis=0).abs().mean()
-        assert errors.iloc[0] < errors.iloc[1]
+        live, naive = (scored[f"{target}_{name}"] - scored[target] for name in ("pred", "lag1"))
+        assert live.abs().mean() < naive.abs().mean()

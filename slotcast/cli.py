@@ -128,11 +128,12 @@ def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
         periods=ALIGNED_PERIODS if args.aligned_lags else PERIODS,
         hours=args.hours,
         dates=SplitDates(args.test_start, args.test_days, args.validation_days),
+        per_series=args.per_series,
     )
 
 
 def _backtest_of(spark: SparkSession, args: argparse.Namespace) -> Backtest:
-    return Backtest(_workspace(spark, args), args.periods, args.per_series)
+    return Backtest(_workspace(spark, args), args.periods)
 
 
 def _raw_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -149,8 +150,8 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _show_errors(backtest: Backtest) -> None:
-    summary = reports.summary(backtest.metrics())
-    summary.orderBy(*backtest.owner.names, "line_id").drop("line_id").show(ROWS_SHOWN)
+    order = [*backtest.workspace.model_owner.names, "line_id"]
+    reports.summary(backtest.metrics()).orderBy(order).drop("line_id").show(ROWS_SHOWN)
 
 
 def _opening_hours(text: str) -> OpeningHours:
@@ -175,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     add = workspace.add_argument
     add("workspace", help="the folder for all stages' tables")
     add("--single-series", action="store_true", help="treat all queues as one series")
+    add("--per-series", action="store_true", help="separate models for every queue")
     add("--aligned-lags", action="store_true", help="true day and week lags at 4h and 8h")
     add("--hours", type=_opening_hours, default=BUSINESS_HOURS, help="default: 09:00-17:00")
     add("--test-start", type=datetime.fromisoformat, default=DEFAULT_SPLIT.test_start)
@@ -183,7 +185,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add = periods.add_argument
     add("periods", nargs="*", help="any of 15m, 1h, 4h and 8h; none means all")
-    add("--per-series", action="store_true", help="separate models for every queue")
 
     search.add_argument("--search-spaces", help="a table of settings; default: the full presets")
 

@@ -32,7 +32,10 @@ _PROGRESS = "progress.json"
 
 @dataclass(frozen=True)
 class Workspace:
-    """Where a forecasting project keeps its tables. ``key_schema`` tells its series apart."""
+    """Where a forecasting project keeps its tables. ``key_schema`` tells its series apart.
+
+    One model per period and target serves all series, unless ``per_series`` gives each its own.
+    """
 
     spark: SparkSession
     root: str
@@ -40,6 +43,7 @@ class Workspace:
     periods: Sequence[Period] = PERIODS
     hours: OpeningHours = BUSINESS_HOURS
     dates: SplitDates = DEFAULT_SPLIT
+    per_series: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, **settings) -> "Workspace":
@@ -48,10 +52,22 @@ class Workspace:
 
     @property
     def keys(self) -> Keys:
+        """What tells one series of a period from another."""
         return tuple(self.key_schema.names)
 
+    @property
+    def model_owner(self) -> StructType:
+        """The series keys that models, parameters and metrics carry."""
+        return self.key_schema if self.per_series else schemas.NO_KEY
+
+    @property
+    def model_keys(self) -> Keys:
+        """What tells one training set from another."""
+        return (*self.model_owner.names, "period")
+
     @property
     def feature_names(self) -> list[str]:
+        """The model inputs of all periods."""
         return feature_names(self.periods)
 
     def path(self, table: str) -> str:
@@ -106,7 +122,7 @@ class Workspace:
         first_used = {
             "aggregate": [self.keys, self.hours, [period.name for period in self.periods]],
             "featurize": self.periods,
-            "backtest": [self.dates],
+            "backtest": [self.dates, self.per_series],
         }
         so_far = STAGES[: STAGES.index(stage) + 1]
         return [repr(setting) for name in so_far for setting in first_used.get(name, ())]

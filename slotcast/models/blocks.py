@@ -101,7 +101,7 @@ class Block:
         self.row_hash, self.held_out = arrays["row_hash"], arrays["held_out"]
         self.bins = arrays["bins"].reshape(len(self.row_hash), -1)
         self.residuals = arrays["values"].reshape(-1, len(self.row_hash))
-        self._cuts, self._learners, self._tree_no = cuts, learners, None
+        self.cuts, self.learners, self._tree_no = cuts, learners, None
 
     @classmethod
     def untrained(
@@ -117,7 +117,7 @@ class Block:
 
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
         """The row count and the gradient sum of every bin in each of ``nodes``."""
-        features, width = self.bins.shape[1], len(self._cuts.threshold)
+        features, width = self.bins.shape[1], len(self.cuts.threshold)
         offset_of_node = np.full(len(stage.nodes["left"]), -1)
         offset_of_node[nodes] = np.arange(len(nodes)) * width
         offsets = _pick(offset_of_node, self._locate(stage))
@@ -136,7 +136,7 @@ class Block:
     def leaf_residuals(self, stage: Stage) -> Tally:
         """Count the residuals in each leaf of the learners with absolute loss."""
         place = self._locate(stage)
-        chosen = self._sampled & self._learners.absolute[:, None]
+        chosen = self._sampled & self.learners.absolute[:, None]
         return count_values(place[chosen], self.residuals[chosen], MEDIAN_BITS)
 
     def errors(self) -> Tally:
@@ -162,7 +162,7 @@ class Block:
         return self._place
 
     def _start_tree(self, tree_no: int) -> None:
-        learners = self._learners
+        learners = self.learners
         self._tree_no, self._depth = tree_no, 0
         self._place = np.broadcast_to(np.arange(learners.count)[:, None], self.residuals.shape)
         self._gradients = self.residuals.copy()

@@ -1,0 +1,76 @@
+"""What is kept of a boosting run, as columns for its candidates: their trees, or their errors."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.types import ArrayType, StructType
+
+from slotcast.models.trees import Rows, boost
+from slotcast.sources.schemas import DOUBLE, INT, LONG, schema
+
+# A model's nodes, tree after tree. Tree 0 is one leaf with the starting prediction. ``left`` is
+# the index of the child for values up to ``threshold``; the other child follows it. A leaf points
+# to itself. ``rows`` and ``total`` are the count and the gradient sum that the node was fitted on.
+NODE = schema(
+    tree_no=INT,
+    feature=INT,
+    threshold=DOUBLE,
+    left=INT,
+    value=DOUBLE,
+    rows=LONG,
+    total=DOUBLE,
+    gain=DOUBLE,
+)
+_NUMPY_TYPES = {INT: np.int32, LONG: np.int64, DOUBLE: np.float64}
+
+
+class Outcome(NamedTuple):
+    """A function that boosts and returns one array per field of ``schema``."""
+
+    schema: StructType
+    compute: Callable[[Rows], list[pa.Array]]
+
+    def added_to(self, candidates: pa.Table, rows: Rows) -> pa.Table:
+        """Boost, and return ``candidates`` with this outcome's columns."""
+        for name, column in zip(self.schema.names, self.compute(rows)):
+            candidates = candidates.append_column(name, column)
+        return candidates
+
+
+def _errors(rows: Rows) -> list[pa.Array]:
+    """Measure the mean absolute errors whenever a stage completes a candidate."""
+    totals = {
+        stage.tree_no: rows.errors().amounts.reshape(2, -1)
+        for stage in boost(rows)
+        if stage.tree_no in rows.learners.candidate_trees
+    }
+    fitted, held_out = [], []
+    for trees, learner in zip(rows.learners.candidate_trees, rows.learners.of_candidate):
+        for column, (count, *errors) in zip((fitted, held_out), totals[trees]):
+            column.append(errors[learner] / count if count else None)
+    return [pa.array(column, pa.float64()) for column in (fitted, held_out)]
+
+
+def _trees(rows: Rows) -> list[pa.Array]:
+    """Pick each candidate's nodes out of the stages, and renumber their children."""
+    pieces, size = [], 0
+    for tree_no, _, nodes in boost(rows):
+        count = len(nodes["left"])
+        pieces.append({**nodes, "left": nodes["left"] + size, "tree_no": np.full(count, tree_no)})
+        size += count
+    nodes = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
+
+    models = []
+    for trees, learner in zip(rows.learners.candidate_trees, rows.learners.of_candidate):
+        own = (nodes["learner"] == learner) & (nodes["tree_no"] <= trees)
+        renumbered = {**nodes, "left": (np.cumsum(own) - 1)[nodes["left"]]}
+        fields = [renumbered[f.name][own].astype(_NUMPY_TYPES[f.dataType]) for f in NODE]
+        models.append(pa.StructArray.from_arrays(fields, NODE.names))
+    offsets = np.cumsum([0, *map(len, models)])
+    return [pa.ListArray.from_arrays(offsets, pa.concat_arrays(models))]
+
+
+ERRORS = Outcome(schema(fit_mae=DOUBLE, val_mae=DOUBLE), _errors)
+TREES = Outcome(schema(nodes=ArrayType(NODE)), _trees)

@@ -13,22 +13,22 @@ from pyspark.sql.types import StructType
 
 from slotcast.frames import aggregate, cogroup, join_on, select
 from slotcast.models.blocks import Scaler
-from slotcast.models.training import BLOCK_ROWS, SCALER, TREES
+from slotcast.models.outcomes import TREES
+from slotcast.models.training import BLOCK_ROWS, SCALER
 from slotcast.settings import TARGETS, Keys
-from slotcast.sources.schemas import DOUBLE, PARAMETERS, STRING, schema
+from slotcast.sources.schemas import DOUBLE, NO_KEY, PARAMETERS, STRING, schema
 from slotcast.sources.tables import read_table
 
 # Models with up to this many nodes in all, about 50 MB, are sent to every executor.
 BROADCAST_NODES = 2_000_000
 
-BY_PERIOD = schema(period=STRING)
 _FORECAST_COLUMNS = {target.name: f"{target.column}_pred_gbt" for target in TARGETS}
 _FORECASTS = schema(**dict.fromkeys(_FORECAST_COLUMNS.values(), DOUBLE))
 
 
-def load_models(spark: SparkSession, path: str, keys: StructType = BY_PERIOD) -> DataFrame:
+def load_models(spark: SparkSession, path: str, owner: StructType = NO_KEY) -> DataFrame:
     """Read saved models. Each row is a whole one: parameters, feature order, scaler and trees."""
-    stored = schema(keys, schema(target=STRING), PARAMETERS, SCALER, TREES)
+    stored = schema(owner, schema(period=STRING, target=STRING), PARAMETERS, SCALER, TREES.schema)
     return read_table(spark, path, stored, "Train and save the models first.")
 
 

@@ -61,7 +61,7 @@ class SpreadBlocks:
                 yield pack(Block.untrained(encode(table, scaler, cuts), cuts, learners).arrays())
 
         cuts = Cuts.at_quantiles(_add_up(rows.coalesce(self._tasks), self._tasks, count))
-        self.cuts, self._learners = cuts, learners
+        self.cuts, self.learners = cuts, learners
         self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(to_blocks, _BLOCK_SCHEMA))
 
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
@@ -83,7 +83,7 @@ class SpreadBlocks:
     def apply(self, stage: Stage) -> None:
         """See ``Block.apply``."""
         self._unsaved = [*self._unsaved, stage]
-        if 0 < stage.tree_no < self._learners.trees.max() and stage.tree_no % TREES_PER_SAVE == 0:
+        if 0 < stage.tree_no < self.learners.trees.max() and stage.tree_no % TREES_PER_SAVE == 0:
             load = self._loader()
 
             def renew(batches: Batches) -> Batches:
@@ -104,7 +104,7 @@ class SpreadBlocks:
         self._saves += 1
 
     def _loader(self) -> Callable[[Batches], Iterator[Block]]:
-        cuts, learners, unsaved = self.cuts, self._learners, self._unsaved
+        cuts, learners, unsaved = self.cuts, self.learners, self._unsaved
 
         def load(batches: Batches) -> Iterator[Block]:
             for arrays in unpack(batches, BLOCK_ARRAYS):

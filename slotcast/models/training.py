@@ -11,7 +11,7 @@ Both ways grow the same trees.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import partial
@@ -21,20 +21,20 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from slotcast.errors import ConfigurationError
-from slotcast.frames import aggregate, cogroup, join_on, observe, select, union_all
+from slotcast.frames import aggregate, cogroup, join_on, observe, select
 from slotcast.functions.sql import literal, over
-from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, Stage, count_features, encode
+from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, count_features, encode
+from slotcast.models.outcomes import ERRORS, TREES, Outcome
 from slotcast.models.packing import Batches, pack, packed_schema, unpack
 from slotcast.models.params import LEARNER_COLUMNS, RULES, Learners
 from slotcast.models.spread import SpreadBlocks
-from slotcast.models.trees import Rows, boost
 from slotcast.operators.scaling import fit_scalers
 from slotcast.settings import TARGETS, Keys
 from slotcast.sources.folders import scratch_folder
-from slotcast.sources.schemas import DOUBLE, INT, LONG, STRING, schema
+from slotcast.sources.schemas import DOUBLE, STRING, schema
 from slotcast.sources.tables import materialize
 
 # The most rows that a task holds at a time: about 25 MB of features.
@@ -44,28 +44,10 @@ RESIDUALS_PER_BATCH = 8192
 MOST_LEARNERS_PER_TASK = 16
 LEARNERS_PER_PASS = 8
 CONCURRENT_FITS = 5
+TASKS_PER_CORE = 16
 
-# A model's nodes, tree after tree. Tree 0 is one leaf with the starting prediction. ``left`` is
-# the index of the child for values up to ``threshold``; the other child follows it. A leaf points
-# to itself. ``rows`` and ``total`` are the count and the gradient sum that the node was fitted on.
-NODE = schema(
-    tree_no=INT,
-    feature=INT,
-    threshold=DOUBLE,
-    left=INT,
-    value=DOUBLE,
-    rows=LONG,
-    total=DOUBLE,
-    gain=DOUBLE,
-)
 SCALER = schema(features=ArrayType(STRING), means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE))
-TREES = schema(nodes=ArrayType(NODE))
-ERRORS = schema(fit_mae=DOUBLE, val_mae=DOUBLE)
-
 _SMALL_SET = {**BLOCK_ARRAYS, "thresholds": np.float32}
-_NUMPY_TYPES = {INT: np.int32, LONG: np.int64, DOUBLE: np.float64}
-
-_Outcome = Callable[[Rows, Iterator[Stage], Learners], dict[str, pa.Array]]
 
 
 def examples(rows: DataFrame, series_keys: Keys, held_out: str = "false") -> DataFrame:
@@ -89,7 +71,7 @@ def fit_models(
     ``rows`` come from ``examples``. A candidate whose set has nothing to fit is left out. Small
     sets are fitted when the result is used, so write it before using it twice.
     """
-    return _train(rows, candidates, keys, features, block_rows, _trees, TREES)
+    return _Training(rows, keys, features, block_rows, TREES).run(candidates)
 
 
 def score_candidates(
@@ -100,120 +82,101 @@ def score_candidates(
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Like ``fit_models``, but keep only each model's ``fit_mae`` and held-out ``val_mae``."""
-    return _train(rows, candidates, keys, features, block_rows, _errors, ERRORS).drop(*SCALER.names)
-
-
-def _train(
-    rows: DataFrame,
-    candidates: DataFrame,
-    keys: Keys,
-    features: Sequence[str],
-    block_rows: int,
-    outcome: _Outcome,
-    outcome_schema: StructType,
-) -> DataFrame:
-    labels = [target.column for target in TARGETS]
-    rows = select(rows, *keys, *features, *labels, "row_hash", "held_out")
-    unit = ", ".join([*keys, "batch"])
-    batched, size = observe(
-        _batched(rows, candidates, keys, features, block_rows),
-        batches=f"approx_count_distinct(xxhash64({unit}), 0.1D)",
-    )
-    work = materialize(batched, "candidates")
-    small = work.where(f"group_rows <= {block_rows}")
-    large = _large_batches(work, keys, block_rows)
-
-    result, blocks = schema(work.schema, outcome_schema), _small_blocks(rows, small, keys)
-    fitted = _fit_small(blocks, small, keys, size.get["batches"] - len(large), outcome, result)
-    if large:
-        spark = rows.sparkSession
-        fits = [partial(_fit_large, rows, batch, keys, block_rows, outcome) for batch in large]
-        stored, *tables = _side_by_side(spark, [partial(materialize, fitted, "small-fits"), *fits])
-        fitted = union_all(stored, spark.createDataFrame(pa.concat_tables(tables), result))
-    return fitted.drop("group_rows", "batch", "broken_rules")
-
-
-def _batched(
-    rows: DataFrame, candidates: DataFrame, keys: Keys, features: Sequence[str], block_rows: int
-) -> DataFrame:
-    """The candidates with their set's scaler and size, and the ``batch`` that fits them."""
-    sets = fit_scalers(rows, keys, features, "NOT held_out")
-    per_task = f"greatest(1, least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV group_rows))"
-    per_batch = f"IF(group_rows > {block_rows}, {LEARNERS_PER_PASS}, {per_task})"
-    broken = ", ".join(f"IF(NOT ({rule}), {literal(rule)}, NULL)" for rule in RULES)
-    return select(
-        join_on(candidates, sets, keys),
-        "*",
-        batch=f"(dense_rank() {over(keys, ', '.join(LEARNER_COLUMNS))} - 1) DIV {per_batch}",
-        broken_rules=f"concat_ws('; ', {broken})",
-    )
-
-
-def _large_batches(work: DataFrame, keys: Keys, block_rows: int) -> list[pa.Table]:
-    """The batches of candidates for large sets. Also stops at parameters that make no sense."""
-    flagged = work.where(f"group_rows > {block_rows} OR broken_rules <> ''").toArrow()
-    batches = defaultdict(list)
-    for index, row in enumerate(flagged.select([*keys, "batch", "broken_rules"]).to_pylist()):
-        if row["broken_rules"]:
-            raise ConfigurationError(f"A candidate does not meet: {row['broken_rules']}.")
-        batches[tuple(row.values())].append(index)
-    return [flagged.take(indices) for indices in batches.values()]
-
+    return _Training(rows, keys, features, block_rows, ERRORS).run(candidates).drop(*SCALER.names)
 
-def _small_blocks(rows: DataFrame, work: DataFrame, keys: Keys) -> DataFrame:
-    """One row for each set in ``work``, which holds its rows as a binned block."""
 
-    def to_block(table: pa.Table, scalers: pa.Table) -> pa.Table:
-        scaler, ordered = Scaler.of(scalers.to_pylist()[0]), table.sort_by("row_hash")
-        cuts = Cuts.at_quantiles(count_features(ordered, scaler))
-        block = pack({**encode(ordered, scaler, cuts), "thresholds": cuts.threshold})
-        return _extend(scalers.select(keys), dict(zip(block.column_names, block.columns)))
-
-    sets, scalers = select(work, *keys), select(work, *keys, *SCALER.names).dropDuplicates([*keys])
-    groups = cogroup(join_on(rows, sets, keys, "left_semi"), scalers, keys)
-    return groups.applyInArrow(to_block, schema(sets.schema, packed_schema(_SMALL_SET)))
-
-
-def _fit_small(
-    blocks: DataFrame,
-    work: DataFrame,
-    keys: Keys,
-    batch_count: int,
-    outcome: _Outcome,
-    result: StructType,
-) -> DataFrame:
-    def fit(tasks: Batches) -> Batches:
-        for task in tasks:
-            for arrays, listed in zip(unpack([task], _SMALL_SET), task["candidates"]):
-                batch = pa.Table.from_struct_array(listed.values)
-                cuts, learners = Cuts(arrays["thresholds"]), Learners(batch.to_pylist())
-                block = Block.untrained(arrays, cuts, learners)
-                found = outcome(block, boost(block, cuts, learners), learners)
-                yield from _extend(batch, found).to_batches()
-
-    # Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
-    spark = blocks.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = max(configured, 16 * spark.sparkContext.defaultParallelism)
-    partitions = min(max(batch_count, 1), most)
-    place = F.expr(f"int(pmod(hash({', '.join(keys)}) + batch, {partitions}))")
-    listed = f"collect_list(struct({', '.join(work.columns)}))"
-    batches = aggregate(work, [*keys, "batch"], candidates=listed)
-    return join_on(blocks, batches, keys).repartitionById(partitions, place).mapInArrow(fit, result)
-
-
-def _fit_large(
-    rows: DataFrame, batch: pa.Table, keys: Keys, block_rows: int, outcome: _Outcome
-) -> pa.Table:
-    candidates = batch.to_pylist()
-    scaler, learners = Scaler.of(candidates[0]), Learners(candidates)
-    own = rows.where(" AND ".join(f"{key} <=> {literal(candidates[0][key])}" for key in keys))
-    row_count = candidates[0]["group_rows"]
-    with (
-        scratch_folder(rows.sparkSession, "boosting") as folder,
-        closing(SpreadBlocks(own, row_count, block_rows, scaler, learners, folder)) as blocks,
+class _Training:
+    def __init__(
+        self, rows: DataFrame, keys: Keys, features: Sequence[str], block_rows: int, kept: Outcome
     ):
-        return _extend(batch, outcome(blocks, boost(blocks, blocks.cuts, learners), learners))
+        labels = [target.column for target in TARGETS]
+        self.rows = select(rows, *keys, *features, *labels, "row_hash", "held_out")
+        self.spark, self.keys, self.features = rows.sparkSession, list(keys), features
+        self.block_rows, self.outcome = block_rows, kept
+
+    def run(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with their scaler and their outcome."""
+        batch_count = f"approx_count_distinct(xxhash64({', '.join(self.keys)}, batch), 0.1D)"
+        broken = " ".join(f"WHEN NOT ({rule}) THEN {literal(rule)}" for rule in RULES)
+        batched, found = observe(
+            self._batched(candidates),
+            batches=batch_count,
+            any_large="bool_or(is_large)",
+            broken_rule=f"min(CASE {broken} END)",
+        )
+        work = materialize(batched, "candidates")
+        if rule := found.get["broken_rule"]:
+            raise ConfigurationError(f"A candidate does not meet: {rule}.")
+
+        large = self._large_batches(work) if found.get["any_large"] else []
+        fitted = self._fit_small(work.where("NOT is_large"), found.get["batches"] - len(large))
+        if large:
+            jobs = [partial(materialize, fitted, "small-fits")]
+            jobs += [partial(self._fit_large, batch) for batch in large]
+            small, *tables = _side_by_side(self.spark, jobs)
+            fitted = small.union(self.spark.createDataFrame(pa.concat_tables(tables), small.schema))
+        return fitted.drop("group_rows", "is_large", "batch")
+
+    def _batched(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with their set's scaler and size, and the ``batch`` that fits them."""
+        sets = fit_scalers(self.rows, self.keys, self.features, "NOT held_out")
+        is_large = f"group_rows > {self.block_rows}"
+        per_task = f"least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV group_rows)"
+        per_batch = f"IF({is_large}, {LEARNERS_PER_PASS}, greatest({per_task}, 1))"
+        learner = f"dense_rank() {over(self.keys, ', '.join(LEARNER_COLUMNS))}"
+        batch = f"({learner} - 1) DIV {per_batch}"
+        return select(join_on(candidates, sets, self.keys), "*", is_large=is_large, batch=batch)
+
+    def _large_batches(self, work: DataFrame) -> list[pa.Table]:
+        candidates, batches = work.where("is_large").toArrow(), defaultdict(list)
+        for index, row in enumerate(candidates.select([*self.keys, "batch"]).to_pylist()):
+            batches[tuple(row.values())].append(index)
+        return [candidates.take(indices) for indices in batches.values()]
+
+    def _fit_small(self, work: DataFrame, batch_count: int) -> DataFrame:
+        keys, sets = self.keys, select(work, *self.keys)
+        scalers = select(work, *keys, *SCALER.names).dropDuplicates(keys)
+        groups = cogroup(join_on(self.rows, sets, keys, "left_semi"), scalers, keys)
+        blocks = groups.applyInArrow(_as_block, schema(sets.schema, packed_schema(_SMALL_SET)))
+
+        listed = f"collect_list(struct({', '.join(work.columns)}))"
+        tasks = join_on(blocks, aggregate(work, [*keys, "batch"], candidates=listed), keys)
+        # Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = max(configured, TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        partitions = min(max(batch_count, 1), most)
+        place = F.expr(f"int(pmod(hash({', '.join(keys)}) + batch, {partitions}))")
+        return tasks.repartitionById(partitions, place).mapInArrow(
+            partial(_fit_in_task, self.outcome), schema(work.schema, self.outcome.schema)
+        )
+
+    def _fit_large(self, batch: pa.Table) -> pa.Table:
+        candidates = batch.to_pylist()
+        first, learners = candidates[0], Learners(candidates)
+        own = self.rows.where(" AND ".join(f"{key} <=> {literal(first[key])}" for key in self.keys))
+        spread = partial(SpreadBlocks, own, first["group_rows"], self.block_rows, Scaler.of(first))
+        with (
+            scratch_folder(self.spark, "boosting") as folder,
+            closing(spread(learners, folder)) as blocks,
+        ):
+            return self.outcome.added_to(batch, blocks)
+
+
+def _as_block(rows: pa.Table, scalers: pa.Table) -> pa.Table:
+    """A small set as a single row: its keys, its binned rows and the bins' thresholds."""
+    scaler, ordered = Scaler.of(scalers.to_pylist()[0]), rows.sort_by("row_hash")
+    cuts = Cuts.at_quantiles(count_features(ordered, scaler))
+    keys = scalers.drop_columns(SCALER.names)
+    block = pack({**encode(ordered, scaler, cuts), "thresholds": cuts.threshold})
+    return pa.table(keys.columns + block.columns, keys.column_names + block.column_names)
+
+
+def _fit_in_task(outcome: Outcome, tasks: Batches) -> Batches:
+    for task in tasks:
+        for arrays, listed in zip(unpack([task], _SMALL_SET), task["candidates"]):
+            batch = pa.Table.from_struct_array(listed.values)
+            block = Block.untrained(arrays, Cuts(arrays["thresholds"]), Learners(batch.to_pylist()))
+            yield from outcome.added_to(batch, block).to_batches()
 
 
 def _side_by_side(spark: SparkSession, jobs: Sequence[Callable]) -> list:
@@ -221,41 +184,3 @@ def _side_by_side(spark: SparkSession, jobs: Sequence[Callable]) -> list:
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
-
-
-def _extend(batch: pa.Table, columns: dict[str, pa.Array]) -> pa.Table:
-    return pa.table({**dict(zip(batch.column_names, batch.columns)), **columns})
-
-
-def _errors(rows: Rows, stages: Iterator[Stage], learners: Learners) -> dict[str, pa.Array]:
-    """Measure the errors whenever a stage completes a candidate."""
-    totals = {
-        stage.tree_no: rows.errors().amounts.reshape(2, -1)
-        for stage in stages
-        if stage.tree_no in learners.candidate_trees
-    }
-    pairs = zip(learners.candidate_trees, learners.of_candidate)
-    own = np.array([totals[trees][:, [0, 1 + learner]] for trees, learner in pairs])
-    return {
-        name: pa.array([error / count if count else None for count, error in part], pa.float64())
-        for name, part in zip(("fit_mae", "val_mae"), own.swapaxes(0, 1))
-    }
-
-
-def _trees(_rows: Rows, stages: Iterator[Stage], learners: Learners) -> dict[str, pa.Array]:
-    """Pick each candidate's nodes out of the stages, and renumber their children."""
-    pieces, size = [], 0
-    for tree_no, _, nodes in stages:
-        count = len(nodes["left"])
-        pieces.append({**nodes, "left": nodes["left"] + size, "tree_no": np.full(count, tree_no)})
-        size += count
-    nodes = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
-
-    models = []
-    for trees, learner in zip(learners.candidate_trees, learners.of_candidate):
-        own = (nodes["learner"] == learner) & (nodes["tree_no"] <= trees)
-        renumbered = {**nodes, "left": (np.cumsum(own) - 1)[nodes["left"]]}
-        fields = [renumbered[f.name][own].astype(_NUMPY_TYPES[f.dataType]) for f in NODE]
-        models.append(pa.StructArray.from_arrays(fields, NODE.names))
-    offsets = np.cumsum([0, *map(len, models)])
-    return {"nodes": pa.ListArray.from_arrays(offsets, pa.concat_arrays(models))}

@@ -1,7 +1,11 @@
-"""Choosing splits and leaf values from summed histograms. Nothing here ever sees a row."""
+"""Choosing splits and leaf values from summed histograms. Nothing here ever sees a row.
+
+Arrays named ``sums`` hold row counts at index 0 and gradient sums at index 1, by node. A third
+axis, if they have one, gives the running totals up to each bin.
+"""
 
 from collections.abc import Iterator
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -18,6 +22,9 @@ BINS_PER_STEP = 24_000
 class Rows(Protocol):
     """A training set: one ``Block``, or many of them spread over the cluster."""
 
+    cuts: Cuts
+    learners: Learners
+
     def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally: ...
 
     def leaf_residuals(self, stage: Stage) -> Tally: ...
@@ -27,76 +34,112 @@ class Rows(Protocol):
     def apply(self, stage: Stage) -> None: ...
 
 
-def boost(rows: Rows, cuts: Cuts, learners: Learners) -> Iterator[Stage]:
+class _Frontier(NamedTuple):
+    """The leaves that may still be split, with their running sums."""
+
+    nodes: np.ndarray
+    sums: np.ndarray
+
+
+def boost(rows: Rows) -> Iterator[Stage]:
     """Grow all learners' trees side by side, yielding each stage once ``rows`` has applied it.
 
-    Stage 0 is a single leaf: the label's mean, or its median under absolute loss. A later leaf is
-    worth ``rate * sign(G) * max(|G| - l1, 0) / (n + l2)``, where G is the sum of its n residuals,
-    or n times their median under absolute loss.
+    Stage 0 is a single leaf: the label's mean, or its median under absolute loss.
     """
-    for tree_no in range(learners.trees.max() + 1):
-        stage = _grow(rows, cuts, learners, tree_no)
-        nodes, learner = stage.nodes, stage.nodes["learner"]
-        if (learners.absolute & (learners.trees >= tree_no)).any():
-            centres = medians(rows.leaf_residuals(stage), len(learner))
-            nodes["total"] = np.where(
-                learners.absolute[learner], nodes["rows"] * centres, nodes["total"]
-            )
-        size = np.maximum(nodes["rows"], 1)
-        if tree_no == 0:
-            nodes["value"] = nodes["total"] / size
-        else:
-            shrunk = np.sign(nodes["total"]) * _excess(nodes["total"], learners.l1[learner])
-            nodes["value"] = learners.rate[learner] * shrunk / (size + learners.l2[learner])
+    for tree_no in range(rows.learners.trees.max() + 1):
+        stage, frontier = _roots(rows, tree_no)
+        sampled = rows.learners.sampled_features(tree_no, len(rows.cuts.first_bins))
+        allowed_bins = sampled.take(rows.cuts.feature, axis=1)
+        while tree_no > 0 and frontier is not None:
+            stage = _split(rows, stage, frontier, allowed_bins)
+            frontier = _next_frontier(rows, stage, frontier)
+        _set_values(rows, stage)
         rows.apply(stage)
         yield stage
 
 
-def _grow(rows: Rows, cuts: Cuts, learners: Learners, tree_no: int) -> Stage:
-    """Grow a stage level by level. Only the smaller of two siblings is summed from the rows.
+def _roots(rows: Rows, tree_no: int) -> tuple[Stage, _Frontier]:
+    """A root per learner. Those of learners that have all their trees stay empty."""
+    count, active = rows.learners.count, np.flatnonzero(rows.learners.trees >= tree_no)
+    stage = Stage(tree_no, 0, _leaves(np.arange(count), np.zeros((2, count)), 0))
+    sums = np.empty((2, len(active), len(rows.cuts.threshold)))
+    _accumulate(rows.histograms(stage, active), rows.cuts, out=sums)
+    stage.nodes["rows"][active], stage.nodes["total"][active] = sums[:, :, -1]
+    return stage, _Frontier(active, sums)
+
+
+def _split(rows: Rows, stage: Stage, frontier: _Frontier, allowed_bins: np.ndarray) -> Stage:
+    """The stage one level deeper, with two new leaves under each node that gains by a split."""
+    nodes, learners = stage.nodes, rows.learners
+    learner = nodes["learner"][frontier.nodes]
+    best = _best_bins(frontier.sums, allowed_bins, learners, learner)
+    whole, left = frontier.sums[:, :, -1], frontier.sums[:, np.arange(len(best)), best]
+    right, penalties = whole - left, (learners.l1[learner], learners.l2[learner])
+    gain = _score(*left, *penalties) + _score(*right, *penalties) - _score(*whole, *penalties)
+
+    gains = gain > LEAST_GAIN
+    parents, bins, size = frontier.nodes[gains], best[gains], len(nodes["left"])
+    nodes["feature"][parents], nodes["bin"][parents] = rows.cuts.feature[bins], bins
+    nodes["threshold"][parents], nodes["gain"][parents] = rows.cuts.threshold[bins], gain[gains]
+    nodes["left"][parents] = size + 2 * np.arange(len(parents))
+    sibling_sums = np.stack([left[:, gains], right[:, gains]], axis=2).reshape(2, -1)
+    children = _leaves(learner[gains].repeat(2), sibling_sums, size)
+    grown = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
+    return Stage(stage.tree_no, stage.depth + 1, grown)
+
+
+def _next_frontier(rows: Rows, stage: Stage, frontier: _Frontier) -> _Frontier | None:
+    """The new leaves, where a learner's depth and leaf size leave room for another split.
 
-    ``sums`` holds, for each open node, the row count and gradient sum up to every bin.
+    Only the smaller of two siblings is summed from the rows; the other is its parent's remainder.
     """
-    stage = Stage(tree_no, 0, _leaves(np.arange(learners.count), np.zeros((2, learners.count)), 0))
-    frontier = np.flatnonzero(learners.trees >= tree_no)
-    sums = np.empty((2, len(frontier), len(cuts.threshold)))
-    _accumulate(rows.histograms(stage, frontier), cuts, out=sums)
-    stage.nodes["rows"][frontier], stage.nodes["total"][frontier] = sums[:, :, -1]
-    allowed = learners.sampled_features(tree_no, len(cuts.first_bins)).take(cuts.feature, axis=1)
-
-    while tree_no:
-        learner = stage.nodes["learner"][frontier]
-        best, whole = _best_bins(sums, allowed, learners, learner), sums[:, :, -1]
-        left = sums[:, np.arange(len(frontier)), best]
-        parts = np.stack([left, whole - left, whole], axis=1)
-        gain = [1, 1, -1] @ _score(*parts, learners.l1[learner], learners.l2[learner])
-        split = np.flatnonzero(gain > LEAST_GAIN)
-        sides, learner = parts[:, :2, split], learner[split]
-        stage = _divide(stage, frontier[split], cuts, best[split], gain[split], sides)
-
-        room = sides[0].max(axis=0) >= 2 * learners.leaf_rows[learner]
-        deeper = room & (learners.depth[learner] > stage.depth)
-        if not deeper.any():
-            break
-        first, right_is_smaller = stage.nodes["left"][frontier[split]], sides[0, 1] < sides[0, 0]
-        smaller, larger = (first + right_is_smaller)[deeper], (first + ~right_is_smaller)[deeper]
-        frontier = np.concatenate([smaller, larger])
-        parents = sums.take(split[deeper], axis=1)
-        sums = np.empty((2, len(frontier), len(cuts.threshold)))
-        measured = _accumulate(rows.histograms(stage, smaller), cuts, out=sums[:, : len(smaller)])
-        np.subtract(parents, measured, out=sums[:, len(smaller) :])
-    return stage
-
-
-def _accumulate(histograms: Tally, cuts: Cuts, out: np.ndarray) -> np.ndarray:
+    nodes, learners = stage.nodes, rows.learners
+    was_split = np.flatnonzero(nodes["left"][frontier.nodes] != frontier.nodes)
+    left = nodes["left"][frontier.nodes[was_split]]
+    right_is_smaller = nodes["rows"][left + 1] < nodes["rows"][left]
+    smaller, larger = left + right_is_smaller, left + ~right_is_smaller
+
+    learner = nodes["learner"][left]
+    has_room = nodes["rows"][larger] >= 2 * learners.leaf_rows[learner]
+    has_room &= learners.depth[learner] > stage.depth
+    if not (pairs := np.count_nonzero(has_room)):
+        return None
+    sums = np.empty((2, 2 * pairs, frontier.sums.shape[2]))
+    _accumulate(rows.histograms(stage, smaller[has_room]), rows.cuts, out=sums[:, :pairs])
+    parent_sums = frontier.sums.take(was_split[has_room], axis=1)
+    np.subtract(parent_sums, sums[:, :pairs], out=sums[:, pairs:])
+    return _Frontier(np.concatenate([smaller[has_room], larger[has_room]]), sums)
+
+
+def _set_values(rows: Rows, stage: Stage) -> None:
+    """A leaf is worth ``rate * sign(G) * max(|G| - l1, 0) / (n + l2)``, and in stage 0 ``G / n``.
+
+    G is the sum of its n residuals, or n times their median under absolute loss.
+    """
+    nodes, learners = stage.nodes, rows.learners
+    learner, size = nodes["learner"], np.maximum(nodes["rows"], 1)
+    by_median = (learners.absolute & (learners.trees >= stage.tree_no))[learner]
+    if by_median.any():
+        centres = medians(rows.leaf_residuals(stage), len(learner))
+        nodes["total"][by_median] = (nodes["rows"] * centres)[by_median]
+    if stage.tree_no == 0:
+        nodes["value"] = nodes["total"] / size
+    else:
+        shrunk = np.sign(nodes["total"]) * _excess(nodes["total"], learners.l1[learner])
+        nodes["value"] = learners.rate[learner] * shrunk / (size + learners.l2[learner])
+
+
+def _accumulate(histograms: Tally, cuts: Cuts, out: np.ndarray) -> None:
     """Running sums within each feature. All features sum to the same total, which restarts them."""
     per_bin = histograms.amounts.reshape(out.shape)
     total = per_bin[:, :, : np.count_nonzero(cuts.feature == 0)].sum(axis=2, keepdims=True)
     per_bin[:, :, cuts.first_bins[1:]] -= total
-    return per_bin.cumsum(axis=2, out=out)
+    per_bin.cumsum(axis=2, out=out)
 
 
-def _best_bins(sums, allowed, learners: Learners, learner: np.ndarray) -> np.ndarray:
+def _best_bins(
+    sums: np.ndarray, allowed: np.ndarray, learners: Learners, learner: np.ndarray
+) -> np.ndarray:
     """The bin to split each node above; the last, which splits nothing off, if none is allowed.
 
     Single precision hides the order in which the sums were added, so equally good splits tie
@@ -129,19 +172,6 @@ def _excess(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
     return excess.clip(0, np.inf, out=excess)
 
 
-def _divide(stage: Stage, parents, cuts: Cuts, bins, gain, sides: np.ndarray) -> Stage:
-    """The stage one level deeper, with two new leaves under each of ``parents``."""
-    nodes, size = stage.nodes, len(stage.nodes["left"])
-    nodes["feature"][parents], nodes["bin"][parents] = cuts.feature[bins], bins
-    nodes["threshold"][parents], nodes["gain"][parents] = cuts.threshold[bins], gain
-    nodes["left"][parents] = size + 2 * np.arange(len(parents))
-    children = _leaves(
-        nodes["learner"][parents].repeat(2), sides.swapaxes(1, 2).reshape(2, -1), size
-    )
-    grown = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
-    return Stage(stage.tree_no, stage.depth + 1, grown)
-
-
 def _leaves(learner: np.ndarray, sums: np.ndarray, first: int) -> dict[str, np.ndarray]:
     count = len(learner)
     return {

@@ -1,4 +1,4 @@
-"""Judge CSV exports file by file, and extract the calls of those that can be trusted.
+"""Check CSV exports file by file, and extract the calls of those that can be trusted.
 
 The input has a row per file with its ``csv_text``. Since a quoted field may hold line breaks, one
 task has to find a file's records; all work on their fields is then spread over the cluster.
@@ -62,8 +62,8 @@ def export_pieces(files: DataFrame, keys: Keys, size: int = RECORDS_PER_PIECE) -
         WHEN size(array_except(array({required}), header)) > 0 THEN 'missing_column'
         WHEN exists(records, line -> size({_fields("line")}) > size(header)) THEN 'long_record'
         ELSE 'ok' END"""
-    judged = evaluate_once(evaluate_once(pieces, header=header), status=status)
-    return select(judged, *keys, "header", "records", "status")
+    checked = evaluate_once(evaluate_once(pieces, header=header), status=status)
+    return select(checked, *keys, "header", "records", "status")
 
 
 def rejected_exports(pieces: DataFrame, keys: Keys) -> DataFrame:

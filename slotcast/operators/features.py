@@ -178,7 +178,7 @@ def _feature(past: Past, name: str, periods: Sequence[Period]) -> str:
 
 
 def _has_history(past: Past, period: Period, only: Selection) -> str:
-    """True if no feature is null. Judged from the inputs, so a filter on it costs little."""
+    """True if no feature is null. Told from the inputs, so a filter on it costs little."""
     tests, widest = [], {}
     for column, rows, statistic in past_features(period, only).values():
         if statistic is Past.lag:

@@ -30,7 +30,7 @@ def train(x, y, *candidates, held_out=None):
     learners = Learners([{**dict.fromkeys(DEFAULTS), "target": "AHT", **c} for c in candidates])
     cuts = Cuts.at_quantiles(count_features(rows, scaler))
     block = Block.untrained(encode(rows, scaler, cuts), cuts, learners)
-    stages = list(boost(block, cuts, learners))
+    stages = list(boost(block))
     return y - block.residuals[learners.of_candidate], stages
 
 

@@ -60,13 +60,16 @@ def resolve_spaces(settings: DataFrame, periods: Sequence[Period] = PERIODS) ->
 def expand_spaces(spaces: DataFrame, *kept: str) -> DataFrame:
     """A row per combination of a space's choices, numbered with the last setting varying fastest.
 
-    A parameter that the space doesn't set is null.
+    A parameter that the space doesn't set is null. Of two settings for one, the later counts.
     """
     numbered = select(spaces, "*", candidate_no="explode(sequence(1, int(candidates)))")
     later = _combinations("slice(settings, i + 2, size(settings))")
     choice = f"s.choices[int((candidate_no - 1) DIV {later} % size(s.choices))]"
-    chosen = f"map_from_arrays(settings.param, transform(settings, (s, i) -> {choice}))"
-    typed = {name: _typed(name, f"chosen['{name}']") for name in PARAMETERS.names}
+    chosen = f"transform(settings, (s, i) -> struct(s.param, {choice} AS choice))"
+    typed = {
+        name: _typed(name, f"try_element_at(filter(chosen, c -> c.param = '{name}'), -1).choice")
+        for name in PARAMETERS.names
+    }
     combined = select(numbered, "*", chosen=chosen)
     return select(combined, "period", "target", "candidate_no", *kept, **typed)
 
@@ -117,16 +120,17 @@ def _typed(param: str, text: str) -> str:
 
 
 def _validate(settings: DataFrame, spaces: DataFrame) -> None:
-    """Stop at anything that cannot be honoured, and warn of settings that seem misaddressed."""
+    """Stop at anything that cannot be honoured, and warn of settings that have no effect."""
     unreadable = lookup("param", {p: f"{_typed(p, 'choice')} IS NULL" for p in PARAMETERS.names})
     setting = "format_string('Setting %s (%s) ', setting_id, param)"
     bad_setting = f"""{setting} || CASE
         WHEN NOT {one_of("param", PARAMETERS.names)} THEN 'is not a known parameter'
         WHEN coalesce(size(choices), 0) < 1 THEN 'has no choices'
         WHEN exists(choices, choice -> {unreadable}) THEN 'has a null or unreadable choice' END"""
-    bad_space = """format_string('The %s %s space ', period, target) || CASE
-        WHEN settings IS NULL THEN 'is missing'
-        WHEN array_distinct(settings.param) <> settings.param THEN 'sets a parameter twice' END"""
+    space = "format_string('The %s %s space ', period, target)"
+    missing_space = f"{space} || IF(settings IS NULL, 'is missing', NULL)"
+    overridden = f"""{space} || CASE WHEN array_distinct(settings.param) <> settings.param
+        THEN 'sets a parameter twice; the later setting counts' END"""
     known_target = one_of("target", (target.name for target in TARGETS))
     known_period = one_of("period", (period.name for period in PERIODS))
     stray_setting = f"""{setting} || CASE WHEN NOT ({known_target} AND {known_period})
@@ -134,7 +138,8 @@ def _validate(settings: DataFrame, spaces: DataFrame) -> None:
 
     findings = union_all(
         select(settings, harmless="false", message=bad_setting),
-        select(spaces, harmless="false", message=bad_space),
+        select(spaces, harmless="false", message=missing_space),
+        select(spaces, harmless="true", message=overridden),
         select(settings, harmless="true", message=stray_setting),
     )
     shown = findings.dropna().orderBy("harmless", "message").take(_PROBLEMS_SHOWN)

@@ -149,7 +149,13 @@ def test_the_day_forecast_feeds_on_its_own_values(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [models.fit_squared_loss, models.fit_regularized, models.boosted_stump_rules]
+    "query",
+    [
+        models.fit_squared_loss,
+        models.fit_regularized,
+        models.boosted_stump_rules,
+        streams.stream_model_scoring,
+    ],
 )
 def test_without_train_rows_there_is_no_result(spark, tmp_path, query):
     settings = [(1, "volume", None, "max_depth", ["2"]), (2, "AHT", None, "max_depth", ["2"])]

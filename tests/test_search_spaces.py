@@ -46,7 +46,6 @@ def test_presets_expand_like_a_cartesian_product(spark, data_dir):
         ([*SOUND, (3, "AHT", None, "subsample", ["NaN"])], "null or unreadable"),
         ([*SOUND, (3, "AHT", None, "n_estimators", ["2.5"])], "null or unreadable"),
         ([*SOUND, (3, "AHT", None, "objective", ["huber"])], "null or unreadable"),
-        ([*SOUND, (3, "AHT", None, "max_depth", ["4"])], "sets a parameter twice"),
     ],
 )
 def test_configuration_errors_stop_the_job(spark, settings, complaint):
@@ -61,6 +60,13 @@ def test_a_setting_that_no_space_uses_is_reported(spark, caplog):
     assert "Setting 3 (max_depth) is not for" in caplog.text
 
 
+def test_a_parameter_set_twice_takes_the_later_value_and_is_reported(spark, caplog):
+    settings = table(spark, "search_spaces", [*SOUND, (3, "AHT", None, "max_depth", ["4", "5"])])
+    candidates = search_spaces.candidates(settings, [HOUR]).where("target = 'AHT'")
+    assert rows_of(candidates, "candidate_no", "max_depth") == [(1, 4), (2, 5)]
+    assert "1h AHT space sets a parameter twice" in caplog.text
+
+
 def test_stored_parameters_replace_only_a_default_volume_space(spark):
     depths = {"max_depth": (2, 2)}
     spaces = {("volume", None): depths, ("volume", "4h"): depths, ("AHT", None): depths}

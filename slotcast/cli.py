@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.errors import SlotcastError
+from slotcast.errors import ConfigurationError, SlotcastError
 from slotcast.jobs import forecast, prepare, publish
 from slotcast.jobs.backtest import Backtest
 from slotcast.jobs.end_to_end import run_all
@@ -30,6 +30,7 @@ from slotcast.settings import (
 )
 from slotcast.sources import schemas
 from slotcast.sources.csv_tables import read_raw_csv, write_csv
+from slotcast.sources.folders import list_names
 from slotcast.sources.schemas import schema
 from slotcast.sources.tables import read_checked, write_table
 
@@ -106,11 +107,14 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the stored calls, series or feature tables as CSV."""
+    _require_unused(spark, args.output)
     publish.export_stage(_workspace(spark, args), args.table, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
+    if args.output:
+        _require_unused(spark, args.output)
     result = QUERIES[args.name](spark, args.data_dir)
     if not args.output:
         result.show(ROWS_SHOWN, truncate=False)
@@ -149,6 +153,12 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return settings_table(spark)
 
 
+def _require_unused(spark: SparkSession, folder: str) -> None:
+    """Writing a table replaces its whole folder, which a mistyped path must not cause."""
+    if list_names(spark, folder):
+        raise ConfigurationError(f"{folder} is not empty; name a new folder for the output.")
+
+
 def _show_errors(backtest: Backtest) -> None:
     order = [*backtest.workspace.model_owner.names, "line_id"]
     reports.summary(backtest.metrics()).orderBy(order).drop("line_id").show(ROWS_SHOWN)
@@ -210,10 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, workspace, periods)
     add = command("export", _export, workspace)
     add("table", choices=publish.STAGE_TABLES)
-    add("output")
+    add("output", help="a new folder")
     add = command("query", _query)
     add("name", choices=QUERIES, metavar="name", help=f"one of: {', '.join(QUERIES)}")
     add("data_dir", help="the folder of the input tables")
-    add("--output", help="where to write the result instead of showing its first rows")
+    add("--output", help="a new folder for the result, instead of showing its first rows")
     add("--format", choices=("parquet", "csv"), default="parquet")
     return parser

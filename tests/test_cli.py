@@ -87,3 +87,10 @@ def test_exports_are_ingested_and_aggregated_within_other_hours(spark, tmp_path)
 def test_a_query_is_written_where_asked(spark, data_dir, tmp_path):
     run("query", "answered_value_counts", data_dir, "--output", tmp_path, "--format", "csv")
     assert read_csv_folder(tmp_path).query("position == 1").answered.tolist() == ["Y"]
+
+
+def test_an_output_folder_that_holds_anything_is_left_alone(spark, data_dir, tmp_path, capsys):
+    (tmp_path / "notes.txt").write_text("keep me")
+    assert cli.main(["query", "peak_hours", data_dir, "--output", str(tmp_path)]) == 1
+    assert "is not empty" in capsys.readouterr().err
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -40,7 +40,7 @@ from slotcast.sources.tables import materialize
 # The most rows that a task holds at a time: about 25 MB of features.
 BLOCK_ROWS = 100_000
 # A batch aims at this many residuals, which keeps a small set's arrays in the processor's cache.
-RESIDUALS_PER_BATCH = 8192
+RESIDUALS_PER_BATCH = 12_000
 MOST_LEARNERS_PER_TASK = 16
 LEARNERS_PER_PASS = 8
 CONCURRENT_FITS = 5
@@ -96,11 +96,11 @@ class _Training:
 
     def run(self, candidates: DataFrame) -> DataFrame:
         """The candidates with their scaler and their outcome."""
-        batch_count = f"approx_count_distinct(xxhash64({', '.join(self.keys)}, batch), 0.1D)"
         broken = " ".join(f"WHEN NOT ({rule}) THEN {literal(rule)}" for rule in RULES)
         batched, found = observe(
             self._batched(candidates),
-            batches=batch_count,
+            sets=f"approx_count_distinct(xxhash64({', '.join(self.keys)}), 0.1D)",
+            last_batch="coalesce(max(IF(is_large, 0, batch)), 0)",
             any_large="bool_or(is_large)",
             broken_rule=f"min(CASE {broken} END)",
         )
@@ -109,7 +109,8 @@ class _Training:
             raise ConfigurationError(f"A candidate does not meet: {rule}.")
 
         large = self._large_batches(work) if found.get["any_large"] else []
-        fitted = self._fit_small(work.where("NOT is_large"), found.get["batches"] - len(large))
+        layout = self._task_layout(found.get["sets"], found.get["last_batch"] + 1)
+        fitted = self._fit_small(work.where("NOT is_large"), *layout)
         if large:
             jobs = [partial(materialize, fitted, "small-fits")]
             jobs += [partial(self._fit_large, batch) for batch in large]
@@ -123,7 +124,8 @@ class _Training:
         is_large = f"group_rows > {self.block_rows}"
         per_task = f"least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV group_rows)"
         per_batch = f"IF({is_large}, {LEARNERS_PER_PASS}, greatest({per_task}, 1))"
-        learner = f"dense_rank() {over(self.keys, ', '.join(LEARNER_COLUMNS))}"
+        slowest_first = ", ".join(["max_depth DESC", *LEARNER_COLUMNS])
+        learner = f"dense_rank() {over(self.keys, slowest_first)}"
         batch = f"({learner} - 1) DIV {per_batch}"
         return select(join_on(candidates, sets, self.keys), "*", is_large=is_large, batch=batch)
 
@@ -133,7 +135,19 @@ class _Training:
             batches[tuple(row.values())].append(index)
         return [candidates.take(indices) for indices in batches.values()]
 
-    def _fit_small(self, work: DataFrame, batch_count: int) -> DataFrame:
+    def _task_layout(self, sets: int, batches_per_set: int) -> tuple[int, Column]:
+        """How many tasks the small sets' batches get, and which of them each batch goes to.
+
+        Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
+        Every batch number has its own run of tasks, so that the slowest start first.
+        """
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = max(configured, TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        lanes = max(min(sets, most // batches_per_set), 1)
+        place = f"int(batch * {lanes} + pmod(hash({', '.join(self.keys)}), {lanes}))"
+        return lanes * batches_per_set, F.expr(place)
+
+    def _fit_small(self, work: DataFrame, partitions: int, place: Column) -> DataFrame:
         keys, sets = self.keys, select(work, *self.keys)
         scalers = select(work, *keys, *SCALER.names).dropDuplicates(keys)
         groups = cogroup(join_on(self.rows, sets, keys, "left_semi"), scalers, keys)
@@ -141,11 +155,6 @@ class _Training:
 
         listed = f"collect_list(struct({', '.join(work.columns)}))"
         tasks = join_on(blocks, aggregate(work, [*keys, "batch"], candidates=listed), keys)
-        # Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        most = max(configured, TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        partitions = min(max(batch_count, 1), most)
-        place = F.expr(f"int(pmod(hash({', '.join(keys)}) + batch, {partitions}))")
         return tasks.repartitionById(partitions, place).mapInArrow(
             partial(_fit_in_task, self.outcome), schema(work.schema, self.outcome.schema)
         )
@@ -172,6 +181,9 @@ def _as_block(rows: pa.Table, scalers: pa.Table) -> pa.Table:
 
 
 def _fit_in_task(outcome: Outcome, tasks: Batches) -> Batches:
+    # Once it has freed one large array, the C allocator keeps that much memory instead of returning
+    # it to the system after every tree level, which saves a tenth of a long search.
+    np.empty(24 << 20, np.uint8)
     for task in tasks:
         for arrays, listed in zip(unpack([task], _SMALL_SET), task["candidates"]):
             batch = pa.Table.from_struct_array(listed.values)

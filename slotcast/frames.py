@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from slotcast.errors import MissingColumnError
-from slotcast.functions.sql import named, over
+from slotcast.functions.sql import named, over, quoted
 from slotcast.settings import Keys
 
 
@@ -71,6 +71,17 @@ def observe(frame: DataFrame, /, **measures: str) -> tuple[DataFrame, Observatio
     return frame.observe(observation, *map(F.expr, named(measures))), observation
 
 
+def fingerprint(columns: Iterable[str]) -> str:
+    """Aggregate: a text that changes with the rows' values, but not with their order."""
+    nulls_too = (f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return f"concat_ws(':', count(*), sum(xxhash64({', '.join(nulls_too)}) DIV {1 << 32}))"
+
+
+def fingerprint_of(frame: DataFrame) -> str:
+    """The ``fingerprint`` of all columns, at the cost of one scan."""
+    return aggregate(frame, (), found=fingerprint(frame.columns)).first().found
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
     """Fail, naming ``table`` and every absent column, unless ``frame`` has all ``names``."""
     present = {column.lower() for column in frame.columns}

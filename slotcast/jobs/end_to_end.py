@@ -16,7 +16,8 @@ def run_all(
     """Clean, aggregate, featurize and backtest in the backtest's workspace; return the metrics.
 
     Each stage reads what the one before it stored. With ``resume``, the stages that an earlier
-    run finished are skipped; turn it off when the log or the search spaces have changed.
+    run finished are skipped, unless the log or the search spaces have changed since. Finding that
+    out takes one scan of the log. If no known period is named, nothing is done.
     """
     workspace = backtest.workspace
     stages = {
@@ -24,11 +25,13 @@ def run_all(
         "aggregate": lambda: prepare.aggregate_calls(workspace.calls(), workspace),
         "featurize": lambda: prepare.featurize(workspace),
     }
-    for name, run in stages.items():
-        if resume and name in workspace.finished_stages():
-            log.info("Skipping %s, which is finished.", name)
-        else:
-            run()
-    if not backtest.is_finished():
+    if backtest.periods:
+        resume = resume and prepare.is_cleaned(raw, workspace)
+        for name, run in stages.items():
+            if resume and name in workspace.finished_stages():
+                log.info("Skipping %s, which is finished.", name)
+            else:
+                run()
+    if not backtest.is_finished(settings):
         backtest.run(settings)
     return backtest.metrics()

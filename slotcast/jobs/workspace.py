@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotcast.errors import MissingColumnError, MissingInputError
+from slotcast.models.params import Tuning
 from slotcast.operators.features import feature_names, feature_schema
 from slotcast.settings import (
     BUSINESS_HOURS,
@@ -44,6 +45,7 @@ class Workspace:
     hours: OpeningHours = BUSINESS_HOURS
     dates: SplitDates = DEFAULT_SPLIT
     per_series: bool = False
+    tuning: Tuning = Tuning()
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, **settings) -> "Workspace":
@@ -98,19 +100,27 @@ class Workspace:
             if entry["settings"] == self._settings_of(name)
         }
 
+    def source_of(self, stage: str) -> str | None:
+        """The fingerprint of what a finished stage read from outside the workspace."""
+        return self._progress().get(stage, {}).get("source")
+
     @contextmanager
-    def stage(self, name: str) -> Iterator[dict]:
+    def stage(self, name: str, adopted: bool = False) -> Iterator[dict]:
         """Run a stage, filling in the report that this yields.
 
-        Starting it outdates the stages after it. It counts as finished only if the block succeeds.
+        Starting it outdates the stages after it, and if its rows are ``adopted`` from elsewhere,
+        those before it too. It counts as finished only if the block succeeds. A ``source`` in the
+        report is kept apart from it, for ``source_of``.
         """
         progress = self._progress()
-        earlier = {key: progress[key] for key in STAGES[: STAGES.index(name)] if key in progress}
+        valid = () if adopted else STAGES[: STAGES.index(name)]
+        earlier = {key: progress[key] for key in valid if key in progress}
         if earlier != progress:
             write_json(self.spark, self.path(_PROGRESS), earlier)
         report = {}
         yield report
-        entry = {"settings": self._settings_of(name), "report": report}
+        source = report.pop("source", None)
+        entry = {"settings": self._settings_of(name), "source": source, "report": report}
         write_json(self.spark, self.path(_PROGRESS), {**earlier, name: entry})
         log.info("Finished %s in %s: %s", name, self.root, report)
 
@@ -122,7 +132,7 @@ class Workspace:
         first_used = {
             "aggregate": [self.keys, self.hours, [period.name for period in self.periods]],
             "featurize": self.periods,
-            "backtest": [self.dates, self.per_series],
+            "backtest": [self.dates, self.per_series, self.tuning],
         }
         so_far = STAGES[: STAGES.index(stage) + 1]
         return [repr(setting) for name in so_far for setting in first_used.get(name, ())]

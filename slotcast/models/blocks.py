@@ -1,193 +1,96 @@
-"""What a task does with a block of training rows: bin them and sum them up per tree node."""
+"""Training rows in bins. Spark finds every set's cuts and packs its rows into binned blocks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from slotcast.models.params import SEED, Learners
-from slotcast.models.tallies import Tally, count_values, counted_values
-from slotcast.settings import TARGETS
+from slotcast.frames import aggregate, cogroup, select
+from slotcast.functions.sql import ROWS_SO_FAR, over
+from slotcast.settings import TARGETS, Keys
 
-FEATURE_BITS = 12
-MEDIAN_BITS = 8
-# A feature gets a bin for so many fitted rows, within these bounds.
-ROWS_PER_BIN, FEWEST_BINS, MOST_BINS = 16, 32, 256
-# Histograms are filled from this many rows at a time, which keeps the temporary arrays small.
-ROWS_PER_STEP = 8192
+_BLOCK_COLUMNS = (
+    "set_no long, block int, first_bins array<long>, "
+    "bins binary, labels binary, row_hash binary, held_out binary"
+)
 
-BLOCK_ARRAYS = {"bins": np.uint16, "values": float, "row_hash": np.uint64, "held_out": bool}
 
+class Block(NamedTuple):
+    """Some rows of one set: ``bins`` by feature and row, and ``labels`` by target's name."""
 
-class Scaler(NamedTuple):
-    """The feature order of a model, and the statistics that standardize each feature."""
-
-    features: list[str]
-    means: list[float]
-    scales: list[float]
+    first_bins: np.ndarray
+    bins: np.ndarray
+    labels: dict[str, np.ndarray]
+    row_hash: np.ndarray
+    held_out: np.ndarray
 
     @classmethod
-    def of(cls, row: Mapping) -> "Scaler":
-        """The scaler in a row of ``scaling.fit_scalers`` or of a model table."""
-        return cls(*(row[name] for name in cls._fields))
-
-    def transform(self, rows) -> np.ndarray:
-        """A feature-by-row matrix. Single precision hides the noise of Spark's summing order."""
-        columns = zip(self.features, self.means, self.scales)
-        scaled = [(np.asarray(rows[name], float) - mean) / scale for name, mean, scale in columns]
-        return np.array(scaled, dtype=np.float32)
-
-
-def count_features(rows: pa.Table, scaler: Scaler) -> Tally:
-    """Count the standardized values of every feature in the rows that are fitted."""
-    fitted = ~np.asarray(rows["held_out"])
-    each = (count_values(n, v[fitted], FEATURE_BITS) for n, v in enumerate(scaler.transform(rows)))
-    return Tally(*map(np.concatenate, zip(*each)))
-
-
-class Cuts:
-    """The bins of all features in one list, each with its ``feature`` and upper ``threshold``.
-
-    Trees may split above any bin. Every feature's last bin is unbounded.
+    def of(cls, row: pa.StructScalar) -> "Block":
+        """The block in a row of ``binned_blocks``."""
+        row_hash = np.frombuffer(row["row_hash"].as_buffer(), np.uint64)
+        labels = np.frombuffer(row["labels"].as_buffer()).reshape(-1, len(row_hash))
+        return cls(
+            row["first_bins"].values.to_numpy(),
+            np.frombuffer(row["bins"].as_buffer(), np.uint16).reshape(-1, len(row_hash)),
+            {target.name: values for target, values in zip(TARGETS, labels)},
+            row_hash,
+            np.frombuffer(row["held_out"].as_buffer(), bool),
+        )
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows of a task's batches, without copying their values."""
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def fit_cuts(
+    rows: DataFrame, keys: Keys, features: Sequence[str], max_bins: int, value_bits: int
+) -> DataFrame:
+    """Per set, ``cuts``: for each feature that it has, the thresholds between equally full bins.
+
+    A feature with at most ``max_bins`` values gets a bin for each. Values are counted exactly
+    after rounding them to ``value_bits`` significant bits, which bounds their number. Unlike a
+    sampling sketch, that doesn't depend on the order of the rows, and so neither does a model.
     """
-
-    def __init__(self, threshold: np.ndarray):
-        ends = np.flatnonzero(np.isposinf(threshold)) + 1
-        self.threshold = threshold
-        self.first_bins = np.append(0, ends[:-1])
-        self.feature = np.repeat(np.arange(len(ends)), ends - self.first_bins)
-
-    @classmethod
-    def at_quantiles(cls, counts: Tally) -> "Cuts":
-        """Bins that are about equally full, from the counts of ``count_features``."""
-        features, values = counted_values(counts)
-        own = (features == feature for feature in range(features.max() + 1))
-        return cls(np.concatenate([_quantile_cuts(values[at], counts.amounts[at]) for at in own]))
-
-    def bins_of(self, values: np.ndarray) -> np.ndarray:
-        """The row-by-feature bin numbers of a feature-by-row matrix."""
-        own = map(np.searchsorted, np.split(self.threshold, self.first_bins[1:]), values)
-        numbered = [(first + bins).astype(np.uint16) for first, bins in zip(self.first_bins, own)]
-        return np.column_stack(numbered)
-
-
-class Stage(NamedTuple):
-    """The ``tree_no``-th tree of every learner, grown to ``depth``.
-
-    Node i is learner i's root. A row goes to a node's ``left`` child, or to the one after it if
-    its feature lies above ``bin``. A leaf is its own child, and nothing lies above its bin.
+    values = select(rows, *keys, f"posexplode(array({', '.join(features)})) AS (index, value)")
+    step = f"pow(2, floor(log2(abs(value))) + 1 - {value_bits})"
+    rounded = f"coalesce(rint(try_divide(value, {step})) * {step}, 0) AS value"
+    feature = [*keys, "index"]
+    counts = aggregate(values.where("value IS NOT NULL"), [*feature, rounded], rows="count(*)")
+
+    up_to, total = f"sum(rows) {over(feature, 'value', ROWS_SO_FAR)}", f"sum(rows) {over(feature)}"
+    fills_a_bin = f"{up_to} * {max_bins} DIV {total} > ({up_to} - rows) * {max_bins} DIV {total}"
+    ends_a_bin = f"count(*) {over(feature)} <= {max_bins} OR {fills_a_bin}"
+    halfway = f"(value + lead(value) {over(feature, 'value')}) / 2"
+    marked = select(counts, *feature, cut=f"IF({ends_a_bin}, {halfway}, NULL)")
+    listed = aggregate(marked, feature, cuts="sort_array(collect_list(cut))")
+    return aggregate(listed, keys, cuts="sort_array(collect_list(struct(index, cuts))).cuts")
+
+
+def binned_blocks(rows: DataFrame, sets: DataFrame, keys: Keys) -> DataFrame:
+    """A row per set and ``block``, holding the block's rows as arrays.
+
+    ``rows`` are labelled with their ``block``, and ``sets`` has a row for each block, with its
+    ``set_no``, ``features`` and ``cuts``.
     """
-
-    tree_no: int
-    depth: int
-    nodes: dict[str, np.ndarray]
-
-
-def encode(rows: pa.Table, scaler: Scaler, cuts: Cuts) -> dict[str, np.ndarray]:
-    """Feature rows as the arrays of ``BLOCK_ARRAYS``. The ``values`` are each target's labels."""
-    return {
-        "bins": cuts.bins_of(scaler.transform(rows)),
-        "values": np.array([np.asarray(rows[target.column], float) for target in TARGETS]),
-        "row_hash": np.asarray(rows["row_hash"]).view(np.uint64),
+    described = select(sets, *keys, "block", "set_no", "features", "cuts")
+    return cogroup(rows, described, [*keys, "block"]).applyInArrow(_bin_block, _BLOCK_COLUMNS)
+
+
+def _bin_block(rows: pa.Table, sets: pa.Table) -> pa.Table:
+    if not len(rows) or not len(sets):
+        return pa.table({})
+    (own,), rows = sets.to_pylist(), rows.sort_by("row_hash")
+    first_bins = np.cumsum([0, *(len(cuts) + 1 for cuts in own["cuts"])])
+    columns = zip(first_bins, own["cuts"], own["features"])
+    bins = [first + np.searchsorted(cuts, rows[name]) for first, cuts, name in columns]
+    arrays = {
+        "bins": np.array(bins, np.uint16),
+        "labels": np.array([np.asarray(rows[target.column], float) for target in TARGETS]),
+        "row_hash": np.asarray(rows["row_hash"]),
         "held_out": np.asarray(rows["held_out"]),
     }
-
-
-class Block:
-    """Binned rows, with every learner's residual for each."""
-
-    def __init__(self, arrays: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners):
-        self.row_hash, self.held_out = arrays["row_hash"], arrays["held_out"]
-        self.bins = arrays["bins"].reshape(len(self.row_hash), -1)
-        self.residuals = arrays["values"].reshape(-1, len(self.row_hash))
-        self.cuts, self.learners, self._tree_no = cuts, learners, None
-
-    @classmethod
-    def untrained(
-        cls, encoded: Mapping[str, np.ndarray], cuts: Cuts, learners: Learners
-    ) -> "Block":
-        """Start from ``encode``: nothing is predicted yet, so the residuals are the labels."""
-        labels = encoded["values"].reshape(len(TARGETS), -1)
-        return cls({**encoded, "values": labels[learners.target]}, cuts, learners)
-
-    def arrays(self) -> dict[str, np.ndarray]:
-        """The arrays that would make this block again. The ``values`` are the residuals."""
-        return dict(zip(BLOCK_ARRAYS, (self.bins, self.residuals, self.row_hash, self.held_out)))
-
-    def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
-        """The row count and the gradient sum of every bin in each of ``nodes``."""
-        features, width = self.bins.shape[1], len(self.cuts.threshold)
-        offset_of_node = np.full(len(stage.nodes["left"]), -1)
-        offset_of_node[nodes] = np.arange(len(nodes)) * width
-        offsets = _pick(offset_of_node, self._locate(stage))
-        chosen = np.flatnonzero((offsets >= 0) & self._sampled)
-
-        sums = np.zeros((2, len(nodes) * width))
-        for start in range(0, len(chosen), ROWS_PER_STEP):
-            part = chosen[start : start + ROWS_PER_STEP]
-            cells = offsets.take(part).repeat(features)
-            cells += self.bins.take(part, axis=0, mode="wrap").ravel()
-            gradients = self._gradients.take(part).repeat(features)
-            sums[0] += np.bincount(cells, None, sums.shape[1])
-            sums[1] += np.bincount(cells, gradients, sums.shape[1])
-        return Tally(sums.ravel())
-
-    def leaf_residuals(self, stage: Stage) -> Tally:
-        """Count the residuals in each leaf of the learners with absolute loss."""
-        place = self._locate(stage)
-        chosen = self._sampled & self.learners.absolute[:, None]
-        return count_values(place[chosen], self.residuals[chosen], MEDIAN_BITS)
-
-    def errors(self) -> Tally:
-        """For the fitted rows and then the held-out: their count and each learner's total error."""
-        parts = (~self.held_out, self.held_out)
-        totals = [[part.sum(), *np.abs(self.residuals[:, part]).sum(axis=1)] for part in parts]
-        return Tally(np.ravel(totals))
-
-    def apply(self, stage: Stage) -> None:
-        """Take a finished stage's predictions off the residuals."""
-        self.residuals = self.residuals - stage.nodes["value"].take(self._locate(stage))
-
-    def _locate(self, stage: Stage) -> np.ndarray:
-        """Each row's node in each learner's tree, continuing from where it last was."""
-        if self._tree_no != stage.tree_no:
-            self._start_tree(stage.tree_no)
-        row_starts = np.arange(0, self.bins.size, self.bins.shape[1])
-        feature, split_bin, left = (stage.nodes[name] for name in ("feature", "bin", "left"))
-        for _ in range(stage.depth - self._depth):
-            own_bin = _pick(self.bins, row_starts + _pick(feature, self._place))
-            self._place = _pick(left, self._place) + (own_bin > _pick(split_bin, self._place))
-        self._depth = stage.depth
-        return self._place
-
-    def _start_tree(self, tree_no: int) -> None:
-        learners = self.learners
-        self._tree_no, self._depth = tree_no, 0
-        self._place = np.broadcast_to(np.arange(learners.count)[:, None], self.residuals.shape)
-        self._gradients = self.residuals.copy()
-        self._gradients[learners.absolute] = np.sign(self.residuals[learners.absolute])
-        self._sampled = ~self.held_out
-        if tree_no and (learners.row_share < 1).any():
-            self._sampled = self._sampled & (self._draws(tree_no) <= learners.row_share[:, None])
-
-    def _draws(self, tree_no: int) -> np.ndarray:
-        """A uniform number per row that depends on the row and the tree, but not on the block."""
-        odd = np.random.default_rng([SEED, tree_no]).integers(1 << 64, dtype=np.uint64) | 1
-        return (self.row_hash * odd) / 2.0**64
-
-
-def _pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
-    """Index with valid indices. Clipping them is twice as fast as checking them."""
-    return values.take(indices, mode="clip")
-
-
-def _quantile_cuts(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Thresholds halfway between neighbouring values that part them into equally full bins."""
-    rows = counts.sum()
-    bins = int(np.clip(rows // ROWS_PER_BIN, FEWEST_BINS, MOST_BINS))
-    last = np.arange(len(values))
-    if len(values) > bins:
-        last = np.unique(np.searchsorted(np.cumsum(counts), rows * np.arange(1, bins) / bins))
-    last = last[last < len(values) - 1]
-    return np.append((values[last] + values[last + 1]) / 2, np.inf).astype(np.float32)
+    identity = {"set_no": sets["set_no"], "block": sets["block"], "first_bins": [first_bins]}
+    return pa.table(identity | {name: [array.tobytes()] for name, array in arrays.items()})

@@ -1,13 +1,17 @@
-"""The nine parameters of a candidate: their defaults and the values that make sense."""
+"""The nine parameters of a candidate, and the settings that all candidates share."""
 
-from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
+from slotcast.errors import ConfigurationError
 from slotcast.functions.sql import one_of
 from slotcast.settings import OBJECTIVES, TARGETS
 
 SEED = 42
+# The most rows that a task holds at a time: about 25 MB of features.
+BLOCK_ROWS = 100_000
 
 # What a parameter means when a candidate leaves it null.
 DEFAULTS = {
@@ -38,40 +42,83 @@ RULES = (
 # Candidates that agree in all of these share their first trees, so they are boosted only once.
 LEARNER_COLUMNS = ("target", *(name for name in DEFAULTS if name != "n_estimators"))
 
+# What boosting gives for a learner's first ``trees``: either their errors or their nodes.
+_NODE = dict.fromkeys(("tree_no", "feature", "bin", "left"), pa.int32()) | {"rows": pa.int64()}
+_NODE |= dict.fromkeys(("total", "gain", "value"), pa.float64())
+FIT = pa.schema(
+    {
+        "set_no": pa.int64(),
+        "learner_no": pa.int32(),
+        "trees": pa.int32(),
+        "fit_mae": pa.float64(),
+        "val_mae": pa.float64(),
+        "nodes": pa.list_(pa.struct(_NODE)),
+    }
+)
+
 
-class Learners:
-    """The distinct boosting runs behind some candidates, as one array per parameter.
+@dataclass(frozen=True)
+class Tuning:
+    """Settings that apply alike to every training set, whatever its size.
 
-    ``of_candidate`` gives each candidate's learner and ``candidate_trees`` how much of it to use.
+    Each feature is cut into at most ``max_bins`` bins, between values that differ within their
+    first ``value_bits`` significant bits. Under absolute loss, residuals are rounded to
+    ``median_decimals`` before their exact median is taken. ``block_rows`` changes no result.
     """
 
-    def __init__(self, candidates: Sequence[Mapping]):
-        settled = [
-            {**row, **{name: value for name, value in DEFAULTS.items() if row[name] is None}}
-            for row in candidates
-        ]
-        identities = [tuple(row[name] for name in LEARNER_COLUMNS) for row in settled]
-        distinct = list(dict.fromkeys(identities))
-        values = dict(zip(LEARNER_COLUMNS, map(np.array, zip(*distinct))))
-
-        self.count = len(distinct)
-        self.of_candidate = [distinct.index(identity) for identity in identities]
-        self.candidate_trees = [row["n_estimators"] for row in settled]
-        self.trees = np.zeros(self.count, dtype=int)
-        np.maximum.at(self.trees, self.of_candidate, self.candidate_trees)
-
-        target_names = [target.name for target in TARGETS]
-        self.target = [target_names.index(name) for name in values["target"]]
-        self.depth = values["max_depth"]
-        self.rate = values["learning_rate"]
-        self.row_share = values["subsample"]
-        self.feature_share = values["colsample_bytree"]
-        self.leaf_rows = np.maximum(values["min_child_weight"], 1.0)
-        self.l2 = values["reg_lambda"]
-        self.l1 = values["reg_alpha"]
-        self.absolute = values["objective"] == "absolute"
+    max_bins: int = 256
+    value_bits: int = 12
+    median_decimals: int = 2
+    block_rows: int = BLOCK_ROWS
+
+    def __post_init__(self):
+        if not 2 <= self.max_bins <= 1024:
+            raise ConfigurationError("max_bins must be from 2 to 1,024.")
+
+
+@dataclass(frozen=True)
+class Learner:
+    """One boosting run on one set. ``sizes`` are its candidates' numbers of trees."""
+
+    set_no: int
+    learner_no: int
+    sizes: list[int]
+    target: str
+    max_depth: int
+    learning_rate: float
+    subsample: float
+    colsample_bytree: float
+    min_child_weight: int
+    reg_lambda: float
+    reg_alpha: float
+    objective: str
+
+    @property
+    def absolute(self) -> bool:
+        """Whether leaves are set by medians."""
+        return self.objective == "absolute"
+
+    @property
+    def leaf_rows(self) -> int:
+        """The fewest rows in a leaf."""
+        return max(self.min_child_weight, 1)
+
+    def gradients(self, residuals: np.ndarray) -> np.ndarray:
+        """What splits are chosen on."""
+        return np.sign(residuals) if self.absolute else residuals
 
     def sampled_features(self, tree_no: int, features: int) -> np.ndarray:
-        """Which features each learner may split on in one tree, whatever the other learners are."""
+        """The features that one tree may split on."""
         ranks = np.random.default_rng([SEED, tree_no]).permutation(features)
-        return ranks < np.maximum((self.feature_share * features).astype(int), 1)[:, None]
+        return np.flatnonzero(ranks < max(int(self.colsample_bytree * features), 1))
+
+    def sampled_rows(self, tree_no: int, row_hash: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+        """The rows that one tree learns from. A row's draw doesn't depend on its block."""
+        if not tree_no or self.subsample == 1:
+            return np.flatnonzero(~held_out)
+        odd = np.random.default_rng([SEED, tree_no]).integers(1 << 64, dtype=np.uint64) | 1
+        return np.flatnonzero(~held_out & (row_hash * odd / 2.0**64 <= self.subsample))
+
+    def fit_row(self, trees: int, outcome: dict) -> dict:
+        """A row of ``FIT``."""
+        return {"set_no": self.set_no, "learner_no": self.learner_no, "trees": trees, **outcome}

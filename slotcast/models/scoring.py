@@ -1,26 +1,25 @@
 """Forecast with a table of models. Forecasts are neither rounded nor clipped."""
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from slotcast.frames import aggregate, cogroup, join_on, select
-from slotcast.models.blocks import Scaler
-from slotcast.models.outcomes import TREES
-from slotcast.models.training import BLOCK_ROWS, SCALER
+from slotcast.models.params import BLOCK_ROWS
+from slotcast.models.training import NODE, SCALER
 from slotcast.settings import TARGETS, Keys
 from slotcast.sources.schemas import DOUBLE, NO_KEY, PARAMETERS, STRING, schema
 from slotcast.sources.tables import read_table
 
 # Models with up to this many nodes in all, about 50 MB, are sent to every executor.
-BROADCAST_NODES = 2_000_000
+BROADCAST_NODES = 1_000_000
 
 _FORECAST_COLUMNS = {target.name: f"{target.column}_pred_gbt" for target in TARGETS}
 _FORECASTS = schema(**dict.fromkeys(_FORECAST_COLUMNS.values(), DOUBLE))
@@ -28,7 +27,8 @@ _FORECASTS = schema(**dict.fromkeys(_FORECAST_COLUMNS.values(), DOUBLE))
 
 def load_models(spark: SparkSession, path: str, owner: StructType = NO_KEY) -> DataFrame:
     """Read saved models. Each row is a whole one: parameters, feature order, scaler and trees."""
-    stored = schema(owner, schema(period=STRING, target=STRING), PARAMETERS, SCALER, TREES.schema)
+    model = schema(period=STRING, target=STRING)
+    stored = schema(owner, model, PARAMETERS, SCALER, nodes=ArrayType(NODE))
     return read_table(spark, path, stored, "Train and save the models first.")
 
 
@@ -36,7 +36,9 @@ class Model(NamedTuple):
     """One row of a model table, as arrays."""
 
     target: str
-    scaler: Scaler
+    features: list[str]
+    means: list[float]
+    scales: list[float]
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
@@ -48,14 +50,15 @@ class Model(NamedTuple):
         """The models of a table, in its order."""
         found = []
         for row, nodes in zip(models.drop_columns("nodes").to_pylist(), models["nodes"]):
-            arrays = {name: nodes.values.field(name).to_numpy() for name in cls._fields[3:]}
+            arrays = {name: nodes.values.field(name).to_numpy() for name in cls._fields[-4:]}
             roots = np.unique(nodes.values.field("tree_no"), return_index=True)[1]
-            found.append(cls(row["target"], Scaler.of(row), roots, **arrays))
+            found.append(cls(*(row[name] for name in ("target", *SCALER.names)), roots, **arrays))
         return found
 
     def predict(self, rows) -> np.ndarray:
         """The sum of the leaves that each row falls in; NaN for a row that lacks a feature."""
-        values = self.scaler.transform(rows)
+        scaler = zip(self.features, self.means, self.scales)
+        values = np.array([(np.asarray(rows[x], float) - mean) / scale for x, mean, scale in scaler])
         columns = np.arange(values.shape[1])
         total = np.where(np.isnan(values).any(axis=0), np.nan, 0.0)
         for root in self.roots:
@@ -96,12 +99,16 @@ class Forecaster:
         shared = self._shared
 
         @F.pandas_udf(_FORECASTS)
-        def forecast(name: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
-            parts = []
-            for key, part in features.groupby(name):
-                models = Model.all_in(shared.value.filter(pc.equal(shared.value["name"], key)))
-                parts.append(pd.DataFrame(_forecasts(models, part), index=part.index))
-            return pd.concat(parts).sort_index()
+        def forecast(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+            models = defaultdict(list)
+            for name, model in zip(shared.value["name"].to_pylist(), Model.all_in(shared.value)):
+                models[name].append(model)
+            for names, features in batches:
+                parts = (
+                    pd.DataFrame(_forecasts(models[name], part), index=part.index)
+                    for name, part in features.groupby(names)
+                )
+                yield pd.concat(parts).sort_index()
 
         # As a generator's output, the forecasts are not computed again for a filter on them.
         both = forecast(F.expr(self._name), F.expr(f"struct({', '.join(self._features)})"))

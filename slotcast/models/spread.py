@@ -1,154 +1,244 @@
-"""A training set of any size, as binned blocks spread over the cluster.
+"""Boosting on sets of any size, whose binned blocks are spread over the cluster.
 
-Each tree level is one pass: tasks sum their blocks, and Spark adds up the sums in a tree of
-shuffles. What comes back depends on the number of nodes and cuts, not on the number of rows.
+A pass over the blocks grows one tree level for all learners of all sets at once: tasks sum their
+blocks' histograms, and Spark adds those up. Leaf medians and errors are DataFrame aggregates of the
+residuals. What comes back depends on the number of nodes and bins, not on the number of rows.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import methodcaller
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, Stage, count_features, encode
-from slotcast.models.packing import Batches, pack, packed_schema, unpack
-from slotcast.models.params import Learners
-from slotcast.models.tallies import Tally
+from slotcast.frames import aggregate
+from slotcast.models.blocks import Block, each_row
+from slotcast.models.params import Learner
+from slotcast.models.trees import Tree, node_rows
 from slotcast.sources.tables import write_table
 
-# The most partial sums that one task, or the application itself, adds up.
+# The most partial histograms of a node that the application adds up itself.
 FAN_IN = 16
-# Bounds a partial sum to about 10 MB, however deep the trees are.
+# Bounds a task's histograms to about 10 MB, however deep the trees are.
 NODES_PER_PASS = 128
-# A set is dealt out over all cores, as long as that gives each task a share within these bounds.
-FEWEST_BLOCKS_PER_TASK, MOST_BLOCKS_PER_TASK = 0.5, 10
 # Tasks replay the newest trees over the stored residuals, which are renewed at this interval.
-TREES_PER_SAVE = 4
+TREES_PER_SAVE = 6
 
-_TALLY_ARRAYS = {"amounts": float, "cells": np.int64}
-_TALLY_SCHEMA = packed_schema(_TALLY_ARRAYS)
-_BLOCK_SCHEMA = packed_schema(BLOCK_ARRAYS)
+_HISTOGRAMS = "learner long, node long, sums binary"
+_SAVED = "block int, residuals map<long, binary>"
+_RESIDUALS = "learner long, leaf long, held_out boolean, residual double"
 
+# Learners are known by their place in the list of those that share the passes.
+Trees = Mapping[int, Tree]
+Sums = dict[tuple[int, int], np.ndarray]
 
-class SpreadBlocks:
-    """The ``trees.Rows`` of a large set. Call ``close`` when done.
 
-    The blocks are a cached table in ``folder``, so a lost executor costs one read of its share.
+class SpreadBoosting:
+    """Boosts ``learners`` together on ``blocks``, a cached table that is dealt out by ``block``.
+
+    The bins are only ever read. Residuals are saved beside them in ``folder``, so a lost executor
+    costs one read of its share.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
-        row_count: int,
-        block_rows: int,
-        scaler: Scaler,
-        learners: Learners,
+        blocks: DataFrame,
+        tasks: int,
+        learners: Sequence[Learner],
+        median_decimals: int,
         folder: str,
     ):
-        blocks, cores = row_count / block_rows, rows.sparkSession.sparkContext.defaultParallelism
-        bounds = blocks / MOST_BLOCKS_PER_TASK, blocks / FEWEST_BLOCKS_PER_TASK
-        self._tasks = math.ceil(np.clip(cores, *bounds))
-        self._folder, self._saves, self._stored, self._unsaved = folder, 0, None, []
-
-        def count(batches: Batches) -> Iterator[Tally]:
-            return (count_features(table, scaler) for table in _tables(batches, block_rows))
-
-        def to_blocks(batches: Batches) -> Batches:
-            for table in _tables(batches, block_rows):
-                yield pack(Block.untrained(encode(table, scaler, cuts), cuts, learners).arrays())
-
-        cuts = Cuts.at_quantiles(_add_up(rows.coalesce(self._tasks), self._tasks, count))
-        self.cuts, self.learners = cuts, learners
-        self._save(rows.repartition(self._tasks, "row_hash").mapInArrow(to_blocks, _BLOCK_SCHEMA))
-
-    def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally:
-        """See ``Block.histograms``."""
-        parts = [
-            self._total(methodcaller("histograms", stage, part)).amounts.reshape(2, -1)
-            for part in np.array_split(nodes, math.ceil(len(nodes) / NODES_PER_PASS))
-        ]
-        return Tally(np.concatenate(parts, axis=1).ravel())
-
-    def leaf_residuals(self, stage: Stage) -> Tally:
-        """See ``Block.leaf_residuals``."""
-        return self._total(methodcaller("leaf_residuals", stage))
-
-    def errors(self) -> Tally:
-        """See ``Block.errors``."""
-        return self._total(methodcaller("errors"))
-
-    def apply(self, stage: Stage) -> None:
-        """See ``Block.apply``."""
-        self._unsaved = [*self._unsaved, stage]
-        if 0 < stage.tree_no < self.learners.trees.max() and stage.tree_no % TREES_PER_SAVE == 0:
-            load = self._loader()
-
-            def renew(batches: Batches) -> Batches:
-                return (pack(block.arrays()) for block in load(batches))
-
-            self._save(self._stored.mapInArrow(renew, _BLOCK_SCHEMA))
-
-    def close(self) -> None:
-        """Release the cached blocks."""
-        if self._stored is not None:
-            self._stored.unpersist()
-
-    def _save(self, blocks: DataFrame) -> None:
-        """Alternate between two folders, so that the one being read is never overwritten."""
-        stored = write_table(blocks, f"{self._folder}/blocks-{self._saves % 2}")
-        self.close()
-        self._stored, self._unsaved = stored.persist(), []
-        self._saves += 1
-
-    def _loader(self) -> Callable[[Batches], Iterator[Block]]:
-        cuts, learners, unsaved = self.cuts, self.learners, self._unsaved
-
-        def load(batches: Batches) -> Iterator[Block]:
-            for arrays in unpack(batches, BLOCK_ARRAYS):
-                block = Block(arrays, cuts, learners)
-                for stage in unsaved:
-                    block.apply(stage)
-                yield block
-
-        return load
-
-    def _total(self, measure: Callable[[Block], Tally]) -> Tally:
-        load = self._loader()
-        return _add_up(self._stored, self._tasks, lambda batches: map(measure, load(batches)))
-
-
-def _add_up(frame: DataFrame, tasks: int, measure: Callable[[Batches], Iterator[Tally]]) -> Tally:
-    """The sum of the tallies that ``measure`` yields in at most ``tasks`` non-empty partitions."""
-    partial = frame.mapInArrow(lambda batches: _pack_sum(measure(batches)), _TALLY_SCHEMA)
-    while tasks > FAN_IN:
-        tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(_merge_sums, _TALLY_SCHEMA)
-    return reduce(Tally.plus, _tallies(partial.toArrow().to_batches()))
-
-
-def _tables(batches: Batches, rows: int) -> Iterator[pa.Table]:
-    """Gather Arrow batches into tables of about ``rows`` rows."""
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= rows:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
-
-
-def _pack_sum(tallies: Iterator[Tally]) -> Batches:
-    if (first := next(tallies, None)) is not None:
-        yield pack(reduce(Tally.plus, tallies, first)._asdict())
-
-
-def _merge_sums(batches: Batches) -> Batches:
-    return _pack_sum(_tallies(batches))
-
+        self._blocks = self._state = blocks
+        self._tasks, self._folder, self._median_decimals = tasks, folder, median_decimals
+        self._learners, self._saved_trees = learners, 0
+        self._trees: list[list[Tree]] = [[] for _ in learners]
+
+    def run(self, first_bins: Mapping[int, np.ndarray], keep_nodes: bool) -> list[dict]:
+        """A row of ``FIT`` for each number of trees that each learner is asked for."""
+        fits, last = [], max(max(learner.sizes) for learner in self._learners)
+        try:
+            for number in range(last + 1):
+                trees = {
+                    place: Tree(learner, number, first_bins[learner.set_no])
+                    for place, learner in enumerate(self._learners)
+                    if number <= max(learner.sizes)
+                }
+                self._grow(trees)
+                fits += self._outcomes(trees, keep_nodes)
+                for place, tree in trees.items():
+                    self._trees[place].append(tree)
+                if 0 < number < last and number % TREES_PER_SAVE == 0:
+                    self._save(number)
+        finally:
+            self._replace_state(self._blocks)
+        return fits
+
+    def _grow(self, trees: Trees) -> None:
+        """Only the smaller of two siblings is summed; the other is what remains of its parent."""
+        sums = self._histograms(trees, [(place, 0) for place in trees])
+        while sums:
+            families = []
+            for place, tree in trees.items():
+                if len(parents := tree.frontier):
+                    tree.split(np.stack([sums[place, node] for node in parents], axis=1))
+                    families += [(place, *family) for family in _open_families(tree, parents)]
+            below = self._histograms(trees, [(place, small) for place, _, small, _ in families])
+            for place, parent, small, large in families:
+                below[place, large] = sums[place, parent] - below[place, small]
+            sums = below
+        medians = self._medians({place: t for place, t in trees.items() if t.learner.absolute})
+        for place, tree in trees.items():
+            tree.finish(medians.get(place))
+
+    def _histograms(self, trees: Trees, nodes: Sequence[tuple[int, int]]) -> Sums:
+        sums = {}
+        for some in batched(nodes, NODES_PER_PASS):
+            asked = defaultdict(list)
+            for place, node in some:
+                asked[place].append(node)
+            own_trees = {place: trees[place] for place in asked}
+            parts = self._scan(_sum_blocks, own_trees, _HISTOGRAMS, nodes=dict(asked))
+            tasks = self._tasks
+            while tasks > FAN_IN:
+                tasks = math.ceil(tasks / FAN_IN)
+                parts = parts.repartition(tasks).mapInArrow(_merge_sums, _HISTOGRAMS)
+            sums |= _added(_unpacked(parts.toArrow().to_batches()))
+        return sums
+
+    def _medians(self, trees: Trees) -> dict[int, np.ndarray]:
+        medians = {place: np.zeros(len(tree.nodes)) for place, tree in trees.items()}
+        if trees:
+            rows = self._scan(_leaf_residuals, trees, _RESIDUALS, decimals=self._median_decimals)
+            by_leaf = aggregate(rows, ["learner", "leaf"], median="median(residual)")
+            for place, leaf, median in by_leaf.collect():
+                medians[place][leaf] = median
+        return medians
+
+    def _outcomes(self, trees: Trees, keep_nodes: bool) -> list[dict]:
+        """The results of the candidates that end with these trees."""
+        trees = {place: tree for place, tree in trees.items() if tree.number in tree.learner.sizes}
+        if keep_nodes or not trees:
+            outcomes = {p: {"nodes": node_rows([*self._trees[p], trees[p]])} for p in trees}
+        else:
+            errors = aggregate(
+                self._scan(_final_residuals, trees, _RESIDUALS),
+                ["learner"],
+                fit_mae="avg(abs(residual)) FILTER (WHERE NOT held_out)",
+                val_mae="avg(abs(residual)) FILTER (WHERE held_out)",
+            )
+            outcomes = {row.learner: row.asDict() for row in errors.collect()}
+        return [tree.learner.fit_row(tree.number, outcomes[p]) for p, tree in trees.items()]
+
+    def _save(self, number: int) -> None:
+        """Alternate between two tables, so that the one being read is never overwritten."""
+        everyone = dict.fromkeys(range(len(self._learners)))
+        residuals = self._scan(_all_residuals, everyone, _SAVED)
+        stored = write_table(residuals, f"{self._folder}/residuals-{number // TREES_PER_SAVE % 2}")
+        beside = stored.repartitionById(self._tasks, "block").hint("shuffle_hash")
+        self._replace_state(self._blocks.join(beside, "block").persist())
+        self._saved_trees = number + 1
+
+    def _replace_state(self, state: DataFrame) -> None:
+        if self._state is not self._blocks:
+            self._state.unpersist()
+        self._state = state
+
+    def _scan(self, measure, trees: Trees, columns: str, **settings) -> DataFrame:
+        """One pass: ``measure`` gets every block with the residuals that ``trees`` start from."""
+        history = {p: (self._learners[p], self._trees[p][self._saved_trees :]) for p in trees}
+        replay, measure = partial(_replay, history=history), partial(measure, **settings)
+        return self._state.mapInArrow(lambda batches: measure(replay(batches), trees), columns)
+
+
+def _open_families(tree: Tree, parents: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each parent with a child in the frontier, followed by its smaller and its larger child."""
+    for parent, left in zip(parents.tolist(), tree.nodes["left"][parents].tolist()):
+        if left != parent and (left in tree.frontier or left + 1 in tree.frontier):
+            yield parent, *sorted((left, left + 1), key=tree.nodes["rows"].item)
+
+
+def _replay(batches: Iterable[pa.RecordBatch], history: Mapping) -> Iterator[tuple]:
+    """Each block's number and rows, and the current residuals of the learners of its set."""
+    for row in each_row(batches):
+        block, current = Block.of(row), {}
+        saved = dict(row["residuals"].as_py()) if "residuals" in row else None
+        for place, (learner, unsaved) in history.items():
+            if learner.set_no == row["set_no"].as_py():
+                residuals = np.frombuffer(saved[place]) if saved else block.labels[learner.target]
+                for tree in unsaved:
+                    residuals = residuals - tree.nodes["value"][tree.leaves_of(block.bins)]
+                current[place] = residuals
+        yield row["block"], block, current
+
+
+def _sum_blocks(blocks: Iterator[tuple], trees: Trees, nodes: Mapping) -> Iterator[pa.RecordBatch]:
+    def histograms() -> Iterator[tuple]:
+        for place, bins, residuals in _samples(blocks, trees):
+            tree, gradients = trees[place], trees[place].learner.gradients(residuals)
+            sums = tree.histograms(bins, tree.leaves_of(bins), gradients, np.array(nodes[place]))
+            yield from (((place, node), sums[:, i]) for i, node in enumerate(nodes[place]))
+
+    return _packed(_added(histograms()))
+
+
+def _leaf_residuals(
+    blocks: Iterator[tuple], trees: Trees, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    for place, bins, residuals in _samples(blocks, trees):
+        leaves = trees[place].leaves_of(bins)
+        yield _residual_rows(place, leaves, np.zeros(len(leaves), bool), residuals.round(decimals))
+
+
+def _final_residuals(blocks: Iterator[tuple], trees: Trees) -> Iterator[pa.RecordBatch]:
+    for _, block, current in blocks:
+        for place, residuals in current.items():
+            leaves = trees[place].leaves_of(block.bins)
+            left = residuals - trees[place].nodes["value"][leaves]
+            yield _residual_rows(place, leaves, block.held_out, left)
+
+
+def _all_residuals(blocks: Iterator[tuple], _: Trees) -> Iterator[pa.RecordBatch]:
+    for number, _, current in blocks:
+        packed = [(place, residuals.tobytes()) for place, residuals in current.items()]
+        by_learner = pa.array([packed], pa.map_(pa.int64(), pa.binary()))
+        yield pa.record_batch({"block": [number], "residuals": by_learner})
+
+
+def _samples(blocks: Iterator[tuple], trees: Trees) -> Iterator[tuple]:
+    """For each block and tree of its set: the learner, and the sampled rows' bins and residuals."""
+    for _, block, current in blocks:
+        for place, residuals in current.items():
+            tree = trees[place]
+            rows = tree.learner.sampled_rows(tree.number, block.row_hash, block.held_out)
+            yield place, block.bins.take(rows, axis=1), residuals[rows]
+
+
+def _residual_rows(place: int, *columns: np.ndarray) -> pa.RecordBatch:
+    names = ["learner", "leaf", "held_out", "residual"]
+    return pa.record_batch([np.full(len(columns[0]), place), *columns], names)
+
+
+def _added(parts: Iterable[tuple]) -> Sums:
+    totals = {}
+    for key, sums in parts:
+        totals[key] = totals[key] + sums if key in totals else sums
+    return totals
+
+
+def _packed(totals: Sums) -> Iterator[pa.RecordBatch]:
+    rows = [{"learner": p, "node": n, "sums": sums.tobytes()} for (p, n), sums in totals.items()]
+    return iter([pa.RecordBatch.from_pylist(rows)] if rows else [])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for row in each_row(batches):
+        sums = np.frombuffer(row["sums"].as_buffer()).reshape(2, -1)
+        yield (row["learner"].as_py(), row["node"].as_py()), sums
+
 
-def _tallies(batches: Batches) -> Iterator[Tally]:
-    return (Tally(**arrays) for arrays in unpack(batches, _TALLY_ARRAYS))
+def _merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _packed(_added(_unpacked(batches)))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Row
 
 from slotcast.frames import aggregate, select
 from slotcast.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, literal, over, rows_of
+from slotcast.sources.folders import scratch_folder
 from slotcast.sources.schemas import DOUBLE, INT, STRING, schema
-from slotcast.sources.tables import empty_table, materialize
+from slotcast.sources.tables import empty_table, write_table
 
 # Scores this close to the best, relatively, count as equal to it.
 TIE_TOLERANCE = 1e-9
@@ -53,7 +54,12 @@ def stump_rules(rows: DataFrame, settings: StumpSettings = StumpSettings()) -> D
     Predictions start at the label's mean. There are no rules if no split is allowed.
     """
     inputs = f"array({', '.join(f'double({name})' for name in settings.features)})"
-    examples = materialize(select(rows, label=settings.label, inputs=inputs), "stumps")
+    with scratch_folder(rows.sparkSession, "stumps") as folder:
+        examples = write_table(select(rows, label=settings.label, inputs=inputs), folder)
+        return rows.sparkSession.createDataFrame(_rules(examples, settings).toArrow(), RULE)
+
+
+def _rules(examples: DataFrame, settings: StumpSettings) -> DataFrame:
     start = aggregate(examples, (), mean="avg(label)").first().mean
 
     rules, steps = [], [f"double({literal(start)})"]
@@ -62,7 +68,7 @@ def stump_rules(rows: DataFrame, settings: StumpSettings = StumpSettings()) -> D
         test = f"inputs[{rule.feature}] <= {literal(rule.threshold)}"
         steps.append(f"IF({test}, {literal(rule.left_value)}, {literal(rule.right_value)})")
     if not rules:
-        return empty_table(rows.sparkSession, RULE)
+        return empty_table(examples.sparkSession, RULE)
 
     # Each search measured the error of the rules before it, so only the last one is still missing.
     errors = [*(literal(rule.mae_before) for rule in rules[1:]), "final_mae"]

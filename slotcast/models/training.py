@@ -1,53 +1,68 @@
 """Fit many candidates on many training sets at once.
 
-``keys`` name the training set that a row or a candidate belongs to: a period, a fold, or a queue
-and period. Spark counts every set and spreads the work accordingly:
+``keys`` name the training set that a row or a candidate belongs to: a period, and perhaps a fold or
+a queue. Spark counts every set, fits its scaler and its cuts, and bins it once. Then:
 
-- A set of at most ``block_rows`` rows is binned once, and a copy goes to one task per batch of
-  candidates. This is what makes a thousand candidates, or a million queues, cheap.
-- A larger set is spread over the cluster, and a batch of candidates shares each pass over it.
+- A set of at most ``block_rows`` rows is one block, and a copy goes to each of its learners. This
+  is what makes a thousand candidates, or a million queues, cheap.
+- Larger sets are spread over the cluster, and their learners share each pass.
 
 Both ways grow the same trees.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import contextmanager
 from functools import partial
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from slotcast.errors import ConfigurationError
-from slotcast.frames import aggregate, cogroup, join_on, observe, select
-from slotcast.functions.sql import literal, over
-from slotcast.models.blocks import BLOCK_ARRAYS, Block, Cuts, Scaler, count_features, encode
-from slotcast.models.outcomes import ERRORS, TREES, Outcome
-from slotcast.models.packing import Batches, pack, packed_schema, unpack
-from slotcast.models.params import LEARNER_COLUMNS, RULES, Learners
-from slotcast.models.spread import SpreadBlocks
+from slotcast.frames import aggregate, cached, join_on, observe, select
+from slotcast.functions.sql import literal, lookup, one_of
+from slotcast.models.blocks import binned_blocks, fit_cuts
+from slotcast.models.params import DEFAULTS, FIT, LEARNER_COLUMNS, RULES, Learner, Tuning
+from slotcast.models.single import fit_in_task
+from slotcast.models.spread import SpreadBoosting
 from slotcast.operators.scaling import fit_scalers
 from slotcast.settings import TARGETS, Keys
 from slotcast.sources.folders import scratch_folder
-from slotcast.sources.schemas import DOUBLE, STRING, schema
-from slotcast.sources.tables import materialize
-
-# The most rows that a task holds at a time: about 25 MB of features.
-BLOCK_ROWS = 100_000
-# A batch aims at this many residuals, which keeps a small set's arrays in the processor's cache.
-RESIDUALS_PER_BATCH = 12_000
-MOST_LEARNERS_PER_TASK = 16
-LEARNERS_PER_PASS = 8
-CONCURRENT_FITS = 5
+from slotcast.sources.schemas import DOUBLE, INT, LONG, STRING, schema
+from slotcast.sources.tables import write_table
+
+SETS_PER_PASS = 8
+LEARNERS_PER_PASS = 24
 TASKS_PER_CORE = 16
+BLOCKS_PER_TASK = 10
+# To fill all cores, a large set is cut into as many as this times the blocks that it needs.
+MOST_SUBDIVISION = 2
 
 SCALER = schema(features=ArrayType(STRING), means=ArrayType(DOUBLE), scales=ArrayType(DOUBLE))
-_SMALL_SET = {**BLOCK_ARRAYS, "thresholds": np.float32}
+
+# A model's nodes, tree after tree. Tree 0 is one leaf with the starting prediction. ``left`` is
+# the index of the child for standardized values up to ``threshold``; the other child follows it. A
+# leaf points to itself. ``rows`` and ``total`` are the count and the gradient sum of its rows.
+NODE = schema(
+    tree_no=INT,
+    feature=INT,
+    threshold=DOUBLE,
+    left=INT,
+    value=DOUBLE,
+    rows=LONG,
+    total=DOUBLE,
+    gain=DOUBLE,
+)
+
+# The fields of a ``Learner``, from a set's row and one of its ``learners`` as ``own``.
+_LEARNER = f"""struct(set_no, learner_no AS learner_no, own.entries.trees AS sizes,
+    {", ".join(f"own.params.{name} AS {name}" for name in LEARNER_COLUMNS)})"""
 
 
 def examples(rows: DataFrame, series_keys: Keys, held_out: str = "false") -> DataFrame:
@@ -59,140 +74,161 @@ def examples(rows: DataFrame, series_keys: Keys, held_out: str = "false") -> Dat
     return select(rows, "*", row_hash=row_hash, held_out=held_out)
 
 
-def fit_models(
+@contextmanager
+def fitted_models(
     rows: DataFrame,
     candidates: DataFrame,
     keys: Keys,
     features: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add to each candidate its model: its set's scaler and its ``nodes``.
+    tuning: Tuning = Tuning(),
+) -> Iterator[DataFrame]:
+    """Each candidate with its model: its set's scaler and its ``nodes``. Store it within the block.
 
-    ``rows`` come from ``examples``. A candidate whose set has nothing to fit is left out. Small
-    sets are fitted when the result is used, so write it before using it twice.
+    ``rows`` come from ``examples``. A candidate whose set has nothing to fit is left out.
     """
-    return _Training(rows, keys, features, block_rows, TREES).run(candidates)
-
-
-def score_candidates(
+    cut = "(get(cuts[node.feature], node.bin) - means[node.feature]) / scales[node.feature]"
+    fields = {name: f"node.{name}" for name in NODE.names}
+    fields["threshold"] = f"coalesce({cut}, double('inf'))"
+    node = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
+    with scratch_folder(rows.sparkSession, "training") as folder:
+        fits = _Training(rows, keys, features, tuning, folder, keep_nodes=True).run(candidates)
+        nodes = f"transform(nodes, node -> struct({node}))"
+        yield select(fits, "candidate.*", *SCALER.names, nodes=nodes)
+
+
+@contextmanager
+def scored_candidates(
     rows: DataFrame,
     candidates: DataFrame,
     keys: Keys,
     features: Sequence[str],
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Like ``fit_models``, but keep only each model's ``fit_mae`` and held-out ``val_mae``."""
-    return _Training(rows, keys, features, block_rows, ERRORS).run(candidates).drop(*SCALER.names)
+    tuning: Tuning = Tuning(),
+) -> Iterator[DataFrame]:
+    """Like ``fitted_models``, but with only each model's ``fit_mae`` and held-out ``val_mae``."""
+    with scratch_folder(rows.sparkSession, "training") as folder:
+        fits = _Training(rows, keys, features, tuning, folder, keep_nodes=False).run(candidates)
+        yield select(fits, "candidate.*", "fit_mae", "val_mae")
 
 
 class _Training:
     def __init__(
-        self, rows: DataFrame, keys: Keys, features: Sequence[str], block_rows: int, kept: Outcome
+        self,
+        rows: DataFrame,
+        keys: Keys,
+        features: Sequence[str],
+        tuning: Tuning,
+        folder: str,
+        keep_nodes: bool,
     ):
         labels = [target.column for target in TARGETS]
         self.rows = select(rows, *keys, *features, *labels, "row_hash", "held_out")
         self.spark, self.keys, self.features = rows.sparkSession, list(keys), features
-        self.block_rows, self.outcome = block_rows, kept
+        self.tuning, self.folder, self.keep_nodes = tuning, folder, keep_nodes
+        self.cores = self.spark.sparkContext.defaultParallelism
 
     def run(self, candidates: DataFrame) -> DataFrame:
-        """The candidates with their scaler and their outcome."""
-        broken = " ".join(f"WHEN NOT ({rule}) THEN {literal(rule)}" for rule in RULES)
-        batched, found = observe(
-            self._batched(candidates),
-            sets=f"approx_count_distinct(xxhash64({', '.join(self.keys)}), 0.1D)",
-            last_batch="coalesce(max(IF(is_large, 0, batch)), 0)",
-            any_large="bool_or(is_large)",
-            broken_rule=f"min(CASE {broken} END)",
+        """Each ``candidate`` with its set's scaler and cuts, and its row of ``FIT``."""
+        is_large = f"group_rows > {self.tuning.block_rows}"
+        described, found = observe(
+            self._sets(candidates),
+            small_periods=f"collect_set(IF({is_large}, NULL, period))",
+            small_learners=f"coalesce(sum(IF({is_large}, 0, size(learners))), 0)",
+            any_large=f"bool_or({is_large})",
+            broken_rule="min(broken_rule)",
         )
-        work = materialize(batched, "candidates")
+        sets = write_table(described, f"{self.folder}/sets")
         if rule := found.get["broken_rule"]:
             raise ConfigurationError(f"A candidate does not meet: {rule}.")
 
-        large = self._large_batches(work) if found.get["any_large"] else []
-        layout = self._task_layout(found.get["sets"], found.get["last_batch"] + 1)
-        fitted = self._fit_small(work.where("NOT is_large"), *layout)
-        if large:
-            jobs = [partial(materialize, fitted, "small-fits")]
-            jobs += [partial(self._fit_large, batch) for batch in large]
-            small, *tables = _side_by_side(self.spark, jobs)
-            fitted = small.union(self.spark.createDataFrame(pa.concat_tables(tables), small.schema))
-        return fitted.drop("group_rows", "is_large", "batch")
-
-    def _batched(self, candidates: DataFrame) -> DataFrame:
-        """The candidates with their set's scaler and size, and the ``batch`` that fits them."""
-        sets = fit_scalers(self.rows, self.keys, self.features, "NOT held_out")
-        is_large = f"group_rows > {self.block_rows}"
-        per_task = f"least({MOST_LEARNERS_PER_TASK}, {RESIDUALS_PER_BATCH} DIV group_rows)"
-        per_batch = f"IF({is_large}, {LEARNERS_PER_PASS}, greatest({per_task}, 1))"
-        slowest_first = ", ".join(["max_depth DESC", *LEARNER_COLUMNS])
-        learner = f"dense_rank() {over(self.keys, slowest_first)}"
-        batch = f"({learner} - 1) DIV {per_batch}"
-        return select(join_on(candidates, sets, self.keys), "*", is_large=is_large, batch=batch)
-
-    def _large_batches(self, work: DataFrame) -> list[pa.Table]:
-        candidates, batches = work.where("is_large").toArrow(), defaultdict(list)
-        for index, row in enumerate(candidates.select([*self.keys, "batch"]).to_pylist()):
-            batches[tuple(row.values())].append(index)
-        return [candidates.take(indices) for indices in batches.values()]
-
-    def _task_layout(self, sets: int, batches_per_set: int) -> tuple[int, Column]:
-        """How many tasks the small sets' batches get, and which of them each batch goes to.
-
-        Fitting is slow for its few bytes, so batches are dealt out by number rather than by size.
-        Every batch number has its own run of tasks, so that the slowest start first.
-        """
+        small = sets.where(f"NOT {is_large}")
+        fits = self._fit_small(small, found.get["small_periods"], found.get["small_learners"])
+        if found.get["any_large"]:
+            # The passes over large sets leave cores idle in between, which the small sets fill.
+            with ThreadPoolExecutor(1) as pool:
+                store = inheritable_thread_target(self.spark)(write_table)
+                stored = pool.submit(store, fits, f"{self.folder}/small-fits")
+                fits = self._fit_large(sets.where(is_large)).union(stored.result())
+        entries = select(_per_learner(sets), "*", "inline(entries)")
+        return fits.join(entries, ["set_no", "learner_no", "trees"])
+
+    def _sets(self, candidates: DataFrame) -> DataFrame:
+        """A row per set: its number, size, scaler and cuts, and its candidates by learner."""
+        keys, tuning = self.keys, self.tuning
+        settled = {name: f"coalesce({name}, {literal(to)})" for name, to in DEFAULTS.items()}
+        params = ", ".join(f"{settled.get(name, name)} AS {name}" for name in LEARNER_COLUMNS)
+        candidate = f"struct({', '.join(candidates.columns)}) AS candidate"
+        broken = " ".join(f"WHEN NOT ({rule}) THEN {literal(rule)}" for rule in RULES)
+        learners = aggregate(
+            candidates.repartition(*keys),
+            [*keys, f"struct({params}) AS params"],
+            entries=f"collect_list(struct({settled['n_estimators']} AS trees, {candidate}))",
+            broken_rule=f"min(CASE {broken} END)",
+        )
+        listed = aggregate(
+            learners,
+            keys,
+            learners="collect_list(struct(params, entries))",
+            broken_rule="min(broken_rule)",
+        )
+        fitted = self.rows.where("NOT held_out")
+        scalers = fit_scalers(self.rows, keys, self.features, "NOT held_out")
+        cuts = fit_cuts(fitted, keys, self.features, tuning.max_bins, tuning.value_bits)
+        sets = join_on(join_on(scalers, cuts, keys), listed, keys)
+        return select(sets, "*", set_no="monotonically_increasing_id()")
+
+    def _fit_small(self, sets: DataFrame, periods: Sequence[str], learners: int) -> DataFrame:
+        nearby = self.rows.where(one_of("period", periods))
+        rows = join_on(nearby, select(sets, *self.keys), self.keys, "left_semi")
+        blocks = binned_blocks(*(select(each, "*", block="0") for each in (rows, sets)), self.keys)
+        work = blocks.join(select(_per_learner(sets), "set_no", "learner"), "set_no")
+
+        # Fitting is slow for its few bytes, so learners are dealt out by number, not by size.
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        most = max(configured, TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        lanes = max(min(sets, most // batches_per_set), 1)
-        place = f"int(batch * {lanes} + pmod(hash({', '.join(self.keys)}), {lanes}))"
-        return lanes * batches_per_set, F.expr(place)
-
-    def _fit_small(self, work: DataFrame, partitions: int, place: Column) -> DataFrame:
-        keys, sets = self.keys, select(work, *self.keys)
-        scalers = select(work, *keys, *SCALER.names).dropDuplicates(keys)
-        groups = cogroup(join_on(self.rows, sets, keys, "left_semi"), scalers, keys)
-        blocks = groups.applyInArrow(_as_block, schema(sets.schema, packed_schema(_SMALL_SET)))
-
-        listed = f"collect_list(struct({', '.join(work.columns)}))"
-        tasks = join_on(blocks, aggregate(work, [*keys, "batch"], candidates=listed), keys)
-        return tasks.repartitionById(partitions, place).mapInArrow(
-            partial(_fit_in_task, self.outcome), schema(work.schema, self.outcome.schema)
+        tasks = max(1, min(learners, max(configured, TASKS_PER_CORE * self.cores)))
+        decimals = self.tuning.median_decimals
+        fit = partial(fit_in_task, median_decimals=decimals, keep_nodes=self.keep_nodes)
+        return work.repartition(tasks).mapInArrow(fit, from_arrow_schema(FIT))
+
+    def _fit_large(self, sets: DataFrame) -> DataFrame:
+        """Fit a few sets at a time and store their results, so few are ever held here."""
+        path, decimals = f"{self.folder}/large-fits", self.tuning.median_decimals
+        listed = select(
+            sets,
+            *self.keys,
+            "set_no",
+            "group_rows",
+            bins="transform(cuts, own -> size(own) + 1)",
+            learners=f"transform(learners, (own, learner_no) -> {_LEARNER})",
         )
-
-    def _fit_large(self, batch: pa.Table) -> pa.Table:
-        candidates = batch.to_pylist()
-        first, learners = candidates[0], Learners(candidates)
-        own = self.rows.where(" AND ".join(f"{key} <=> {literal(first[key])}" for key in self.keys))
-        spread = partial(SpreadBlocks, own, first["group_rows"], self.block_rows, Scaler.of(first))
-        with (
-            scratch_folder(self.spark, "boosting") as folder,
-            closing(spread(learners, folder)) as blocks,
-        ):
-            return self.outcome.added_to(batch, blocks)
-
-
-def _as_block(rows: pa.Table, scalers: pa.Table) -> pa.Table:
-    """A small set as a single row: its keys, its binned rows and the bins' thresholds."""
-    scaler, ordered = Scaler.of(scalers.to_pylist()[0]), rows.sort_by("row_hash")
-    cuts = Cuts.at_quantiles(count_features(ordered, scaler))
-    keys = scalers.drop_columns(SCALER.names)
-    block = pack({**encode(ordered, scaler, cuts), "thresholds": cuts.threshold})
-    return pa.table(keys.columns + block.columns, keys.column_names + block.column_names)
-
-
-def _fit_in_task(outcome: Outcome, tasks: Batches) -> Batches:
-    # Once it has freed one large array, the C allocator keeps that much memory instead of returning
-    # it to the system after every tree level, which saves a tenth of a long search.
-    np.empty(24 << 20, np.uint8)
-    for task in tasks:
-        for arrays, listed in zip(unpack([task], _SMALL_SET), task["candidates"]):
-            batch = pa.Table.from_struct_array(listed.values)
-            block = Block.untrained(arrays, Cuts(arrays["thresholds"]), Learners(batch.to_pylist()))
-            yield from outcome.added_to(batch, block).to_batches()
-
-
-def _side_by_side(spark: SparkSession, jobs: Sequence[Callable]) -> list:
-    """Run jobs from several threads, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        for group in batched(listed.toLocalIterator(), SETS_PER_PASS):
+            blocks, tasks = self._spread_blocks(sets, group)
+            first_bins = {row.set_no: np.cumsum([0, *row.bins]) for row in group}
+            learners = [Learner(**each.asDict()) for row in group for each in row.learners]
+            with cached(blocks.repartitionById(tasks, "block")) as dealt:
+                for sharing in batched(learners, LEARNERS_PER_PASS):
+                    boosting = SpreadBoosting(dealt, tasks, sharing, decimals, self.folder)
+                    fits = pa.Table.from_pylist(boosting.run(first_bins, self.keep_nodes), FIT)
+                    self.spark.createDataFrame(fits).coalesce(1).write.parquet(path, "append")
+        return self.spark.read.schema(from_arrow_schema(FIT)).parquet(path)
+
+    def _spread_blocks(self, sets: DataFrame, group: Sequence[Row]) -> tuple[DataFrame, int]:
+        """The stored blocks of some large sets, numbered in one run, and the tasks that they need."""
+        needed = [math.ceil(row.group_rows / self.tuning.block_rows) for row in group]
+        factor = min(max(self.cores // sum(needed), 1), MOST_SUBDIVISION)
+        counts = [factor * count for count in needed]
+        tests, own_block, all_blocks = [], [], {}
+        for row, first, count in zip(group, accumulate(counts, initial=0), counts):
+            tests.append(" AND ".join(f"{key} <=> {literal(row[key])}" for key in self.keys))
+            own_block.append(f"WHEN {tests[-1]} THEN int({first} + pmod(hash(row_hash), {count}))")
+            all_blocks[row.set_no] = f"sequence({first}, {first + count - 1})"
+        own_rows = self.rows.where(" OR ".join(tests))
+        rows = select(own_rows, "*", block=f"CASE {' '.join(own_block)} END")
+        described = select(sets, "*", block=f"explode({lookup('set_no', all_blocks)})")
+        blocks = write_table(binned_blocks(rows, described, self.keys), f"{self.folder}/blocks")
+        return blocks, max(min(sum(counts), self.cores), math.ceil(sum(counts) / BLOCKS_PER_TASK))
+
+
+def _per_learner(sets: DataFrame) -> DataFrame:
+    """A row per set and learner, with ``learner`` as a struct and its candidates' ``entries``."""
+    numbered = select(sets, "* EXCEPT (learners)", "posexplode(learners) AS (learner_no, own)")
+    return select(numbered, "* EXCEPT (own)", "own.entries", learner=_LEARNER)

@@ -1,186 +1,139 @@
-"""Choosing splits and leaf values from summed histograms. Nothing here ever sees a row.
+"""One regression tree, grown a level at a time from histograms of its rows' gradients.
 
-Arrays named ``sums`` hold row counts at index 0 and gradient sums at index 1, by node. A third
-axis, if they have one, gives the running totals up to each bin.
+Arrays named ``sums`` hold row counts at index 0 and gradient sums at index 1.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple, Protocol
-
 import numpy as np
 
-from slotcast.models.blocks import Cuts, Stage
-from slotcast.models.params import Learners
-from slotcast.models.tallies import Tally, medians
+from slotcast.models.params import Learner
 
 # A split must lower the penalized loss by more than this.
 LEAST_GAIN = 1e-6
-# Splits are scored for this many bins at a time, which keeps the arrays in the processor's cache.
-BINS_PER_STEP = 24_000
-
-
-class Rows(Protocol):
-    """A training set: one ``Block``, or many of them spread over the cluster."""
-
-    cuts: Cuts
-    learners: Learners
-
-    def histograms(self, stage: Stage, nodes: np.ndarray) -> Tally: ...
-
-    def leaf_residuals(self, stage: Stage) -> Tally: ...
-
-    def errors(self) -> Tally: ...
+# Splits this close to the best, relatively, tie with it, whatever order their sums were added in.
+TIE_TOLERANCE = 1e-9
 
-    def apply(self, stage: Stage) -> None: ...
+# A row goes to a node's ``left`` child, or to the one after it if its feature lies above ``bin``.
+# A leaf is its own child, and nothing lies above its bin.
+_NODE = np.dtype(
+    [(name, np.int64) for name in ("feature", "bin", "left", "rows")]
+    + [(name, np.float64) for name in ("total", "gain", "value")]
+)
 
 
-class _Frontier(NamedTuple):
-    """The leaves that may still be split, with their running sums."""
+class Tree:
+    """Tree ``number`` of a learner. Tree 0 stays one leaf: the starting prediction.
 
-    nodes: np.ndarray
-    sums: np.ndarray
-
-
-def boost(rows: Rows) -> Iterator[Stage]:
-    """Grow all learners' trees side by side, yielding each stage once ``rows`` has applied it.
-
-    Stage 0 is a single leaf: the label's mean, or its median under absolute loss.
-    """
-    for tree_no in range(rows.learners.trees.max() + 1):
-        stage, frontier = _roots(rows, tree_no)
-        sampled = rows.learners.sampled_features(tree_no, len(rows.cuts.first_bins))
-        allowed_bins = sampled.take(rows.cuts.feature, axis=1)
-        while tree_no > 0 and frontier is not None:
-            stage = _split(rows, stage, frontier, allowed_bins)
-            frontier = _next_frontier(rows, stage, frontier)
-        _set_values(rows, stage)
-        rows.apply(stage)
-        yield stage
-
-
-def _roots(rows: Rows, tree_no: int) -> tuple[Stage, _Frontier]:
-    """A root per learner. Those of learners that have all their trees stay empty."""
-    count, active = rows.learners.count, np.flatnonzero(rows.learners.trees >= tree_no)
-    stage = Stage(tree_no, 0, _leaves(np.arange(count), np.zeros((2, count)), 0))
-    sums = np.empty((2, len(active), len(rows.cuts.threshold)))
-    _accumulate(rows.histograms(stage, active), rows.cuts, out=sums)
-    stage.nodes["rows"][active], stage.nodes["total"][active] = sums[:, :, -1]
-    return stage, _Frontier(active, sums)
-
-
-def _split(rows: Rows, stage: Stage, frontier: _Frontier, allowed_bins: np.ndarray) -> Stage:
-    """The stage one level deeper, with two new leaves under each node that gains by a split."""
-    nodes, learners = stage.nodes, rows.learners
-    learner = nodes["learner"][frontier.nodes]
-    best = _best_bins(frontier.sums, allowed_bins, learners, learner)
-    whole, left = frontier.sums[:, :, -1], frontier.sums[:, np.arange(len(best)), best]
-    right, penalties = whole - left, (learners.l1[learner], learners.l2[learner])
-    gain = _score(*left, *penalties) + _score(*right, *penalties) - _score(*whole, *penalties)
-
-    gains = gain > LEAST_GAIN
-    parents, bins, size = frontier.nodes[gains], best[gains], len(nodes["left"])
-    nodes["feature"][parents], nodes["bin"][parents] = rows.cuts.feature[bins], bins
-    nodes["threshold"][parents], nodes["gain"][parents] = rows.cuts.threshold[bins], gain[gains]
-    nodes["left"][parents] = size + 2 * np.arange(len(parents))
-    sibling_sums = np.stack([left[:, gains], right[:, gains]], axis=2).reshape(2, -1)
-    children = _leaves(learner[gains].repeat(2), sibling_sums, size)
-    grown = {name: np.concatenate([nodes[name], children[name]]) for name in nodes}
-    return Stage(stage.tree_no, stage.depth + 1, grown)
-
-
-def _next_frontier(rows: Rows, stage: Stage, frontier: _Frontier) -> _Frontier | None:
-    """The new leaves, where a learner's depth and leaf size leave room for another split.
-
-    Only the smaller of two siblings is summed from the rows; the other is its parent's remainder.
+    All features' bins are numbered in one run; ``first_bins`` has each one's first, then the total.
+    ``frontier`` lists the leaves whose histograms are needed next.
     """
-    nodes, learners = stage.nodes, rows.learners
-    was_split = np.flatnonzero(nodes["left"][frontier.nodes] != frontier.nodes)
-    left = nodes["left"][frontier.nodes[was_split]]
-    right_is_smaller = nodes["rows"][left + 1] < nodes["rows"][left]
-    smaller, larger = left + right_is_smaller, left + ~right_is_smaller
-
-    learner = nodes["learner"][left]
-    has_room = nodes["rows"][larger] >= 2 * learners.leaf_rows[learner]
-    has_room &= learners.depth[learner] > stage.depth
-    if not (pairs := np.count_nonzero(has_room)):
-        return None
-    sums = np.empty((2, 2 * pairs, frontier.sums.shape[2]))
-    _accumulate(rows.histograms(stage, smaller[has_room]), rows.cuts, out=sums[:, :pairs])
-    parent_sums = frontier.sums.take(was_split[has_room], axis=1)
-    np.subtract(parent_sums, sums[:, :pairs], out=sums[:, pairs:])
-    return _Frontier(np.concatenate([smaller[has_room], larger[has_room]]), sums)
-
-
-def _set_values(rows: Rows, stage: Stage) -> None:
-    """A leaf is worth ``rate * sign(G) * max(|G| - l1, 0) / (n + l2)``, and in stage 0 ``G / n``.
-
-    G is the sum of its n residuals, or n times their median under absolute loss.
-    """
-    nodes, learners = stage.nodes, rows.learners
-    learner, size = nodes["learner"], np.maximum(nodes["rows"], 1)
-    by_median = (learners.absolute & (learners.trees >= stage.tree_no))[learner]
-    if by_median.any():
-        centres = medians(rows.leaf_residuals(stage), len(learner))
-        nodes["total"][by_median] = (nodes["rows"] * centres)[by_median]
-    if stage.tree_no == 0:
-        nodes["value"] = nodes["total"] / size
-    else:
-        shrunk = np.sign(nodes["total"]) * _excess(nodes["total"], learners.l1[learner])
-        nodes["value"] = learners.rate[learner] * shrunk / (size + learners.l2[learner])
-
-
-def _accumulate(histograms: Tally, cuts: Cuts, out: np.ndarray) -> None:
-    """Running sums within each feature. All features sum to the same total, which restarts them."""
-    per_bin = histograms.amounts.reshape(out.shape)
-    total = per_bin[:, :, : np.count_nonzero(cuts.feature == 0)].sum(axis=2, keepdims=True)
-    per_bin[:, :, cuts.first_bins[1:]] -= total
-    per_bin.cumsum(axis=2, out=out)
-
-
-def _best_bins(
-    sums: np.ndarray, allowed: np.ndarray, learners: Learners, learner: np.ndarray
-) -> np.ndarray:
-    """The bin to split each node above; the last, which splits nothing off, if none is allowed.
-
-    Single precision hides the order in which the sums were added, so equally good splits tie
-    exactly and the earlier one wins.
-    """
-    best, step = np.empty(len(learner), dtype=int), max(BINS_PER_STEP // sums.shape[2], 1)
-    settings = np.array([learners.l1, learners.l2, learners.leaf_rows], dtype=np.float32)
-    for start in range(0, len(learner), step):
-        left, own = sums[:, start : start + step], learner[start : start + step]
-        l1, l2, fewest = settings[:, own, None]
-        count, total = sides = np.empty((2, *left.shape), dtype=np.float32)
-        sides[:, 0], sides[:, 1] = left, left[:, :, -1:] - left
-        scores = np.add(*_score(count, total, l1, l2))
-        scores *= allowed[own] & (np.minimum(*count) >= fewest)
-        chosen = scores.argmax(axis=1)
-        best[start : start + step] = np.where(scores[np.arange(len(own)), chosen] > 0, chosen, -1)
-    return best
-
-
-def _score(count: np.ndarray, total: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """How much the best value for a leaf with these sums lowers the penalized loss."""
-    score = np.square(_excess(total, l1) if l1.any() else total)
-    score /= count + np.maximum(l2, 1e-9)
-    return score
-
-
-def _excess(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    excess = np.abs(total)
-    excess -= l1
-    return excess.clip(0, np.inf, out=excess)
-
-
-def _leaves(learner: np.ndarray, sums: np.ndarray, first: int) -> dict[str, np.ndarray]:
-    count = len(learner)
-    return {
-        "learner": learner,
-        "feature": np.zeros(count, dtype=int),
-        "bin": np.full(count, np.iinfo(np.uint16).max, dtype=np.uint16),
-        "threshold": np.full(count, np.inf),
-        "left": first + np.arange(count),
-        "rows": sums[0],
-        "total": sums[1],
-        "gain": np.zeros(count),
-    }
+
+    def __init__(self, learner: Learner, number: int, first_bins: np.ndarray):
+        self.learner, self.number, self.first_bins = learner, number, first_bins
+        self.features = learner.sampled_features(number, len(first_bins) - 1)
+        self.nodes, self.depth = self._leaves(0, np.zeros((2, 1))), 0
+        self.frontier = np.zeros(1, np.int64)
+
+    def descend(self, bins: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The rows' nodes one level below ``places``; ``bins`` is by feature and row."""
+        feature, split_bin, left = (self.nodes[name][places] for name in ("feature", "bin", "left"))
+        return left + (bins.take(feature * len(places) + np.arange(len(places))) > split_bin)
+
+    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's leaf."""
+        places = np.zeros(bins.shape[1], np.int64)
+        for _ in range(self.depth):
+            places = self.descend(bins, places)
+        return places
+
+    def histograms(
+        self, bins: np.ndarray, leaves: np.ndarray, gradients: np.ndarray, nodes: np.ndarray
+    ) -> np.ndarray:
+        """The sums of every bin in each of ``nodes``, for the features that this tree may use."""
+        width, offset_of = self.first_bins[-1], np.full(len(self.nodes), -1)
+        offset_of[nodes] = np.arange(len(nodes)) * width
+        offsets = offset_of[leaves]
+        rows = np.flatnonzero(offsets >= 0)
+        cells = (bins[self.features].take(rows, axis=1) + offsets[rows]).ravel()
+        weights = gradients[None, rows].repeat(len(self.features), axis=0).ravel()
+        sums = np.empty((2, len(nodes) * width))
+        sums[0], sums[1] = (np.bincount(cells, each, sums.shape[1]) for each in (None, weights))
+        return sums.reshape(2, len(nodes), width)
+
+    def split(self, sums: np.ndarray) -> None:
+        """Split every node of the frontier that gains by it, given the frontier's histograms."""
+        if not self.depth:
+            self.nodes = self._leaves(0, sums.sum(axis=2) / len(self.features))
+        if not self.number or not self.nodes["rows"][0]:
+            self.frontier = self.frontier[:0]
+            return
+        bins, left, right, gain = self._best_splits(sums)
+        gains, first = gain > LEAST_GAIN, len(self.nodes)
+        parents, bins = self.frontier[gains], bins[gains]
+        self.nodes["feature"][parents] = self.first_bins.searchsorted(bins, "right") - 1
+        self.nodes["bin"][parents], self.nodes["gain"][parents] = bins, gain[gains]
+        self.nodes["left"][parents] = first + 2 * np.arange(len(parents))
+
+        children = self._leaves(first, np.stack([left, right], axis=2)[:, gains].reshape(2, -1))
+        self.nodes, self.depth = np.concatenate([self.nodes, children], dtype=_NODE), self.depth + 1
+        has_room = children["rows"] >= 2 * self.learner.leaf_rows
+        self.frontier = first + np.flatnonzero(has_room & (self.depth < self.learner.max_depth))
+
+    def finish(self, medians: np.ndarray | None) -> None:
+        """Give each leaf ``rate * sign(G) * max(|G| - l1, 0) / (n + l2)``, or in tree 0 ``G / n``.
+
+        G is the sum of its n residuals, or n times their median if ``medians`` are given.
+        """
+        nodes, learner = self.nodes, self.learner
+        if medians is not None:
+            nodes["total"] = nodes["rows"] * medians
+        size = np.maximum(nodes["rows"], 1)
+        step = learner.learning_rate * self._shrunk(nodes["total"]) / (size + learner.reg_lambda)
+        nodes["value"] = step if self.number else nodes["total"] / size
+
+    def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node: the first best bin to split above, both sides' sums, and the gain.
+
+        Only bins that hold a row are tried, so a small node costs little however many there are.
+        """
+        _, nodes, width = sums.shape
+        cells = np.flatnonzero(sums[0] > 0)
+        firsts = np.add.outer(np.arange(nodes) * width, self.first_bins[self.features])
+        by_feature, filled = cells.searchsorted(firsts.ravel()), sums.reshape(2, -1).take(cells, 1)
+        whole = np.add.reduceat(filled, by_feature, axis=1)
+        filled[:, by_feature[1:]] -= whole[:, :-1]
+        left = filled.cumsum(axis=1)
+
+        by_node, whole = by_feature[:: len(self.features)], whole[:, :: len(self.features)]
+        sizes = np.concatenate([by_node[1:], [len(cells)]]) - by_node
+        right = whole.repeat(sizes, axis=1) - left
+        scores = self._score(left) + self._score(right)
+        scores *= np.minimum(left[0], right[0]) >= self.learner.leaf_rows
+        bar = np.maximum.reduceat(scores, by_node) * (1 - TIE_TOLERANCE)
+        tied = np.flatnonzero(scores >= bar.repeat(sizes))
+        best = tied[tied.searchsorted(by_node)]
+        return cells[best] % width, left[:, best], right[:, best], scores[best] - self._score(whole)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        """How much the best value for a leaf with these sums lowers the penalized loss."""
+        return self._shrunk(sums[1]) ** 2 / (sums[0] + max(self.learner.reg_lambda, 1e-9))
+
+    def _shrunk(self, total: np.ndarray) -> np.ndarray:
+        l1 = self.learner.reg_alpha
+        return total - total.clip(-l1, l1) if l1 else total
+
+    def _leaves(self, first: int, sums: np.ndarray) -> np.ndarray:
+        leaves = np.zeros(sums.shape[1], _NODE)
+        leaves["bin"], leaves["left"] = self.first_bins[-1], np.arange(first, first + len(leaves))
+        leaves["rows"], leaves["total"] = sums
+        return leaves
+
+
+def node_rows(trees: list[Tree]) -> list[dict]:
+    """The nodes of a model's trees in one list, with ``bin`` counted within its feature."""
+    rows = []
+    for tree in trees:
+        nodes = tree.nodes.copy()
+        nodes["left"] += len(rows)
+        nodes["bin"] -= tree.first_bins[nodes["feature"]]
+        rows += [dict(zip(_NODE.names, node), tree_no=tree.number) for node in nodes.tolist()]
+    return rows

@@ -6,7 +6,7 @@ from slotcast.frames import aggregate, select, union_all
 from slotcast.functions.sql import literal
 from slotcast.settings import DEFAULT_SPLIT, Keys, SplitDates
 
-# Filters for rows that have a split. The final model trains on fit and validation together.
+# Tests of the ``split`` label. To read only some splits of a stored table, use the functions below.
 FIT = "split = 'fit'"
 VALIDATION = "split = 'validation'"
 TRAIN = "split IN ('fit', 'validation')"
@@ -23,6 +23,22 @@ def with_split(rows: DataFrame, dates: SplitDates = DEFAULT_SPLIT) -> DataFrame:
     return select(rows, "*", split=split)
 
 
+def train_rows(rows: DataFrame, dates: SplitDates = DEFAULT_SPLIT) -> DataFrame:
+    """The fit and validation rows, on which a final model trains; the filter reaches the scan."""
+    return rows.where(f"interval_start < {literal(dates.test_start)}")
+
+
+def validation_rows(rows: DataFrame, dates: SplitDates = DEFAULT_SPLIT) -> DataFrame:
+    """The rows on which candidates are compared."""
+    return train_rows(rows, dates).where(f"interval_start >= {literal(dates.validation_start)}")
+
+
+def tested_rows(rows: DataFrame, dates: SplitDates = DEFAULT_SPLIT) -> DataFrame:
+    """The rows of the test split."""
+    start, end = literal(dates.test_start), literal(dates.test_end)
+    return rows.where(f"interval_start >= {start} AND interval_start < {end}")
+
+
 def train_and_test(rows: DataFrame, dates: SplitDates = DEFAULT_SPLIT) -> DataFrame:
     """The rows that a final model sees or is scored on, with a ``split`` of 'train' or 'test'."""
     used = rows.where(f"interval_start < {literal(dates.test_end)}")

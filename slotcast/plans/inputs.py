@@ -40,8 +40,9 @@ def featurized_history(
 ) -> Workspace:
     """A new workspace that holds the slot history's series and feature tables."""
     workspace = Workspace.fresh(spark, "features", periods=periods)
-    prepare.aggregate_history(read_input(spark, data_dir, "slot_history"), workspace)
-    prepare.featurize(workspace)
+    if periods:
+        prepare.aggregate_history(read_input(spark, data_dir, "slot_history"), workspace)
+        prepare.featurize(workspace)
     return workspace
 
 

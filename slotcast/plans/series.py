@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.frames import select
+from slotcast.frames import cached, select
 from slotcast.functions.sql import literal
 from slotcast.functions.times import week_of
 from slotcast.jobs import prepare
@@ -31,10 +31,10 @@ def series_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opening_hours_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free quarter hours within each queue's own opening hours."""
+    """Store gap-free quarter hours within each queue's own opening hours."""
     queues = read_input(spark, data_dir, "call_queues")
-    slots = series.own_hours_slots(valid_calls(spark, data_dir), queues)
-    return series.own_hours_series(materialize(slots, "own-hours"))
+    with cached(series.own_hours_slots(valid_calls(spark, data_dir), queues)) as slots:
+        return materialize(series.own_hours_series(slots), "own-hours-series")
 
 
 def incremental_series_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Training and scoring as Spark jobs: how the work is spread must not change the result."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, select, with_columns
 from slotcast.functions.measures import mae
-from slotcast.models import spread
+from slotcast.models import spread, training
+from slotcast.models.blocks import fit_cuts
+from slotcast.models.params import Tuning
 from slotcast.models.scoring import Forecaster
-from slotcast.models.training import examples, fit_models, score_candidates
+from slotcast.models.training import examples, fitted_models, scored_candidates
+from slotcast.sources.folders import list_names, shared_folder
 from slotcast.sources.schemas import PARAMETERS, STRING, schema
 from slotcast.sources.tables import materialize
 from tests.support import assert_same_rows, rows_of, table, to_pandas
@@ -27,6 +32,16 @@ def candidates(spark, rows=CANDIDATES):
     return table(spark, schema(PARAMETERS, period=STRING, target=STRING), rows)
 
 
+def fit_models(*arguments, **tuning):
+    with fitted_models(*arguments, Tuning(**tuning)) as fitted:
+        return materialize(fitted, "test")
+
+
+def score_candidates(*arguments, **tuning):
+    with scored_candidates(*arguments, Tuning(**tuning)) as scores:
+        return materialize(scores, "test")
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     features = select(
@@ -46,7 +61,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def models(spark, rows):
-    return materialize(fit_models(rows, candidates(spark), ["period"], FEATURES), "test")
+    return fit_models(rows, candidates(spark), ["period"], FEATURES)
 
 
 def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monkeypatch):
@@ -64,11 +79,11 @@ def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monke
 
 
 def test_losing_every_cached_block_changes_no_score(spark, rows, monkeypatch):
-    def after_a_loss(*arguments, add_up=spread._add_up):
+    def after_a_loss(*arguments, scan=spread.SpreadBoosting._scan, **settings):
         spark.catalog.clearCache()
-        return add_up(*arguments)
+        return scan(*arguments, **settings)
 
-    monkeypatch.setattr(spread, "_add_up", after_a_loss)
+    monkeypatch.setattr(spread.SpreadBoosting, "_scan", after_a_loss)
     monkeypatch.setattr(spread, "TREES_PER_SAVE", 1)
     chosen = candidates(spark, CANDIDATES[:1])
     in_blocks, in_one_task = (
@@ -77,6 +92,32 @@ def test_losing_every_cached_block_changes_no_score(spark, rows, monkeypatch):
     assert_same_rows(in_blocks, in_one_task)
 
 
+def test_large_sets_are_binned_once_share_their_passes_and_leave_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(spread, "TREES_PER_SAVE", 2)
+    scan, both = spread.SpreadBoosting._scan, candidates(spark, [CANDIDATES[0], CANDIDATES[2]])
+    with (
+        patch.object(spread.SpreadBoosting, "_scan", autospec=True, side_effect=scan) as passes,
+        patch.object(training, "binned_blocks", wraps=training.binned_blocks) as binning,
+        patch.object(spread, "write_table", wraps=spread.write_table) as saves,
+    ):
+        assert fit_models(rows, both, ["period"], FEATURES, block_rows=190).count() == 2
+    # The starting prediction, every level of every tree, and one save.
+    assert passes.call_count == 1 + SMALL["n_estimators"] * SMALL["max_depth"] + 1
+    assert [call.args[0].count() for call in binning.call_args_list[1:]] == [3200]
+    assert [call.args[0].columns for call in saves.call_args_list] == [["block", "residuals"]]
+    left = list_names(spark, f"{shared_folder(spark)}/slotcast")
+    assert not [name for name in left if name.startswith("training")]
+
+
+@pytest.mark.parametrize("size", [600, 3000])
+def test_small_and_large_sets_get_the_same_number_of_bins(rows, size):
+    own = rows.where(f"id < {size}")
+    x, y = fit_cuts(own, ["period"], FEATURES, Tuning.max_bins, Tuning.value_bits).first().cuts
+    assert y == [value + 0.5 for value in range(23)]
+    sizes = np.bincount(np.searchsorted(x, to_pandas(own, "id").x))
+    assert 250 <= len(sizes) <= 256 and np.median(sizes) == pytest.approx(size / 256, abs=1)
+
+
 def test_a_model_carries_the_scaler_of_its_fitted_rows(rows, models):
     fitted = to_pandas(rows.where("period = 'b' AND NOT held_out"), "id")[["x", "y"]]
     model = models.where("period = 'b'").first()

@@ -1,15 +1,13 @@
 """The boosting arithmetic, checked against an exhaustive search on rows small enough for one."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotcast.models.blocks import Block, Cuts, Scaler, count_features, encode
-from slotcast.models.params import DEFAULTS, Learners
-from slotcast.models.tallies import count_values, medians
-from slotcast.models.trees import boost
+from slotcast.models.blocks import Block
+from slotcast.models.params import DEFAULTS, Learner
+from slotcast.models.single import boost, medians
 
 
 def sample(rows=300, seed=0):
@@ -19,19 +17,19 @@ def sample(rows=300, seed=0):
 
 
 def train(x, y, *candidates, held_out=None):
-    """Each candidate's predictions, and the stages that were grown."""
-    names = [f"x{n}" for n in range(len(x))]
-    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, len(y))
+    """Each candidate's predictions, and the last one's trees. Every fitted value has a bin."""
     marks = np.zeros(len(y), bool) if held_out is None else held_out
-    rows = pa.table(
-        {**dict(zip(names, x)), "volume": y, "aht": y, "row_hash": hashes, "held_out": marks}
-    )
-    scaler = Scaler(names, [0] * len(x), [1] * len(x))
-    learners = Learners([{**dict.fromkeys(DEFAULTS), "target": "AHT", **c} for c in candidates])
-    cuts = Cuts.at_quantiles(count_features(rows, scaler))
-    block = Block.untrained(encode(rows, scaler, cuts), cuts, learners)
-    stages = list(boost(block))
-    return y - block.residuals[learners.of_candidate], stages
+    cuts = [np.unique(column[~marks])[:-1] for column in x]
+    first_bins = np.cumsum([0, *(len(own) + 1 for own in cuts)])
+    bins = np.array([first + c.searchsorted(v) for first, c, v in zip(first_bins, cuts, x)])
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, len(y)).view(np.uint64)
+    block, predictions = Block(first_bins, bins, {"AHT": y}, hashes, marks), []
+    for candidate in candidates:
+        params = DEFAULTS | candidate
+        learner = Learner(0, 0, [params.pop("n_estimators")], "AHT", **params)
+        trees, residuals = zip(*boost(block, learner, median_decimals=2))
+        predictions.append(y - residuals[-1])
+    return np.array(predictions), trees
 
 
 def exhaustive_tree(x, residuals, depth, fewest, l1, l2):
@@ -119,9 +117,8 @@ def test_degenerate_sets_give_finite_predictions():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-200, 200))), st.integers(0, 30))
-def test_medians_of_added_tallies_are_those_of_all_values(pairs, cut):
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-2000, 2000))))
+def test_medians_are_exact(pairs):
     groups, values = np.array(pairs, dtype=int).reshape(-1, 2).T
-    first, second = (count_values(groups[s], values[s], 8) for s in (slice(cut), slice(cut, None)))
     expected = [np.median(values[groups == g]) if g in groups else 0 for g in range(4)]
-    assert medians(first.plus(second), 4).tolist() == expected
+    assert medians(groups, values, 4).tolist() == expected

@@ -14,7 +14,8 @@ from slotcast.sources.tables import read_input
 from slotcast.streaming.base import StreamJob
 from slotcast.streaming.calls import CleanCalls, ClosedSlots, LiveSlots, QualityMonitor
 from slotcast.streaming.feeds import Replay
-from slotcast.streaming.forecasts import ForecastErrors, LiveForecasts, SlotScoring
+from slotcast.streaming.forecasts import ForecastErrors, SlotScoring
+from slotcast.streaming.live import LiveForecasts
 from slotcast.streaming.slots import PeriodRollups, RollingFeatures
 
 _BY_ARRIVAL = epoch_seconds("received_at")

@@ -10,6 +10,9 @@ from slotcast.jobs.workspace import Workspace
 from slotcast.sources.schemas import schema
 from slotcast.sources.tables import read_optional, write_table
 
+# Batch ids start at 0, so the history known before a stream starts is the revision before that.
+HISTORY = -1
+
 
 class StreamJob(ABC):
     """A job that keeps the table ``name``, and its checkpoint, in a workspace."""

@@ -29,6 +29,8 @@ def catch_up(writers: Sequence[DataStreamWriter]) -> None:
 
 def batch_number(table: DataFrame, arrival: str, batches: int) -> str:
     """An expression that cuts a table into about equal batches by the number ``arrival``."""
+    if batches <= 1:
+        return "0"
     shares = [step / batches for step in range(1, batches)]
     cuts = select(table, arrival=f"double({arrival})").approxQuantile("arrival", shares, 0.01)
     return " + ".join(["0", *(f"IF(double({arrival}) > {literal(cut)}, 1, 0)" for cut in cuts)])

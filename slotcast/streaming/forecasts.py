@@ -1,27 +1,20 @@
 """Streaming jobs that score with saved models, or watch how well predictions do."""
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame
 
 from slotcast.frames import aggregate, cached, join_on, select, union_all
-from slotcast.functions.sql import literal
-from slotcast.functions.times import add_minutes, bucket_start, day_of, next_bucket_start
+from slotcast.functions.times import day_of
 from slotcast.jobs.forecast import saved_forecaster
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import features, series
-from slotcast.operators.cleaning import clean_calls
 from slotcast.operators.evaluation import predictions_table
 from slotcast.operators.predictions import IS_PAIR, distinct_predictions, per_model
-from slotcast.settings import QUARTER_HOUR, SLOT_MINUTES
+from slotcast.settings import QUARTER_HOUR
 from slotcast.sources import schemas
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
 from slotcast.sources.schemas import DATE, DOUBLE, LONG, STRING, TIME, schema
-from slotcast.streaming.base import BatchwiseJob
-from slotcast.streaming.calls import SlotState
+from slotcast.streaming.base import HISTORY, BatchwiseJob
 
-# Batch ids start at 0, so the history known before a stream starts is the revision before that.
-_HISTORY = -1
 _SLOTS_ONLY = (QUARTER_HOUR,)
 
 
@@ -42,7 +35,7 @@ class SlotScoring(BatchwiseJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Remember the slots that precede the stream. On a restart, this does nothing."""
-        self._remember(_HISTORY, series.history_series(history, self.workspace.keys, _SLOTS_ONLY))
+        self._remember(HISTORY, series.history_series(history, self.workspace.keys, _SLOTS_ONLY))
 
     def add(self, rows: DataFrame, batch: int) -> None:
         if self._recent.is_applied(batch):
@@ -61,90 +54,6 @@ class SlotScoring(BatchwiseJob):
         self._recent.replace(revision, features.last_rows(known, self.workspace.keys, _SLOTS_ONLY))
 
 
-class LiveForecasts(BatchwiseJob):
-    """Publishes each queue's next-slot forecasts from raw calls, once the previous slot has ended.
-
-    The stream must arrive in the order of ``received_at``. A forecast never uses a call that
-    arrived after it was due, even when one batch spans many slots; such a call joins the history
-    of the following batches. The state is about a week of slot totals, so a queue that has been
-    silent for longer gets no forecasts until its next call.
-
-    Where gaps in a queue's handle times leave the models without features, ``method`` is
-    'seasonal' instead of 'gbt': the volume of a week ago, and the AHT of the whole last week.
-    """
-
-    name = "live_forecasts"
-    _FORECAST = schema(interval_start=TIME, volume_pred=DOUBLE, aht_pred=DOUBLE, method=STRING)
-    _MEMORY = timedelta(days=8)
-
-    def __init__(self, workspace: Workspace, earlier_calls: DataFrame, start: datetime):
-        """``earlier_calls`` are the clean calls received before ``start``; a restart skips them."""
-        super().__init__(workspace)
-        self._forecast = saved_forecaster(workspace)
-        self._recent = SlotState(workspace, "recent_totals")
-        self._remember(_HISTORY, earlier_calls, start)
-
-    def add(self, rows: DataFrame, batch: int) -> None:
-        if self._recent.table.is_applied(batch):
-            return
-        before, now = self._recent.clock(), self._recent.clock_after(rows)
-        in_time = f"received_at <= {add_minutes(bucket_start('time_stamp'), SLOT_MINUTES)}"
-        with (
-            cached(clean_calls(rows)) as calls,
-            cached(self._series(calls.where(in_time), before, now)) as slots,
-        ):
-            featured = features.add_features(slots, self.workspace.keys, _SLOTS_ONLY)
-            due = featured.where(f"interval_start > greatest({self._due(before)}, first_slot)")
-            self._append(self._forecasts(due), batch)
-            self._remember(batch, calls, now)
-
-    def read(self) -> DataFrame:
-        return self._appended(self._FORECAST)
-
-    def _due(self, clock: datetime) -> str:
-        """The slot after the last one that has ended by ``clock``."""
-        last_ended = literal(clock - timedelta(minutes=SLOT_MINUTES))
-        return next_bucket_start(last_ended, SLOT_MINUTES, self.workspace.hours)
-
-    def _totals(self, calls: DataFrame, since: datetime, until: datetime) -> DataFrame:
-        """The remembered totals plus those of ``calls``, from a week before ``since``."""
-        recent = f"interval_start BETWEEN {literal(since - self._MEMORY)} AND {literal(until)}"
-        return self._recent.plus(calls).where(recent)
-
-    def _series(self, calls: DataFrame, before: datetime, now: datetime) -> DataFrame:
-        """Gap-free slots up to the one that is due now, with each queue's ``first_slot``."""
-        keys, totals = self.workspace.keys, self._totals(calls, before, now)
-        ranges = select(
-            aggregate(totals, keys, first_slot="min(interval_start)"),
-            "*",
-            first_day=literal((before - self._MEMORY).date()),
-            last_day=day_of(self._due(now)),
-        )
-        days = series.days_between(ranges, [*keys, "first_slot"])
-        spine = series.calendar_spine(days, self.workspace.hours, _SLOTS_ONLY)
-        slots = series.roll_up(select(totals, "*", aht=series.SLOT_AHT), keys, _SLOTS_ONLY)
-        return series.fill_gaps(spine.where(f"interval_start <= {self._due(now)}"), slots, keys)
-
-    def _forecasts(self, rows: DataFrame) -> DataFrame:
-        keys = self.workspace.keys
-        usual = aggregate(
-            self._recent.table.read(),
-            [*keys, f"{literal(QUARTER_HOUR.name)} AS period"],
-            usual_aht="try_divide(sum(talk_seconds), sum(handled_calls))",
-        )
-        return select(
-            join_on(self._forecast(rows), usual, [*keys, "period"], "left"),
-            *keys,
-            "interval_start",
-            volume_pred="coalesce(volume_pred_gbt, volume_lag_week)",
-            aht_pred="coalesce(aht_pred_gbt, usual_aht, aht_lag1, aht_lag2)",
-            method="IF(volume_pred_gbt IS NULL, 'seasonal', 'gbt')",
-        )
-
-    def _remember(self, revision: int, calls: DataFrame, clock: datetime) -> None:
-        self._recent.save(revision, self._totals(calls, clock, clock), clock)
-
-
 class ForecastErrors(BatchwiseJob):
     """Keeps each model's daily error per queue current as predictions of listed ``runs`` arrive.
 

@@ -2,19 +2,23 @@
 
 from dataclasses import replace
 from pathlib import Path
+from shutil import copytree
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from slotcast.functions.times import epoch_seconds
 from slotcast.jobs import forecast, prepare
 from slotcast.operators import features, series
-from slotcast.operators.cleaning import PERSONAL_COLUMNS
+from slotcast.operators.cleaning import PERSONAL_COLUMNS, clean_calls
 from slotcast.operators.presets import settings_table
 from slotcast.plans import streams
-from slotcast.settings import QUARTER_HOUR
+from slotcast.settings import QUARTER_HOUR, TARGETS
 from slotcast.streaming.calls import CleanCalls, ClosedSlots, LiveSlots, QualityMonitor
 from slotcast.streaming.feeds import Replay, catch_up
-from slotcast.streaming.forecasts import ForecastErrors, LiveForecasts
+from slotcast.streaming.forecasts import ForecastErrors
+from slotcast.streaming.live import LiveForecasts
 from slotcast.streaming.slots import RollingFeatures
 from tests.odd_rows import call
 from tests.support import (
@@ -133,10 +137,49 @@ def test_a_forecast_falls_due_when_the_previous_slot_ends(spark, workspace):
     assert rows_of(job.read()) == [
         (1, at("2023-07-17 09:15"), 3.0, 300.0, "seasonal"),
         (1, at("2023-07-17 09:30"), 0.0, 300.0, "seasonal"),
-        (2, at("2023-07-17 09:15"), 0.0, 120.0, "seasonal"),
-        (2, at("2023-07-17 09:30"), 0.0, 120.0, "seasonal"),
+        (2, at("2023-07-17 09:15"), 1.0, 120.0, "naive"),
+        (2, at("2023-07-17 09:30"), 0.0, 120.0, "naive"),
     ]
 
+    early = call(3, "8/7/23 9:20 AM", "1", received="2023-07-17 09:45")
+    job.add(table(spark, "call_log", [early]), 1)
+    with_late_call = job.read().where("queue_id = 2 AND minute(interval_start) = 45")
+    assert rows_of(with_late_call, "aht_pred") == [((2 + 99) * 60 / 2,)]
+    for batch, clock in enumerate(("2023-08-07 09:15", "2023-08-07 09:30"), start=2):
+        job.add(table(spark, "call_log", [call(4, "never", received=clock)]), batch)
+    assert rows_of(job.read().where("interval_start > '2023-08-07 09:15'")) == [
+        (1, at("2023-08-07 09:30"), 0.0, 300.0, "seasonal"),
+        (2, at("2023-08-07 09:30"), 0.0, 3030.0, "seasonal"),
+        (3, at("2023-08-07 09:30"), 1.0, 60.0, "naive"),
+    ]
+
+
+def test_live_forecasts_do_not_depend_on_the_batches(spark, data_dir, workspace):
+    workspace, start = replace(workspace, periods=[QUARTER_HOUR]), at("2023-07-17")
+    raw = spark.read.parquet(f"{data_dir}/call_log.parquet").where("received_at < '2023-07-27'")
+    raw = raw.withColumn("queue_id", F.expr("IF(hash(time_stamp) % 50 = 0, queue_id, NULL)"))
+    calls = prepare.clean(raw.where("received_at < '2023-07-17'"), workspace)
+    prepare.aggregate_calls(calls, workspace)
+    prepare.featurize(workspace)
+    spaces = settings_table(spark, {(t.name, None): {"n_estimators": (9,)} for t in TARGETS})
+    forecast.train(workspace, forecast.first_candidates(spaces, [QUARTER_HOUR]))
+
+    results, feed = [], raw.where("received_at >= '2023-07-17'")
+    for deliveries in (1, 3, 6):
+        own = replace(workspace, root=copytree(workspace.root, f"{workspace.root}{deliveries}"))
+        job = LiveForecasts(own, calls, start)
+        with Replay.of(feed, epoch_seconds("received_at"), deliveries) as replay:
+            replay.drain(job.writers(replay.stream()))
+        results.append(rows_of(job.read()))
+    assert results[0] == results[1] == results[2]
+
+    _, due, *live, _ = [row for row in results[0] if row[4] == "gbt" and row[1].minute][-1]
+    known = clean_calls(raw).where(f"received_at <= '{due}' AND queue_id IS NULL")
+    slots = series.gap_free_series(series.slot_measures(known), periods=[QUARTER_HOUR])
+    row = features.next_features(slots.where(f"interval_start < '{due}'"), periods=[QUARTER_HOUR])
+    in_batch = forecast.saved_forecaster(workspace)(row)
+    assert rows_of(in_batch, "volume_pred_gbt", "aht_pred_gbt") == [pytest.approx(live)]
+
 
 def test_live_forecasts_cover_every_slot_and_beat_the_naive_forecast(spark, many_queues_dir):
     result = to_pandas(

@@ -1,10 +1,13 @@
 """The three stages from a raw call log to feature tables."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.errors import DataCheckError
-from slotcast.frames import aggregate, cached, observe
+from slotcast.frames import aggregate, cached, fingerprint, fingerprint_of, observe
 from slotcast.functions.measures import HANDLED, handle_time, rounded
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, exports, features, series
@@ -12,9 +15,9 @@ from slotcast.operators.cleaning import VALID
 from slotcast.operators.quality import FAULT_COUNTS
 from slotcast.operators.series_checks import slots_per_day
 from slotcast.settings import QUARTER_HOUR
-from slotcast.sources.exports import read_exports
-from slotcast.sources.schemas import NO_KEY
-from slotcast.sources.tables import count_by_period, in_periods, write_table
+from slotcast.sources.exports import read_chunks, whole_records
+from slotcast.sources.schemas import LONG, NO_KEY, SERIES, STRING, schema
+from slotcast.sources.tables import count_by_period, in_periods, read_table, write_table
 
 _CLEANING_REPORT = {
     **FAULT_COUNTS,
@@ -32,25 +35,46 @@ def clean(raw: DataFrame, workspace: Workspace) -> DataFrame:
     The stage's report has the faults found, the rows kept and removed, the time range and the
     overall AHT. ``answered_values`` counts every raw answered value.
     """
-    anonymous = cleaning.drop_personal_columns(cleaning.drop_index_column(raw))
+    anonymous = _anonymous(raw)
+    anonymous, identity = observe(anonymous, source=fingerprint(anonymous.columns))
     parsed, profile = observe(cleaning.parse_calls(anonymous), **_CLEANING_REPORT)
     with workspace.stage("clean") as report:
         calls = write_table(cleaning.keep_valid(parsed), workspace.path("calls"))
         answers = aggregate(raw, ["answered"], calls="count(*)")
         write_table(answers, workspace.path("answered_values"))
-        report.update(profile.get, columns=calls.columns)
+        report.update(profile.get | identity.get, columns=calls.columns)
     return calls
 
 
+def is_cleaned(raw: DataFrame, workspace: Workspace) -> bool:
+    """Whether the stored calls were cleaned from a log with just these rows."""
+    source = workspace.source_of("clean")
+    return source is not None and source == fingerprint_of(_anonymous(raw))
+
+
+def cleaning_report(workspace: Workspace) -> Iterator[str]:
+    """The last cleaning's figures as lines of text, then the count of each raw answered value."""
+    answers = schema(answered=STRING, calls=LONG)
+    advice = "The clean stage must run first."
+    counts = read_table(workspace.spark, workspace.path("answered_values"), answers, advice)
+    for name, value in workspace.finished_stages().get("clean", {}).items():
+        yield f"{name}: {value}"
+    for answered, calls in counts.orderBy(F.desc("calls"), "answered").toLocalIterator():
+        yield f"answered {'missing' if answered is None else repr(answered)}: {calls}"
+
+
 def ingest_exports(folder: str, workspace: Workspace, levels: StructType = NO_KEY) -> DataFrame:
     """The cleaning stage for a folder of CSV exports whose headers differ.
 
-    ``levels`` are the folder's ``name=value`` levels, which the calls keep. Files that cannot be
-    trusted are left out whole and listed in ``rejected_files``.
+    ``levels`` say where a file belongs (see ``read_chunks``), and the calls keep them. Files that
+    cannot be trusted are left out whole and listed in ``rejected_files``.
     """
     file = [*levels.names, "file_path"]
-    pieces = exports.export_pieces(read_exports(workspace.spark, folder, levels), file)
-    with workspace.stage("clean") as report, cached(pieces):
+    with (
+        cached(read_chunks(workspace.spark, folder, levels)) as chunks,
+        cached(exports.export_pieces(whole_records(chunks, levels), file)) as pieces,
+        workspace.stage("clean") as report,
+    ):
         unsound, files = observe(exports.rejected_exports(pieces, file), rejected_files="count(*)")
         rejected = write_table(unsound, workspace.path("rejected_files"))
         valid, rows = observe(exports.export_calls(pieces, rejected, file), kept_rows="count(*)")
@@ -75,8 +99,7 @@ def aggregate_calls(calls: DataFrame, workspace: Workspace) -> DataFrame:
 def aggregate_history(history: DataFrame, workspace: Workspace) -> DataFrame:
     """The aggregation stage for switches that export quarter-hour totals instead of calls."""
     rolled = series.history_series(history, workspace.keys, workspace.periods)
-    with workspace.stage("aggregate") as report:
-        return _write_series(rolled, workspace, report)
+    return adopt_series(rolled, workspace)
 
 
 def featurize(workspace: Workspace) -> DataFrame:
@@ -87,11 +110,35 @@ def featurize(workspace: Workspace) -> DataFrame:
     counted, before = count_by_period(featured, periods)
     complete, after = count_by_period(features.complete_rows(counted), periods)
     with workspace.stage("featurize") as report:
-        table = write_table(complete, workspace.path("features"), "period")
+        table = _write_features(complete, workspace)
         report.update(rows_before=before.get, rows_after=after.get)
     return table
 
 
+def adopt_series(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Take series that were made elsewhere as the output of the aggregation stage."""
+    with workspace.stage("aggregate", adopted=True) as report:
+        return _write_series(rows, workspace, report)
+
+
+def adopt_features(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Take feature tables that were made elsewhere; their rows are all that is known of series."""
+    with cached(rows):
+        adopt_series(rows.select(*workspace.keys, *SERIES.names), workspace)
+        with workspace.stage("featurize"):
+            return _write_features(rows, workspace)
+
+
+def _write_features(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Files are in time order, so that reading one split skips the pages of the others."""
+    by_time = rows.sortWithinPartitions("period", "interval_start")
+    return write_table(by_time, workspace.path("features"), "period")
+
+
+def _anonymous(raw: DataFrame) -> DataFrame:
+    return cleaning.drop_personal_columns(cleaning.drop_index_column(raw))
+
+
 def _write_series(rows: DataFrame, workspace: Workspace, report: dict) -> DataFrame:
     counted, counts = count_by_period(rows, workspace.periods)
     stored = write_table(counted, workspace.path("series"), "period")

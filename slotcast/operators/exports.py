@@ -1,7 +1,7 @@
 """Check CSV exports file by file, and extract the calls of those that can be trusted.
 
-The input has a row per file with its ``csv_text``. Since a quoted field may hold line breaks, one
-task has to find a file's records; all work on their fields is then spread over the cluster.
+The input has one or more rows per file, each a ``csv_text`` of the header and some whole records.
+One task finds a text's records; all work on their fields is then spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ def export_pieces(files: DataFrame, keys: Keys, size: int = RECORDS_PER_PIECE) -
     'long_record', and otherwise 'ok'. A file is sound only if all its pieces are.
     """
     text = f"regexp_replace(coalesce(csv_text, ''), {literal(_BYTE_ORDER_MARK)}, '')"
-    split = evaluate_once(files, _lines=f"regexp_extract_all({text}, {literal(_RECORD)}, 0)")
+    split = evaluate_once(files, _lines=_records(text))
     unreadable = f"""CASE
         WHEN size(_lines) = 0 THEN 'empty'
         WHEN element_at(_lines, -1) RLIKE {literal(_OPEN_QUOTE)} THEN 'open_quote' END"""
@@ -92,6 +92,21 @@ def audit_exports(pieces: DataFrame, keys: Keys) -> DataFrame:
     return top_rows(per_status, keys, "status = 'ok'", 1).drop("position")
 
 
+def first_record(text: str) -> str:
+    """The first record of a CSV text, or '' if it has none."""
+    return f"regexp_extract({text}, {literal(_RECORD)}, 0)"
+
+
+def ends_in_quotes(text: str) -> str:
+    """Whether a CSV text leaves a quoted field open."""
+    is_open = f"element_at({_records(text)}, -1) RLIKE {literal(_OPEN_QUOTE)}"
+    return f"""IF(contains({text}, '"'), {is_open}, false)"""
+
+
+def _records(text: str) -> str:
+    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+
+
 def _raw_calls(pieces: DataFrame, keys: Keys, generator: str) -> DataFrame:
     places = {
         f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS

@@ -7,7 +7,7 @@ from slotcast.jobs import prepare
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, exports, profiles, quality
 from slotcast.plans.inputs import valid_calls
-from slotcast.sources.exports import DELIVERY_FOLDERS, lay_out_exports
+from slotcast.sources.exports import DELIVERY, lay_out_exports
 from slotcast.sources.folders import scratch_folder
 from slotcast.sources.tables import materialize, read_input
 
@@ -21,7 +21,7 @@ def ingest_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered CSV exports as files, and load the valid calls of the sound ones."""
     with scratch_folder(spark, "landing") as landing:
         lay_out_exports(read_input(spark, data_dir, "call_files"), landing)
-        calls = prepare.ingest_exports(landing, Workspace.fresh(spark, "ingest"), DELIVERY_FOLDERS)
+        calls = prepare.ingest_exports(landing, Workspace.fresh(spark, "ingest"), DELIVERY)
     return select(calls, "file_id", "* EXCEPT (file_id)")
 
 

@@ -1,39 +1,127 @@
 """A landing folder of CSV exports in which every file has its own header.
 
-Spark's CSV source applies one header to all files and cannot reject a single one, so these files
-are read as text and taken apart by ``operators.exports``.
+Spark's CSV source applies one header to all files, can't reject a single one, and can't split a
+file whose quoted fields hold line breaks. So these files are read as lines, in splits, and
+gathered into short CSV texts of whole records, which ``operators.exports`` takes apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.errors import MissingInputError
-from slotcast.frames import require_columns, select
+from slotcast.frames import aggregate, require_columns, select, union_all
+from slotcast.functions.sql import over
+from slotcast.operators.exports import ends_in_quotes, first_record
 from slotcast.sources.folders import exists
 from slotcast.sources.schemas import LONG, NO_KEY, STRING, schema
-from slotcast.sources.tables import empty_table
+from slotcast.sources.tables import empty_table, write_table
 
-# The folder levels that identify a delivered file: queue_id=<queue>/file_id=<file>.
-DELIVERY_FOLDERS = schema(queue_id=LONG, file_id=LONG)
+# What identifies a delivered file.
+DELIVERY = schema(queue_id=LONG, file_id=LONG)
+LINES_PER_CHUNK = 10_000
+
+# Readers of a folder skip names that start with an underscore.
+_MANIFEST = "_manifest/files"
+_WRITTEN_FILE = r"part-(\\d+)-.*c(\\d+)\\.txt$"
 
 
 def lay_out_exports(deliveries: DataFrame, folder: str) -> None:
-    """Write each delivered ``csv_text`` to a file of its own under ``DELIVERY_FOLDERS``."""
-    texts = select(deliveries, *DELIVERY_FOLDERS.names, csv_text="coalesce(csv_text, '')")
+    """Write each delivered ``csv_text`` to a file of its own, all in one folder.
+
+    Spark names a file by its task and its turn in that task. A manifest beside the files tells
+    which ``DELIVERY`` those two numbers stand for.
+    """
     # Creating a file costs more than filling it, so even a small table needs every core.
-    spread = texts.repartition(deliveries.sparkSession.sparkContext.defaultParallelism, "file_id")
+    tasks = deliveries.sparkSession.sparkContext.defaultParallelism
+    task = f"pmod(hash(file_id), {tasks})"
+    dealt = deliveries.repartitionById(tasks, F.expr(task)).sortWithinPartitions("file_id")
     # The writer ends each text with a line break. CRLF cannot merge with a final carriage return.
-    writer = spread.write.options(lineSep="\r\n", partitionOverwriteMode="static")
-    writer.mode("overwrite").partitionBy(*DELIVERY_FOLDERS.names).text(folder)
+    writer = select(dealt, value="coalesce(csv_text, '')").write.mode("overwrite")
+    writer.options(lineSep="\r\n", maxRecordsPerFile=1).text(folder)
+    turn = f"row_number() {over([task], 'file_id')} - 1"
+    write_table(select(deliveries, *DELIVERY.names, task=task, turn=turn), f"{folder}/{_MANIFEST}")
+
 
+def read_chunks(spark: SparkSession, folder: str, levels: StructType = NO_KEY) -> DataFrame:
+    """The files in chunks of lines: ``levels``, ``file_path``, ``split``, ``chunk`` and ``text``.
 
-def read_exports(spark: SparkSession, folder: str, levels: StructType = NO_KEY) -> DataFrame:
-    """A row per file: ``csv_text``, ``file_path`` and a column per ``name=value`` folder level."""
+    ``levels`` come from the manifest if there is one, and else from ``name=value`` folders.
+    """
     if not exists(spark, folder):
         raise MissingInputError(f"There is no folder of exports at {folder}.")
-    files = spark.read.text(folder, wholetext=True)
-    if files.columns == ["value"] and files.isEmpty():
-        return empty_table(spark, schema(levels, csv_text=STRING, file_path=STRING))
-    require_columns(files, levels.names, f"The folder {folder}")
-    typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in levels}
-    return select(files, **typed, csv_text="value", file_path="_metadata.file_path")
+    lines = spark.read.text(folder, lineSep="\n")
+    columns = schema(levels, file_path=STRING, split=LONG, chunk=LONG, text=STRING)
+    folders = [name for name in levels.names if name in lines.columns]
+    placed = select(
+        lines,
+        *(*folders, "value", "_metadata.file_path"),
+        split="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+    )
+    line_no = f"row_number() {over(['file_path', 'split'], 'place')} - 1"
+    chunks = aggregate(
+        select(placed, "*", chunk=f"({line_no}) DIV {LINES_PER_CHUNK}"),
+        [*folders, "file_path", "split", "chunk"],
+        text=r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') || '\n'",
+    )
+    if exists(spark, f"{folder}/{_MANIFEST}"):
+        task, turn = (f"int(regexp_extract(file_path, '{_WRITTEN_FILE}', {n}))" for n in (1, 2))
+        manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
+        chunks = select(chunks, "*", task=task, turn=turn).join(manifest, ["task", "turn"])
+    elif lines.columns == ["value"] and lines.isEmpty():
+        return empty_table(spark, columns)
+    require_columns(chunks, levels.names, f"The folder {folder}")
+    typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in columns}
+    return select(chunks, **typed)
+
+
+def whole_records(chunks: DataFrame, levels: StructType = NO_KEY) -> DataFrame:
+    """Turn chunks, which are read more than once, into ``csv_text`` that each have their header.
+
+    A chunk that begins within a quoted field is appended to the one before it. Of a file that ends
+    within one, only an open quote is left, for which it is rejected.
+    """
+    file = [*levels.names, "file_path"]
+    routed = chunks.join(_routes(chunks), ["file_path", "split", "chunk"])
+    closed = routed.where("NOT left_open")
+    in_order = "array_join(sort_array(collect_list(struct(split, chunk, text))).text, '')"
+    joined = aggregate(closed.where("NOT alone"), [*file, "part"], text=in_order, lead="max(lead)")
+    return union_all(
+        *(select(each, *file, csv_text="lead || text") for each in (closed.where("alone"), joined)),
+        select(routed.where("left_open"), *file, csv_text="'\"'").distinct(),
+    )
+
+
+def _routes(chunks: DataFrame) -> DataFrame:
+    """Each chunk's ``part`` of its file, and the header to ``lead`` it with unless it has it.
+
+    Every chunk tells whether it ends within quotes, for either way that it may begin. Chaining
+    those two bits per chunk finds out which way each does begin.
+    """
+    summaries = select(
+        chunks,
+        *("file_path", "split", "chunk"),
+        if_outside=ends_in_quotes("text"),
+        if_inside=f"""NOT contains(text, '"') OR {ends_in_quotes("'\"' || text")}""",
+        record=first_record("text"),
+    )
+    files = aggregate(
+        summaries,
+        ["file_path"],
+        chain="sort_array(collect_list(struct(split, chunk, if_outside, if_inside)))",
+        header="min(IF(record = '', NULL, struct(split, chunk, record)))",
+    )
+    step = "array_append(seen, IF(element_at(seen, -1), own.if_inside, own.if_outside))"
+    begins_inside = f"aggregate(chain, array(false), (seen, own) -> {step})"
+    has_header = "header IS NULL OR (own.split = header.split AND own.chunk = header.chunk)"
+    placed = select(
+        select(files, "*", inside=begins_inside),
+        "file_path",
+        "element_at(inside, -1) AS left_open",
+        f"""inline(transform(chain, (own, i) -> struct(
+            own.split, own.chunk, inside[i] AS continues, NOT (inside[i] OR inside[i + 1]) AS alone,
+            IF(inside[i] OR {has_header}, '', header.record || '\\r\\n') AS lead)))""",
+    )
+    so_far = over(["file_path"], "split, chunk")
+    return select(placed, "*", part=f"count_if(NOT continues) {so_far}")

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -10,7 +11,8 @@ from slotcast.jobs import prepare
 from slotcast.operators import exports
 from slotcast.operators.cleaning import keep_valid, parse_calls
 from slotcast.plans.calls import call_file_audit, ingest_call_files
-from slotcast.sources.exports import DELIVERY_FOLDERS, lay_out_exports
+from slotcast.sources import exports as landing
+from slotcast.sources.exports import DELIVERY, lay_out_exports
 from tests.support import assert_same_rows, rows_of, table
 
 HEADER = "first_name,last_name,calling_number,time_stamp,talk_time,Answered"
@@ -81,13 +83,14 @@ def test_delivered_files(spark, data_dir):
 def test_awkward_files_survive_the_trip_through_a_folder(spark, workspace):
     files = [(n, 7, "same.csv", text) for n, (text, _) in enumerate(AWKWARD_FILES)]
     lay_out_exports(table(spark, "call_files", files), workspace.path("landing"))
-    stored = prepare.ingest_exports(workspace.path("landing"), workspace, DELIVERY_FOLDERS)
+    stored = prepare.ingest_exports(workspace.path("landing"), workspace, DELIVERY)
 
     assert_same_rows(stored, expected_results(spark, files)[0])
     assert ('two\r\n\r\nlines, "quoted"',) in rows_of(stored, "agent_note")
     rejected = [(n, status) for n, (_, status) in enumerate(AWKWARD_FILES) if status != "ok"]
     listed = spark.read.parquet(workspace.path("rejected_files"))
     assert rows_of(listed, "file_id", "status") == rejected
+    assert [path.name for path in Path(workspace.path("landing")).glob("*/")] == ["_manifest"]
     report = workspace.finished_stages()["clean"]
     assert report == {"rejected_files": 6, "kept_rows": 6, "columns": stored.columns}
 
@@ -104,3 +107,27 @@ def test_random_quoting_in_files_of_many_pieces(spark):
     assert rows_of(exports.audit_exports(pieces, ["file_id"])) == audit
     rejected = exports.rejected_exports(pieces, keys)
     assert_same_rows(exports.export_calls(pieces, rejected, keys), calls)
+
+
+def test_files_are_read_in_splits_even_across_quoted_line_breaks(spark, workspace, monkeypatch):
+    generator = random.Random(2)
+    notes = ["plain", '5" disk', '"a\n\n""b"",\r\nc"', f'"\n{CALL}\n{CALL}"', '""', "x\r", "\n"]
+    bodies = ["".join(f"\n{CALL},{generator.choice(notes)}" for _ in range(60)) for _ in range(6)]
+    texts = [f"{HEADER},agent_note{body}" for body in bodies]
+    texts[1:4] = "\n" * 7 + texts[1], f'{texts[2]}\n"open{"\nx" * 20}', f"{texts[3]}\n{CALL},a,b"
+    files = [(n, 7, "f", text) for n, text in enumerate(texts)]
+    folder = workspace.path("landing")
+    lay_out_exports(table(spark, "call_files", files), folder)
+
+    monkeypatch.setattr(landing, "LINES_PER_CHUNK", 3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    try:
+        stored = prepare.ingest_exports(folder, workspace, DELIVERY)
+        chunks = landing.read_chunks(spark, folder, DELIVERY)
+        splits, longest = chunks.selectExpr("count(DISTINCT split)", "max(length(text))").first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert splits > 1 and longest < 200
+    assert_same_rows(stored, expected_results(spark, files)[0])
+    listed = spark.read.parquet(workspace.path("rejected_files"))
+    assert rows_of(listed, "file_id", "status") == [(2, "open_quote"), (3, "long_record")]

@@ -19,7 +19,7 @@ from slotcast.settings import QUARTER_HOUR
 from slotcast.sources import schemas
 from slotcast.sources.folders import scratch_folder
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
-from slotcast.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, schema
+from slotcast.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIME, schema
 from slotcast.sources.tables import in_periods, write_table
 
 _SLOT_PERIOD = literal(QUARTER_HOUR.name)
@@ -164,20 +164,27 @@ class FeatureStore:
 
 
 class MetricsStore:
-    """Each queue's current metrics lines. A partial rerun replaces only the periods it names."""
+    """Each queue's current metrics lines. A partial rerun replaces only the periods it names.
+
+    A batch writes just the lines that it adds, and a mark for each line that it replaces.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        lines = schema(schema(line_id=LONG, queue_id=LONG, run_id=LONG), schemas.METRICS)
-        self._lines = SnapshotTable(spark, path, lines)
+        identity = schema(line_id=LONG, queue_id=LONG, run_id=LONG)
+        lines = schema(identity, schemas.METRICS, started_at=TIME, replaced=BOOLEAN)
+        self._lines = KeyedTable(spark, path, lines, ["line_id"], time="started_at")
 
     def read(self) -> DataFrame:
         """The lines that no later run has replaced."""
-        return self._lines.read()
+        return self._current().drop("started_at")
 
     def apply(self, batch: int, new_runs: DataFrame, lines: DataFrame) -> None:
         """Apply a batch of runs, all later than those of earlier batches, with their ``lines``."""
         if not self._lines.is_applied(batch):
-            self._lines.replace(batch, runs.apply_runs(self._lines.read(), lines, new_runs))
+            self._lines.upsert(batch, runs.run_changes(self._current(), lines, new_runs))
+
+    def _current(self) -> DataFrame:
+        return self._lines.read().where("NOT replaced").drop("replaced")
 
 
 def _newest(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,6 +16,9 @@ from slotcast.sources.schemas import DOUBLE, PARAMETERS, PREDICTED_VALUES
 RUN_ORDER = "started_at, run_id"
 RUN_BLOCK = bucket_start("started_at")
 
+# How many tasks may share the lines of one queue.
+SALTS = 64
+
 _RUN = f"struct({RUN_ORDER})"
 _RUNS_ALL_PERIODS = "(period_args IS NULL OR size(period_args) = 0)"
 _IS_VOLUME = f"target = {literal(VOLUME.name)}"
@@ -89,25 +92,29 @@ def search_plan(runs: DataFrame, params: DataFrame, spaces: DataFrame) -> DataFr
     )
 
 
-def apply_runs(stored: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``stored`` result lines after each of ``runs`` has replaced the periods that it names.
+def run_changes(stored: DataFrame, lines: DataFrame, runs: DataFrame) -> DataFrame:
+    """What ``runs`` change in ``stored`` result lines when each replaces the periods that it names.
 
-    The runs must be later than those already stored. A line survives unless a later run of its
-    queue cleared its period or all periods, so the runs need not be applied one by one.
+    The result has the new lines that last and, marked as ``replaced``, the stored ones that don't.
+    The runs must be later than those already stored. A line lasts unless a later run of its queue
+    cleared its period or all periods, so the runs need not be applied one by one.
     """
-    added = with_run(lines, runs)
     effective = runs.join(select(lines, "run_id").distinct(), "run_id", "left_semi")
     wiped = aggregate(effective.where(_RUNS_ALL_PERIODS), ["queue_id"], wiped_by=f"max({_RUN})")
     named = select(effective, "*", period="explode(period_args)")
     cleared = aggregate(named, ["queue_id", "period"], cleared_by=f"max({_RUN})")
-    # A stored line has no start time, which sorts it before every run of this batch.
-    survivors = (
-        union_all(stored, added)
-        .join(wiped, "queue_id", "left")
-        .join(cleared, ["queue_id", "period"], "left")
-        .where(f"({_RUN} < greatest(wiped_by, cleared_by)) IS NOT TRUE")
+
+    # One queue may own a large share of the lines, so they are spread by their run.
+    both = union_all(stored, select(with_run(lines, runs), "*", is_new="true"))
+    every_salt = f"explode(sequence(0, {SALTS - 1}))"
+    judged = select(
+        select(both, "*", salt=f"pmod(hash(run_id), {SALTS})")
+        .join(select(wiped, "*", salt=every_salt), ["queue_id", "salt"], "left")
+        .join(select(cleared, "*", salt=every_salt), ["queue_id", "period", "salt"], "left"),
+        *(*stored.columns, "is_new"),
+        replaced=f"({_RUN} < greatest(wiped_by, cleared_by)) IS TRUE",
     )
-    return without_nan(select(survivors, *stored.columns))
+    return without_nan(judged.where("replaced = (is_new IS NULL)").drop("is_new"))
 
 
 def latest_predictions(predictions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Folders and small status files on whatever file system the cluster is set up for."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -16,7 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a session on one machine may leave it unset; that one gets a temporary folder.
+    Only a session on one machine may leave it unset; that one gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -24,7 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder that executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slotcast-"))
+    temporary = tempfile.mkdtemp(prefix="slotcast-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -44,6 +49,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """Remembers the folders that this run creates, since only those may ever be removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def claim(self, folder: str) -> None:
+        """Create a folder as this run's own, unless something is there already."""
+        if not exists(self._spark, folder):
+            make_folder(self._spark, folder)
+            self._made.add(folder)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove this run's own folders that are no longer ``needed``."""
+        for folder in self._made.difference(needed):
+            file_system, location = _locate(self._spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

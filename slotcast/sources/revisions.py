@@ -3,7 +3,7 @@
 Every update has a rising number, such as a batch id, and writes a folder of its own. It counts
 only once its marker is in ``_applied``. Readers therefore never see half an update, a stopped one
 is simply written again, and one that is offered twice is ignored. Applied folders are never
-changed or removed here; those that the newest marker doesn't list are no longer read.
+changed. Those that neither of the two newest markers lists are removed by the run that wrote them.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,7 @@ from slotcast.errors import DataCheckError
 from slotcast.frames import aggregate, cached, join_on, observe, select, top_rows, union_all
 from slotcast.functions.times import day_of, week_of
 from slotcast.settings import Keys
-from slotcast.sources.folders import list_names, read_json, write_json
+from slotcast.sources.folders import OwnFolders, list_names, read_json, write_json
 from slotcast.sources.schemas import LONG, schema
 from slotcast.sources.tables import empty_table, write_table
 
@@ -37,6 +37,9 @@ class _RevisedTable:
     path: str
     schema: StructType
 
+    def __post_init__(self):
+        self._own = OwnFolders(self.spark)
+
     def is_applied(self, revision: int) -> bool:
         """Whether this revision has been written completely."""
         return self._marker_of(revision) is not None
@@ -59,18 +62,24 @@ class _RevisedTable:
         if not folders:
             return empty_table(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/revision={folder}" for folder in folders))
+        return reader.parquet(*map(self._folder, folders))
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/revision={revision}"
 
     def _write(self, revision: int, rows: DataFrame, *partition_by: str) -> None:
         if any(folder > revision for folder in self._marker()["folders"]):
             raise DataCheckError(f"{self.path} already holds a revision later than {revision}.")
-        write_table(rows, f"{self.path}/revision={revision}", *partition_by)
+        self._own.claim(self._folder(revision))
+        write_table(rows, self._folder(revision), *partition_by)
 
     def _mark(self, revision: int, **marker) -> None:
-        previous = self._marker()["folders"][-1:]
+        until_now = self._marker()["folders"]
+        previous = until_now[-1:]
         write_json(self.spark, f"{self.path}/_latest", {"revisions": [*previous, revision]})
         marker["previous"] = max(previous, default=None)
         write_json(self.spark, f"{self.path}/_applied/{revision}", marker)
+        self._own.remove_all_but(map(self._folder, [*until_now, *marker["folders"]]))
 
 
 class SnapshotTable(_RevisedTable):

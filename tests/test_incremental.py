@@ -4,13 +4,25 @@ import random
 from dataclasses import replace
 from datetime import date
 
+import pytest
+
 from slotcast.jobs.incremental import FeatureStore, MetricsStore, SeriesStore
 from slotcast.jobs.publish import publish_predictions
 from slotcast.operators import features, series
 from slotcast.operators.cleaning import clean_calls
+from slotcast.plans.runs import upsert_run_metrics
+from slotcast.plans.sql import statement
 from slotcast.settings import EIGHT_HOURS, QUARTER_HOUR
 from tests.odd_rows import call
-from tests.support import assert_same_rows, at, rows_of, slot_rows, stopped_before_marker, table
+from tests.support import (
+    assert_same_rows,
+    at,
+    rows_of,
+    run_sql,
+    slot_rows,
+    stopped_before_marker,
+    table,
+)
 
 
 def test_late_calls_merge_into_old_buckets_and_widen_the_range(spark, workspace):
@@ -69,6 +81,14 @@ def test_a_partial_rerun_replaces_only_its_periods_even_if_stopped(spark, tmp_pa
     for _ in range(2):
         store.apply(1, second, lines)
     assert rows_of(store.read(), "line_id") == [(2,), (3,)]
+    written = spark.read.parquet(str(tmp_path / "revision=1"))
+    assert rows_of(written, "line_id", "replaced") == [(1, True), (3, False)]
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_the_number_of_batches_changes_no_current_metric(spark, data_dir, batches):
+    expected = run_sql(statement("upsert_run_metrics"), data_dir)
+    assert_same_rows(upsert_run_metrics(spark, data_dir, batches), expected)
 
 
 def test_republishing_one_period_leaves_the_others(spark, tmp_path):

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from slotcast.jobs.backtest import Backtest
+from slotcast.operators import runs, splits
 from slotcast.plans.catalog import QUERIES
+from slotcast.plans.inputs import featurized_history
+from slotcast.settings import EIGHT_HOURS
+from slotcast.sources.tables import read_input
 
 
 def plan_of(spark, data_dir, name):
@@ -48,3 +53,18 @@ def test_data_paths_stay_in_the_jvm_and_pair_no_rows_blindly(spark, data_dir, na
 def test_feature_windows_are_partitioned_by_chunk(spark, data_dir):
     plan = plan_of(spark, data_dir, "feature_row_loss")
     assert re.search(r"Exchange hashpartitioning\(queue_id\S+, period\S+, _chunk", plan)
+
+
+def test_split_filters_reach_the_scan(spark, data_dir):
+    rows = Backtest(featurized_history(spark, data_dir, [EIGHT_HOURS])).rows()
+    for split in (splits.train_rows, splits.validation_rows, splits.tested_rows):
+        plan = split(rows)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"PushedFilters: \[[^\]]*Than\w*\(interval_start", plan)
+
+
+def test_metrics_lines_are_never_joined_by_queue_alone(spark, data_dir):
+    recorded, lines = (read_input(spark, data_dir, n) for n in ("backtest_runs", "run_metrics"))
+    changes = runs.run_changes(runs.with_run(lines, recorded), lines, recorded)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    by_queue = re.findall(r"Join \[(queue_id[^\]]*)\]", plan)
+    assert len(by_queue) == 2 and all("salt" in keys for keys in by_queue)

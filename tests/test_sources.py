@@ -135,6 +135,17 @@ def test_a_snapshot_keeps_its_note(spark, tmp_path):
     assert snapshots.read(before=0).count() == 1
 
 
+def test_a_run_removes_its_own_superseded_revisions_and_no_others(spark, tmp_path):
+    earlier_run, this_run = (
+        SnapshotTable(spark, str(tmp_path), INPUT_TABLES["slot_history"]) for _ in range(2)
+    )
+    earlier_run.replace(0, slots(spark))
+    for revision in range(1, 5):
+        this_run.replace(revision, slots(spark, (1, JUNE, revision, None)))
+    assert sorted(path.name[-1] for path in tmp_path.glob("revision=*")) == ["0", "3", "4"]
+    assert rows_of(this_run.read(before=4), "volume") == [(3,)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch_folder(spark, "test") as folder:
         make_folder(spark, folder)

@@ -12,10 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.errors import ConfigurationError, SlotcastError
-from slotcast.jobs import forecast, prepare, publish
+from slotcast.jobs import forecast, from_csv, prepare, publish
 from slotcast.jobs.backtest import Backtest
 from slotcast.jobs.end_to_end import run_all
 from slotcast.jobs.workspace import Workspace
+from slotcast.models.params import Tuning
 from slotcast.operators import reports
 from slotcast.operators.presets import settings_table
 from slotcast.plans.catalog import QUERIES
@@ -35,6 +36,12 @@ from slotcast.sources.schemas import schema
 from slotcast.sources.tables import read_checked, write_table
 
 ROWS_SHOWN = 20
+CSV_STAGES = {
+    "aggregate": from_csv.aggregate,
+    "featurize": from_csv.featurize,
+    "backtest": from_csv.backtest,
+    "report": from_csv.report,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -52,8 +59,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the valid calls of a raw log."""
-    prepare.clean(_raw_log(spark, args), _workspace(spark, args))
+    """Store the valid calls of a raw log, and show what was wrong with the others."""
+    workspace = _workspace(spark, args)
+    prepare.clean(_raw_log(spark, args), workspace)
+    for line in prepare.cleaning_report(workspace):
+        print(line)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,6 +121,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.export_stage(_workspace(spark, args), args.table, args.output)
 
 
+def _from_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one stage on the CSV files of the stage before it, and write its own as CSV."""
+    _require_unused(spark, args.output)
+    search = (_settings(spark, args), args.periods) if args.stage == "backtest" else ()
+    CSV_STAGES[args.stage](args.source, _workspace(spark, args), args.output, *search)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     if args.output:
@@ -133,6 +150,7 @@ def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
         hours=args.hours,
         dates=SplitDates(args.test_start, args.test_days, args.validation_days),
         per_series=args.per_series,
+        tuning=Tuning(max_bins=args.max_bins),
     )
 
 
@@ -191,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--hours", type=_opening_hours, default=BUSINESS_HOURS, help="default: 09:00-17:00")
     add("--test-start", type=datetime.fromisoformat, default=DEFAULT_SPLIT.test_start)
     add("--test-days", type=int, default=DEFAULT_SPLIT.test_days)
+    add("--max-bins", type=int, default=Tuning.max_bins, help="split thresholds per feature")
     add("--validation-days", type=int, default=DEFAULT_SPLIT.validation_days)
 
     add = periods.add_argument
@@ -221,6 +240,10 @@ def _parser() -> argparse.ArgumentParser:
     add = command("export", _export, workspace)
     add("table", choices=publish.STAGE_TABLES)
     add("output", help="a new folder")
+    add = command("from-csv", _from_csv, workspace, periods, search)
+    add("--stage", choices=CSV_STAGES, required=True)
+    add("--source", required=True, help="the folder that holds the previous stage's tables")
+    add("--output", required=True, help="a new folder")
     add = command("query", _query)
     add("name", choices=QUERIES, metavar="name", help=f"one of: {', '.join(QUERIES)}")
     add("data_dir", help="the folder of the input tables")

@@ -20,8 +20,8 @@ from slotcast.frames import require_columns, select
 from slotcast.llm.batches import from_lists, owners
 from slotcast.llm.shards import best_entries, finite_vectors, search_shards, shard_count
 
-# While each vector's absolute weights add up to less, no score or bound overflows 64 bits.
-MAX_TOTAL_WEIGHT = 3_000_000_000
+# Scores beyond this, or below its negative, are reported as that.
+MAX_SCORE = 2**63 - 1
 
 # The first window only has to raise the threshold; each later one is this much larger.
 _FIRST_WINDOW = 256
@@ -31,14 +31,14 @@ _WINDOW_GROWTH = 32
 def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """Turn each ``embedding`` into ``terms``, its positions, and ``weights`` of floor(scale * x).
 
-    Rows are left out if the id or the vector is null, or a component null or not finite.
+    Rows are left out if the id or the vector is null, or a component null or not finite. A weight
+    that doesn't fit in 64 bits becomes the nearest that does.
     """
-    clamped = f"greatest(-{MAX_TOTAL_WEIGHT}, least({MAX_TOTAL_WEIGHT}, {scale} * x))"
     return select(
         finite_vectors(vectors),
         "vec_id",
         terms="transform(embedding, (x, position) -> position)",
-        weights=f"transform(embedding, x -> floor({clamped}))",
+        weights=f"transform(embedding, x -> floor({scale} * x))",
     )
 
 
@@ -50,8 +50,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, shard_rows: int = 32_7
     a score of 0. Ties go to the smaller id. A term given twice adds up, and an id given twice
     counts once, with its best score.
 
-    Rows take no part if they hold a null, if their two lists differ in length, or if they reach
-    ``MAX_TOTAL_WEIGHT``. Other columns are ignored, and an empty table gives no rows.
+    Scores are exact up to ``MAX_SCORE``. Rows take no part if they hold a null or if their two
+    lists differ in length. Other columns are ignored, and an empty table gives no rows.
     """
     if min(k, shard_rows) < 1:
         raise ConfigurationError("k and shard_rows must be positive.")
@@ -88,8 +88,7 @@ class InvertedIndex:
 
         self.ids = ids
         self.terms, starts = np.unique(terms[is_new], return_index=True)
-        self.lowest = np.minimum.reduceat(weights, starts)
-        self.highest = np.maximum.reduceat(weights, starts)
+        self.extremes = np.stack([f.reduceat(weights, starts) for f in (np.minimum, np.maximum)])
         lists = (np.split(values, starts[1:]) for values in (places[is_new], weights))
         self.postings = list(map(Postings, *lists))
         self.postings_read = 0
@@ -100,9 +99,13 @@ class InvertedIndex:
         """The ids and scores of the shard's ``k`` best entries, other than ``own_id``."""
         present = np.isin(terms, self.terms)
         lists, weights = self.terms.searchsorted(terms[present]), weights[present]
-        bounds = np.maximum(weights * self.lowest[lists], weights * self.highest[lists]).clip(0)
+        extremes = self.extremes[:, lists]
+        if np.abs(extremes * weights.astype(float)).sum() > MAX_SCORE / 2:
+            # Sums might overflow on the way, so this query is scored in Python's integers.
+            weights = weights.astype(object)
+        bounds = (extremes * weights).max(axis=0, initial=0)
         order = np.argsort(bounds, kind="stable")
-        query = [(self.postings[lists[i]], weights[i]) for i in order]
+        query = [(self.postings[lists[i]], weights[i : i + 1]) for i in order]
         reach = np.cumsum(bounds[order])
 
         best_ids, best_scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -110,7 +113,7 @@ class InvertedIndex:
         while start < len(self.ids):
             end = min(start + size, len(self.ids))
             # Later entries have larger ids, so they have to beat the threshold, not just tie it.
-            threshold = best_scores[-1] if len(best_scores) == k else np.iinfo(np.int64).min
+            threshold = int(best_scores[-1]) if len(best_scores) == k else -MAX_SCORE - 1
             places, scores = self._beating(threshold, query, reach, start, end)
             others = self.ids[places] != own_id
             best_ids, best_scores = best_entries(
@@ -129,7 +132,7 @@ class InvertedIndex:
         ``query`` is ordered by bound, and ``reach[i]`` is the sum of the bounds up to ``i``.
         """
         first_essential = reach.searchsorted(threshold, "right")
-        scores = np.zeros(end - start, np.int64)
+        scores = np.zeros(end - start, reach.dtype)
         met = np.full(end - start, threshold < 0)
         for postings, weight in query[first_essential:]:
             first, last = postings.places.searchsorted((start, end))
@@ -147,6 +150,7 @@ class InvertedIndex:
                 break
             postings, weight = query[term]
             scores += weight * self._probe(postings, places)
+        scores = scores.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
         return places[scores > threshold], scores[scores > threshold]
 
     def _probe(self, postings: Postings, places: np.ndarray) -> np.ndarray:
@@ -162,8 +166,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     require_columns(vectors, ["vec_id", "terms", "weights"], "The vectors")
     lists = {name: f"CAST({name} AS ARRAY<LONG>)" for name in ("terms", "weights")}
     return select(vectors, vec_id="bigint(vec_id)", **lists).where(
-        f"""vec_id IS NOT NULL AND size(terms) = size(weights) AND forall(terms, t -> t IS NOT NULL)
-            AND aggregate(weights, 0D, (total, w) -> total + abs(double(w))) < {MAX_TOTAL_WEIGHT}"""
+        """vec_id IS NOT NULL AND size(terms) = size(weights)
+           AND forall(concat(terms, weights), value -> value IS NOT NULL)"""
     )
 
 

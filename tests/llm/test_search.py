@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from slotcast.llm.batches import offsets_of
-from slotcast.llm.max_score import InvertedIndex, quantize, top_k
+from slotcast.llm.max_score import MAX_SCORE, InvertedIndex, quantize, top_k
 from slotcast.llm.multi_index import build_index, cells_by_distance, nearest_neighbours
 from slotcast.llm.queries import TOP_INNER_PRODUCTS_SQL, cosine_neighbours, top_inner_products
 from tests.llm.support import generated, run_sql, with_clashes
@@ -66,12 +66,20 @@ def test_shards_merge_to_the_exact_result(spark):
 
 
 def test_quantizing_rounds_down_and_fewer_candidates_all_come(spark):
-    rows = [(0, [1.0, -0.0001]), (1, [0.5, 1.0]), (2, [-1.0]), (3, []), (4, [1e300, 0.0])]
+    rows = [(0, [1.0, -0.0001]), (1, [0.5, 1.0]), (2, [-1.0]), (3, [])]
     vectors = quantize(table(spark, DENSE, rows + UNUSABLE))
     found = rows_of(top_k(vectors.where("vec_id = 0 OR vec_id > 3"), vectors, 10))
     assert found == [(0, 1, 1, 1024 * 512 - 1024), (0, 2, 3, 0), (0, 3, 2, -1024 * 1024)]
 
 
+def test_huge_weights_are_scored_exactly_as_far_as_scores_fit(spark):
+    big = 2.0**40
+    rows = [(0, [big, big, 1.0]), (1, [big, -big, 1.0]), (2, [1e300]), (3, [-1e300]), (4, [1.0])]
+    vectors = quantize(table(spark, DENSE, rows))
+    found = rows_of(top_k(vectors.where("vec_id = 0"), vectors, 10), "rank", "vec_id", "score")
+    assert found == [(1, 2, MAX_SCORE), (2, 4, 2**60), (3, 1, 2**20), (4, 3, -MAX_SCORE)]
+
+
 def test_the_inner_product_query_equals_its_sql(spark):
     folder = data_folder("sf0.1")
     expected = run_sql(TOP_INNER_PRODUCTS_SQL, folder, "embeddings")
@@ -90,7 +98,8 @@ def test_recall_holds_for_queries_outside_the_sample(spark):
     rows = list(enumerate(points.tolist()))
     vectors = table(spark, DENSE, rows)
     index = build_index(vectors, sample_size=500)
-    found = nearest_neighbours(index, vectors.where("vec_id < 200"), 5, sample_size=50, shard_rows=300)
+    queries = vectors.where("vec_id < 200")
+    found = nearest_neighbours(index, queries, 5, sample_size=50, shard_rows=300)
     truth = {(row[0], row[2]) for row in best_by(cosine, rows[:200], rows, 5)}
     assert index.cell_sizes.sum() == len(rows)
     assert 0.9 <= len(truth & set(rows_of(found, "query_id", "vec_id"))) / len(truth) < 1

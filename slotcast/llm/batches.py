@@ -103,7 +103,8 @@ class Words(NamedTuple):
         if separators:
             parts = pc.split_pattern_regex(vocabulary, separators)
             vocabulary = parts.flatten()
-            codes, ends = from_lists(to_lists(np.arange(len(vocabulary)), parts.offsets).take(codes))
+            codes_of_parts = to_lists(np.arange(len(vocabulary)), parts.offsets)
+            codes, ends = from_lists(codes_of_parts.take(codes))
             offsets = ends[offsets]
         filled = (pc.binary_length(vocabulary).to_numpy() > 0)[codes]
         return cls(vocabulary, codes[filled], offsets_of(filled)[offsets])

@@ -210,7 +210,8 @@ def _step(template: Template) -> Callable[[Column, Column], Column]:
         following = F.lit(REJECTED)
         for source, moves in template.transitions.items():
             for allowed, target in moves.items():
-                following = F.when((state == source) & (role == allowed), target).otherwise(following)
+                applies = (state == source) & (role == allowed)
+                following = F.when(applies, target).otherwise(following)
         return following
 
     return step
@@ -230,8 +231,8 @@ def _emit(template: Template, state: Column, turn: Column) -> Column:
     fields = {TEXT: template.escape(turn["text"]), ROLE: template.escape(turn["role"])}
 
     def written(segments: tuple[Segment, ...]) -> Column:
-        texts = [fields.get(segment.text, F.lit(segment.text)).alias("text") for segment in segments]
-        losses = [F.lit(segment.loss).alias("loss") for segment in segments]
+        texts = [fields.get(text, F.lit(text)).alias("text") for text, _ in segments]
+        losses = [F.lit(loss).alias("loss") for _, loss in segments]
         return F.array(*map(F.struct, texts, losses))
 
     body = written(template.other_turn)

@@ -17,6 +17,10 @@ from sentencepiece import SentencePieceProcessor
 from slotcast.errors import ConfigurationError
 from slotcast.llm.batches import GOLDEN, from_bytes, mix, offsets_of, row_slices, to_bytes
 
+UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+
+# How SentencePiece writes a space within a piece.
+_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # So low that a byte piece is only ever drawn for a character that no other piece spells.
 _BYTE_WEIGHT = 1e-30
 
@@ -37,7 +41,7 @@ class Lattice:
 
     @classmethod
     def load(cls, model_path: str, alpha: float = 1.0) -> "Lattice":
-        """Read a model with byte fallback. A piece weighs its probability to the power ``alpha``."""
+        """Read a model with byte fallback. Pieces weigh their probability to the ``alpha``."""
         if not 0 <= alpha <= 1:
             raise ConfigurationError(f"alpha must be from 0 to 1, not {alpha}.")
         model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
@@ -166,5 +170,5 @@ def _spelling(model: SentencePieceProcessor, piece: int) -> bytes:
     if model.is_byte(piece):
         return bytes([int(name.strip("<>"), 16)])
     if model.is_unknown(piece):
-        return "\N{REPLACEMENT CHARACTER}".encode()
-    return b"" if model.is_control(piece) else name.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
+        return UNKNOWN
+    return b"" if model.is_control(piece) else name.replace(_SPACE, " ").encode()

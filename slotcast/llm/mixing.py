@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def leaf_budgets(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """What ``mix_sources`` would take: ``path``, ``documents``, ``supply`` and ``budget`` by leaf."""
+    """Each leaf's ``path``, ``documents`` and ``supply`` of tokens, and its ``budget``."""
     with scratch_tables(docs.sparkSession, "mixing") as store:
         return keep(_budgets(_sizes(docs, mixture, store), mixture, store), "leaf-budgets")
 
@@ -191,8 +191,8 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, mixture: Mixture, store: Stor
     drawn = sizes.join(leaves, "path").withColumn("draw", _draw(mixture, F.col("full_epochs")))
     ranged = select(drawn, "leaf", "wanted", "draw", "tokens", draw_range="draw div range_width")
     last_range = store(_where_budget_ends(ranged, "draw_range"))
-    last = _where_budget_ends(ranged.drop("wanted").join(last_range, ["leaf", "draw_range"]), "draw")
-    ends = leaves.drop("wanted").join(last, "leaf", "left")
+    in_last_range = ranged.drop("wanted").join(last_range, ["leaf", "draw_range"])
+    ends = leaves.drop("wanted").join(_where_budget_ends(in_last_range, "draw"), "leaf", "left")
     return select(ends, "path", "full_epochs", last_draw="coalesce(draw, -1)", last_tokens="wanted")
 
 

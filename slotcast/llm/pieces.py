@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import require_columns
 from slotcast.llm.batches import from_bytes, offsets_of, row_slices, to_bytes, to_lists
-from slotcast.llm.lattice import Lattice
+from slotcast.llm.lattice import UNKNOWN, Lattice
 from slotcast.llm.steps import spread
 
-_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
-
 
 def encode_pieces(
     docs: DataFrame, lattice: Lattice, key: Sequence[str] = ("doc_id",), seed: int = 0
@@ -72,7 +70,7 @@ def spell_ids(ids: pa.Array, spellings: pa.Array) -> pa.Array:
     """Decode a batch of lists of ids."""
     flat = ids.flatten().fill_null(-1).to_numpy()
     known = pa.array(flat, mask=(flat < 0) | (flat >= len(spellings)))
-    data, piece_offsets = to_bytes(spellings.take(known).fill_null(_UNKNOWN))
+    data, piece_offsets = to_bytes(spellings.take(known).fill_null(UNKNOWN))
     spelled = from_bytes(data, piece_offsets[offsets_of(ids.value_lengths().fill_null(0))])
     texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelled.to_pylist()]
     return pa.array(texts, pa.string(), mask=np.asarray(ids.is_null()))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import require_columns, select, top_rows, union_all
 
-# Takes a batch of queries and gives, for each, the ids and scores of the shard's best entries.
-Searcher = Callable[[pa.StructArray], list[tuple[np.ndarray, np.ndarray]]]
+# The ids and scores of a query's best entries, and what finds them for a batch of queries.
+Best = tuple[np.ndarray, np.ndarray]
+Searcher = Callable[[pa.StructArray], list[Best]]
 
 _QUERIES_AT_ONCE = 64
 _LEAST_SHARD_ROWS = 2048
@@ -62,14 +63,14 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def best_entries(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_entries(ids: np.ndarray, scores: np.ndarray, k: int) -> Best:
     """The same selection as ``ranked``, for one query within a task."""
     order = np.lexsort((ids, -scores))
     order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     return ids[order], scores[order]
 
 
-def found_batch(query_ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def found_batch(query_ids: np.ndarray, found: list[Best]) -> pa.RecordBatch:
     """What a ``Searcher`` gives, as rows."""
     ids, scores = zip(*found)
     return pa.record_batch(

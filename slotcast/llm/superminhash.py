@@ -34,7 +34,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
-    """A row of ``size`` slots per set; two rows agree in a slot with the sets' similarity as chance.
+    """A row of ``size`` slots per set; the share in which two agree estimates their similarity.
 
     Every element seeds its own shuffle of the slots, and offers its ``rank``-th slot the value
     ``rank`` plus a random fraction, here in fixed point. A slot keeps the smallest offer. An

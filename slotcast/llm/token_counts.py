@@ -83,13 +83,14 @@ def count_tokens(
     texts = select(normalized, "*", holder="coalesce(doc_id, 0)", digest="unhex(sha2(text, 256))")
 
     with scratch_tables(spark, "token-counts") as store:
-        rows = store(select(texts, "doc_id", "holder", "digest", n_bytes="bigint(octet_length(text))"))
+        rows = store(select(texts, "*", n_bytes="bigint(octet_length(text))").drop("text"))
         contents = aggregate(rows, ["digest"], holder="min(holder)")
         misses = store(contents.join(read_optional(spark, table, CACHE_SCHEMA), "digest", "anti"))
         if not misses.isEmpty():
             new = texts.join(broadcast_if_small(misses), ["holder", "digest"], "left_semi")
             encode = partial(_count_texts, tokenizer=tokenizer)
-            new.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA).write.parquet(table, "append")
+            encoded = new.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
+            encoded.write.mode("append").parquet(table)
 
         stored = read_optional(spark, table, CACHE_SCHEMA).join(contents, "digest", "left_semi")
         counts = store(stored.dropDuplicates(["digest"]))

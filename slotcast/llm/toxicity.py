@@ -194,12 +194,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
 
 def _train_round(
-    examples: DataFrame, shards: int, number: int, state: State, learner: Learner, features: Features
+    examples: DataFrame,
+    shards: int,
+    number: int,
+    state: State,
+    learner: Learner,
+    features: Features,
 ) -> State:
     draw = F.xxhash64("doc_id", F.lit(learner.seed), F.lit(number))
     dealt = examples.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
     train = partial(_train_shard, start=state, learner=learner, features=features)
-    ends = dealt.sortWithinPartitions(draw, "text").mapInArrow(train, "key long, z double, n double")
+    shuffled = dealt.sortWithinPartitions(draw, "text")
+    ends = shuffled.mapInArrow(train, "key long, z double, n double")
 
     # Decimal sums don't depend on the order in which the shards arrive.
     means = {name: f"double(sum(CAST({name} AS DECIMAL(28, 12)))) / {shards}" for name in "zn"}

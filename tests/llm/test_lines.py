@@ -15,6 +15,7 @@ from slotcast.llm.queries import deduplicated_lines
 from tests.llm.support import documents, generated, prose, with_clashes
 from tests.support import data_folder, rows_of
 
+SHORT_LINES = st.text("abé", min_size=3, max_size=7)
 NEAR_AN_EARLIER_LINE = """
 SELECT DISTINCT a.doc_id, a.line_no FROM lines a JOIN lines b
 ON (b.doc_id, b.line_no) < (a.doc_id, a.line_no) AND abs(a.chars - b.chars) <= $edits
@@ -43,17 +44,19 @@ def brute_force(rows: list[tuple], edits: int, fuzzy: int) -> list[tuple]:
     ]
     with duckdb.connect() as connection:
         connection.register("lines", pa.Table.from_pylist(lines))
-        gone = set(connection.execute(NEAR_AN_EARLIER_LINE, {"edits": edits, "fuzzy": fuzzy}).fetchall())
+        connection.execute(NEAR_AN_EARLIER_LINE, {"edits": edits, "fuzzy": fuzzy})
+        gone = set(connection.fetchall())
     return sorted(
         (doc_id, "\n".join(x for i, x in enumerate(own) if (doc_id, i) not in gone))
         for doc_id, own in split.items()
     )
 
 
-@given(st.text("abé", min_size=3, max_size=7), st.text("abé", min_size=3, max_size=7), st.integers(1, 2))
+@given(SHORT_LINES, SHORT_LINES, st.integers(1, 2))
 def test_lines_share_a_variant_exactly_if_they_are_within_the_bound(a, b, edits):
     def keys(line: str) -> set[int]:
-        return set(np.concatenate([k for g in range(edits + 1) for k in variant_keys(line, edits, g)]))
+        parts = [part for gaps in range(edits + 1) for part in variant_keys(line, edits, gaps)]
+        return set(np.concatenate(parts))
 
     near = levenshtein(a, b) <= edits
     assert bool(keys(a) & keys(b)) == near

@@ -37,8 +37,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
 
 
 def edited(original: list[str], edits: int, seed: int) -> str:
-    changed = list(original)
-    for place, word in zip(random.Random(seed).sample(range(len(changed)), edits), words(edits, seed)):
+    changed, places = list(original), random.Random(seed).sample(range(len(original)), edits)
+    for place, word in zip(places, words(edits, seed)):
         changed[place] = word
     return " ".join(changed)
 
@@ -47,13 +47,13 @@ def test_shingles_follow_the_word_rules():
     texts = [None, "", " \t\n", "One", " a\x0bB\rc ", "É é x\x1cy", "a a a a a a a", prose(9, 1)]
     sets = shingle_sets(pa.array(texts), 5)
     assert [len(each) for each in sets] == [len(plain_shingles(text)) for text in texts]
-    same, other = shingle_sets(pa.array(["A  b\nC", "a b c"]), 5), shingle_sets(pa.array(["É", "é"]), 5)
-    assert same[0] == same[1] and other[0] != other[1]
+    upper, lower, upper_accent, lower_accent = shingle_sets(pa.array(["A\n B", "a b", "É", "é"]), 5)
+    assert upper == lower and upper_accent != lower_accent
 
 
 def test_early_stopping_gives_the_signature_of_full_shuffles():
     size = 20
-    sets = [mix(np.arange(count, dtype=np.uint64) + np.uint64(count)) for count in (0, 1, 3, 40, 500)]
+    sets = [mix(np.arange(count, 2 * count, dtype=np.uint64)) for count in (0, 1, 3, 40, 500)]
     for elements, signature in zip(sets, signatures(sets, size)):
         expected = [int(UNSET)] * size
         for element in elements:
@@ -105,7 +105,8 @@ def test_groups_equal_brute_force_even_in_tiny_tiles(spark, monkeypatch):
         return compare(neighbours, *others, **named)
 
     monkeypatch.setattr(module, "_compare", counting)
-    found = near_duplicate_groups(with_clashes(documents(spark, rows)), Similarity(block_shingles=2000))
+    docs = with_clashes(documents(spark, rows))
+    found = near_duplicate_groups(docs, Similarity(block_shingles=2000))
     assert rows_of(found) == brute_force(rows)
     assert compared[1] < compared[0] - 20
 

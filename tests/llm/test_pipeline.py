@@ -34,7 +34,7 @@ def test_each_stage_removes_what_it_should(spark):
         8: prose(20_000, 3),
         **{doc_id: prose(300, doc_id) for doc_id in range(10, 30)},
     }
-    rows = [(i, text, None, None if i == 8 else "src1", len(text or "")) for i, text in texts.items()]
+    rows = [(i, t, None, None if i == 8 else "src1", len(t or "")) for i, t in texts.items()]
     by_stage = outputs(spark, [*rows, rows[0]])
     ids = {name: [i for (i,) in rows_of(docs, "doc_id")] for name, docs in by_stage.items()}
 

@@ -55,7 +55,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Null and empty texts are in no group and stay. Of repeated rows one stays; rows without an id go.
+    Null and empty texts are in no group and stay. Of repeated rows one stays, and a row without an
+    id goes.
     """
     return drop_near_duplicates(docs)
 

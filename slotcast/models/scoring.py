@@ -58,7 +58,7 @@ class Model(NamedTuple):
     def predict(self, rows) -> np.ndarray:
         """The sum of the leaves that each row falls in; NaN for a row that lacks a feature."""
         scaler = zip(self.features, self.means, self.scales)
-        values = np.array([(np.asarray(rows[x], float) - mean) / scale for x, mean, scale in scaler])
+        values = np.array([(np.array(rows[x], float) - mean) / scale for x, mean, scale in scaler])
         columns = np.arange(values.shape[1])
         total = np.where(np.isnan(values).any(axis=0), np.nan, 0.0)
         for root in self.roots:

@@ -212,7 +212,7 @@ class _Training:
         return self.spark.read.schema(from_arrow_schema(FIT)).parquet(path)
 
     def _spread_blocks(self, sets: DataFrame, group: Sequence[Row]) -> tuple[DataFrame, int]:
-        """The stored blocks of some large sets, numbered in one run, and the tasks that they need."""
+        """The stored blocks of some large sets, numbered in one run, and their number of tasks."""
         needed = [math.ceil(row.group_rows / self.tuning.block_rows) for row in group]
         factor = min(max(self.cores // sum(needed), 1), MOST_SUBDIVISION)
         counts = [factor * count for count in needed]

@@ -35,8 +35,9 @@ class Tree:
 
     def descend(self, bins: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The rows' nodes one level below ``places``; ``bins`` is by feature and row."""
-        feature, split_bin, left = (self.nodes[name][places] for name in ("feature", "bin", "left"))
-        return left + (bins.take(feature * len(places) + np.arange(len(places))) > split_bin)
+        nodes, rows = self.nodes, len(places)
+        own_bins = bins.take((nodes["feature"] * rows)[places] + np.arange(rows))
+        return nodes["left"][places] + (own_bins > nodes["bin"][places])
 
     def leaves_of(self, bins: np.ndarray) -> np.ndarray:
         """Each row's leaf."""
@@ -54,9 +55,9 @@ class Tree:
         offsets = offset_of[leaves]
         rows = np.flatnonzero(offsets >= 0)
         cells = (bins[self.features].take(rows, axis=1) + offsets[rows]).ravel()
-        weights = gradients[None, rows].repeat(len(self.features), axis=0).ravel()
-        sums = np.empty((2, len(nodes) * width))
-        sums[0], sums[1] = (np.bincount(cells, each, sums.shape[1]) for each in (None, weights))
+        sums = np.zeros((2, len(nodes) * width))
+        np.add.at(sums[0], cells, 1.0)
+        np.add.at(sums[1], cells, gradients[None, rows].repeat(len(self.features), axis=0).ravel())
         return sums.reshape(2, len(nodes), width)
 
     def split(self, sums: np.ndarray) -> None:
@@ -87,7 +88,8 @@ class Tree:
         if medians is not None:
             nodes["total"] = nodes["rows"] * medians
         size = np.maximum(nodes["rows"], 1)
-        step = learner.learning_rate * self._shrunk(nodes["total"]) / (size + learner.reg_lambda)
+        shrunk = np.sign(nodes["total"]) * self._excess(nodes["total"])
+        step = learner.learning_rate * shrunk / (size + learner.reg_lambda)
         nodes["value"] = step if self.number else nodes["total"] / size
 
     def _best_splits(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -115,11 +117,11 @@ class Tree:
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         """How much the best value for a leaf with these sums lowers the penalized loss."""
-        return self._shrunk(sums[1]) ** 2 / (sums[0] + max(self.learner.reg_lambda, 1e-9))
+        return self._excess(sums[1]) ** 2 / (sums[0] + max(self.learner.reg_lambda, 1e-9))
 
-    def _shrunk(self, total: np.ndarray) -> np.ndarray:
+    def _excess(self, total: np.ndarray) -> np.ndarray:
         l1 = self.learner.reg_alpha
-        return total - total.clip(-l1, l1) if l1 else total
+        return np.maximum(np.abs(total) - l1, 0) if l1 else np.abs(total)
 
     def _leaves(self, first: int, sums: np.ndarray) -> np.ndarray:
         leaves = np.zeros(sums.shape[1], _NODE)

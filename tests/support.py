@@ -79,10 +79,10 @@ def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB with the input tables as views."""
+    """Run a statement in an in-process DuckDB with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

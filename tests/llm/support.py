@@ -2,8 +2,6 @@
 
 import random
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +40,3 @@ def with_clashes(frame: DataFrame) -> DataFrame:
 def generated(name: str, scale: str = "sf0.01") -> list[dict]:
     """The rows of a generated table."""
     return pq.read_table(f"{data_folder(scale)}/{name}.parquet").to_pylist()
-
-
-def run_sql(statement: str, data_dir: str, *names: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB, with the named tables as views."""
-    with duckdb.connect() as connection:
-        for name in names:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(connection.sql(statement))

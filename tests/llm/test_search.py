@@ -10,8 +10,8 @@ from slotcast.llm.batches import offsets_of
 from slotcast.llm.max_score import MAX_SCORE, InvertedIndex, quantize, top_k
 from slotcast.llm.multi_index import build_index, cells_by_distance, nearest_neighbours
 from slotcast.llm.queries import TOP_INNER_PRODUCTS_SQL, cosine_neighbours, top_inner_products
-from tests.llm.support import generated, run_sql, with_clashes
-from tests.support import assert_same_rows, data_folder, rows_of, table
+from tests.llm.support import generated, with_clashes
+from tests.support import assert_same_rows, data_folder, rows_of, run_sql, table
 
 DENSE = "vec_id long, embedding array<double>"
 SPARSE = "vec_id long, terms array<long>, weights array<long>"
@@ -82,7 +82,7 @@ def test_huge_weights_are_scored_exactly_as_far_as_scores_fit(spark):
 
 def test_the_inner_product_query_equals_its_sql(spark):
     folder = data_folder("sf0.1")
-    expected = run_sql(TOP_INNER_PRODUCTS_SQL, folder, "embeddings")
+    expected = run_sql(TOP_INNER_PRODUCTS_SQL, folder)
     assert_same_rows(top_inner_products(spark, folder), expected)
 
 

@@ -11,7 +11,7 @@ Both ways grow the same trees.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -20,19 +20,19 @@ from itertools import accumulate, batched
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from slotcast.errors import ConfigurationError
-from slotcast.frames import aggregate, cached, join_on, observe, select
+from slotcast.frames import aggregate, cached, join_on, observe, select, union_all
 from slotcast.functions.sql import literal, lookup, one_of
 from slotcast.models.blocks import binned_blocks, fit_cuts
 from slotcast.models.params import DEFAULTS, FIT, LEARNER_COLUMNS, RULES, Learner, Tuning
 from slotcast.models.single import fit_in_task
 from slotcast.models.spread import SpreadBoosting
 from slotcast.operators.scaling import fit_scalers
-from slotcast.settings import TARGETS, Keys
+from slotcast.settings import OBJECTIVES, TARGETS, Keys
 from slotcast.sources.folders import scratch_folder
 from slotcast.sources.schemas import DOUBLE, INT, LONG, STRING, schema
 from slotcast.sources.tables import write_table
@@ -143,11 +143,9 @@ class _Training:
         small = sets.where(f"NOT {is_large}")
         fits = self._fit_small(small, found.get["small_periods"], found.get["small_learners"])
         if found.get["any_large"]:
-            # The passes over large sets leave cores idle in between, which the small sets fill.
-            with ThreadPoolExecutor(1) as pool:
-                store = inheritable_thread_target(self.spark)(write_table)
-                stored = pool.submit(store, fits, f"{self.folder}/small-fits")
-                fits = self._fit_large(sets.where(is_large)).union(stored.result())
+            store_small = partial(write_table, fits, f"{self.folder}/small-fits")
+            fit_large = partial(self._fit_large, sets.where(is_large))
+            fits = union_all(*_side_by_side(self.spark, [store_small, fit_large]))
         entries = select(_per_learner(sets), "*", "inline(entries)")
         return fits.join(entries, ["set_no", "learner_no", "trees"])
 
@@ -191,7 +189,7 @@ class _Training:
 
     def _fit_large(self, sets: DataFrame) -> DataFrame:
         """Fit a few sets at a time and store their results, so few are ever held here."""
-        path, decimals = f"{self.folder}/large-fits", self.tuning.median_decimals
+        path = f"{self.folder}/large-fits"
         listed = select(
             sets,
             *self.keys,
@@ -202,15 +200,25 @@ class _Training:
         )
         for group in batched(listed.toLocalIterator(), SETS_PER_PASS):
             blocks, tasks = self._spread_blocks(sets, group)
-            first_bins = {row.set_no: np.cumsum([0, *row.bins]) for row in group}
-            learners = [Learner(**each.asDict()) for row in group for each in row.learners]
             with cached(blocks.repartitionById(tasks, "block")) as dealt:
-                for sharing in batched(learners, LEARNERS_PER_PASS):
-                    boosting = SpreadBoosting(dealt, tasks, sharing, decimals, self.folder)
-                    fits = pa.Table.from_pylist(boosting.run(first_bins, self.keep_nodes), FIT)
-                    self.spark.createDataFrame(fits).coalesce(1).write.parquet(path, "append")
+                jobs = [partial(self._boost, dealt, tasks, group, loss) for loss in OBJECTIVES]
+                fits = pa.Table.from_batches(sum(_side_by_side(self.spark, jobs), []))
+            self.spark.createDataFrame(fits).coalesce(1).write.mode("append").parquet(path)
         return self.spark.read.schema(from_arrow_schema(FIT)).parquet(path)
 
+    def _boost(
+        self, blocks: DataFrame, tasks: int, group: Sequence[Row], objective: str
+    ) -> list[pa.RecordBatch]:
+        """Boost the learners of one loss apart, so that only their own medians hold them up."""
+        first_bins = {row.set_no: np.cumsum([0, *row.bins]) for row in group}
+        learners = (Learner(**each.asDict()) for row in group for each in row.learners)
+        own = [learner for learner in learners if learner.objective == objective]
+        settings, fits = (self.tuning.median_decimals, f"{self.folder}/{objective}"), []
+        for sharing in batched(own, LEARNERS_PER_PASS):
+            boosting = SpreadBoosting(blocks, tasks, sharing, *settings)
+            fits.append(pa.RecordBatch.from_pylist(boosting.run(first_bins, self.keep_nodes), FIT))
+        return fits
+
     def _spread_blocks(self, sets: DataFrame, group: Sequence[Row]) -> tuple[DataFrame, int]:
         """The stored blocks of some large sets, numbered in one run, and their number of tasks."""
         needed = [math.ceil(row.group_rows / self.tuning.block_rows) for row in group]
@@ -232,3 +240,10 @@ def _per_learner(sets: DataFrame) -> DataFrame:
     """A row per set and learner, with ``learner`` as a struct and its candidates' ``entries``."""
     numbered = select(sets, "* EXCEPT (learners)", "posexplode(learners) AS (learner_no, own)")
     return select(numbered, "* EXCEPT (own)", "own.entries", learner=_LEARNER)
+
+
+def _side_by_side(spark: SparkSession, jobs: Sequence[Callable]) -> list:
+    """Run jobs from several threads, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -30,15 +30,15 @@ def boost(
     block: Block, learner: Learner, median_decimals: int
 ) -> Iterator[tuple[Tree, np.ndarray]]:
     """Each of the learner's trees in turn, with the residuals that it leaves."""
-    residuals = block.labels[learner.target]
+    residuals, everyone = block.labels[learner.target], np.arange(len(block.row_hash))
     for number in range(max(learner.sizes) + 1):
         tree = Tree(learner, number, block.first_bins)
         rows = learner.sampled_rows(number, block.row_hash, block.held_out)
-        bins, gradients = block.bins.take(rows, axis=1), learner.gradients(residuals[rows])
-        leaves = np.zeros(len(residuals), np.int64)
-        while len(tree.frontier):
-            tree.split(tree.histograms(bins, leaves[rows], gradients, tree.frontier))
-            leaves = tree.descend(block.bins, leaves)
+        gradients, leaves = learner.gradients(residuals[rows]), np.zeros_like(everyone)
+        while nodes := len(tree.frontier):
+            chosen, slots = tree.slots(leaves[rows], tree.frontier)
+            tree.split(tree.histograms(block.bins, rows[chosen], slots, gradients[chosen], nodes))
+            leaves = tree.descend(block.bins, everyone, leaves)
         rounded = residuals[rows].round(median_decimals)
         tree.finish(medians(leaves[rows], rounded, len(tree.nodes)) if learner.absolute else None)
         residuals = residuals - tree.nodes["value"][leaves]

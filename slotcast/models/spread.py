@@ -7,9 +7,11 @@ residuals. What comes back depends on the number of nodes and bins, not on the n
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,14 @@ FAN_IN = 16
 # Bounds a task's histograms to about 10 MB, however deep the trees are.
 NODES_PER_PASS = 128
 # Tasks replay the newest trees over the stored residuals, which are renewed at this interval.
-TREES_PER_SAVE = 6
+TREES_PER_SAVE = 8
 
 _HISTOGRAMS = "learner long, node long, sums binary"
 _SAVED = "block int, residuals map<long, binary>"
-_RESIDUALS = "learner long, leaf long, held_out boolean, residual double"
+_BY_LEAF = "learner long, leaf long, residual double"
+_BY_SPLIT = "learner long, held_out boolean, residual double"
 
+Batches = Iterable[pa.RecordBatch]
 # Learners are known by their place in the list of those that share the passes.
 Trees = Mapping[int, Tree]
 Sums = dict[tuple[int, int], np.ndarray]
@@ -100,8 +104,7 @@ class SpreadBoosting:
             asked = defaultdict(list)
             for place, node in some:
                 asked[place].append(node)
-            own_trees = {place: trees[place] for place in asked}
-            parts = self._scan(_sum_blocks, own_trees, _HISTOGRAMS, nodes=dict(asked))
+            parts = self._scan(partial(_sum_blocks, trees=trees, nodes=asked), asked, _HISTOGRAMS)
             tasks = self._tasks
             while tasks > FAN_IN:
                 tasks = math.ceil(tasks / FAN_IN)
@@ -112,7 +115,8 @@ class SpreadBoosting:
     def _medians(self, trees: Trees) -> dict[int, np.ndarray]:
         medians = {place: np.zeros(len(tree.nodes)) for place, tree in trees.items()}
         if trees:
-            rows = self._scan(_leaf_residuals, trees, _RESIDUALS, decimals=self._median_decimals)
+            measure = partial(_leaf_residuals, trees=trees, decimals=self._median_decimals)
+            rows = self._scan(measure, trees, _BY_LEAF)
             by_leaf = aggregate(rows, ["learner", "leaf"], median="median(residual)")
             for place, leaf, median in by_leaf.collect():
                 medians[place][leaf] = median
@@ -125,7 +129,7 @@ class SpreadBoosting:
             outcomes = {p: {"nodes": node_rows([*self._trees[p], trees[p]])} for p in trees}
         else:
             errors = aggregate(
-                self._scan(_final_residuals, trees, _RESIDUALS),
+                self._scan(partial(_final_residuals, trees=trees), trees, _BY_SPLIT),
                 ["learner"],
                 fit_mae="avg(abs(residual)) FILTER (WHERE NOT held_out)",
                 val_mae="avg(abs(residual)) FILTER (WHERE held_out)",
@@ -135,8 +139,7 @@ class SpreadBoosting:
 
     def _save(self, number: int) -> None:
         """Alternate between two tables, so that the one being read is never overwritten."""
-        everyone = dict.fromkeys(range(len(self._learners)))
-        residuals = self._scan(_all_residuals, everyone, _SAVED)
+        residuals = self._scan(_all_residuals, range(len(self._learners)), _SAVED)
         stored = write_table(residuals, f"{self._folder}/residuals-{number // TREES_PER_SAVE % 2}")
         beside = stored.repartitionById(self._tasks, "block").hint("shuffle_hash")
         self._replace_state(self._blocks.join(beside, "block").persist())
@@ -147,11 +150,10 @@ class SpreadBoosting:
             self._state.unpersist()
         self._state = state
 
-    def _scan(self, measure, trees: Trees, columns: str, **settings) -> DataFrame:
-        """One pass: ``measure`` gets every block with the residuals that ``trees`` start from."""
-        history = {p: (self._learners[p], self._trees[p][self._saved_trees :]) for p in trees}
-        replay, measure = partial(_replay, history=history), partial(measure, **settings)
-        return self._state.mapInArrow(lambda batches: measure(replay(batches), trees), columns)
+    def _scan(self, measure: Callable, places: Iterable[int], columns: str) -> DataFrame:
+        """One pass, in which ``measure`` gets some learners' ``_Share`` of every block."""
+        history = {p: (self._learners[p], self._trees[p][self._saved_trees :]) for p in places}
+        return self._state.mapInArrow(lambda batches: measure(_shares(batches, history)), columns)
 
 
 def _open_families(tree: Tree, parents: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -161,65 +163,72 @@ def _open_families(tree: Tree, parents: np.ndarray) -> Iterator[tuple[int, int,
             yield parent, *sorted((left, left + 1), key=tree.nodes["rows"].item)
 
 
-def _replay(batches: Iterable[pa.RecordBatch], history: Mapping) -> Iterator[tuple]:
-    """Each block's number and rows, and the current residuals of the learners of its set."""
+class _Share(NamedTuple):
+    """A block as one learner has it: the residuals last ``saved``, and the trees grown since."""
+
+    place: int
+    block_no: int
+    block: Block
+    saved: np.ndarray
+    unsaved: list[Tree]
+
+    def residuals(self, rows: np.ndarray, *more: Tree) -> np.ndarray:
+        """What all those trees, and any ``more``, leave of the labels of ``rows``."""
+        residuals = self.saved[rows]
+        for tree in (*self.unsaved, *more):
+            residuals -= tree.nodes["value"].take(tree.leaves_of(self.block.bins, rows))
+        return residuals
+
+    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that a tree learns from, and their leaves in it."""
+        rows = tree.learner.sampled_rows(tree.number, self.block.row_hash, self.block.held_out)
+        return rows, tree.leaves_of(self.block.bins, rows)
+
+
+def _shares(batches: Batches, history: Mapping) -> Iterator[_Share]:
+    """Each block with each learner of its set."""
     for row in each_row(batches):
-        block, current = Block.of(row), {}
-        saved = dict(row["residuals"].as_py()) if "residuals" in row else None
+        block, saved = Block.of(row), dict(row["residuals"].as_py()) if "residuals" in row else {}
         for place, (learner, unsaved) in history.items():
             if learner.set_no == row["set_no"].as_py():
-                residuals = np.frombuffer(saved[place]) if saved else block.labels[learner.target]
-                for tree in unsaved:
-                    residuals = residuals - tree.nodes["value"][tree.leaves_of(block.bins)]
-                current[place] = residuals
-        yield row["block"], block, current
+                start = np.frombuffer(saved[place]) if saved else block.labels[learner.target]
+                yield _Share(place, row["block"].as_py(), block, start, unsaved)
 
 
-def _sum_blocks(blocks: Iterator[tuple], trees: Trees, nodes: Mapping) -> Iterator[pa.RecordBatch]:
+def _sum_blocks(shares: Iterator[_Share], trees: Trees, nodes: Mapping) -> Batches:
     def histograms() -> Iterator[tuple]:
-        for place, bins, residuals in _samples(blocks, trees):
-            tree, gradients = trees[place], trees[place].learner.gradients(residuals)
-            sums = tree.histograms(bins, tree.leaves_of(bins), gradients, np.array(nodes[place]))
-            yield from (((place, node), sums[:, i]) for i, node in enumerate(nodes[place]))
+        for share in shares:
+            tree, asked = trees[share.place], nodes[share.place]
+            rows, leaves = share.sample(tree)
+            chosen, slots = tree.slots(leaves, asked)
+            gradients = tree.learner.gradients(share.residuals(rows[chosen]))
+            sums = tree.histograms(share.block.bins, rows[chosen], slots, gradients, len(asked))
+            yield from (((share.place, node), sums[:, i]) for i, node in enumerate(asked))
 
     return _packed(_added(histograms()))
 
 
-def _leaf_residuals(
-    blocks: Iterator[tuple], trees: Trees, decimals: int
-) -> Iterator[pa.RecordBatch]:
-    for place, bins, residuals in _samples(blocks, trees):
-        leaves = trees[place].leaves_of(bins)
-        yield _residual_rows(place, leaves, np.zeros(len(leaves), bool), residuals.round(decimals))
+def _leaf_residuals(shares: Iterator[_Share], trees: Trees, decimals: int) -> Batches:
+    for share in shares:
+        rows, leaves = share.sample(trees[share.place])
+        yield _of_learner(share, leaf=leaves, residual=share.residuals(rows).round(decimals))
 
 
-def _final_residuals(blocks: Iterator[tuple], trees: Trees) -> Iterator[pa.RecordBatch]:
-    for _, block, current in blocks:
-        for place, residuals in current.items():
-            leaves = trees[place].leaves_of(block.bins)
-            left = residuals - trees[place].nodes["value"][leaves]
-            yield _residual_rows(place, leaves, block.held_out, left)
+def _final_residuals(shares: Iterator[_Share], trees: Trees) -> Batches:
+    for share in shares:
+        residuals = share.residuals(np.arange(len(share.saved)), trees[share.place])
+        yield _of_learner(share, held_out=share.block.held_out, residual=residuals)
 
 
-def _all_residuals(blocks: Iterator[tuple], _: Trees) -> Iterator[pa.RecordBatch]:
-    for number, _, current in blocks:
-        packed = [(place, residuals.tobytes()) for place, residuals in current.items()]
+def _all_residuals(shares: Iterator[_Share]) -> Batches:
+    for number, own in groupby(shares, attrgetter("block_no")):
+        packed = [(s.place, s.residuals(np.arange(len(s.saved))).tobytes()) for s in own]
         by_learner = pa.array([packed], pa.map_(pa.int64(), pa.binary()))
-        yield pa.record_batch({"block": [number], "residuals": by_learner})
-
-
-def _samples(blocks: Iterator[tuple], trees: Trees) -> Iterator[tuple]:
-    """For each block and tree of its set: the learner, and the sampled rows' bins and residuals."""
-    for _, block, current in blocks:
-        for place, residuals in current.items():
-            tree = trees[place]
-            rows = tree.learner.sampled_rows(tree.number, block.row_hash, block.held_out)
-            yield place, block.bins.take(rows, axis=1), residuals[rows]
+        yield pa.record_batch({"block": pa.array([number], pa.int32()), "residuals": by_learner})
 
 
-def _residual_rows(place: int, *columns: np.ndarray) -> pa.RecordBatch:
-    names = ["learner", "leaf", "held_out", "residual"]
-    return pa.record_batch([np.full(len(columns[0]), place), *columns], names)
+def _of_learner(share: _Share, **columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"learner": np.full(len(columns["residual"]), share.place), **columns})
 
 
 def _added(parts: Iterable[tuple]) -> Sums:
@@ -229,16 +238,16 @@ def _added(parts: Iterable[tuple]) -> Sums:
     return totals
 
 
-def _packed(totals: Sums) -> Iterator[pa.RecordBatch]:
+def _packed(totals: Sums) -> Batches:
     rows = [{"learner": p, "node": n, "sums": sums.tobytes()} for (p, n), sums in totals.items()]
     return iter([pa.RecordBatch.from_pylist(rows)] if rows else [])
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _unpacked(batches: Batches) -> Iterator[tuple]:
     for row in each_row(batches):
         sums = np.frombuffer(row["sums"].as_buffer()).reshape(2, -1)
         yield (row["learner"].as_py(), row["node"].as_py()), sums
 
 
-def _merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_sums(batches: Batches) -> Batches:
     return _packed(_added(_unpacked(batches)))

@@ -33,32 +33,40 @@ class Tree:
         self.nodes, self.depth = self._leaves(0, np.zeros((2, 1))), 0
         self.frontier = np.zeros(1, np.int64)
 
-    def descend(self, bins: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The rows' nodes one level below ``places``; ``bins`` is by feature and row."""
-        nodes, rows = self.nodes, len(places)
-        own_bins = bins.take((nodes["feature"] * rows)[places] + np.arange(rows))
-        return nodes["left"][places] + (own_bins > nodes["bin"][places])
-
-    def leaves_of(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's leaf."""
-        places = np.zeros(bins.shape[1], np.int64)
+    def descend(self, bins: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The nodes of ``rows`` one level below ``places``; ``bins`` is by feature and row."""
+        own_bins = bins.take((self.nodes["feature"] * bins.shape[1]).take(places) + rows)
+        return self.nodes["left"].take(places) + (own_bins > self.nodes["bin"].take(places))
+
+    def leaves_of(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf of each of ``rows``."""
+        places = np.zeros_like(rows)
         for _ in range(self.depth):
-            places = self.descend(bins, places)
+            places = self.descend(bins, rows, places)
         return places
 
+    def slots(self, leaves: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``leaves`` are among ``nodes``, and their places in that list."""
+        slot_of = np.full(len(self.nodes), -1)
+        slot_of[nodes] = np.arange(len(nodes))
+        chosen = np.flatnonzero(slot_of.take(leaves) >= 0)
+        return chosen, slot_of.take(leaves[chosen])
+
     def histograms(
-        self, bins: np.ndarray, leaves: np.ndarray, gradients: np.ndarray, nodes: np.ndarray
+        self,
+        bins: np.ndarray,
+        rows: np.ndarray,
+        slots: np.ndarray,
+        gradients: np.ndarray,
+        nodes: int,
     ) -> np.ndarray:
-        """The sums of every bin in each of ``nodes``, for the features that this tree may use."""
-        width, offset_of = self.first_bins[-1], np.full(len(self.nodes), -1)
-        offset_of[nodes] = np.arange(len(nodes)) * width
-        offsets = offset_of[leaves]
-        rows = np.flatnonzero(offsets >= 0)
-        cells = (bins[self.features].take(rows, axis=1) + offsets[rows]).ravel()
-        sums = np.zeros((2, len(nodes) * width))
+        """The sums of ``rows`` by slot and bin, for the features that this tree may use."""
+        width = self.first_bins[-1]
+        cells = (bins[self.features].take(rows, axis=1) + slots * width).ravel()
+        sums = np.zeros((2, nodes * width))
         np.add.at(sums[0], cells, 1.0)
-        np.add.at(sums[1], cells, gradients[None, rows].repeat(len(self.features), axis=0).ravel())
-        return sums.reshape(2, len(nodes), width)
+        np.add.at(sums[1], cells, gradients[None].repeat(len(self.features), axis=0).ravel())
+        return sums.reshape(2, nodes, width)
 
     def split(self, sums: np.ndarray) -> None:
         """Split every node of the frontier that gains by it, given the frontier's histograms."""

@@ -79,9 +79,9 @@ def test_a_set_spread_over_tasks_grows_the_same_trees(spark, rows, models, monke
 
 
 def test_losing_every_cached_block_changes_no_score(spark, rows, monkeypatch):
-    def after_a_loss(*arguments, scan=spread.SpreadBoosting._scan, **settings):
+    def after_a_loss(*arguments, scan=spread.SpreadBoosting._scan):
         spark.catalog.clearCache()
-        return scan(*arguments, **settings)
+        return scan(*arguments)
 
     monkeypatch.setattr(spread.SpreadBoosting, "_scan", after_a_loss)
     monkeypatch.setattr(spread, "TREES_PER_SAVE", 1)

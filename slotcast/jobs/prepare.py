@@ -36,13 +36,14 @@ def clean(raw: DataFrame, workspace: Workspace) -> DataFrame:
     overall AHT. ``answered_values`` counts every raw answered value.
     """
     anonymous = _anonymous(raw)
-    anonymous, identity = observe(anonymous, source=fingerprint(anonymous.columns))
-    parsed, profile = observe(cleaning.parse_calls(anonymous), **_CLEANING_REPORT)
+    parsed = cleaning.parse_calls(anonymous)
+    as_delivered = parsed.columns[: len(anonymous.columns)]
+    parsed, profile = observe(parsed, **_CLEANING_REPORT, source=fingerprint(as_delivered))
     with workspace.stage("clean") as report:
         calls = write_table(cleaning.keep_valid(parsed), workspace.path("calls"))
         answers = aggregate(raw, ["answered"], calls="count(*)")
         write_table(answers, workspace.path("answered_values"))
-        report.update(profile.get | identity.get, columns=calls.columns)
+        report.update(profile.get, columns=calls.columns)
     return calls
 
 

@@ -74,8 +74,10 @@ class Template:
 
     def read(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The role and text of each turn of a formatted conversation, or of one of its parts."""
-        formatted, place = formatted.removeprefix(self.opening), 0
+        place = 0
         while place < len(formatted):
+            if formatted.startswith(self.opening, place):
+                place += len(self.opening)
             for role, pattern in self._patterns:
                 if match := pattern.match(formatted, place):
                     yield role or unescape(match["role"]), unescape(match["text"])
@@ -157,8 +159,8 @@ def format_conversations(
         "conv_id",
         "turn",
         part=f"coalesce(turn div {turns_per_part}, {2**63 - 1})",
-        role="coalesce(role, '')",
-        text="coalesce(text, '')",
+        role="coalesce(string(role), '')",
+        text="coalesce(string(text), '')",
     )
     in_order = "sort_array(collect_list(struct(turn, role, text)))"
     parts = aggregate(rows, ["conv_id", "part"], turns=in_order)

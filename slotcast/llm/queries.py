@@ -138,7 +138,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def mix_by_recipe(docs: DataFrame, recipe: Mixture) -> DataFrame:
     """Give each document the ``domain`` of its source, and mix."""
     names = {source: literal(name) for name, sources in DOMAINS.items() for source in sources}
-    return mix_sources(with_columns(docs, domain=lookup("source", names, "'web'")), recipe)
+    return mix_sources(with_columns(docs, domain=lookup("string(source)", names, "'web'")), recipe)
 
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:

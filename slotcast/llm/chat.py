@@ -183,7 +183,7 @@ def format_conversations(
 
 
 def _first_states(rows: DataFrame, template: Template) -> DataFrame:
-    """Each part's ``first_state``, and its conversation's verdict, from the roles alone."""
+    """Each part's ``first_state``, and how its conversation ends, from the roles alone."""
     in_order = "sort_array(collect_list(struct(turn, role))).role"
     parts = aggregate(rows, ["conv_id", "part"], roles=in_order)
     states = F.lit(template.states)

@@ -5,6 +5,7 @@ blocks' histograms, and Spark adds those up. Leaf medians and errors are DataFra
 residuals. What comes back depends on the number of nodes and bins, not on the number of rows.
 """
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -187,6 +188,10 @@ class _Share(NamedTuple):
 
 def _shares(batches: Batches, history: Mapping) -> Iterator[_Share]:
     """Each block with each learner of its set."""
+    # Spark's Python workers collect garbage after every task. Unless the objects of the loaded
+    # libraries are exempt from that, it takes longer than the pass itself.
+    if not gc.get_freeze_count():
+        gc.freeze()
     for row in each_row(batches):
         block, saved = Block.of(row), dict(row["residuals"].as_py()) if "residuals" in row else {}
         for place, (learner, unsaved) in history.items():

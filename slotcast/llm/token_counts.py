@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, select
 from slotcast.llm.batches import text_slices
-from slotcast.llm.steps import broadcast_if_small, keep, scratch_tables, spread, texts_of
+from slotcast.llm.steps import keep, scratch_tables, spread, texts_of
 from slotcast.sources.tables import read_optional
 
 CACHE_SCHEMA = StructType().add("digest", BinaryType()).add("n_tokens", LongType())
@@ -71,8 +71,7 @@ def count_tokens(
 
     ``cache`` is a folder that all executors share, with a table of content digests and counts for
     each version of a tokenizer. Only distinct texts that it lacks are encoded, and their counts
-    are appended. Overlapping runs, or rows equal in id and text, may store a count twice, which
-    does no harm.
+    are appended. Runs that overlap may store a count twice, which does no harm.
 
     A null text counts as empty. Every row gets a result, repeated rows and those without an id
     included. Other columns are ignored, and no rows give no rows.
@@ -87,7 +86,8 @@ def count_tokens(
         contents = aggregate(rows, ["digest"], holder="min(holder)")
         misses = store(contents.join(read_optional(spark, table, CACHE_SCHEMA), "digest", "anti"))
         if not misses.isEmpty():
-            new = texts.join(broadcast_if_small(misses), ["holder", "digest"], "left_semi")
+            # The holder spreads the copies of one text over all tasks, where only one is a miss.
+            new = texts.join(misses, misses.columns, "left_semi").dropDuplicates(misses.columns)
             encode = partial(_count_texts, tokenizer=tokenizer)
             encoded = new.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
             encoded.write.mode("append").parquet(table)

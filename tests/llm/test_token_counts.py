@@ -11,7 +11,6 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from slotcast.errors import ConfigurationError
-from slotcast.llm import steps
 from slotcast.llm.queries import token_counts, tokenizer_path
 from slotcast.llm.token_counts import TokenizerFile, count_tokens
 from tests.llm.support import documents, generated, prose, with_clashes
@@ -25,13 +24,12 @@ def library():
     return SentencePieceProcessor(model_file=tokenizer_path())
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, steps.BROADCAST_ROWS])
-def test_odd_rows(spark, tmp_path, library, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(steps, "BROADCAST_ROWS", broadcast_rows)
+def test_odd_rows(spark, tmp_path, library):
     rows = [(None, "no id"), *ODD, (6, "twice"), (6, "twice"), (6, "twice over")]
     found = count_tokens(with_clashes(documents(spark, rows)), tokenizer_path(), str(tmp_path))
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert rows_of(found) == [(i, len(t.encode()), len(library.encode(t))) for i, t in texts]
+    assert pq.read_table(tmp_path).num_rows == len({text for _, text in texts})
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):

@@ -141,11 +141,12 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving a row per ``part``.
 
-    Part ``p`` holds the turns from ``p * turns_per_part`` on, so an ordinary conversation is one
-    row. It has ``n_turns``, ``segments`` (``text`` and ``loss``) and ``text``, all segments joined.
-    ``valid`` tells whether every turn of the whole conversation was allowed, ``complete`` whether
-    it ends in a final state, and ``rejected_turn`` is the part's first turn that was not allowed.
-    Invalid conversations are formatted like the others, for the caller to filter.
+    Part ``p`` holds the turns from ``p * turns_per_part`` on, so an ordinary conversation has
+    ``n_parts`` of 1. A part has ``n_turns``, ``segments`` (``text`` and ``loss``) and ``text``, all
+    segments joined. ``valid`` tells whether every turn of the whole conversation was allowed,
+    ``complete`` whether it ends in a final state, and ``rejected_turn`` is the turn, if it is in
+    this part, that was first not allowed. Invalid conversations are formatted like the others, for
+    the caller to filter.
 
     A null text or role is empty. Rows without a turn come last; ties are ordered by role, then
     text, and repeated rows all stay. Rows without a ``conv_id`` are left out, other columns are
@@ -173,6 +174,7 @@ def format_conversations(
         walked.withColumn("segments", F.flatten(segments)),
         "conv_id",
         "part",
+        "n_parts",
         "valid",
         "complete",
         "segments",
@@ -198,7 +200,7 @@ def _first_states(rows: DataFrame, template: Template) -> DataFrame:
         {"valid": last != REJECTED, "complete": last.isin(*template.final_states)}
     )
     first_states = "inline(transform(parts, (p, i) -> struct(p.part, states[i] AS first_state)))"
-    return judged.selectExpr("conv_id", "valid", "complete", first_states)
+    return select(judged, "conv_id", "valid", "complete", first_states, n_parts="size(parts)")
 
 
 def _compare(a: Column, b: Column) -> Column:

@@ -32,11 +32,11 @@ def audit_formatted(formatted: DataFrame, template: Template = INSTRUCT) -> Data
 
     ``n_turns`` and ``turns_sha256`` (over each role and text, both followed by a line feed) come
     from parsing the formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text
-    under the loss mask. Lengths are in code points. A digest is sequential by nature, so a
-    conversation's parts are streamed through it in order, one at a time.
+    under the loss mask. Lengths are in code points. A digest is sequential by nature, so the parts
+    of a long conversation are brought together and streamed through it, one at a time.
     """
-    parts = formatted.select("conv_id", "part", "valid", "complete", "segments", "text")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    several = formatted.where("n_parts > 1").repartition("conv_id")
+    ordered = formatted.where("n_parts = 1").union(several.sortWithinPartitions("conv_id", "part"))
     return ordered.mapInArrow(partial(_audit_all, template=template), from_arrow_schema(_AUDIT))
 
 

@@ -11,7 +11,7 @@ from slotcast.errors import ConfigurationError
 from slotcast.llm.chat import INSTRUCT, TEXT, Segment, format_conversations
 from slotcast.llm.chat_audit import audit_formatted
 from tests.llm.support import prose, with_clashes
-from tests.support import rows_of, table
+from tests.support import table
 
 TURNS = "conv_id long, turn long, role string, text string"
 

@@ -11,7 +11,7 @@ So every two documents that share a bucket are either compared or known to be co
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -38,8 +38,8 @@ from slotcast.llm.steps import (
 )
 from slotcast.llm.superminhash import band_keys, shingle_sets, signatures
 
-# When blocks are filled, a document counts for at least this many shingles.
-_LEAST_LOAD = 512
+# From this many blocks of guests on, it pays to rule some out before comparing them.
+_CROWDED_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -48,18 +48,18 @@ class Similarity:
 
     Two documents right at the default threshold share no band about once in a million times, and
     more similar ones far less often. A lower threshold needs fewer ``band_rows`` or more ``bands``.
-    ``block_shingles`` bounds each side of a tile and has no effect on which links are lost.
+    ``block_documents`` and ``block_shingles`` bound each side of a tile, and change no result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.75
     bands: int = 50
     band_rows: int = 5
+    block_documents: int = 64
     block_shingles: int = 1 << 19
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.band_rows, self.block_shingles
-        if min(sizes) < 1 or not 0 < self.threshold <= 1:
+        if min(astuple(self)) <= 0 or self.threshold > 1:
             raise ConfigurationError(f"Sizes must be positive and the threshold in (0, 1]: {self}.")
 
     def reached(self, shared, union):
@@ -174,8 +174,9 @@ def _block_counts(neighbours: DataFrame, similarity: Similarity) -> DataFrame:
     """Per host, the number of blocks that its guests and its own members are split into."""
 
     def blocks(side: str) -> str:
-        load = f"sum(IF({side}, greatest(n_shingles, {_LEAST_LOAD}), 0))"
-        return f"least(count_if({side}), ceil({load} / {similarity.block_shingles}))"
+        documents, shingles = f"count_if({side})", f"sum(IF({side}, n_shingles, 0))"
+        by_size = f"least({documents}, ceil({shingles} / {similarity.block_shingles}))"
+        return f"greatest({by_size}, ceil({documents} / {similarity.block_documents}))"
 
     return aggregate(
         neighbours, ["host"], guest_blocks=blocks("guest"), own_blocks=blocks("NOT guest")
@@ -191,7 +192,8 @@ def _without_loners(
     be quadratic. A document can't be similar to one of another group unless enough of its
     shingles occur in other groups at all, and counting those is linear.
     """
-    crowded = store(_block_counts(neighbours, similarity).where("guest_blocks > 1").select("host"))
+    counts = _block_counts(neighbours, similarity)
+    crowded = store(counts.where(f"guest_blocks >= {_CROWDED_BLOCKS}").select("host"))
     if crowded.isEmpty():
         return neighbours
     crowds = neighbours.join(crowded, "host", "left_semi")

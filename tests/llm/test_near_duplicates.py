@@ -106,7 +106,7 @@ def test_groups_equal_brute_force_even_in_tiny_tiles(spark, monkeypatch):
 
     monkeypatch.setattr(module, "_compare", counting)
     docs = with_clashes(documents(spark, rows))
-    found = near_duplicate_groups(docs, Similarity(block_shingles=2000))
+    found = near_duplicate_groups(docs, Similarity(block_documents=2, block_shingles=2000))
     assert rows_of(found) == brute_force(rows)
     assert compared[1] < compared[0] - 20
 

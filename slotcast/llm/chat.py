@@ -1,8 +1,9 @@
 """Format conversations for training: a state machine over roles, driven by a template.
 
 A conversation is handled in parts, each a range of its turns, so no task gathers a long one whole.
-Every part first tells where it would leave the machine from each possible state. Chaining those
-few values gives each part its true first state, and the parts are then formatted independently.
+Every part first tells where it would leave the machine from each possible state. Those few values
+are chained within stretches of parts, and then from stretch to stretch. That gives each part its
+true first state, and the parts are formatted independently.
 """
 
 import re
@@ -24,6 +25,11 @@ ROLE = "{role}"
 # The state after a turn that was not allowed; the machine never leaves it.
 REJECTED = "rejected"
 
+# With parts of 256 turns, a conversation of a billion turns has under 4,000 such stretches.
+PARTS_PER_STRETCH = 1024
+
+Step = Callable[[Column, Column], Column]
+
 
 class Segment(NamedTuple):
     """Fixed text, ``TEXT`` or ``ROLE``, and whether a model is to learn it."""
@@ -188,26 +194,55 @@ def _first_states(rows: DataFrame, template: Template) -> DataFrame:
     """Each part's ``first_state``, and how its conversation ends, from the roles alone."""
     in_order = "sort_array(collect_list(struct(turn, role))).role"
     parts = aggregate(rows, ["conv_id", "part"], roles=in_order)
-    states = F.lit(template.states)
-    exits = F.transform(states, lambda state: F.aggregate("roles", state, _step(template)))
-    summary = F.struct("part", F.map_from_arrays(states, exits).alias("exits"))
-    chain = F.array_sort(F.collect_list(summary), lambda a, b: _compare(a["part"], b["part"]))
-    chains = parts.groupBy("conv_id").agg(chain.alias("parts"))
-
-    passed = _walk(F.col("parts"), F.lit(template.states[0]), lambda s, part: part["exits"][s])
-    last = F.element_at("states", -1)
-    judged = chains.withColumn("states", passed).withColumns(
-        {"valid": last != REJECTED, "complete": last.isin(*template.final_states)}
+    parts = select(parts, "*", n_parts="1", stretch=f"part div {PARTS_PER_STRETCH}")
+    parts = parts.withColumn("exits", _exits(template, F.col("roles"), _step(template)))
+    stretches = _chained(parts, ["conv_id", "stretch"], "part", template)
+
+    start = template.states[0]
+    last = F.col("exits")[start]
+    conversations = _chained(stretches, ["conv_id"], "stretch", template).withColumns(
+        {
+            "first_state": F.lit(start),
+            "valid": last != REJECTED,
+            "complete": last.isin(*template.final_states),
+        }
     )
-    first_states = "inline(transform(parts, (p, i) -> struct(p.part, states[i] AS first_state)))"
-    return select(judged, "conv_id", "valid", "complete", first_states, n_parts="size(parts)")
+    entries = _unchained(conversations, "stretch")
+    return _unchained(stretches.drop("n_parts").join(entries, ["conv_id", "stretch"]), "part")
+
+
+def _chained(links: DataFrame, keys: list[str], order: str, template: Template) -> DataFrame:
+    """Each group's ``links`` by ``order``, with the ``exits`` and ``n_parts`` of them together."""
+    listed = F.collect_list(F.struct(order, "exits"))
+    chains = links.groupBy(*keys).agg(
+        F.array_sort(listed, lambda a, b: _compare(a[order], b[order])).alias("links"),
+        F.sum("n_parts").cast("int").alias("n_parts"),
+    )
+    return chains.withColumn("exits", _exits(template, F.col("links"), _follow))
+
+
+def _unchained(chains: DataFrame, order: str) -> DataFrame:
+    """A row per link again, with the ``first_state`` that follows from that of its chain."""
+    walked = chains.withColumn("states", _walk(F.col("links"), F.col("first_state"), _follow))
+    links = f"transform(links, (link, i) -> struct(link.{order}, states[i] AS first_state))"
+    return select(walked, "conv_id", "n_parts", "valid", "complete", f"inline({links})")
+
+
+def _exits(template: Template, items: Column, step: Step) -> Column:
+    """A map from each state to the one that ``items`` lead to from there."""
+    states = F.lit(template.states)
+    return F.map_from_arrays(states, F.transform(states, lambda s: F.aggregate(items, s, step)))
+
+
+def _follow(state: Column, link: Column) -> Column:
+    return link["exits"][state]
 
 
 def _compare(a: Column, b: Column) -> Column:
     return (a > b).cast("int") - (a < b).cast("int")
 
 
-def _step(template: Template) -> Callable[[Column, Column], Column]:
+def _step(template: Template) -> Step:
     """The transition function, from a state and a role to the next state."""
 
     def step(state: Column, role: Column) -> Column:
@@ -221,7 +256,7 @@ def _step(template: Template) -> Callable[[Column, Column], Column]:
     return step
 
 
-def _walk(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+def _walk(items: Column, first: Column, step: Step) -> Column:
     """The state before each of ``items``, followed by the state after the last."""
     return F.aggregate(
         items,

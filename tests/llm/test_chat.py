@@ -8,10 +8,11 @@ from dataclasses import replace
 import pytest
 
 from slotcast.errors import ConfigurationError
+from slotcast.llm import chat
 from slotcast.llm.chat import INSTRUCT, TEXT, Segment, format_conversations
 from slotcast.llm.chat_audit import audit_formatted
 from tests.llm.support import prose, with_clashes
-from tests.support import table
+from tests.support import rows_of, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -53,6 +54,16 @@ def test_random_conversations_are_judged_and_read_back(spark, turns_per_part):
     assert formatted.where("contains(text, '<s>')").count() == len(conversations)
 
 
+def test_a_long_conversation_is_judged_across_its_stretches(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PARTS_PER_STRETCH", 5)
+    rows = [(i, n, ("user", "assistant")[n % 2], "") for i in (1, 2) for n in range(-40, 200)]
+    rows.remove((2, 74, "user", ""))
+    parts = format_conversations(table(spark, TURNS, rows), turns_per_part=3)
+    found = rows_of(parts, "conv_id", "n_parts", "valid", "complete", "rejected_turn")
+    sound, broken = (1, 80, True, True, None), (2, 80, False, False, None)
+    assert found == [*[sound] * 80, *[broken] * 79, (2, 80, False, False, 75)]
+
+
 def test_odd_rows(spark):
     long_text = prose(100_000, 1)
     rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 1, "assistant", long_text)]

@@ -1,6 +1,7 @@
 """Token counts through a cache keyed by content and tokenizer, so no text is encoded twice."""
 
 import hashlib
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -8,7 +9,7 @@ from importlib.metadata import version
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 from sentencepiece import SentencePieceProcessor
@@ -71,7 +72,7 @@ def count_tokens(
 
     ``cache`` is a folder that all executors share, with a table of content digests and counts for
     each version of a tokenizer. Only distinct texts that it lacks are encoded, and their counts
-    are appended. Runs that overlap may store a count twice, which does no harm.
+    are appended as a new batch. Runs that overlap may store a count twice, which does no harm.
 
     A null text counts as empty. Every row gets a result, repeated rows and those without an id
     included. Other columns are ignored, and no rows give no rows.
@@ -84,20 +85,25 @@ def count_tokens(
     with scratch_tables(spark, "token-counts") as store:
         rows = store(select(texts, "*", n_bytes="bigint(octet_length(text))").drop("text"))
         contents = aggregate(rows, ["digest"], holder="min(holder)")
-        misses = store(contents.join(read_optional(spark, table, CACHE_SCHEMA), "digest", "anti"))
+        misses = store(contents.join(_cached_counts(spark, table), "digest", "anti"))
         if not misses.isEmpty():
             # The holder spreads the copies of one text over all tasks, where only one is a miss.
             new = texts.join(misses, misses.columns, "left_semi").dropDuplicates(misses.columns)
             encode = partial(_count_texts, tokenizer=tokenizer)
             encoded = new.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
-            encoded.write.mode("append").parquet(table)
+            # Jobs that write to one folder share its pending files, and remove each other's.
+            encoded.write.parquet(f"{table}/batch=run-{uuid.uuid4().hex}")
 
-        stored = read_optional(spark, table, CACHE_SCHEMA).join(contents, "digest", "left_semi")
+        stored = _cached_counts(spark, table).join(contents, "digest", "left_semi")
         counts = store(stored.dropDuplicates(["digest"]))
         counted = rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
         return keep(counted, "token-counts")
 
 
+def _cached_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_optional(spark, table, CACHE_SCHEMA).select(*CACHE_SCHEMA.names)
+
+
 def _count_texts(
     batches: Iterator[pa.RecordBatch], tokenizer: TokenizerFile
 ) -> Iterator[pa.RecordBatch]:

@@ -34,10 +34,10 @@ def test_odd_rows(spark, tmp_path, library):
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     folder = tmp_path / f"tokenizer={TokenizerFile.read(tokenizer_path()).digest}"
-    folder.mkdir()
+    (folder / "batch=earlier").mkdir(parents=True)
     # A made-up count, which shows that the text is not encoded again.
     known = {"digest": [hashlib.sha256(b"known").digest()] * 2, "n_tokens": [99, 99]}
-    pq.write_table(pa.table(known), folder / "earlier.parquet")
+    pq.write_table(pa.table(known), folder / "batch=earlier" / "counts.parquet")
     docs = documents(spark, enumerate(["known", " known", "a b", "a b ", "c"]))
     for _ in range(2):
         found = count_tokens(docs, tokenizer_path(), str(tmp_path), normalize=F.trim)
@@ -45,6 +45,16 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
         assert pq.read_table(folder).num_rows == 4
 
 
+def test_a_run_leaves_the_pending_files_of_another_alone(spark, tmp_path):
+    count_tokens(documents(spark, [(1, "a")]), tokenizer_path(), str(tmp_path))
+    # Made up: what the first run's folder would hold if it were still being written.
+    pending = next(tmp_path.rglob("*.parquet")).parent / "_temporary" / "0"
+    pending.mkdir(parents=True)
+    found = count_tokens(documents(spark, [(1, "a"), (2, "a b")]), tokenizer_path(), str(tmp_path))
+    assert rows_of(found, "doc_id", "n_tokens") == [(1, 1), (2, 2)]
+    assert pending.exists() and pq.read_table(tmp_path).num_rows == 2
+
+
 def test_another_tokenizer_has_its_own_counts(spark, tmp_path):
     path = str(Path(tokenizer_path()).with_name("byte_bpe_50k.json"))
     docs, tokenizer = documents(spark, ODD), Tokenizer.from_file(path)

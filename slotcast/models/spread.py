@@ -24,7 +24,7 @@ from slotcast.models.params import Learner
 from slotcast.models.trees import Tree, node_rows
 from slotcast.sources.tables import write_table
 
-# The most partial histograms of a node that the application adds up itself.
+# The most tasks whose partial results for a node are merged in one place.
 FAN_IN = 16
 # Bounds a task's histograms to about 10 MB, however deep the trees are.
 NODES_PER_PASS = 128
@@ -117,8 +117,12 @@ class SpreadBoosting:
         medians = {place: np.zeros(len(tree.nodes)) for place, tree in trees.items()}
         if trees:
             measure = partial(_leaf_residuals, trees=trees, decimals=self._median_decimals)
-            rows = self._scan(measure, trees, _BY_LEAF)
-            by_leaf = aggregate(rows, ["learner", "leaf"], median="median(residual)")
+            rows, median = self._scan(measure, trees, _BY_LEAF), "median(residual)"
+            if self._tasks > FAN_IN:
+                # A leaf's task then gets each value once, instead of once from every other task.
+                rows = aggregate(rows, rows.columns, rows="count(*)")
+                median = "percentile(residual, 0.5, rows)"
+            by_leaf = aggregate(rows, ["learner", "leaf"], median=median)
             for place, leaf, median in by_leaf.collect():
                 medians[place][leaf] = median
         return medians

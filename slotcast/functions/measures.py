@@ -21,6 +21,15 @@ def rounded(value: str) -> str:
     return f"bround({finite(value)}, 2)"
 
 
+def significant_bits(value: str, bits: int) -> str:
+    """The nearest number of that many binary digits, by Veltkamp's split (Dekker 1971).
+
+    A value so near the largest double that the split would overflow stays as it is.
+    """
+    scaled = f"({value} * {2 ** (53 - bits) + 1}D)"
+    return f"nanvl({scaled} - ({scaled} - {value}), {value})"
+
+
 def handle_time(condition: str = "true") -> str:
     """Aggregate: the mean talk time of the handled calls that meet ``condition``."""
     return f"avg(IF({HANDLED} AND {condition}, talk_time, NULL))"

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slotcast.frames import aggregate, cogroup, select
+from slotcast.functions.measures import significant_bits
 from slotcast.functions.sql import ROWS_SO_FAR, over
 from slotcast.settings import TARGETS, Keys
 
@@ -55,8 +56,7 @@ def fit_cuts(
     sampling sketch, that doesn't depend on the order of the rows, and so neither does a model.
     """
     values = select(rows, *keys, f"posexplode(array({', '.join(features)})) AS (index, value)")
-    step = f"pow(2, floor(log2(abs(value))) + 1 - {value_bits})"
-    rounded = f"coalesce(rint(try_divide(value, {step})) * {step}, 0) AS value"
+    rounded = f"{significant_bits('value', value_bits)} AS value"
     feature = [*keys, "index"]
     counts = aggregate(values.where("value IS NOT NULL"), [*feature, rounded], rows="count(*)")
 

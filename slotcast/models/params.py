@@ -74,6 +74,8 @@ class Tuning:
     def __post_init__(self):
         if not 2 <= self.max_bins <= 1024:
             raise ConfigurationError("max_bins must be from 2 to 1,024.")
+        if not 2 <= self.value_bits <= 51:
+            raise ConfigurationError("value_bits must be from 2 to 51.")
 
 
 @dataclass(frozen=True)

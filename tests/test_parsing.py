@@ -1,5 +1,6 @@
 """Parsing of raw text. The malformed values are made up for these tests."""
 
+import math
 from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from slotcast.frames import select
 from slotcast.functions import parsing, times
-from slotcast.functions.measures import rounded
+from slotcast.functions.measures import rounded, significant_bits
 from slotcast.functions.sql import literal
 from tests.support import at, table
 
@@ -93,3 +94,11 @@ def test_rounding_sends_halves_to_the_even_digit(spark):
 def test_literals_survive_the_trip_through_sql(spark):
     values = ["it's a \\ test", -0.1, 1e300, 7, None, at("2023-03-12 02:30"), datetime.max.date()]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
+
+
+def test_significant_bits_give_the_nearest_short_number(spark):
+    values = [math.sin(n) * 10.0 ** (n % 41 - 20) for n in range(500)]
+    split = zip(values, map(math.frexp, values))
+    expected = {value: math.ldexp(round(m * 2**12), e - 12) for value, (m, e) in split}
+    expected |= {4095.0: 4095.0, 8193.0: 8192.0, -1.7e308: -1.7e308, None: None}
+    assert evaluate(spark, lambda v: significant_bits(v, 12), expected, "double") == expected

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, require_columns, select
+from slotcast.llm.steps import broadcast_if_small, keep, scratch_tables, with_positions
 
 # Where a turn's text and role go in a template.
 TEXT = "{text}"
@@ -28,6 +29,9 @@ REJECTED = "rejected"
 # With parts of 256 turns, a conversation of a billion turns has under 4,000 such stretches.
 PARTS_PER_STRETCH = 1024
 
+# The order of a conversation's rows, as far as the machine can tell them apart.
+_BY_ROLE = "turn IS NULL", "turn", "role"
+
 Step = Callable[[Column, Column], Column]
 
 
@@ -155,8 +159,9 @@ def format_conversations(
     the caller to filter.
 
     A null text or role is empty. Rows without a turn come last; ties are ordered by role, then
-    text, and repeated rows all stay. Rows without a ``conv_id`` are left out, other columns are
-    ignored, and no rows give no rows.
+    text, and repeated rows all stay. If ties would more than double a part, the parts of that
+    conversation are cut by counting its rows instead. Rows without a ``conv_id`` are left out,
+    other columns are ignored, and no rows give no rows.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"], "The conversations")
     if turns_per_part < 1:
@@ -169,7 +174,8 @@ def format_conversations(
         role="coalesce(string(role), '')",
         text="coalesce(string(text), '')",
     )
-    in_order = "sort_array(collect_list(struct(turn, role, text)))"
+    rows = _without_crowded_parts(rows, turns_per_part)
+    in_order = f"sort_array(collect_list(struct({', '.join(_BY_ROLE)}, text)))"
     parts = aggregate(rows, ["conv_id", "part"], turns=in_order)
     started = parts.join(_first_states(rows, template), ["conv_id", "part"])
 
@@ -190,9 +196,25 @@ def format_conversations(
     )
 
 
+def _without_crowded_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut conversations anew in which so many rows tie that a part would have no bound."""
+    sizes = aggregate(rows, ["conv_id", "part"], rows="count(*)")
+    crowded = sizes.where(f"rows > {2 * turns_per_part}").select("conv_id")
+    with scratch_tables(rows.sparkSession, "chat") as store:
+        crowded = store(crowded)
+        if crowded.isEmpty():
+            return rows
+        crowded = broadcast_if_small(keep(crowded.distinct(), "crowded-conversations"))
+        tied = rows.join(crowded, "conv_id", "left_semi")
+        counted = with_positions(tied, "conv_id", [*_BY_ROLE, "text"], store)
+        recut = counted.withColumn("part", F.expr(f"position div {turns_per_part}"))
+        recut = keep(recut.select(*rows.columns), "recut-conversations")
+    return rows.join(crowded, "conv_id", "left_anti").unionByName(recut)
+
+
 def _first_states(rows: DataFrame, template: Template) -> DataFrame:
     """Each part's ``first_state``, and how its conversation ends, from the roles alone."""
-    in_order = "sort_array(collect_list(struct(turn, role))).role"
+    in_order = f"sort_array(collect_list(struct({', '.join(_BY_ROLE)}))).role"
     parts = aggregate(rows, ["conv_id", "part"], roles=in_order)
     parts = select(parts, "*", n_parts="1", stretch=f"part div {PARTS_PER_STRETCH}")
     parts = parts.withColumn("exits", _exits(template, F.col("roles"), _step(template)))

@@ -1,14 +1,14 @@
 """DataFrame steps that the operators share: storing, sampling and joining."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.frames import require_columns
-from slotcast.functions.sql import quoted
+from slotcast.frames import aggregate, require_columns, select
+from slotcast.functions.sql import ROWS_SO_FAR, over, quoted
 from slotcast.sources.folders import new_folder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -77,6 +77,24 @@ def bounded_sample(frame: DataFrame, key: str, size: int, seed: int) -> DataFram
     return frame.where(draw < generous_share).orderBy(draw, key).limit(size)
 
 
+def with_positions(rows: DataFrame, key: str, order: Sequence[str], store: Store) -> DataFrame:
+    """Add each row's ``position``, from 0, among those with its ``key``, however many they are.
+
+    A window would sort a whole group in one task. Here all tasks sort a range of rows each, with
+    equal rows told apart by a number, and only the ranges' sizes meet to be added up.
+    """
+    numbered = store(select(rows, "*", copy="monotonically_increasing_id()"))
+    terms = [F.expr(term) for term in (key, *order, "copy")]
+    ranges = numbered.repartitionByRange(task_count(rows.sparkSession), *terms)
+    places = {"sort_range": "spark_partition_id()", "place": "monotonically_increasing_id()"}
+    placed = store(select(ranges.sortWithinPartitions(*terms), *rows.columns, **places))
+
+    sizes = aggregate(placed, [key, "sort_range"], rows="count(*)", first="min(place)")
+    before = f"sum(rows) {over([key], 'sort_range', ROWS_SO_FAR)} - rows"
+    shifts = select(sizes, key, "sort_range", shift=f"{before} - first")
+    return select(placed.join(shifts, [key, "sort_range"]), *rows.columns, position="place + shift")
+
+
 def text_version() -> Column:
     """Tells apart rows that share a ``doc_id`` but not a text."""
     return F.hash("text").alias("version")

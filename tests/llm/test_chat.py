@@ -64,6 +64,22 @@ def test_a_long_conversation_is_judged_across_its_stretches(spark, monkeypatch):
     assert found == [*[sound] * 80, *[broken] * 79, (2, 80, False, False, 75)]
 
 
+def test_rows_that_tie_or_lack_a_turn_are_cut_into_bounded_parts(spark):
+    tied = [(0, "user", "hello"), (1, "assistant", "hi"), *[(2, "user", "again")] * 150]
+    tied += [(None, role, f"{n:03}") for role in ("assistant", "user") for n in range(70)]
+    rows = [(i, *turn) for i in (1, 2) for turn in tied] + [(3, *turn) for turn in tied[:2]]
+    random.Random(0).shuffle(rows)
+    formatted = format_conversations(with_clashes(table(spark, TURNS, rows)), turns_per_part=10)
+    parts = formatted.orderBy("conv_id", "part").collect()
+
+    for own in (parts[:30], parts[30:60]):
+        assert [(part.part, part.n_turns) for part in own] == list(enumerate([10] * 29 + [2]))
+        assert [part.rejected_turn for part in own] == [2] + [None] * 29
+        assert {(part.n_parts, part.valid) for part in own} == {(30, False)}
+        assert list(INSTRUCT.read("".join(part.text for part in own))) == [t[1:] for t in tied]
+    assert [(part.conv_id, part.complete) for part in parts[60:]] == [(3, True)]
+
+
 def test_odd_rows(spark):
     long_text = prose(100_000, 1)
     rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 1, "assistant", long_text)]

@@ -24,6 +24,8 @@ WORD_COUNT = r"regexp_count(text, '\\S+')"
 # Weights are whole millionths, so that budgets come out of exact arithmetic.
 _WEIGHT_UNITS = 1_000_000
 _DRAWS = 16**15
+# No join key holds much more than one in this many documents.
+_KEY_SHARES = 4096
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     name = unused_name(docs)
     leaf = F.col(name)
-    placed = docs.join(plan.select(F.struct("*").alias(name)), _path(mixture) == leaf["path"])
+    placed = _with_leaf(docs, _path(mixture), plan, name)
     size = unused_name(placed)
     in_prefix = _draw(mixture, leaf["full_epochs"]) <= leaf["last_draw"]
     epochs = leaf["full_epochs"] + in_prefix.cast("int")
@@ -115,6 +117,24 @@ def _draw(mixture: Mixture, epoch: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
 
 
+def _with_leaf(rows: DataFrame, path: Column, leaves: DataFrame, name: str) -> DataFrame:
+    """Add the row of ``leaves`` that has each row's ``path``, as the struct ``name``.
+
+    A leaf is split over its number of ``salts``, so a hot source reaches many tasks if the leaves
+    are too many to broadcast. Fewer than ``_KEY_SHARES`` leaves can have several salts.
+    """
+    leaf = F.col(name)
+    hot = leaves.where("salts > 1").select(F.struct("path", "salts").alias(name))
+    marked = rows.join(F.broadcast(hot), path == leaf["path"], "left")
+    salt = unused_name(marked)
+    own_salt = F.pmod(F.xxhash64("doc_id"), F.coalesce(leaf["salts"], F.lit(1)))
+    salted = marked.withColumn(salt, own_salt).drop(name)
+
+    copies = select(leaves, "*", salt="explode(sequence(0L, salts - 1))")
+    matches = (path == leaf["path"]) & (F.col(salt) == leaf["salt"])
+    return salted.join(copies.select(F.struct("*").alias(name)), matches).drop(salt)
+
+
 def _sizes(docs: DataFrame, mixture: Mixture, store: Store) -> DataFrame:
     require_columns(docs, ["doc_id", *mixture.levels], "The documents")
     tokens = F.expr(mixture.tokens).cast("long")
@@ -186,14 +206,17 @@ def _cutoffs(sizes: DataFrame, budgets: DataFrame, mixture: Mixture, store: Stor
             full_epochs="int(budget div supply)",
             wanted="budget % supply",
             range_width=f"{_DRAWS} div ceil(sqrt(documents))",
+            salts=f"ceil(documents / {1 + sizes.count() // _KEY_SHARES})",
         )
     )
-    drawn = sizes.join(leaves, "path").withColumn("draw", _draw(mixture, F.col("full_epochs")))
+    placed = _with_leaf(sizes, F.col("path"), leaves, "own").select("doc_id", "tokens", "own.*")
+    drawn = placed.withColumn("draw", _draw(mixture, F.col("full_epochs")))
     ranged = select(drawn, "leaf", "wanted", "draw", "tokens", draw_range="draw div range_width")
     last_range = store(_where_budget_ends(ranged, "draw_range"))
     in_last_range = ranged.drop("wanted").join(last_range, ["leaf", "draw_range"])
     ends = leaves.drop("wanted").join(_where_budget_ends(in_last_range, "draw"), "leaf", "left")
-    return select(ends, "path", "full_epochs", last_draw="coalesce(draw, -1)", last_tokens="wanted")
+    last = {"last_draw": "coalesce(draw, -1)", "last_tokens": "wanted"}
+    return select(ends, "path", "salts", "full_epochs", **last)
 
 
 def _where_budget_ends(rows: DataFrame, step: str) -> DataFrame:

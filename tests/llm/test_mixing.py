@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from itertools import count
 
 import pytest
@@ -58,6 +59,22 @@ def test_each_leaf_gives_exactly_the_prefix_of_its_epochs(spark):
     assert found == sorted(expected) and {row[1] for row in found} == {0, 1, 2}
 
 
+def test_a_hot_source_reaches_all_tasks_when_the_leaves_are_shuffled(spark):
+    rows = [(i, "x", "y", "hot" if i % 4 else f"cold{i % 100}", 1 + i % 9) for i in range(4000)]
+    docs, mixture = table(spark, SIZED, rows), Mixture(share=0.9, tokens="size")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        mixed = mix_sources(docs, mixture).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(row.tokens_used for row in mixed) == sum(row[4] for row in rows) * 9 // 10
+    tasks = Counter(row.task for row in mixed if row.source == "hot")
+    assert len(tasks) == 8 and max(tasks.values()) < 1.5 * min(tasks.values())
+
+
 def test_odd_rows_under_a_budget_that_no_corpus_can_fill(spark):
     rows = [(1, "a", None), (2, "a", " "), (3, None, "x y"), (3, None, "x y"), (None, "a", "z")]
     docs = with_clashes(table(spark, TEXTS, [*rows, (4, "b", prose(50_000, 1))]))

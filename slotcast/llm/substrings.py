@@ -4,12 +4,19 @@ A text is cut wherever the hash of its last 16 bytes is small (Xia et al. 2016,
 cuts follow the content, so a passage falls into the same chunks wherever it stands and whatever
 was inserted before it.
 
-Chunks have to be short to fit inside a passage of some fifty words, yet in a large corpus almost
-any short chunk recurs by chance. So a chunk's digest also covers as many following chunks as it
-takes to reach ``min_repeat`` bytes, and an equal digest proves a verbatim repeat of that length.
+A window is ``min_repeat`` bytes from any place in a text, and every window that stands earlier
+goes. A row for each would be a row per byte, so three steps narrow them down without losing any:
+
+1. A chunk's digest covers all windows that begin in it. Equal digests settle the bulk of each
+   repeat, but not its ends, nor a repeat that its texts cut differently.
+2. Each remaining window picks an anchor within itself by its own bytes alone (Schleimer et al.
+   2003, "Winnowing"). Equal windows pick equal anchors, so a unique anchor rules out a repeat.
+3. The windows whose anchor recurs are compared one by one, by digest.
+
+A window's first occurrence is never settled in step 1, so it is there for the later ones to meet.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,18 +32,30 @@ from pyspark.sql.pandas.types import from_arrow_type
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate
 from slotcast.llm.batches import GOLDEN, mix, row_slices, text_slices
-from slotcast.llm.steps import apply_edits, keep, scratch_tables, spread, text_version, texts_of
+from slotcast.llm.steps import (
+    Store,
+    apply_edits,
+    keep,
+    scratch_tables,
+    spread,
+    text_version,
+    texts_of,
+)
 
 # One random 16-bit number per byte value.
 GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
+# Affects only the cost: shorter anchors make fewer rows, but more of them recur. At least the 16
+# bytes that a gear hash depends on.
+ANCHOR_BYTES = 64
+
+_TEXT_KEY = ["doc_id", "version"]
 # 96 bits of each digest are kept: among 10**13 chunks, a collision is a one in 1,000 event.
 _DIGEST = "digest_high", "digest_low"
 _DIGEST_PARTS = np.dtype([("digest_high", "<i8"), ("digest_low", "<i4"), ("unused", "<i4")])
-_CHUNK_COLUMNS = (
-    "doc_id long, version int, start int, size int, own_repeat boolean, "
-    "digest_high long, digest_low int"
-)
+_RUN_COLUMNS = "doc_id long, version int, start int, size int, own_repeat boolean"
+_DIGEST_COLUMNS = f"{_RUN_COLUMNS}, digest_high long, digest_low int"
+_ANCHOR_COLUMNS = f"{_RUN_COLUMNS}, anchor long"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _EDITED = pa.struct({"text": pa.string(), "removed_bytes": pa.int64(), "removed_spans": _SPANS})
 
@@ -45,8 +64,8 @@ _EDITED = pa.struct({"text": pa.string(), "removed_bytes": pa.int64(), "removed_
 class Chunking:
     """Sizes in UTF-8 bytes. The defaults suit passages from about fifty words on.
 
-    A repeat is found if it holds whole chunks of ``min_repeat`` bytes together; about a chunk is
-    lost at either end of it. Larger chunks mean proportionally less to shuffle.
+    Every repeat of ``min_repeat`` bytes or more is found. The chunks' sizes decide only the cost:
+    larger chunks are fewer to shuffle, but leave more windows at a repeat's ends to be compared.
     """
 
     min_size: int = 8
@@ -71,17 +90,17 @@ def dedup_substrings(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     other, so repeated rows get equal results. No rows give no rows.
     """
     texts = spread(texts_of(docs).where("doc_id IS NOT NULL AND text IS NOT NULL"))
-    digest = partial(_digest_chunks, chunking=chunking)
-    with scratch_tables(docs.sparkSession, "substring-dedup") as store:
-        chunks = store(texts.select("*", text_version()).mapInArrow(digest, _CHUNK_COLUMNS))
-        fresh = chunks.where("NOT own_repeat")
-        holders = aggregate(fresh, _DIGEST, first="min(doc_id)", last="max(doc_id)")
-        shared = store(holders.where("first < last").drop("last"))
-        later = fresh.join(shared, list(_DIGEST)).where("doc_id > first")
+    texts = texts.select("*", text_version())
 
-        columns = "doc_id", "version", "start", "size"
-        repeats = later.select(*columns).union(chunks.where("own_repeat").select(*columns))
-        edits = aggregate(repeats, columns[:2], runs="collect_list(array(start, start + size))")
+    def runs_of(rows: DataFrame, find: Callable, columns: str) -> DataFrame:
+        return rows.mapInArrow(partial(_run_rows, find=find, chunking=chunking), columns)
+
+    with scratch_tables(docs.sparkSession, "substring-dedup") as store:
+        bulk = _repeated_runs(runs_of(texts, _chunk_runs, _DIGEST_COLUMNS), store)
+        anchored = runs_of(texts.join(bulk, _TEXT_KEY, "left"), _anchored_runs, _ANCHOR_COLUMNS)
+        doubtful = texts.join(_runs_sharing_anchors(anchored, store), _TEXT_KEY)
+        rest = _repeated_runs(runs_of(doubtful, _single_windows, _DIGEST_COLUMNS), store)
+        edits = aggregate(bulk.union(rest), _TEXT_KEY, runs="flatten(collect_list(runs))")
         edits = keep(edits, "removed-passages")
 
     @F.arrow_udf(from_arrow_type(_EDITED))
@@ -118,55 +137,148 @@ def cut_points(text: bytes, chunking: Chunking) -> list[int]:
     return cuts
 
 
-def _runs(text: bytes, chunking: Chunking) -> tuple[np.ndarray, ...]:
-    """For each chunk's run: start, size, whether the text held it before, and digest.
+def _repeated_runs(digested: DataFrame, store: Store) -> DataFrame:
+    """Per text, the ``runs`` whose digest stands earlier in it or in a lower ``doc_id``."""
+    with scratch_tables(digested.sparkSession, "substring-digests") as scratch:
+        runs = scratch(digested)
+        fresh = runs.where("NOT own_repeat")
+        holders = aggregate(fresh, _DIGEST, first="min(doc_id)", last="max(doc_id)")
+        shared = scratch(holders.where("first < last").drop("last"))
+        later = fresh.join(shared, list(_DIGEST)).where("doc_id > first")
+        return store(_per_text(later.select(runs.columns).union(runs.where("own_repeat"))))
 
-    The last chunks are too short to start a run, so one more run makes sure to cover them.
-    """
+
+def _runs_sharing_anchors(anchored: DataFrame, store: Store) -> DataFrame:
+    """Per text, the ``runs`` whose anchor recurs, in one text or under another ``doc_id``."""
+    with scratch_tables(anchored.sparkSession, "substring-anchors") as scratch:
+        runs = scratch(anchored)
+        recurs = "min(doc_id) < max(doc_id) OR bool_or(own_repeat)"
+        shared = scratch(aggregate(runs, ["anchor"], recurs=recurs).where("recurs").drop("recurs"))
+        return store(_per_text(runs.join(shared, "anchor")))
+
+
+def _per_text(runs: DataFrame) -> DataFrame:
+    return aggregate(runs, _TEXT_KEY, runs="collect_list(array(start, start + size))")
+
+
+def _run_rows(
+    batches: Iterator[pa.RecordBatch], find: Callable, chunking: Chunking
+) -> Iterator[pa.RecordBatch]:
+    """A row for each run of windows that ``find`` makes of a text and, if given, its ``runs``."""
+    for batch in text_slices(batches):
+        given = [batch["text"].cast(pa.binary()).to_pylist()]
+        if "runs" in batch.column_names:
+            given.append(map(_bounds, batch["runs"]))
+        found = [find(*each, chunking) for each in zip(*given)]
+        rows = np.repeat(np.arange(len(found)), [len(own["start"]) for own in found])
+        runs = batch.select(_TEXT_KEY).take(rows)
+        for name in found[0]:
+            runs = runs.append_column(name, pa.array(np.concatenate([own[name] for own in found])))
+        yield runs
+
+
+def _chunk_runs(text: bytes, chunking: Chunking) -> dict[str, np.ndarray]:
+    """A digested run for each chunk: the windows that begin in it."""
     cuts = np.array(cut_points(text, chunking), np.int32)
     starts = cuts[cuts <= len(text) - chunking.min_repeat]
-    ends = cuts[cuts.searchsorted(starts + chunking.min_repeat)]
-    if len(ends) and ends[-1] < len(text):
-        starts, ends = np.append(starts, starts[-1]), np.append(ends, cuts[-1])
+    ends = np.minimum(cuts[1 : len(starts) + 1] + chunking.min_repeat - 1, len(text))
+    return _digested(text, starts, ends)
+
+
+def _anchored_runs(text: bytes, settled: np.ndarray, chunking: Chunking) -> dict[str, np.ndarray]:
+    """The windows in none of the ``settled`` runs, as runs of neighbours that pick one anchor."""
+    window, size = chunking.min_repeat, min(ANCHOR_BYTES, chunking.min_repeat)
+    is_open = ~_windows_within(settled, len(text), window)
+    picks = np.full(len(is_open) + 2, -1)
+    if is_open.any():
+        np.copyto(picks[1:-1], _anchor_starts(text, window, size), where=is_open)
+    edges = np.flatnonzero(picks[1:] != picks[:-1]).astype(np.int32)
+    places = picks[edges[:-1] + 1]
+    kept = places >= 0
+    anchors = [xxhash.xxh3_64_digest(text[at : at + size]) for at in places[kept].tolist()]
+    firsts = np.fromiter(map({}.setdefault, anchors, range(len(anchors))), np.int32)
+    return {
+        "start": edges[:-1][kept],
+        "size": np.diff(edges)[kept] + window - 1,
+        "own_repeat": firsts < np.arange(len(anchors)),
+        "anchor": np.frombuffer(b"".join(anchors), np.int64),
+    }
+
+
+def _single_windows(text: bytes, runs: np.ndarray, chunking: Chunking) -> dict[str, np.ndarray]:
+    """Each window within ``runs`` as a digested run of its own."""
+    starts = np.flatnonzero(_windows_within(runs, len(text), chunking.min_repeat)).astype(np.int32)
+    return _digested(text, starts, starts + chunking.min_repeat)
+
+
+def _digested(text: bytes, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+    """For each run: start, size, whether the text held it before, and digest."""
     digests = [xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
     first_ends = np.fromiter(map({}.setdefault, digests, ends.tolist()), np.int32)
     parts = np.frombuffer(b"".join(digests), _DIGEST_PARTS)
-    return starts, ends - starts, first_ends <= starts, *(parts[name] for name in _DIGEST)
+    runs = {"start": starts, "size": ends - starts, "own_repeat": first_ends <= starts}
+    return runs | {name: parts[name] for name in _DIGEST}
 
 
-def _digest_chunks(
-    batches: Iterator[pa.RecordBatch], chunking: Chunking
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        runs = [_runs(text, chunking) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        rows = np.repeat(np.arange(len(runs)), [len(run[0]) for run in runs])
-        chunks = batch.select(["doc_id", "version"]).take(rows)
-        for name, values in zip(("start", "size", "own_repeat", *_DIGEST), zip(*runs)):
-            chunks = chunks.append_column(name, pa.array(np.concatenate(values)))
-        yield chunks
+def _anchor_starts(text: bytes, window: int, size: int) -> np.ndarray:
+    """For each window, the start of its first stretch of ``size`` bytes with the least hash."""
+    hashes = gear_hashes(np.frombuffer(text, np.uint8))[size - 1 :]
+    least = (hashes.astype(np.int64) << 32) | np.arange(len(hashes))
+    seen, choices = 1, window - size + 1
+    while step := min(seen, choices - seen):
+        least, seen = np.minimum(least[:-step], least[step:]), seen + step
+    return least & 0xFFFFFFFF
+
+
+def _windows_within(runs: np.ndarray, length: int, window: int) -> np.ndarray:
+    """For each window of a text of ``length`` bytes, whether one of ``runs`` holds all of it."""
+    within = np.zeros(max(length - window + 1, 0), bool)
+    for start, end in runs.tolist():
+        within[start : end - window + 1] = True
+    return within
+
+
+def _bounds(runs: pa.ListScalar) -> np.ndarray:
+    """A text's ``runs`` as rows of start and end; null has none."""
+    if not runs.is_valid:
+        return np.empty((0, 2), np.int32)
+    return runs.values.flatten().to_numpy().reshape(-1, 2)
 
 
 def _cut_out(text: str | None, runs: pa.ListScalar, chunking: Chunking) -> tuple:
     if not runs.is_valid:
         return text, 0, []
     data = text.encode()
-    starts, ends = np.sort(runs.values.flatten().to_numpy().reshape(-1, 2), axis=0).T
+    starts, ends = np.sort(_bounds(runs), axis=0).T
     apart = starts[1:] > ends[:-1]
     merged = zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist())
-    spans = [_between_words(data, start, end, chunking.mean_size) for start, end in merged]
+    whole = (_between_characters(data, start, end) for start, end in merged)
+    spans = [_between_words(data, a, b, chunking.mean_size) for a, b in whole if a < b]
     bounds = [(0, 0), *spans, (len(data), len(data))]
     kept = b"".join(data[before[1] : after[0]] for before, after in pairwise(bounds))
     return kept.decode(), len(data) - len(kept), spans
 
 
+def _between_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """Shrink a span to the characters that lie wholly in it."""
+    while start < end and data[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
 def _between_words(data: bytes, start: int, end: int, reach: int) -> tuple[int, int]:
     """Shrink a span by up to ``reach`` bytes at either end, so that it splits no word."""
 
     def is_break(at: int) -> bool:
         return at in (0, len(data)) or data[at - 1 : at].isspace()
 
+    def may_end(at: int) -> bool:
+        return is_break(at) or data[at : at + 1].isspace()
+
     reach = min(reach, (end - start) // 2)
     return (
         next(filter(is_break, range(start, start + reach)), start),
-        next(filter(is_break, range(end, end - reach, -1)), end),
+        next(filter(may_end, range(end, end - reach, -1)), end),
     )

@@ -1,8 +1,10 @@
 """Gear chunking, and removing repeated passages while leaving everything else alone."""
 
+import random
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -48,6 +50,49 @@ def test_repeated_passages_go_and_short_repeats_stay(spark):
         assert set(left.split()) <= set(laters[i].split())
 
 
+def test_a_passage_goes_whole_however_it_is_cut(spark):
+    # Made-up passages of 51 two-letter words: 152 bytes, which leaves no chunk to spare.
+    generator = random.Random(1)
+    pairs = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    passages = [" ".join(generator.choices(pairs, k=51)) for _ in range(30)]
+    around = [(prose(5 + i, i), prose(20, 100 + i)) for i in range(30)]
+    laters = [f"{before} {p} {after}" for p, (before, after) in zip(passages, around)]
+    found = dedup_substrings(documents(spark, enumerate([*passages, *laters])))
+    expected = [*passages, *(f"{before}  {after}" for before, after in around)]
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("size", [144, 40])
+def test_the_result_equals_a_search_for_every_window(spark, size):
+    # Made-up texts without spaces, pieced together from overlapping excerpts near the threshold.
+    generator = random.Random(size)
+    sources = ["".join(generator.choices(letters, k=900)) for letters in ("abcd", "abcdeéß語")]
+    sources += ["a" * 900, "abcde" * 180]
+
+    def excerpt() -> str:
+        start, length = generator.randrange(500), generator.randint(size // 2, size * 3 // 2)
+        return generator.choices(sources, (4, 4, 1, 1))[0][start : start + length]
+
+    texts = ["".join(excerpt() for _ in range(generator.randint(1, 6))) for _ in range(40)]
+    own = "".join(generator.choices("wxyz", k=2 * size))
+    texts += [f"<{own[: size - 1]}>", f"({own[:size]})", f"[{own[:size]}]"]
+    texts += [f"1{own[size:]}23{own[size:]}4"]
+
+    expected, earlier = [], b""
+    for text in texts:
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for at in range(len(data) - size + 1):
+            gone[at : at + size] |= data[at : at + size] in earlier + data[:at]
+        bounds = pairwise(np.cumsum([0, *(len(letter.encode()) for letter in text)]))
+        expected.append("".join(c for c, (a, b) in zip(text, bounds) if not gone[a:b].all()))
+        earlier += data + b"\0"
+    assert expected[-4:] == [*texts[-4:-2], "[]", f"1{own[size:]}234"]
+
+    found = dedup_substrings(documents(spark, enumerate(texts)), Chunking(min_repeat=size))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(100, 1), prose(40_000, 2)
     rows = [(1, passage), (1, passage), (2, passage), (3, None), (4, ""), (5, "tiny"), (6, "tiny")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.errors import DataCheckError
-from slotcast.frames import aggregate, cached, fingerprint, fingerprint_of, observe
+from slotcast.frames import aggregate, cached, fingerprint, fingerprint_of, observe, union_all
 from slotcast.functions.measures import HANDLED, handle_time, rounded
 from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, exports, features, series
@@ -15,7 +15,7 @@ from slotcast.operators.cleaning import VALID
 from slotcast.operators.quality import FAULT_COUNTS
 from slotcast.operators.series_checks import slots_per_day
 from slotcast.settings import QUARTER_HOUR
-from slotcast.sources.exports import read_chunks, whole_records
+from slotcast.sources.exports import describe_files, read_chunks, read_fields, whole_records
 from slotcast.sources.schemas import LONG, NO_KEY, SERIES, STRING, schema
 from slotcast.sources.tables import count_by_period, in_periods, read_table, write_table
 
@@ -70,15 +70,22 @@ def ingest_exports(folder: str, workspace: Workspace, levels: StructType = NO_KE
     ``levels`` say where a file belongs (see ``read_chunks``), and the calls keep them. Files that
     cannot be trusted are left out whole and listed in ``rejected_files``.
     """
-    file = [*levels.names, "file_path"]
+    spark, file = workspace.spark, [*levels.names, "file_path"]
     with (
-        cached(read_chunks(workspace.spark, folder, levels)) as chunks,
+        cached(describe_files(spark, folder, levels)) as landed,
+        cached(read_chunks(spark, folder, levels, only=landed.where("NOT regular"))) as chunks,
         cached(exports.export_pieces(whole_records(chunks, levels), file)) as pieces,
         workspace.stage("clean") as report,
     ):
-        unsound, files = observe(exports.rejected_exports(pieces, file), rejected_files="count(*)")
+        regular = exports.regular_exports(landed, file)
+        unsound = exports.rejected_exports(union_all(regular, pieces), file)
+        unsound, files = observe(unsound, rejected_files="count(*)")
         rejected = write_table(unsound, workspace.path("rejected_files"))
-        valid, rows = observe(exports.export_calls(pieces, rejected, file), kept_rows="count(*)")
+        valid = union_all(
+            exports.regular_calls(read_fields(spark, folder, landed), regular, file),
+            exports.export_calls(pieces, rejected, file),
+        )
+        valid, rows = observe(valid, kept_rows="count(*)")
         calls = write_table(valid.drop("file_path"), workspace.path("calls"))
         report.update(files.get | rows.get, columns=calls.columns)
     return calls

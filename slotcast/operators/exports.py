@@ -2,6 +2,7 @@
 
 The input has one or more rows per file, each a ``csv_text`` of the header and some whole records.
 One task finds a text's records; all work on their fields is then spread over the cluster.
+Regular files, which Spark's CSV source can read, are checked from a row that describes each.
 """
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_REGULAR_FIELD = r'(?>(?:"[^"\r\x00]*+")++|[^,"\r\x00]*+)'
+_REGULAR_LINE = rf"\A(?!{_BYTE_ORDER_MARK}){_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\z"
 
 
 def export_pieces(files: DataFrame, keys: Keys, size: int = RECORDS_PER_PIECE) -> DataFrame:
@@ -55,17 +58,37 @@ def export_pieces(files: DataFrame, keys: Keys, size: int = RECORDS_PER_PIECE) -
         records=f"slice(_lines, _start, {size})",
     ).repartition(*keys, "_start")
 
-    header = f"transform({_fields('_header')}, name -> {_unquoted('name')})"
-    required = ", ".join(map(literal, REQUIRED_HEADERS))
     status = f"""CASE
         WHEN _unreadable IS NOT NULL THEN _unreadable
-        WHEN size(array_except(array({required}), header)) > 0 THEN 'missing_column'
+        WHEN {_lacks_a_column("header")} THEN 'missing_column'
         WHEN exists(records, line -> size({_fields("line")}) > size(header)) THEN 'long_record'
         ELSE 'ok' END"""
-    checked = evaluate_once(evaluate_once(pieces, header=header), status=status)
+    checked = evaluate_once(evaluate_once(pieces, header=_names("_header")), status=status)
     return select(checked, *keys, "header", "records", "status")
 
 
+def regular_exports(files: DataFrame, keys: Keys) -> DataFrame:
+    """The ``header`` and ``status``, as in ``export_pieces``, of the regular described files."""
+    named = evaluate_once(files.where("regular"), header=_names("first_line"))
+    status = f"""CASE
+        WHEN first_line IS NULL THEN 'empty'
+        WHEN {_lacks_a_column("header")} THEN 'missing_column'
+        WHEN most_fields > size(header) THEN 'long_record'
+        ELSE 'ok' END"""
+    return select(named, *keys, "header", status=status)
+
+
+def regular_calls(lines: DataFrame, files: DataFrame, keys: Keys) -> DataFrame:
+    """The valid calls among the ``fields`` of ``lines``, for the sound ``regular_exports``.
+
+    A header's line needs no care, as it is no valid call.
+    """
+    accepted = select(files.where("status = 'ok'"), *keys, **_places())
+    values = {name: f"nullif(get(fields, _at_{name}), '')" for name in LOADED_HEADERS}
+    raw = select(join_on(lines, accepted, ["file_path"]), *keys, **values)
+    return keep_valid(parse_calls(raw))
+
+
 def rejected_exports(pieces: DataFrame, keys: Keys) -> DataFrame:
     """The ``keys`` and ``status`` of the files that must not be loaded."""
     return select(pieces.where("status <> 'ok'"), *keys, "status").distinct()
@@ -103,14 +126,37 @@ def ends_in_quotes(text: str) -> str:
     return f"""IF(contains({text}, '"'), {is_open}, false)"""
 
 
+def is_regular(line: str) -> str:
+    """Whether a line is one record that Spark's CSV source reads as it stands.
+
+    Its quotes enclose whole fields, and it has no carriage return, NUL or leading byte order mark.
+    """
+    return f"{line} RLIKE {literal(_REGULAR_LINE)}"
+
+
+def field_count(line: str) -> str:
+    """The number of fields in a regular line."""
+    return f"""length(regexp_replace({line}, '"[^"]*+"|[^,"]++', '')) + 1"""
+
+
+def _names(header: str) -> str:
+    return f"transform({_fields(header)}, name -> {_unquoted('name')})"
+
+
+def _lacks_a_column(names: str) -> str:
+    return f"size(array_except(array({', '.join(map(literal, REQUIRED_HEADERS))}), {names})) > 0"
+
+
+def _places() -> dict[str, str]:
+    return {f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS}
+
+
 def _records(text: str) -> str:
     return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
 
 
 def _raw_calls(pieces: DataFrame, keys: Keys, generator: str) -> DataFrame:
-    places = {
-        f"_at_{name}": f"int(array_position(header, '{name}')) - 1" for name in LOADED_HEADERS
-    }
+    places = _places()
     lines = select(
         evaluate_once(pieces, **places),
         *keys,

@@ -1,8 +1,9 @@
 """A landing folder of CSV exports in which every file has its own header.
 
-Spark's CSV source applies one header to all files, can't reject a single one, and can't split a
-file whose quoted fields hold line breaks. So these files are read as lines, in splits, and
-gathered into short CSV texts of whole records, which ``operators.exports`` takes apart.
+Spark's CSV source reads the regular files, in which every line is a well-formed record. It can't
+split a file whose quoted fields hold line breaks, or tell that a quote stays open. So the other
+files are read as lines, in splits, and gathered into short CSV texts of whole records, which
+``operators.exports`` takes apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.errors import MissingInputError
-from slotcast.frames import aggregate, require_columns, select, union_all
+from slotcast.frames import aggregate, join_on, require_columns, select, union_all
 from slotcast.functions.sql import over
-from slotcast.operators.exports import ends_in_quotes, first_record
+from slotcast.operators.exports import ends_in_quotes, field_count, first_record, is_regular
 from slotcast.sources.folders import exists
 from slotcast.sources.schemas import LONG, NO_KEY, STRING, schema
 from slotcast.sources.tables import empty_table, write_table
@@ -43,37 +44,61 @@ def lay_out_exports(deliveries: DataFrame, folder: str) -> None:
     write_table(select(deliveries, *DELIVERY.names, task=task, turn=turn), f"{folder}/{_MANIFEST}")
 
 
-def read_chunks(spark: SparkSession, folder: str, levels: StructType = NO_KEY) -> DataFrame:
-    """The files in chunks of lines: ``levels``, ``file_path``, ``split``, ``chunk`` and ``text``.
+def describe_files(spark: SparkSession, folder: str, levels: StructType = NO_KEY) -> DataFrame:
+    """A row per file: ``levels``, ``file_path`` and whether it is ``regular``.
 
-    ``levels`` come from the manifest if there is one, and else from ``name=value`` folders.
+    Of a regular file, ``first_line`` is the header and ``most_fields`` the widest record's width.
+    ``most_commas`` is the most in one line of any file.
     """
-    if not exists(spark, folder):
-        raise MissingInputError(f"There is no folder of exports at {folder}.")
-    lines = spark.read.text(folder, lineSep="\n")
-    columns = schema(levels, file_path=STRING, split=LONG, chunk=LONG, text=STRING)
-    folders = [name for name in levels.names if name in lines.columns]
-    placed = select(
+    line = r"regexp_replace(value, '\\r\\z', '')"
+    lines = select(_read_lines(spark, folder, levels), "*", line=line)
+    files = aggregate(
         lines,
-        *(*folders, "value", "_metadata.file_path"),
-        split="_metadata.file_block_start",
-        place="monotonically_increasing_id()",
+        _file_columns(lines, levels),
+        regular=f"bool_and({is_regular('line')})",
+        first_line="min(IF(line = '', NULL, struct(split, place, line))).line",
+        most_fields=f"max({field_count('line')})",
+        most_commas="max(length(line) - length(replace(line, ',')))",
     )
+    return _with_levels(files, folder, levels)
+
+
+def read_fields(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Every line's ``file_path`` and ``fields``, which are right for the regular ``files``.
+
+    Fields are read by position, so one scan serves all headers. ``files`` is ``describe_files``.
+    """
+    width, commas = aggregate(
+        files,
+        (),
+        width=f"coalesce(max(IF(regular, {field_count('first_line')}, NULL)), 1)",
+        commas="coalesce(max(most_commas), 0)",
+    ).first()
+    names = [f"_field{n}" for n in range(width)]
+    columns = schema(**dict.fromkeys(names, STRING))
+    lines = spark.read.csv(folder, columns, escape='"', maxColumns=commas + 2)
+    return select(lines, "_metadata.file_path", fields=f"array({', '.join(names)})")
+
+
+def read_chunks(
+    spark: SparkSession, folder: str, levels: StructType = NO_KEY, only: DataFrame | None = None
+) -> DataFrame:
+    """The files in chunks of lines: ``levels``, ``file_path``, ``split``, ``chunk`` and ``text``.
+
+    ``levels`` come from the manifest if there is one, and else from ``name=value`` folders.
+    ``only`` may list the files to take, by ``file_path``.
+    """
+    lines = _read_lines(spark, folder, levels)
+    if only is not None:
+        # After a join on the bare column, Spark would leave all splits of a file in one task.
+        lines = join_on(lines, select(only, "file_path"), ["file_path"], "left_semi")
     line_no = f"row_number() {over(['file_path', 'split'], 'place')} - 1"
     chunks = aggregate(
-        select(placed, "*", chunk=f"({line_no}) DIV {LINES_PER_CHUNK}"),
-        [*folders, "file_path", "split", "chunk"],
+        select(lines, "*", chunk=f"({line_no}) DIV {LINES_PER_CHUNK}"),
+        [*_file_columns(lines, levels), "split", "chunk"],
         text=r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') || '\n'",
     )
-    if exists(spark, f"{folder}/{_MANIFEST}"):
-        task, turn = (f"int(regexp_extract(file_path, '{_WRITTEN_FILE}', {n}))" for n in (1, 2))
-        manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
-        chunks = select(chunks, "*", task=task, turn=turn).join(manifest, ["task", "turn"])
-    elif lines.columns == ["value"] and lines.isEmpty():
-        return empty_table(spark, columns)
-    require_columns(chunks, levels.names, f"The folder {folder}")
-    typed = {f.name: f"CAST({f.name} AS {f.dataType.simpleString()})" for f in columns}
-    return select(chunks, **typed)
+    return _with_levels(chunks, folder, levels)
 
 
 def whole_records(chunks: DataFrame, levels: StructType = NO_KEY) -> DataFrame:
@@ -93,6 +118,38 @@ def whole_records(chunks: DataFrame, levels: StructType = NO_KEY) -> DataFrame:
     )
 
 
+def _read_lines(spark: SparkSession, folder: str, levels: StructType) -> DataFrame:
+    """Each line's ``value`` with its file, and the ``split`` and ``place`` that order it there."""
+    if not exists(spark, folder):
+        raise MissingInputError(f"There is no folder of exports at {folder}.")
+    lines = spark.read.text(folder, lineSep="\n")
+    folders = [name for name in levels.names if name in lines.columns]
+    return select(
+        lines,
+        *(*folders, "value", "_metadata.file_path"),
+        split="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
+    )
+
+
+def _file_columns(lines: DataFrame, levels: StructType) -> list[str]:
+    return [*(name for name in levels.names if name in lines.columns), "file_path"]
+
+
+def _with_levels(rows: DataFrame, folder: str, levels: StructType) -> DataFrame:
+    """Put the typed ``levels`` of each row's file before its other columns."""
+    spark, others = rows.sparkSession, rows.drop(*levels.names).schema
+    if exists(spark, f"{folder}/{_MANIFEST}"):
+        task, turn = (f"int(regexp_extract(file_path, '{_WRITTEN_FILE}', {n}))" for n in (1, 2))
+        manifest = spark.read.parquet(f"{folder}/{_MANIFEST}")
+        rows = select(rows, "*", task=task, turn=turn).join(manifest, ["task", "turn"])
+    elif rows.columns == others.names and spark.read.text(folder).isEmpty():
+        return empty_table(spark, schema(levels, **{f.name: f.dataType for f in others}))
+    require_columns(rows, levels.names, f"The folder {folder}")
+    typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in levels)
+    return select(rows, *typed, *others.names)
+
+
 def _routes(chunks: DataFrame) -> DataFrame:
     """Each chunk's ``part`` of its file, and the header to ``lead`` it with unless it has it.
 

@@ -95,6 +95,39 @@ def test_awkward_files_survive_the_trip_through_a_folder(spark, workspace):
     assert report == {"rejected_files": 6, "kept_rows": 6, "columns": stored.columns}
 
 
+def test_only_irregular_files_are_parsed_by_pattern(spark, workspace, monkeypatch):
+    generator = random.Random(3)
+    letters = ['"', ",", " ", "\t", "x", "\\", "#", "é", "'"]
+    notes = ["".join(generator.choices(letters, k=generator.randrange(6))) for _ in range(1500)]
+    fields = ['"' + note.replace('"', '""') + '"' for note in notes]
+    fields += [note for note in notes if not {'"', ","} & set(note)]
+    regular = [
+        f"{HEADER},agent_note" + "".join(f"\n{CALL},{field}" for field in fields) + f"\n{CALL}",
+        f'\r\n"agent_note",{HEADER}' + "".join(f"\r\n{field},{CALL}" for field in fields),
+        f"{HEADER}\n{CALL}\n{CALL}{',' * 30_000}",
+    ]
+    irregular = [f"{HEADER},agent_note\n{CALL},{note}" for note in ('"a\nb"', '"open', '"a"b')]
+    files = [(n, 7, "f", text) for n, text in enumerate([*regular, *irregular])]
+    lay_out_exports(table(spark, "call_files", files), workspace.path("landing"))
+    by_pattern = []
+
+    def noting_the_files(texts, keys, cut=exports.export_pieces):
+        by_pattern.extend(rows_of(texts, "file_id"))
+        return cut(texts, keys)
+
+    monkeypatch.setattr(exports, "export_pieces", noting_the_files)
+    stored = prepare.ingest_exports(workspace.path("landing"), workspace, DELIVERY)
+    assert_same_rows(stored, expected_results(spark, files)[0])
+    listed = spark.read.parquet(workspace.path("rejected_files"))
+    assert rows_of(listed, "file_id", "status") == [(2, "long_record"), (4, "open_quote")]
+    assert by_pattern == [(3,), (4,), (5,)]
+
+
+def test_an_empty_folder_has_no_calls(workspace, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert prepare.ingest_exports(str(tmp_path / "landing"), workspace, DELIVERY).isEmpty()
+
+
 def test_random_quoting_in_files_of_many_pieces(spark):
     generator = random.Random(1)
     pieces = ['"', '"', '""', ",", "\n", "\r\n", "\r", " ", "x", "\\", f"\n{CALL},", f"\n{CALL},"]

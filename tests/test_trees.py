@@ -1,5 +1,7 @@
 """The boosting arithmetic, checked against an exhaustive search on rows small enough for one."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -122,3 +124,22 @@ def test_medians_are_exact(pairs):
     groups, values = np.array(pairs, dtype=int).reshape(-1, 2).T
     expected = [np.median(values[groups == g]) if g in groups else 0 for g in range(4)]
     assert medians(groups, values, 4).tolist() == expected
+
+
+def test_a_shallow_tree_finds_its_leaves_without_following_each_row():
+    x, y = sample()
+    _, (*_, tree) = train(x, y, {"n_estimators": 2, "max_depth": 5})
+    bins = (x + tree.first_bins[:-1, None]).astype(np.uint16)
+    with patch.object(tree, "descend", side_effect=AssertionError):
+        by_column = tree.leaves_of(bins)
+    with patch("slotcast.models.trees.FEW_NODES", 0):
+        assert by_column.tolist() == tree.leaves_of(bins).tolist()
+    leaves, sizes = np.unique(by_column, return_counts=True)
+    assert sizes.tolist() == tree.nodes["rows"][leaves].tolist()
+
+
+def test_summing_one_feature_at_a_time_changes_no_bit():
+    candidate = {"n_estimators": 4, "subsample": 0.8, "colsample_bytree": 0.75}
+    at_once, _ = train(*sample(), candidate)
+    with patch("slotcast.models.trees.MANY_ROWS", 0):
+        assert train(*sample(), candidate)[0].tolist() == at_once.tolist()

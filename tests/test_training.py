@@ -26,6 +26,7 @@ CANDIDATES = [
     {"period": "b", "target": "volume", **SMALL},
     {"period": "no rows", "target": "volume", **SMALL},
 ]
+STUMP = {**CANDIDATES[0], "n_estimators": 1, "max_depth": 1}
 
 
 def candidates(spark, rows=CANDIDATES):
@@ -154,3 +155,18 @@ def test_a_senseless_parameter_is_refused(spark, rows):
     broken = candidates(spark, [{**CANDIDATES[0], "subsample": 1.5}])
     with pytest.raises(ConfigurationError, match="subsample"):
         fit_models(rows, broken, ["period"], FEATURES)
+
+
+def test_a_file_holds_few_blocks_however_many_there_are(spark, rows, monkeypatch):
+    per_file = []
+
+    def counting(frame, path, write=training.write_table, **options):
+        stored = write(frame, path, **options)
+        if path.endswith("/blocks"):
+            files = aggregate(stored, ["_metadata.file_path"], blocks="count(*)")
+            per_file.extend(row.blocks for row in files.collect())
+        return stored
+
+    monkeypatch.setattr(training, "write_table", counting)
+    fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES, block_rows=100)
+    assert sum(per_file) == 90 and max(per_file) <= 6

@@ -170,3 +170,18 @@ def test_a_file_holds_few_blocks_however_many_there_are(spark, rows, monkeypatch
     monkeypatch.setattr(training, "write_table", counting)
     fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES, block_rows=100)
     assert sum(per_file) == 90 and max(per_file) <= 6
+
+
+def test_bins_take_a_byte_each_and_are_in_memory_once(spark, rows, monkeypatch):
+    found = []
+
+    def inspected(boosting, number, save=spread.SpreadBoosting._save):
+        save(boosting, number)
+        size = aggregate(boosting._state, (), size="sum(length(bins))").first().size
+        found.append((size, boosting._state.storageLevel.useMemory))
+
+    monkeypatch.setattr(spread.SpreadBoosting, "_save", inspected)
+    monkeypatch.setattr(spread, "TREES_PER_SAVE", 1)
+    two_trees = candidates(spark, [{**STUMP, "n_estimators": 2}])
+    fit_models(rows, two_trees, ["period"], FEATURES, block_rows=1500)
+    assert found == [(2 * 3000, False)]

@@ -185,3 +185,18 @@ def test_bins_take_a_byte_each_and_are_in_memory_once(spark, rows, monkeypatch):
     two_trees = candidates(spark, [{**STUMP, "n_estimators": 2}])
     fit_models(rows, two_trees, ["period"], FEATURES, block_rows=1500)
     assert found == [(2 * 3000, False)]
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_one_histogram_per_node_is_collected_from_all_tasks(spark, rows, monkeypatch, fan_in):
+    collected = []
+
+    def counting(frame, to_arrow=type(rows).toArrow):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", counting)
+    monkeypatch.setattr(spread, "FAN_IN", fan_in)
+    model = fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES, block_rows=60)
+    assert [len(histograms) for histograms in collected] == [1, 1]
+    assert model.first().nodes[0].rows == 2400

@@ -1,8 +1,8 @@
 """Boosting on sets of any size, whose binned blocks are spread over the cluster.
 
 A pass over the blocks grows one tree level for all learners of all sets at once: tasks sum their
-blocks' histograms, and Spark adds those up. Leaf medians and errors are DataFrame aggregates of the
-residuals. What comes back depends on the number of nodes and bins, not on the number of rows.
+blocks' histograms, and Spark adds those up. Leaf medians come from counts of equal residuals,
+shuffled by leaf. What comes back depends on the number of nodes and bins, not on that of rows.
 """
 
 import gc
@@ -34,7 +34,9 @@ TREES_PER_SAVE = 8
 
 _HISTOGRAMS = "learner long, node long, sums binary"
 _SAVED = "block int, residuals map<long, binary>"
-_BY_LEAF = "learner long, leaf long, residual double"
+# A tally is packed like a histogram; its two rows are distinct residuals and their counts.
+_TALLIES = _HISTOGRAMS
+_MEDIANS = "learner long, node long, median double"
 _BY_SPLIT = "learner long, held_out boolean, residual double"
 
 Batches = Iterable[pa.RecordBatch]
@@ -128,13 +130,9 @@ class SpreadBoosting:
     def _medians(self, trees: Trees) -> dict[int, np.ndarray]:
         medians = {place: np.zeros(len(tree.nodes)) for place, tree in trees.items()}
         if trees:
-            measure = partial(_leaf_residuals, trees=trees, decimals=self._median_decimals)
-            rows, median = self._scan(measure, trees, _BY_LEAF), "median(residual)"
-            if self._tasks > FAN_IN:
-                # A leaf's task then gets each value once, instead of once from every other task.
-                rows = aggregate(rows, rows.columns, rows="count(*)")
-                median = "percentile(residual, 0.5, rows)"
-            by_leaf = aggregate(rows, ["learner", "leaf"], median=median)
+            measure = partial(_count_residuals, trees=trees, decimals=self._median_decimals)
+            parts, nodes = self._scan(measure, trees, _TALLIES), sum(map(len, medians.values()))
+            by_leaf = self._by_node(parts, nodes, _merge_tallies, _tally_medians, _MEDIANS)
             for place, leaf, median in by_leaf.collect():
                 medians[place][leaf] = median
         return medians
@@ -232,10 +230,45 @@ def _sum_blocks(shares: Iterator[_Share], trees: Trees, nodes: Mapping) -> Batch
     return _packed(_added(histograms()))
 
 
-def _leaf_residuals(shares: Iterator[_Share], trees: Trees, decimals: int) -> Batches:
+def _count_residuals(shares: Iterator[_Share], trees: Trees, decimals: int) -> Batches:
+    """A tally per leaf: its distinct residuals in this task, and how many rows have each."""
+    by_leaf = defaultdict(list)
     for share in shares:
         rows, leaves = share.sample(trees[share.place])
-        yield _of_learner(share, leaf=leaves, residual=share.residuals()[rows].round(decimals))
+        residuals = share.residuals().take(rows.take(leaves.argsort(stable=True))).round(decimals)
+        for leaf, own in enumerate(np.split(residuals, np.bincount(leaves).cumsum())):
+            if len(own):
+                by_leaf[share.place, leaf].append(own)
+    for key, parts in by_leaf.items():
+        yield from _packed({key: np.stack(np.unique(np.concatenate(parts), return_counts=True))})
+
+
+def _tallied(batches: Batches) -> Sums:
+    """Each leaf's tallies as one, in the order of the residuals. Few are ever held unmerged."""
+
+    def merged(tallies: list[np.ndarray]) -> np.ndarray:
+        residuals, rows = np.concatenate(tallies, axis=1)
+        distinct, places = np.unique(residuals, return_inverse=True)
+        return np.stack([distinct, np.bincount(places, rows)])
+
+    waiting = defaultdict(list)
+    for key, tally in _unpacked(batches):
+        waiting[key].append(tally)
+        if len(waiting[key]) > FAN_IN:
+            waiting[key] = [merged(waiting[key])]
+    return {key: merged(tallies) for key, tallies in waiting.items()}
+
+
+def _merge_tallies(batches: Batches) -> Batches:
+    return _packed(_tallied(batches))
+
+
+def _tally_medians(batches: Batches) -> Batches:
+    for (place, leaf), (residuals, rows) in _tallied(batches).items():
+        up_to = rows.cumsum()
+        middle = up_to.searchsorted([(up_to[-1] - 1) // 2, up_to[-1] // 2], "right")
+        median = residuals[middle].mean()
+        yield pa.record_batch({"learner": [place], "node": [leaf], "median": [median]})
 
 
 def _final_residuals(shares: Iterator[_Share], trees: Trees) -> Batches:

@@ -200,3 +200,21 @@ def test_one_histogram_per_node_is_collected_from_all_tasks(spark, rows, monkeyp
     model = fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES, block_rows=60)
     assert [len(histograms) for histograms in collected] == [1, 1]
     assert model.first().nodes[0].rows == 2400
+
+
+def test_equal_residuals_travel_as_counts_and_give_exact_medians(spark, rows, monkeypatch):
+    sent = []
+
+    def counting(boosting, measure, *rest, scan=spread.SpreadBoosting._scan):
+        parts = scan(boosting, measure, *rest)
+        sent.append(parts.count() / boosting._tasks)
+        return parts
+
+    monkeypatch.setattr(spread.SpreadBoosting, "_scan", counting)
+    monkeypatch.setattr(spread, "FAN_IN", 2)
+    stump = candidates(spark, [{**STUMP, "objective": "absolute"}])
+    in_blocks, in_one_task = (
+        fit_models(rows, stump, ["period"], FEATURES, block_rows=n) for n in (500, 3000)
+    )
+    assert max(sent) <= 2
+    assert rows_of(in_blocks, "nodes.value") == rows_of(in_one_task, "nodes.value")

@@ -37,7 +37,7 @@ _SAVED = "block int, residuals map<long, binary>"
 # A tally is packed like a histogram; its two rows are distinct residuals and their counts.
 _TALLIES = _HISTOGRAMS
 _MEDIANS = "learner long, node long, median double"
-_BY_SPLIT = "learner long, held_out boolean, residual double"
+_BY_SPLIT = "learner long, held_out boolean, rows long, error double"
 
 Batches = Iterable[pa.RecordBatch]
 # Learners are known by their place in the list of those that share the passes.
@@ -144,10 +144,10 @@ class SpreadBoosting:
             outcomes = {p: {"nodes": node_rows([*self._trees[p], trees[p]])} for p in trees}
         else:
             errors = aggregate(
-                self._scan(partial(_final_residuals, trees=trees), trees, _BY_SPLIT),
+                self._scan(partial(_sum_errors, trees=trees), trees, _BY_SPLIT),
                 ["learner"],
-                fit_mae="avg(abs(residual)) FILTER (WHERE NOT held_out)",
-                val_mae="avg(abs(residual)) FILTER (WHERE held_out)",
+                fit_mae="try_divide(sum(IF(held_out, 0, error)), sum(IF(held_out, 0, rows)))",
+                val_mae="try_divide(sum(IF(held_out, error, 0)), sum(IF(held_out, rows, 0)))",
             )
             outcomes = {row.learner: row.asDict() for row in errors.collect()}
         return [tree.learner.fit_row(tree.number, outcomes[p]) for p, tree in trees.items()]
@@ -271,10 +271,17 @@ def _tally_medians(batches: Batches) -> Batches:
         yield pa.record_batch({"learner": [place], "node": [leaf], "median": [median]})
 
 
-def _final_residuals(shares: Iterator[_Share], trees: Trees) -> Batches:
+def _sum_errors(shares: Iterator[_Share], trees: Trees) -> Batches:
     for share in shares:
-        residuals = share.residuals(trees[share.place])
-        yield _of_learner(share, held_out=share.block.held_out, residual=residuals)
+        errors, held_out = np.abs(share.residuals(trees[share.place])), share.block.held_out
+        yield pa.record_batch(
+            {
+                "learner": [share.place] * 2,
+                "held_out": [False, True],
+                "rows": np.bincount(held_out, minlength=2),
+                "error": np.bincount(held_out, errors, minlength=2),
+            }
+        )
 
 
 def _all_residuals(shares: Iterator[_Share]) -> Batches:
@@ -284,10 +291,6 @@ def _all_residuals(shares: Iterator[_Share]) -> Batches:
         yield pa.record_batch({"block": pa.array([number], pa.int32()), "residuals": by_learner})
 
 
-def _of_learner(share: _Share, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"learner": np.full(len(columns["residual"]), share.place), **columns})
-
-
 def _added(parts: Iterable[tuple]) -> Sums:
     totals = {}
     for key, sums in parts:

@@ -218,3 +218,20 @@ def test_equal_residuals_travel_as_counts_and_give_exact_medians(spark, rows, mo
     )
     assert max(sent) <= 2
     assert rows_of(in_blocks, "nodes.value") == rows_of(in_one_task, "nodes.value")
+
+
+def test_errors_leave_a_block_as_sums(spark, rows, monkeypatch):
+    sent = []
+
+    def counting(*arguments, scan=spread.SpreadBoosting._scan):
+        parts = scan(*arguments)
+        sent.append(parts.count())
+        return parts
+
+    monkeypatch.setattr(spread.SpreadBoosting, "_scan", counting)
+    fitted, stump = with_columns(rows, held_out="false"), candidates(spark, [STUMP])
+    in_blocks, in_one_task = (
+        score_candidates(fitted, stump, ["period"], FEATURES, block_rows=n) for n in (1500, 3000)
+    )
+    assert max(sent) <= 24
+    assert_same_rows(in_blocks, in_one_task)

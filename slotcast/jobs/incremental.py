@@ -16,6 +16,7 @@ from slotcast.jobs.workspace import Workspace
 from slotcast.operators import features, runs, series
 from slotcast.operators.series import CALL_TOTALS, SLOT_AHT
 from slotcast.settings import QUARTER_HOUR
+from slotcast.sizing import sized_for
 from slotcast.sources import schemas
 from slotcast.sources.folders import scratch_folder
 from slotcast.sources.revisions import KeyedTable, SnapshotTable
@@ -108,7 +109,9 @@ class FeatureStore:
         self._keys = [*workspace.keys, "period"]
         columns = features.feature_schema(workspace.periods, only)
         rows = schema(key, schemas.SERIES, columns, complete=BOOLEAN)
-        self._rows = KeyedTable(spark, workspace.path("feature_store"), rows, self._keys)
+        self._rows = KeyedTable(
+            spark, workspace.path("feature_store"), rows, self._keys, distinct_upserts=True
+        )
         weeks = schema(key, period=STRING, week=DATE, rows=LONG)
         self._weeks = KeyedTable(spark, workspace.path("feature_weeks"), weeks, self._keys, "week")
 
@@ -121,11 +124,17 @@ class FeatureStore:
         if self._rows.is_applied(load):
             return
         workspace, bucket = self._workspace, [*self._keys, "interval_start"]
-        with scratch_folder(workspace.spark, "feature-refresh") as folder:
+        with (
+            sized_for(workspace.spark, slots.count()),
+            scratch_folder(workspace.spark, "feature-refresh") as folder,
+        ):
             changed = write_table(self._changed_buckets(slots), f"{folder}/changed")
             with cached(self._weeks_around(changed, self._weeks.read(before=load))) as weeks:
                 stored = select(self._rows.lookup(weeks, span=week_of), *changed.columns)
-                rows = write_table(_newest(changed, stored, bucket), f"{folder}/rows")
+                if stored.isEmpty():
+                    rows = select(changed, "*", is_new="true")
+                else:
+                    rows = write_table(_newest(changed, stored, bucket), f"{folder}/rows")
             week = f"{week_of('interval_start')} AS week"
             self._weeks.upsert(load, aggregate(rows, [*self._keys, week], rows="count(*)"))
             affected = features.add_features(
@@ -138,11 +147,14 @@ class FeatureStore:
         keys, periods = self._workspace.keys, self._workspace.periods
         new = series.history_series(slots, keys, [QUARTER_HOUR])
         if all(period.minutes == QUARTER_HOUR.minutes for period in periods):
-            return new
+            return new.dropDuplicates([*keys, "interval_start"])
         same_days = self._rows.lookup(new, span=day_of).where(in_periods([QUARTER_HOUR]))
-        days = _newest(new, select(same_days, *new.columns), [*keys, "interval_start"])
-        rolled = series.roll_up(days.drop("period"), keys, periods, is_new="bool_or(is_new)")
-        return rolled.where("is_new").drop("is_new")
+        # One shuffle by day serves both the choice of each slot's newest row and every period.
+        both, per_day = _flagged(new, select(same_days, *new.columns)), [*keys, "day"]
+        days = select(both, "* EXCEPT (period)", day=day_of("interval_start")).repartition(*per_day)
+        newest = top_rows(days, [*per_day, "interval_start"], "is_new DESC", 1)
+        rolled = series.roll_up(newest, per_day, periods, is_new="bool_or(is_new)")
+        return rolled.where("is_new").drop("is_new", "day")
 
     def _weeks_around(self, changed: DataFrame, index: DataFrame) -> DataFrame:
         """The weeks that lie within a feature's reach of a changed one, before or after it."""
@@ -189,5 +201,8 @@ class MetricsStore:
 
 def _newest(new: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both tables' rows with an ``is_new`` flag, the new row winning where they share a key."""
-    both = union_all(select(new, "*", is_new="true"), select(stored, "*", is_new="false"))
-    return top_rows(both, key, "is_new DESC", 1).drop("position")
+    return top_rows(_flagged(new, stored), key, "is_new DESC", 1).drop("position")
+
+
+def _flagged(new: DataFrame, stored: DataFrame) -> DataFrame:
+    return union_all(select(new, "*", is_new="true"), select(stored, "*", is_new="false"))

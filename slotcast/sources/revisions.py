@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from heapq import nlargest
-from itertools import chain, pairwise, starmap
+from itertools import chain, combinations, pairwise, starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -106,15 +106,25 @@ class KeyedTable(_RevisedTable):
 
     An upsert writes only the rows that it is given, sorted by time, and notes their range of days.
     A lookup opens only the folders, and in them reads only the pages, that overlap its weeks.
+    ``distinct_upserts`` promises that no upsert repeats a key and time. A read then compares only
+    the rows of days that several upserts cover.
     """
 
     keys: Keys
     time: str = "interval_start"
     partition_by: Keys = ()
+    distinct_upserts: bool = False
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before a revision. Empty until one is applied."""
-        return self._newest(self._scan(self._marker(before)["folders"]))
+        marker = self._marker(before)
+        versions = self._scan(marker["folders"])
+        if not self.distinct_upserts:
+            return self._newest(versions)
+        overlaps = starmap(self._on_days, _overlaps(marker.get("days", ())))
+        contested = " OR ".join([f"{self.time} IS NULL", *overlaps])
+        settled = select(versions.where(f"NOT ({contested})"), *self.schema.names)
+        return union_all(settled, self._newest(versions.where(contested)))
 
     def lookup(
         self,
@@ -194,6 +204,20 @@ class KeyedTable(_RevisedTable):
         kind = self.schema[self.time].dataType.simpleString()
         return f"({self.time} >= {kind} '{start}' AND {self.time} < {kind} '{end}')"
 
+    def _on_days(self, first: str, last: str) -> str:
+        return f"{day_of(self.time)} BETWEEN DATE '{first}' AND DATE '{last}'"
+
+
+def _overlaps(ranges: Sequence[Sequence[str]]) -> set[tuple[str, str]]:
+    """The first and last day that any two of the ranges have in common."""
+
+    def order(day: str) -> tuple[int, str]:
+        return int(day[:-6]), day[-5:]
+
+    pairs = combinations(filter(None, ranges), 2)
+    common = {(max(a[0], b[0], key=order), min(a[1], b[1], key=order)) for a, b in pairs}
+    return {(first, last) for first, last in common if order(first) <= order(last)}
+
 
 def _folders_to_merge(upserts: int) -> int:
     """How many of the newest folders the n-th upsert absorbs, as a counter carries its digits."""

@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from slotcast.operators.cleaning import clean_calls
 from slotcast.plans.runs import upsert_run_metrics
 from slotcast.plans.sql import statement
 from slotcast.settings import EIGHT_HOURS, QUARTER_HOUR
+from slotcast.sources.revisions import KeyedTable
 from tests.odd_rows import call
 from tests.support import (
     assert_same_rows,
@@ -98,3 +100,16 @@ def test_republishing_one_period_leaves_the_others(spark, tmp_path):
     publish_predictions(stored.where("run_id = 1"), runs, path)
     publish_predictions(stored, runs, path, ["4h"])
     assert rows_of(spark.read.parquet(path), "period", "run_id") == [("1h", 1), ("4h", 2)]
+
+
+def test_reading_features_compares_only_the_days_that_loads_share(spark, workspace):
+    slots = slot_rows(1, "2023-03-01", 5)
+    corrected = (1, slots[70][1], 0, None)
+    store = FeatureStore(replace(workspace, periods=[QUARTER_HOUR]), only=["volume_lag1"])
+    store.refresh(1, table(spark, "slot_history", slots[:80] + slots[:3]))
+    store.refresh(2, table(spark, "slot_history", [corrected, *slots[80:]]))
+    newest = KeyedTable._newest
+    with patch.object(KeyedTable, "_newest", autospec=True, side_effect=newest) as compared:
+        stored = rows_of(store.read(), "queue_id", "interval_start", "volume", "aht")
+    assert stored == [*slots[:70], corrected, *slots[71:]]
+    assert compared.call_args.args[1].count() == 16 + 2 + 16

@@ -15,6 +15,7 @@ from slotcast.operators.cleaning import VALID
 from slotcast.operators.quality import FAULT_COUNTS
 from slotcast.operators.series_checks import slots_per_day
 from slotcast.settings import QUARTER_HOUR
+from slotcast.sizing import sized_for
 from slotcast.sources.exports import describe_files, read_chunks, read_fields, whole_records
 from slotcast.sources.schemas import LONG, NO_KEY, SERIES, STRING, schema
 from slotcast.sources.tables import count_by_period, in_periods, read_table, write_table
@@ -114,12 +115,13 @@ def featurize(workspace: Workspace) -> DataFrame:
     """Overwrite ``features``, a folder per period, with the complete rows of the stored series."""
     periods = workspace.periods
     stored = workspace.series().where(in_periods(periods))
-    featured = features.add_features(stored, workspace.keys, periods)
-    counted, before = count_by_period(featured, periods)
-    complete, after = count_by_period(features.complete_rows(counted), periods)
-    with workspace.stage("featurize") as report:
+    # Counting here would keep Spark from dropping incomplete rows before computing their features.
+    before = workspace.finished_stages()["aggregate"]["rows"]
+    usable = features.feature_table(stored, workspace.keys, periods)
+    complete, after = count_by_period(usable, periods)
+    with workspace.stage("featurize") as report, sized_for(workspace.spark, sum(before.values())):
         table = _write_features(complete, workspace)
-        report.update(rows_before=before.get, rows_after=after.get)
+        report.update(rows_before=before, rows_after=after.get)
     return table
 
 

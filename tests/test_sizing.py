@@ -1,8 +1,23 @@
 """Large inputs get more tasks, which changes neither the results nor the session."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 
 from slotcast import sizing
+from slotcast.jobs import prepare
+from slotcast.settings import QUARTER_HOUR
+from tests.support import slot_rows, table
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def planned(plans, write):
+    """Note the plan of each table at the time that it is written."""
+    return lambda frame, *rest: plans.append(plan_of(frame)) or write(frame, *rest)
 
 
 def test_the_session_gets_its_settings_back_even_after_a_failure(spark):
@@ -11,3 +26,17 @@ def test_the_session_gets_its_settings_back_even_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
         raise InterruptedError
     assert spark.conf.getAll == before
+
+
+def test_features_are_computed_in_bounded_tasks_and_for_complete_rows_only(spark, workspace):
+    workspace, plans = replace(workspace, periods=[QUARTER_HOUR]), []
+    slots = table(spark, "slot_history", slot_rows(1, "2023-06-01", 10))
+    prepare.aggregate_history(slots, workspace)
+    with (
+        patch.object(sizing, "ROWS_PER_TASK", 16),
+        patch.object(prepare, "write_table", planned(plans, prepare.write_table)),
+    ):
+        prepare.featurize(workspace)
+    assert ", 20), ENSURE_REQUIREMENTS" in plans[0] and plans[0].count("CollectMetrics") == 1
+    report = workspace.finished_stages()["featurize"]
+    assert report == {"rows_before": {"15m": 320}, "rows_after": {"15m": 96}}

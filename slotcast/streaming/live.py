@@ -21,6 +21,7 @@ from slotcast.operators.cleaning import clean_calls
 from slotcast.operators.features import add_features
 from slotcast.operators.series import CALL_TOTALS
 from slotcast.settings import QUARTER_HOUR, SLOT_MINUTES, Period
+from slotcast.sizing import tasks_for
 from slotcast.sources.revisions import SnapshotTable
 from slotcast.sources.schemas import DOUBLE, LONG, STRING, TIME, schema
 from slotcast.streaming.base import HISTORY, BatchwiseJob
@@ -76,7 +77,8 @@ class LiveForecasts(BatchwiseJob):
         before = datetime.fromisoformat(self._state.note()["clock"])
         now = max(before, aggregate(rows, (), latest="max(received_at)").first().latest or before)
         with cached(union_all(self._state.read(), self._totals(clean_calls(rows)))) as totals:
-            self._append(self._forecasts(totals, self._due(totals, before, now)), batch)
+            with cached(self._due(totals, before, now)) as due:
+                self._append(self._forecasts(totals, due), batch)
             self._remember(batch, totals, now)
 
     def read(self) -> DataFrame:
@@ -128,12 +130,19 @@ class LiveForecasts(BatchwiseJob):
         return known.where("is_due")
 
     def _forecasts(self, totals: DataFrame, due: DataFrame) -> DataFrame:
-        """Give each forecast a short series of its own, as it stood then, and score its end."""
+        """Give each forecast a short series of its own, as it stood then, and score its end.
+
+        Rows are dealt out by queue before they are repeated for every lag, and not moved again.
+        """
         forecast = [*self._keys, "due"]
-        lagged = select(select(totals, "*", lag=f"explode({_LAGS})"), "*", due="slot + lag")
-        wanted = select(due, "*", lag=f"explode(array_prepend({_LAGS}, 0))")
+        once = union_all(due, totals)
+        tasks = tasks_for(self.workspace.spark, once.count() * (_RECENT + 2))
+        lags = f"explode(array_prepend({_LAGS}, 0))"
+        lagged = select(once.repartition(tasks, *self._keys), "*", lag=lags)
         carried = {name: f"max({name})" for name in ("is_due", "usual_aht", "a_week_old")}
-        both = union_all(wanted, lagged.where("due >= known_from"))
+        both = with_columns(lagged, due="IF(is_due, due, slot + lag)").where(
+            "is_due OR (lag > 0 AND due >= known_from)"
+        )
         own_series = select(
             aggregate(both, [*forecast, "lag"], **_SUMS, **carried).where("is_due"),
             *(*forecast, "lag", "volume", "usual_aht", "a_week_old"),

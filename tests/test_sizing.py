@@ -6,9 +6,13 @@ from unittest.mock import patch
 import pytest
 
 from slotcast import sizing
+from slotcast.frames import with_columns
 from slotcast.jobs import prepare
+from slotcast.operators.cleaning import clean_calls
 from slotcast.settings import QUARTER_HOUR
-from tests.support import slot_rows, table
+from slotcast.streaming import base, live
+from tests.odd_rows import call
+from tests.support import at, rows_of, slot_rows, table
 
 
 def plan_of(frame):
@@ -40,3 +44,19 @@ def test_features_are_computed_in_bounded_tasks_and_for_complete_rows_only(spark
     assert ", 20), ENSURE_REQUIREMENTS" in plans[0] and plans[0].count("CollectMetrics") == 1
     report = workspace.finished_stages()["featurize"]
     assert report == {"rows_before": {"15m": 320}, "rows_after": {"15m": 96}}
+
+
+def test_live_totals_are_not_shuffled_once_they_are_repeated_for_every_lag(spark, workspace):
+    def unscored(rows):
+        return with_columns(rows, volume_pred_gbt="double(NULL)", aht_pred_gbt="double(NULL)")
+
+    calls, plans = table(spark, "call_log", [call(1, "7/5/23 9:00 AM")]), []
+    with (
+        patch.object(live, "saved_forecaster", return_value=unscored),
+        patch.object(base, "write_table", planned(plans, base.write_table)),
+    ):
+        job = live.LiveForecasts(workspace, clean_calls(calls), at("2023-07-05 09:05"))
+        job.add(with_columns(calls, received_at="TIMESTAMP_NTZ '2023-07-05 09:31:00'"), 0)
+    after_lags, lags, _ = plans[0].partition("Generate explode")
+    assert lags and "Exchange" not in after_lags
+    assert [volume for _, volume in rows_of(job.read(), "interval_start", "volume_pred")] == [1, 0]

@@ -8,6 +8,7 @@ import pytest
 from slotcast import sizing
 from slotcast.frames import with_columns
 from slotcast.jobs import prepare
+from slotcast.operators import quality
 from slotcast.operators.cleaning import clean_calls
 from slotcast.settings import QUARTER_HOUR
 from slotcast.streaming import base, live
@@ -60,3 +61,11 @@ def test_live_totals_are_not_shuffled_once_they_are_repeated_for_every_lag(spark
     after_lags, lags, _ = plans[0].partition("Generate explode")
     assert lags and "Exchange" not in after_lags
     assert [volume for _, volume in rows_of(job.read(), "interval_start", "volume_pred")] == [1, 0]
+
+
+def test_more_calls_are_searched_for_repeats_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    calls = [call(None, f"7/5/23 9:{minute} AM") for minute in range(10, 30)]
+    audit = quality.repeated_calls(table(spark, "call_log", calls + calls[:4]))
+    assert ", 12), REPARTITION_BY_NUM" in plan_of(audit) and plan_of(audit).count("Exchange") == 2
+    assert rows_of(audit) == [(None, 24, 20, 4, 0, 4)]

@@ -15,6 +15,7 @@ from slotcast.functions.times import calendar_parts
 from slotcast.operators.profiles import TAIL_QUANTILES
 from slotcast.operators.series import per_bucket
 from slotcast.settings import BY_RUN, MODELS, PERIODS, QUARTER_HOUR, TARGETS, Keys, Period
+from slotcast.sizing import dealt_by
 from slotcast.sources.schemas import PREDICTED_VALUES
 
 IS_PAIR = "actual IS NOT NULL AND predicted IS NOT NULL"
@@ -23,7 +24,8 @@ _ERRORS = {"mae": mae("actual", "predicted"), "bias": "avg(predicted - actual)"}
 
 def distinct_predictions(predictions: DataFrame, keys: Keys = BY_RUN) -> DataFrame:
     """One row per bucket, with null in place of NaN and infinite values."""
-    once = predictions.dropDuplicates([*keys, "period", "interval_start"])
+    bucket = [*keys, "period", "interval_start"]
+    once = dealt_by(predictions, bucket).dropDuplicates(bucket)
     return with_columns(once, **{name: finite(name) for name in PREDICTED_VALUES.names})
 
 

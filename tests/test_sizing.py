@@ -8,7 +8,7 @@ import pytest
 from slotcast import sizing
 from slotcast.frames import with_columns
 from slotcast.jobs import prepare
-from slotcast.operators import quality
+from slotcast.operators import predictions, quality
 from slotcast.operators.cleaning import clean_calls
 from slotcast.settings import QUARTER_HOUR
 from slotcast.streaming import base, live
@@ -69,3 +69,11 @@ def test_more_calls_are_searched_for_repeats_by_more_tasks(spark, monkeypatch):
     audit = quality.repeated_calls(table(spark, "call_log", calls + calls[:4]))
     assert ", 12), REPARTITION_BY_NUM" in plan_of(audit) and plan_of(audit).count("Exchange") == 2
     assert rows_of(audit) == [(None, 24, 20, 4, 0, 4)]
+
+
+def test_more_predictions_are_charted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    rows = [(run, "1h", at("2023-04-24 12:00")) for run in range(20)]
+    lines = predictions.actual_vs_forecast(table(spark, "run_predictions", rows + rows[:4]))
+    assert ", 12), REPARTITION_BY_NUM" in plan_of(lines) and plan_of(lines).count("Exchange") == 1
+    assert lines.count() == 8 * 20

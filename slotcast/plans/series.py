@@ -11,6 +11,7 @@ from slotcast.jobs.workspace import Workspace
 from slotcast.operators import cleaning, profiles, series, series_checks
 from slotcast.plans.inputs import series_of_history, valid_calls
 from slotcast.settings import HOUR
+from slotcast.sizing import sized_for
 from slotcast.sources.csv_tables import read_csv, write_csv
 from slotcast.sources.folders import new_folder
 from slotcast.sources.schemas import QUEUE_KEY, SERIES, schema
@@ -33,7 +34,10 @@ def series_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def opening_hours_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gap-free quarter hours within each queue's own opening hours."""
     queues = read_input(spark, data_dir, "call_queues")
-    with cached(series.own_hours_slots(valid_calls(spark, data_dir), queues)) as slots:
+    with (
+        sized_for(spark, read_input(spark, data_dir, "call_log").count()),
+        cached(series.own_hours_slots(valid_calls(spark, data_dir), queues)) as slots,
+    ):
         return materialize(series.own_hours_series(slots), "own-hours-series")
 
 

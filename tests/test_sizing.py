@@ -10,10 +10,11 @@ from slotcast.frames import with_columns
 from slotcast.jobs import prepare
 from slotcast.operators import predictions, quality
 from slotcast.operators.cleaning import clean_calls
+from slotcast.plans import series
 from slotcast.settings import QUARTER_HOUR
 from slotcast.streaming import base, live
 from tests.odd_rows import call
-from tests.support import at, rows_of, slot_rows, table
+from tests.support import at, rows_of, slot_rows, table, write_inputs
 
 
 def plan_of(frame):
@@ -77,3 +78,12 @@ def test_more_predictions_are_charted_by_more_tasks(spark, monkeypatch):
     lines = predictions.actual_vs_forecast(table(spark, "run_predictions", rows + rows[:4]))
     assert ", 12), REPARTITION_BY_NUM" in plan_of(lines) and plan_of(lines).count("Exchange") == 1
     assert lines.count() == 8 * 20
+
+
+def test_a_longer_log_gets_more_tasks_for_its_opening_hours(spark, tmp_path, monkeypatch):
+    calls, plans = [call(1, f"7/5/23 9:{minute} AM") for minute in range(10, 34)], []
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(series, "materialize", planned(plans, series.materialize))
+    slots = series.opening_hours_series(spark, write_inputs(tmp_path, call_log=calls))
+    assert ", 12), ENSURE_REQUIREMENTS" in plans[0] and ", 8), ENSURE_REQUIREMENTS" not in plans[0]
+    assert rows_of(slots, "volume") == [(0,)] * 29 + [(4,), (5,), (15,)]

@@ -79,10 +79,12 @@ def row_slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds.tolist()))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of ``text``."""
     for batch in batches:
-        for rows in row_slices(pc.binary_length(batch["text"])):
+        for rows in row_slices(pc.binary_length(batch["text"]), limit):
             yield batch[rows]
 
 

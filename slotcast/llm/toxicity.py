@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, require_columns, select
-from slotcast.llm.batches import Words, mix, offsets_of, owners, row_slices, text_slices
+from slotcast.llm.batches import Words, distinct, mix, offsets_of, owners, row_slices, text_slices
 from slotcast.llm.steps import bounded_sample, broadcast_if_small, scratch_tables, spread, texts_of
 
 # The most non-zero weights that may be collected and broadcast, at 20 bytes each.
@@ -34,6 +34,8 @@ MAX_WEIGHTS = 2_000_000
 _SEPARATORS = r"[^\pL\pM\pN]+"
 _KEY_BITS = 31
 _BIAS = 0
+# Every word has several features, so a text's working arrays take about 100 times its size.
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         own = ToxicityModel(features, *shared.value)
         index = pd.Index(own.keys)
         for texts in batches:
-            for rows in row_slices(pc.binary_length(texts)):
+            for rows in row_slices(pc.binary_length(texts), _SLICE_BYTES):
                 yield pa.array(own.probabilities(texts[rows], index))
 
     # Spark would otherwise score again for each filter on the result.
@@ -220,30 +222,31 @@ def _train_shard(
     batches: Iterator[pa.RecordBatch], start: State, learner: Learner, features: Features
 ) -> Iterator[pa.RecordBatch]:
     """The state after a shard's examples, for the keys that had or now have a weight."""
-    keys, values, sizes, labels = [], [], [], []
-    for batch in text_slices(batches):
-        rows, own_keys, own_values = features.tally(features.occurrences(batch["text"]))
-        keys.append(own_keys)
-        values.append(own_values)
-        sizes += np.bincount(rows).tolist()
-        labels += batch["toxic"].to_pylist()
-    if not labels:
-        yield pa.record_batch(list(start), ["key", "z", "n"])
-        return
-
-    coordinates, keys = pd.factorize(np.concatenate([*keys, start.keys.astype(np.int32)]))
-    values, offsets = np.concatenate(values), offsets_of(sizes)
-    known = coordinates[offsets[-1] :]
+    examples = []
+    for batch in text_slices(batches, _SLICE_BYTES):
+        rows, keys, values = features.tally(features.occurrences(batch["text"]))
+        spans = starmap(slice, pairwise(offsets_of(np.bincount(rows))))
+        labels = batch["toxic"].to_pylist()
+        examples += [(keys[span], values[span], label) for span, label in zip(spans, labels)]
+    # Workers outlive their tasks, and Arrow would keep its freed buffers for that long.
+    pa.default_memory_pool().release_unused()
+
+    # Keys give way to their places in a sorted list, which is a fraction of a hash table's size.
+    keys = distinct(np.concatenate([start.keys.astype(np.int32), *(own for own, *_ in examples)]))
+    for own, *_ in examples:
+        own[:] = keys.searchsorted(own)
+    known = keys.searchsorted(start.keys.astype(np.int32))
     z, n = np.zeros(len(keys)), np.zeros(len(keys))
     z[known], n[known] = start.z, start.n
     for _ in range(learner.passes):
-        for (first, last), label in zip(pairwise(offsets), labels):
-            own = coordinates[first:last]
-            z[own], n[own] = learner.learn(z[own], n[own], values[first:last], label)
+        for places, values, label in examples:
+            own = places.astype(np.intp)
+            z[own], n[own] = learner.learn(z[own], n[own], values, label)
 
-    reported = np.abs(z) > learner.l1
+    reported = (z > learner.l1) | (z < -learner.l1)
     reported[known] = True
-    yield pa.record_batch({"key": keys.astype(np.int64), "z": z, "n": n}).filter(pa.array(reported))
+    end = State(keys[reported].astype(np.int64), z[reported], n[reported])
+    yield pa.record_batch(list(end), ["key", "z", "n"])
 
 
 def _sigmoid(margin):

@@ -4,6 +4,7 @@ The insults here are nonsense words, made up for the tests.
 """
 
 import math
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from slotcast.llm import toxicity
 from slotcast.llm.queries import toxicity_scores
 from slotcast.llm.toxicity import Features, Learner, score_toxicity, train_toxicity
 from tests.llm.support import documents, generated, prose, with_clashes, words
@@ -108,3 +110,18 @@ def test_held_out_labels_never_reach_the_model(spark, tmp_path):
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
     flipped = toxicity_scores(spark, str(tmp_path))
     assert rows_of(flipped) == rows_of(toxicity_scores(spark, data_folder("sf0.001")))
+
+
+def test_a_shard_is_learnt_in_a_small_multiple_of_its_size():
+    # Made-up texts of numbered words.
+    numbers = np.random.default_rng(0).zipf(1.3, (500, 800)) % 5000
+    texts = [" ".join(f"w{number}" for number in own) for own in numbers]
+    shard = pa.record_batch({"text": texts, "toxic": [n % 2 for n in range(len(texts))]})
+    start = toxicity.State(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+    tracemalloc.start()
+    try:
+        (end,) = toxicity._train_shard(iter([shard]), start, Learner(), Features())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(end) and peak < 32 * shard.nbytes

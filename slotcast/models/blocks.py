@@ -1,16 +1,25 @@
 """Training rows in bins. Spark finds every set's cuts and packs its rows into binned blocks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType
 
 from slotcast.frames import aggregate, cogroup, select
 from slotcast.functions.measures import significant_bits
-from slotcast.functions.sql import ROWS_SO_FAR, over
 from slotcast.settings import TARGETS, Keys
+from slotcast.sources.schemas import DOUBLE, INT, schema
+
+# A task counts the values of about this many rows at a time: 50 MB of features.
+COUNTED_ROWS = 200_000
+# How many tallies a task merges in one step, and how many features' cuts it sends together.
+_TALLIES_AT_ONCE = 64
 
 _BLOCK_COLUMNS = (
     "set_no long, block int, first_bins array<long>, "
@@ -63,18 +72,19 @@ def fit_cuts(
     A feature with at most ``max_bins`` values gets a bin for each. Values are counted exactly
     after rounding them to ``value_bits`` significant bits, which bounds their number. Unlike a
     sampling sketch, that doesn't depend on the order of the rows, and so neither does a model.
+    Tasks count their own rows, so only packed counts are shuffled, by set and feature.
     """
-    values = select(rows, *keys, f"posexplode(array({', '.join(features)})) AS (index, value)")
-    rounded = f"{significant_bits('value', value_bits)} AS value"
-    feature = [*keys, "index"]
-    counts = aggregate(values.where("value IS NOT NULL"), [*feature, rounded], rows="count(*)")
-
-    up_to, total = f"sum(rows) {over(feature, 'value', ROWS_SO_FAR)}", f"sum(rows) {over(feature)}"
-    fills_a_bin = f"{up_to} * {max_bins} DIV {total} > ({up_to} - rows) * {max_bins} DIV {total}"
-    ends_a_bin = f"count(*) {over(feature)} <= {max_bins} OR {fills_a_bin}"
-    halfway = f"(value + lead(value) {over(feature, 'value')}) / 2"
-    marked = select(counts, *feature, cut=f"IF({ends_a_bin}, {halfway}, NULL)")
-    listed = aggregate(marked, feature, cuts="sort_array(collect_list(cut))")
+    name = f"to_json(struct({', '.join(keys)}))"
+    rounded = {own: significant_bits(f"double({own})", value_bits) for own in features}
+    values = select(rows, *keys, **rounded)
+    owner = schema(select(rows, *keys).schema, index=INT)
+    count = partial(_count_values, keys=list(keys), at_once=COUNTED_ROWS)
+    tallies = values.mapInArrow(count, schema(owner, tally=BinaryType()))
+
+    dealt = select(tallies, "*", _set=name).repartition("_set", "index")
+    cut = partial(_cut_tallies, max_bins=max_bins)
+    in_order = dealt.sortWithinPartitions("_set", "index")
+    listed = in_order.mapInArrow(cut, schema(owner, cuts=ArrayType(DOUBLE)))
     return aggregate(listed, keys, cuts="sort_array(collect_list(struct(index, cuts))).cuts")
 
 
@@ -88,6 +98,84 @@ def binned_blocks(rows: DataFrame, sets: DataFrame, keys: Keys) -> DataFrame:
     return cogroup(rows, described, [*keys, "block"]).applyInArrow(_bin_block, _BLOCK_COLUMNS)
 
 
+def _tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches in runs of about that many rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _count_values(
+    batches: Iterable[pa.RecordBatch], keys: list[str], at_once: int
+) -> Iterator[pa.RecordBatch]:
+    """A ``tally`` per set, feature and run of rows: its distinct values, then their counts."""
+    for table in _tables_of(batches, at_once):
+        numbered = table.select(keys).append_column("_row", [np.arange(len(table))])
+        sets = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+        members = [own.values.to_numpy() for own in sets["_row_list"]]
+        owners = {key: sets[key].combine_chunks() for key in keys}
+        for index, column in enumerate(table.drop_columns(keys).columns):
+            if column.null_count == len(column):
+                continue
+            values, present = column.to_numpy(), members
+            if column.null_count:
+                valid = column.is_valid().to_numpy()
+                present = [own[valid[own]] for own in members]
+            tallies = [_tally(values.take(own)) if len(own) else None for own in present]
+            place = np.full(len(sets), index, np.int32)
+            found = pa.record_batch({**owners, "index": place, "tally": tallies})
+            yield found.filter(found["tally"].is_valid())
+        del table
+
+
+def _tally(values: np.ndarray) -> bytes:
+    values.sort()
+    bounds = np.concatenate([[True], values[1:] != values[:-1], [True]]).nonzero()[0]
+    return np.concatenate([values.take(bounds[:-1]), bounds[1:] - bounds[:-1]]).tobytes()
+
+
+def _cut_tallies(batches: Iterable[pa.RecordBatch], max_bins: int) -> Iterator[pa.RecordBatch]:
+    """The ``cuts`` of each set and feature, whose tallies follow each other."""
+
+    def tallies() -> Iterator[tuple]:
+        for batch in batches:
+            owners = batch.drop_columns(["_set", "tally"])
+            columns = (np.asarray(batch[name]) for name in ("_set", "index", "tally"))
+            for row, (name, index, tally) in enumerate(zip(*columns)):
+                yield (name, index), owners.slice(row, 1), np.frombuffer(tally).reshape(2, -1)
+
+    def features() -> Iterator[tuple]:
+        for _, own in groupby(tallies(), itemgetter(0)):
+            values = counts = np.zeros(0)
+            for some in batched(own, _TALLIES_AT_ONCE):
+                _, owners, parts = zip(*some)
+                repeated, rows = np.concatenate([[values, counts], *parts], axis=1)
+                values, places = np.unique(repeated, return_inverse=True)
+                counts = np.bincount(places, rows)
+            yield owners[0], _cuts(values, counts.astype(np.int64), max_bins)
+
+    for some in batched(features(), _TALLIES_AT_ONCE):
+        owners, cuts = zip(*some)
+        listed = pa.Table.from_batches(owners).combine_chunks()
+        yield from listed.append_column("cuts", pa.array(cuts)).to_batches()
+
+
+def _cuts(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """The points halfway between each value that fills a bin and the next value."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        halfway = (values[:-1] + values[1:]) / 2
+    if len(values) <= max_bins:
+        return halfway
+    up_to = counts.cumsum()
+    fills_a_bin = up_to * max_bins // up_to[-1] > (up_to - counts) * max_bins // up_to[-1]
+    return halfway[fills_a_bin[:-1]]
+
+
 def _bin_type(first_bins: np.ndarray) -> np.dtype:
     """Stored bins are counted within their feature, so that up to 256 take a single byte."""
     return np.min_scalar_type(np.diff(first_bins).max() - 1)
@@ -96,11 +184,12 @@ def _bin_type(first_bins: np.ndarray) -> np.dtype:
 def _bin_block(rows: pa.Table, sets: pa.Table) -> pa.Table:
     if not len(rows) or not len(sets):
         return pa.table({})
-    (own,), rows = sets.to_pylist(), rows.sort_by("row_hash")
-    first_bins = np.cumsum([0, *(len(cuts) + 1 for cuts in own["cuts"])])
-    bins = np.empty((len(own["cuts"]), len(rows)), _bin_type(first_bins))
-    for feature, (cuts, name) in enumerate(zip(own["cuts"], own["features"])):
-        bins[feature] = np.searchsorted(cuts, rows[name])
+    cuts, names = sets["cuts"][0].values, sets["features"][0].as_py()
+    thresholds, offsets = cuts.values.to_numpy(), cuts.offsets.to_numpy()
+    first_bins, rows = np.cumsum([0, *(np.diff(offsets) + 1).tolist()]), rows.sort_by("row_hash")
+    bins = np.empty((len(cuts), len(rows)), _bin_type(first_bins))
+    for feature, ((first, last), name) in enumerate(zip(pairwise(offsets), names)):
+        bins[feature] = thresholds[first:last].searchsorted(rows[name].to_numpy())
     arrays = {
         "bins": bins,
         "labels": np.array([np.asarray(rows[target.column], float) for target in TARGETS]),

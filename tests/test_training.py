@@ -235,3 +235,12 @@ def test_errors_leave_a_block_as_sums(spark, rows, monkeypatch):
     )
     assert max(sent) <= 24
     assert_same_rows(in_blocks, in_one_task)
+
+
+def test_cuts_of_many_sets_come_from_packed_counts_however_rows_are_dealt(rows):
+    sets = with_columns(rows, owner="nullif(id % 5, 0)", x="IF(id % 5 = 1 OR id = 7, NULL, x)")
+    keys = ["owner", "period"]
+    whole = fit_cuts(sets.coalesce(1), keys, FEATURES, 16, Tuning.value_bits)
+    assert "Generate" not in whole._jdf.queryExecution().executedPlan().toString()
+    assert [len(row.cuts) for row in whole.orderBy(*keys).collect()] == [2, 2, 1, 1, *[2] * 6]
+    assert rows_of(fit_cuts(sets.repartition(7), keys, FEATURES, 16, 12)) == rows_of(whole)

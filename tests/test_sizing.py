@@ -7,11 +7,13 @@ import pytest
 
 from slotcast import sizing
 from slotcast.frames import with_columns
-from slotcast.jobs import prepare
+from slotcast.jobs import forecast, prepare
+from slotcast.models import training
 from slotcast.operators import predictions, quality
 from slotcast.operators.cleaning import clean_calls
 from slotcast.plans import series
 from slotcast.settings import QUARTER_HOUR
+from slotcast.sources.schemas import PARAMETERS, STRING, schema
 from slotcast.streaming import base, live
 from tests.odd_rows import call
 from tests.support import at, rows_of, slot_rows, table, write_inputs
@@ -87,3 +89,18 @@ def test_a_longer_log_gets_more_tasks_for_its_opening_hours(spark, tmp_path, mon
     slots = series.opening_hours_series(spark, write_inputs(tmp_path, call_log=calls))
     assert ", 12), ENSURE_REQUIREMENTS" in plans[0] and ", 8), ENSURE_REQUIREMENTS" not in plans[0]
     assert rows_of(slots, "volume") == [(0,)] * 29 + [(4,), (5,), (15,)]
+
+
+def test_scalers_and_cuts_get_more_tasks_for_more_rows(spark, workspace):
+    workspace, plans = replace(workspace, periods=[QUARTER_HOUR]), []
+    slots = table(spark, "slot_history", slot_rows(1, "2023-06-01", 10))
+    prepare.aggregate_history(slots, workspace)
+    prepare.featurize(workspace)
+    stump = {"period": "15m", "target": "volume", "n_estimators": 1, "max_depth": 1}
+    candidates = table(spark, schema(PARAMETERS, period=STRING, target=STRING), [stump])
+    with (
+        patch.object(sizing, "ROWS_PER_TASK", 8),
+        patch.object(training, "write_table", planned(plans, training.write_table)),
+    ):
+        assert forecast.train(workspace, candidates).count() == 1
+    assert ", 12), ENSURE_REQUIREMENTS" in plans[0]

@@ -15,8 +15,14 @@ from slotcast.operators.cleaning import VALID
 from slotcast.operators.quality import FAULT_COUNTS
 from slotcast.operators.series_checks import slots_per_day
 from slotcast.settings import QUARTER_HOUR
-from slotcast.sizing import sized_for
-from slotcast.sources.exports import describe_files, read_chunks, read_fields, whole_records
+from slotcast.sizing import sized_for, with_settings
+from slotcast.sources.exports import (
+    SMALL_FILES,
+    describe_files,
+    read_chunks,
+    read_fields,
+    whole_records,
+)
 from slotcast.sources.schemas import LONG, NO_KEY, SERIES, STRING, schema
 from slotcast.sources.tables import count_by_period, in_periods, read_table, write_table
 
@@ -73,6 +79,7 @@ def ingest_exports(folder: str, workspace: Workspace, levels: StructType = NO_KE
     """
     spark, file = workspace.spark, [*levels.names, "file_path"]
     with (
+        with_settings(spark, SMALL_FILES),
         cached(describe_files(spark, folder, levels)) as landed,
         cached(read_chunks(spark, folder, levels, only=landed.where("NOT regular"))) as chunks,
         cached(exports.export_pieces(whole_records(chunks, levels), file)) as pieces,

@@ -6,40 +6,59 @@ files are read as lines, in splits, and gathered into short CSV texts of whole r
 ``operators.exports`` takes apart.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+from pathlib import Path
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.errors import MissingInputError
 from slotcast.frames import aggregate, join_on, require_columns, select, union_all
-from slotcast.functions.sql import over
+from slotcast.functions.sql import one_of, over
 from slotcast.operators.exports import ends_in_quotes, field_count, first_record, is_regular
-from slotcast.sources.folders import exists
+from slotcast.sources.folders import exists, make_folder, mounted_path
 from slotcast.sources.schemas import LONG, NO_KEY, STRING, schema
 from slotcast.sources.tables import empty_table, write_table
 
 # What identifies a delivered file.
 DELIVERY = schema(queue_id=LONG, file_id=LONG)
 LINES_PER_CHUNK = 10_000
+FILES_PER_TASK = 10_000
+# Up to this many wanted files are picked from the listing by name; more are found by a join.
+NAMED_FILES = 100_000
+# Spark reckons 4 MB for opening a file, and so would start a task for every 32 small exports.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 # Readers of a folder skip names that start with an underscore.
 _MANIFEST = "_manifest/files"
 _WRITTEN_FILE = r"part-(\\d+)-.*c(\\d+)\\.txt$"
+# Each text is ended with a line break. CRLF cannot merge with a final carriage return.
+_TEXT_END = "\r\n"
+# The CSV parser takes a new buffer for every file, of a million characters unless told otherwise.
+_CSV_BUFFER = 1 << 15
 
 
 def lay_out_exports(deliveries: DataFrame, folder: str) -> None:
     """Write each delivered ``csv_text`` to a file of its own, all in one folder.
 
-    Spark names a file by its task and its turn in that task. A manifest beside the files tells
+    A file is named by its task and its turn in that task. A manifest beside the files tells
     which ``DELIVERY`` those two numbers stand for.
     """
+    spark = deliveries.sparkSession
     # Creating a file costs more than filling it, so even a small table needs every core.
-    tasks = deliveries.sparkSession.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, deliveries.count() // FILES_PER_TASK)
     task = f"pmod(hash(file_id), {tasks})"
     dealt = deliveries.repartitionById(tasks, F.expr(task)).sortWithinPartitions("file_id")
-    # The writer ends each text with a line break. CRLF cannot merge with a final carriage return.
-    writer = select(dealt, value="coalesce(csv_text, '')").write.mode("overwrite")
-    writer.options(lineSep="\r\n", maxRecordsPerFile=1).text(folder)
+    texts = select(dealt, value="coalesce(csv_text, '')")
+    if (mounted := mounted_path(spark, folder)) and not exists(spark, folder):
+        # On a mounted disk, Hadoop starts processes to set the rights of every file that it
+        # creates, and then renames the files one by one. Both cost far more than the writing.
+        make_folder(spark, folder)
+        select(texts, "binary(value)").foreachPartition(_file_writer(mounted))
+    else:
+        texts.write.mode("overwrite").options(lineSep=_TEXT_END, maxRecordsPerFile=1).text(folder)
     turn = f"row_number() {over([task], 'file_id')} - 1"
     write_table(select(deliveries, *DELIVERY.names, task=task, turn=turn), f"{folder}/{_MANIFEST}")
 
@@ -76,7 +95,8 @@ def read_fields(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame
     ).first()
     names = [f"_field{n}" for n in range(width)]
     columns = schema(**dict.fromkeys(names, STRING))
-    lines = spark.read.csv(folder, columns, escape='"', maxColumns=commas + 2)
+    reader = spark.read.option("inputBufferSize", _CSV_BUFFER)
+    lines = reader.csv(folder, columns, escape='"', maxColumns=commas + 2)
     return select(lines, "_metadata.file_path", fields=f"array({', '.join(names)})")
 
 
@@ -88,10 +108,7 @@ def read_chunks(
     ``levels`` come from the manifest if there is one, and else from ``name=value`` folders.
     ``only`` may list the files to take, by ``file_path``.
     """
-    lines = _read_lines(spark, folder, levels)
-    if only is not None:
-        # After a join on the bare column, Spark would leave all splits of a file in one task.
-        lines = join_on(lines, select(only, "file_path"), ["file_path"], "left_semi")
+    lines = _read_lines(spark, folder, levels, only)
     line_no = f"row_number() {over(['file_path', 'split'], 'place')} - 1"
     chunks = aggregate(
         select(lines, "*", chunk=f"({line_no}) DIV {LINES_PER_CHUNK}"),
@@ -118,11 +135,37 @@ def whole_records(chunks: DataFrame, levels: StructType = NO_KEY) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, folder: str, levels: StructType) -> DataFrame:
-    """Each line's ``value`` with its file, and the ``split`` and ``place`` that order it there."""
+def _file_writer(folder: str) -> Callable[[Iterable[Row]], None]:
+    """Writes a task's texts. A file appears whole, and a repeated task replaces it by its like."""
+    ending = _TEXT_END
+
+    def write(texts: Iterable[Row]) -> None:
+        task = TaskContext.get()
+        draft = Path(folder, f"_attempt-{task.taskAttemptId()}")
+        for turn, (text,) in enumerate(texts):
+            draft.write_bytes(bytes(text) + ending.encode())
+            draft.replace(Path(folder, f"part-{task.partitionId():05d}-c{turn:03d}.txt"))
+
+    return write
+
+
+def _read_lines(
+    spark: SparkSession, folder: str, levels: StructType, only: DataFrame | None = None
+) -> DataFrame:
+    """Each line's ``value`` with its file, and the ``split`` and ``place`` that order it there.
+
+    ``only`` may list the files to take. Unless those are very many, no other file is opened.
+    """
     if not exists(spark, folder):
         raise MissingInputError(f"There is no folder of exports at {folder}.")
+    paths = [] if only is None else select(only, "file_path").take(NAMED_FILES + 1)
+    if len(paths) > NAMED_FILES:
+        # After a join on the bare column, Spark would leave all splits of a file in one task.
+        wanted = select(only, "file_path")
+        return join_on(_read_lines(spark, folder, levels), wanted, ["file_path"], "left_semi")
     lines = spark.read.text(folder, lineSep="\n")
+    if only is not None:
+        lines = lines.where(one_of("_metadata.file_path", [row.file_path for row in paths]))
     folders = [name for name in levels.names if name in lines.columns]
     return select(
         lines,

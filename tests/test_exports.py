@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 
@@ -164,3 +165,28 @@ def test_files_are_read_in_splits_even_across_quoted_line_breaks(spark, workspac
     assert_same_rows(stored, expected_results(spark, files)[0])
     listed = spark.read.parquet(workspace.path("rejected_files"))
     assert rows_of(listed, "file_id", "status") == [(2, "open_quote"), (3, "long_record")]
+
+
+def test_small_exports_share_tasks_and_only_irregular_ones_are_reopened(spark, workspace):
+    texts = [f"{HEADER}\n{CALL}"] * 599 + [f'{HEADER},agent_note\n{CALL},"a\nb"']
+    files, folder = [(n, 7, "f", text) for n, text in enumerate(texts)], workspace.path("in box")
+    lay_out_exports(table(spark, "call_files", files), folder)
+    assert sum(path.is_file() for path in Path(folder).iterdir()) == len(files)
+    tasks = []
+
+    def counting(*arguments, read=landing._read_lines):
+        tasks.append(read(*arguments).rdd.getNumPartitions())
+        return read(*arguments)
+
+    with patch.object(landing, "_read_lines", counting):
+        stored = prepare.ingest_exports(folder, workspace, DELIVERY)
+    assert tasks[0] <= spark.sparkContext.defaultParallelism + 1 and tasks[1:] == [1]
+    assert_same_rows(stored, expected_results(spark, files)[0])
+
+
+def test_a_remote_store_with_very_many_irregular_files_gives_the_same_calls(spark, workspace):
+    files = [(n, 7, "f", text) for n, (text, _) in enumerate(AWKWARD_FILES)]
+    with patch.multiple(landing, NAMED_FILES=1, mounted_path=lambda *_: None):
+        lay_out_exports(table(spark, "call_files", files), workspace.path("landing"))
+        stored = prepare.ingest_exports(workspace.path("landing"), workspace, DELIVERY)
+    assert_same_rows(stored, expected_results(spark, files)[0])

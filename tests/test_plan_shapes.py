@@ -68,3 +68,8 @@ def test_metrics_lines_are_never_joined_by_queue_alone(spark, data_dir):
     plan = changes._jdf.queryExecution().executedPlan().toString()
     by_queue = re.findall(r"Join \[(queue_id[^\]]*)\]", plan)
     assert len(by_queue) == 2 and all("salt" in keys for keys in by_queue)
+
+
+def test_walking_forward_reads_only_the_tested_weeks_for_scoring(spark, data_dir):
+    plan = plan_of(spark, data_dir, "walk_forward_backtest")
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(interval_start,2023-07-03", plan)

@@ -1,6 +1,6 @@
 """Training rows in bins. Spark finds every set's cuts and packs its rows into binned blocks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import ArrayType, BinaryType
 
 from slotcast.frames import aggregate, cogroup, select
@@ -16,7 +16,7 @@ from slotcast.functions.measures import significant_bits
 from slotcast.settings import TARGETS, Keys
 from slotcast.sources.schemas import DOUBLE, INT, schema
 
-# A task counts the values of about this many rows at a time: 50 MB of features.
+# A task counts or bins the values of about this many rows at a time: 50 MB of features.
 COUNTED_ROWS = 200_000
 # How many tallies a task merges in one step, and how many features' cuts it sends together.
 _TALLIES_AT_ONCE = 64
@@ -25,6 +25,8 @@ _BLOCK_COLUMNS = (
     "set_no long, block int, first_bins array<long>, "
     "bins binary, labels binary, row_hash binary, held_out binary"
 )
+# What a block holds of each row beside its bins.
+_UNBINNED = {target.column: float for target in TARGETS} | {"row_hash": np.int64, "held_out": bool}
 
 # A block is one row of megabytes, where Parquet, the cache and Arrow expect thousands to a batch.
 BLOCK_FILES = {"maxRecordsPerFile": 6, "parquet.enable.dictionary": False}
@@ -75,10 +77,10 @@ def fit_cuts(
     Tasks count their own rows, so only packed counts are shuffled, by set and feature.
     """
     name = f"to_json(struct({', '.join(keys)}))"
-    rounded = {own: significant_bits(f"double({own})", value_bits) for own in features}
-    values = select(rows, *keys, **rounded)
+    rounded = (significant_bits(f"double({own})", value_bits) for own in features)
+    values = select(rows, *keys, _values=_as_array(rounded))
     owner = schema(select(rows, *keys).schema, index=INT)
-    count = partial(_count_values, keys=list(keys), at_once=COUNTED_ROWS)
+    count = partial(_in_runs, partial(_count_values, keys=list(keys)), rows=COUNTED_ROWS)
     tallies = values.mapInArrow(count, schema(owner, tally=BinaryType()))
 
     dealt = select(tallies, "*", _set=name).repartition("_set", "index")
@@ -88,49 +90,70 @@ def fit_cuts(
     return aggregate(listed, keys, cuts="sort_array(collect_list(struct(index, cuts))).cuts")
 
 
-def binned_blocks(rows: DataFrame, sets: DataFrame, keys: Keys) -> DataFrame:
+def binned_blocks(rows: DataFrame, sets: DataFrame | Sequence[Row], keys: Keys) -> DataFrame:
     """A row per set and ``block``, holding the block's rows as arrays.
 
     ``rows`` are labelled with their ``block``, and ``sets`` has a row for each block, with its
-    ``set_no``, ``features`` and ``cuts``.
+    ``set_no``, ``features`` and ``cuts``. A few large sets may instead be given as a list, if
+    ``rows`` carry their ``set_no``. Tasks then bin their own rows, so only bins are shuffled.
     """
+    if not isinstance(sets, DataFrame):
+        return _binned_in_place(rows, sets)
     described = select(sets, *keys, "block", "set_no", "features", "cuts")
     return cogroup(rows, described, [*keys, "block"]).applyInArrow(_bin_block, _BLOCK_COLUMNS)
 
 
-def _tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches in runs of about that many rows."""
+def _binned_in_place(rows: DataFrame, sets: Sequence[Row]) -> DataFrame:
+    features = sorted({name for own in sets for name in own.features})
+    values = select(rows, "set_no", "block", *_UNBINNED, _values=_as_array(features))
+    pack = partial(_in_runs, partial(_bin_rows, sets=sets, features=features), rows=COUNTED_ROWS)
+    parts = values.mapInArrow(pack, "set_no long, block int, records binary")
+    first_bins = {own.set_no: _first_bins(own.cuts) for own in sets}
+    by_block = parts.groupBy("block")
+    return by_block.applyInArrow(lambda own: _gather_block(own, first_bins), _BLOCK_COLUMNS)
+
+
+def _in_runs(
+    work: Callable[[pa.Table], Iterable], batches: Iterable[pa.RecordBatch], rows: int
+) -> Iterator[pa.RecordBatch]:
+    """What ``work`` makes of each run of about that many rows. One run is held at a time."""
     held = []
     for batch in batches:
         held.append(batch)
         if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
+            yield from work(pa.Table.from_batches(held))
             held = []
     if held:
-        yield pa.Table.from_batches(held)
+        yield from work(pa.Table.from_batches(held))
 
 
-def _count_values(
-    batches: Iterable[pa.RecordBatch], keys: list[str], at_once: int
-) -> Iterator[pa.RecordBatch]:
-    """A ``tally`` per set, feature and run of rows: its distinct values, then their counts."""
-    for table in _tables_of(batches, at_once):
-        numbered = table.select(keys).append_column("_row", [np.arange(len(table))])
-        sets = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-        members = [own.values.to_numpy() for own in sets["_row_list"]]
-        owners = {key: sets[key].combine_chunks() for key in keys}
-        for index, column in enumerate(table.drop_columns(keys).columns):
-            if column.null_count == len(column):
-                continue
-            values, present = column.to_numpy(), members
-            if column.null_count:
-                valid = column.is_valid().to_numpy()
-                present = [own[valid[own]] for own in members]
-            tallies = [_tally(values.take(own)) if len(own) else None for own in present]
-            place = np.full(len(sets), index, np.int32)
-            found = pa.record_batch({**owners, "index": place, "tally": tallies})
-            yield found.filter(found["tally"].is_valid())
-        del table
+def _as_array(values: Iterable[str]) -> str:
+    """Spark measures every column of a batch after every row, so one array travels faster."""
+    return f"array({', '.join(f'double({value})' for value in values)})"
+
+
+def _by_feature(arrays: pa.ChunkedArray, read: Callable = np.asarray) -> Iterator[np.ndarray]:
+    """What ``read`` gives for the values of an ``_as_array`` column, a feature at a time."""
+    chunks = filter(len, arrays.chunks)
+    parts = (np.asarray(read(own.flatten())).reshape(len(own), -1).T for own in chunks)
+    return map(np.concatenate, zip(*parts))
+
+
+def _count_values(table: pa.Table, keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """A ``tally`` per set and feature: its distinct values, then their counts."""
+    numbered = table.select(keys).append_column("_row", [np.arange(len(table))])
+    sets = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
+    members = [own.values.to_numpy() for own in sets["_row_list"]]
+    owners = {key: sets[key].combine_chunks() for key in keys}
+    columns = (_by_feature(table["_values"], read) for read in (np.asarray, pa.Array.is_valid))
+    for index, (values, valid) in enumerate(zip(*columns)):
+        if not valid.any():
+            continue
+        present = members if valid.all() else [own[valid[own]] for own in members]
+        tallies = [_tally(values.take(own)) if len(own) else None for own in present]
+        place = np.full(len(sets), index, np.int32)
+        found = pa.record_batch({**owners, "index": place, "tally": tallies})
+        yield found.filter(found["tally"].is_valid())
 
 
 def _tally(values: np.ndarray) -> bytes:
@@ -181,20 +204,71 @@ def _bin_type(first_bins: np.ndarray) -> np.dtype:
     return np.min_scalar_type(np.diff(first_bins).max() - 1)
 
 
+def _binned(
+    values: Iterable[tuple[str, np.ndarray]], features: list[str], cuts: Sequence, rest: pa.Table
+) -> np.ndarray:
+    """A record per row: the bins of its set's ``features``, and the ``_UNBINNED`` of ``rest``."""
+    records = np.empty(len(rest), _record_type(_first_bins(cuts)))
+    for name, own in values:
+        if name in features:
+            place = features.index(name)
+            records["bins"][:, place] = np.searchsorted(cuts[place], own)
+    for name in _UNBINNED:
+        records[name] = np.asarray(rest[name])
+    return records
+
+
+def _first_bins(cuts: Sequence) -> np.ndarray:
+    return np.cumsum([0, *(len(own) + 1 for own in cuts)])
+
+
+def _record_type(first_bins: np.ndarray) -> np.dtype:
+    return np.dtype([("bins", _bin_type(first_bins), (len(first_bins) - 1,)), *_UNBINNED.items()])
+
+
+def _block_of(records: np.ndarray, first_bins: np.ndarray, owner: pa.Table) -> pa.Table:
+    records = records.take(records["row_hash"].argsort(stable=True))
+    arrays = {
+        "bins": records["bins"].T,
+        "labels": np.array([records[target.column] for target in TARGETS]),
+        "row_hash": records["row_hash"],
+        "held_out": records["held_out"],
+    }
+    identity = {"set_no": owner["set_no"], "block": owner["block"], "first_bins": [first_bins]}
+    packed = {name: [np.ascontiguousarray(array).tobytes()] for name, array in arrays.items()}
+    return pa.table(identity | packed)
+
+
 def _bin_block(rows: pa.Table, sets: pa.Table) -> pa.Table:
     if not len(rows) or not len(sets):
         return pa.table({})
-    cuts, names = sets["cuts"][0].values, sets["features"][0].as_py()
-    thresholds, offsets = cuts.values.to_numpy(), cuts.offsets.to_numpy()
-    first_bins, rows = np.cumsum([0, *(np.diff(offsets) + 1).tolist()]), rows.sort_by("row_hash")
-    bins = np.empty((len(cuts), len(rows)), _bin_type(first_bins))
-    for feature, ((first, last), name) in enumerate(zip(pairwise(offsets), names)):
-        bins[feature] = thresholds[first:last].searchsorted(rows[name].to_numpy())
-    arrays = {
-        "bins": bins,
-        "labels": np.array([np.asarray(rows[target.column], float) for target in TARGETS]),
-        "row_hash": np.asarray(rows["row_hash"]),
-        "held_out": np.asarray(rows["held_out"]),
-    }
-    identity = {"set_no": sets["set_no"], "block": sets["block"], "first_bins": [first_bins]}
-    return pa.table(identity | {name: [array.tobytes()] for name, array in arrays.items()})
+    listed, names = sets["cuts"][0].values, sets["features"][0].as_py()
+    thresholds, offsets = listed.values.to_numpy(), listed.offsets.to_numpy()
+    cuts = [thresholds[first:last] for first, last in pairwise(offsets)]
+    records = _binned(((name, rows[name].to_numpy()) for name in names), names, cuts, rows)
+    return _block_of(records, _first_bins(cuts), sets)
+
+
+def _bin_rows(
+    table: pa.Table, sets: Sequence[Row], features: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each block that has rows in the table, with their packed ``records``."""
+    for own in sets:
+        is_own = table["set_no"].to_numpy() == own.set_no
+        if not is_own.any():
+            continue
+        rows = table if is_own.all() else table.filter(is_own)
+        values = zip(features, _by_feature(rows["_values"]))
+        records, numbers = _binned(values, own.features, own.cuts, rows), rows["block"].to_numpy()
+        blocks, sizes = np.unique(numbers, return_counts=True)
+        in_order = records.take(numbers.argsort()).tobytes()
+        bounds = pairwise([0, *(sizes.cumsum() * records.itemsize).tolist()])
+        packed = [in_order[start:end] for start, end in bounds]
+        owner = np.full(len(blocks), own.set_no)
+        yield pa.record_batch({"set_no": owner, "block": blocks, "records": packed})
+
+
+def _gather_block(parts: pa.Table, first_bins: Mapping[int, np.ndarray]) -> pa.Table:
+    own = first_bins[parts["set_no"][0].as_py()]
+    records = np.frombuffer(b"".join(parts["records"].to_numpy()), _record_type(own))
+    return _block_of(records, own, parts.slice(0, 1))

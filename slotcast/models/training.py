@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType
 
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, cached, join_on, observe, select, union_all
-from slotcast.functions.sql import literal, lookup, one_of
+from slotcast.functions.sql import literal, one_of
 from slotcast.models.blocks import BLOCK_BATCHES, BLOCK_FILES, binned_blocks, fit_cuts
 from slotcast.models.params import DEFAULTS, FIT, LEARNER_COLUMNS, RULES, Learner, Tuning
 from slotcast.models.single import fit_in_task
@@ -208,11 +208,13 @@ class _Training:
             *self.keys,
             "set_no",
             "group_rows",
+            "features",
+            "cuts",
             bins="transform(cuts, own -> size(own) + 1)",
             learners=f"transform(learners, (own, learner_no) -> {_LEARNER})",
         )
         for group in batched(listed.toLocalIterator(), SETS_PER_PASS):
-            blocks, tasks = self._spread_blocks(sets, group)
+            blocks, tasks = self._spread_blocks(group)
             with cached(blocks.repartitionById(tasks, "block")) as dealt:
                 jobs = [partial(self._boost, dealt, tasks, group, loss) for loss in OBJECTIVES]
                 fits = pa.Table.from_batches(sum(_side_by_side(self.spark, jobs), []))
@@ -234,21 +236,20 @@ class _Training:
             fits.append(pa.RecordBatch.from_pylist(boosting.run(first_bins, self.keep_nodes), FIT))
         return fits
 
-    def _spread_blocks(self, sets: DataFrame, group: Sequence[Row]) -> tuple[DataFrame, int]:
+    def _spread_blocks(self, group: Sequence[Row]) -> tuple[DataFrame, int]:
         """The stored blocks of some large sets, numbered in one run, and their number of tasks."""
         needed = [math.ceil(row.group_rows / self.tuning.block_rows) for row in group]
         factor = min(max(self.cores // sum(needed), 1), MOST_SUBDIVISION)
         whole = factor * sum(needed)
         counts = [PIECES_PER_BLOCK * factor * count for count in needed]
-        tests, own_block, all_blocks = [], [], {}
+        tests, own_set, own_block = [], [], []
         for row, first, count in zip(group, accumulate(counts, initial=0), counts):
             tests.append(" AND ".join(f"{key} <=> {literal(row[key])}" for key in self.keys))
             own_block.append(f"WHEN {tests[-1]} THEN int({first} + pmod(hash(row_hash), {count}))")
-            all_blocks[row.set_no] = f"sequence({first}, {first + count - 1})"
-        own_rows = self.rows.where(" OR ".join(tests))
-        rows = select(own_rows, "*", block=f"CASE {' '.join(own_block)} END")
-        described = select(sets, "*", block=f"explode({lookup('set_no', all_blocks)})")
-        binned = binned_blocks(rows, described, self.keys)
+            own_set.append(f"WHEN {tests[-1]} THEN {row.set_no}L")
+        set_no, block = (f"CASE {' '.join(cases)} END" for cases in (own_set, own_block))
+        rows = select(self.rows.where(" OR ".join(tests)), "*", set_no=set_no, block=block)
+        binned = binned_blocks(rows, group, self.keys)
         blocks = write_table(binned, f"{self.folder}/blocks", **BLOCK_FILES)
         return blocks, max(min(whole, self.cores), math.ceil(whole / BLOCKS_PER_TASK))
 

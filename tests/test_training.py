@@ -8,11 +8,12 @@ import pytest
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, select, with_columns
 from slotcast.functions.measures import mae
-from slotcast.models import spread, training
+from slotcast.models import blocks, spread, training
 from slotcast.models.blocks import fit_cuts
 from slotcast.models.params import Tuning
 from slotcast.models.scoring import Forecaster
 from slotcast.models.training import examples, fitted_models, scored_candidates
+from slotcast.sizing import with_settings
 from slotcast.sources.folders import list_names, shared_folder
 from slotcast.sources.schemas import PARAMETERS, STRING, schema
 from slotcast.sources.tables import materialize
@@ -244,3 +245,42 @@ def test_cuts_of_many_sets_come_from_packed_counts_however_rows_are_dealt(rows):
     assert "Generate" not in whole._jdf.queryExecution().executedPlan().toString()
     assert [len(row.cuts) for row in whole.orderBy(*keys).collect()] == [2, 2, 1, 1, *[2] * 6]
     assert rows_of(fit_cuts(sets.repartition(7), keys, FEATURES, 16, 12)) == rows_of(whole)
+
+
+def test_a_large_set_is_binned_before_its_rows_are_shuffled(spark, rows, monkeypatch):
+    plans = []
+
+    def noting(frame, path, write=training.write_table, **options):
+        if path.endswith("/blocks"):
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return write(frame, path, **options)
+
+    monkeypatch.setattr(training, "write_table", noting)
+    fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES, block_rows=1500)
+    later, binning, earlier = plans[0].partition("MapInArrow")
+    assert binning and later.count("Exchange") == 1 and "Exchange" not in earlier
+
+
+def test_rows_binned_where_they_lie_give_the_same_blocks(spark, rows, monkeypatch):
+    monkeypatch.setattr(blocks, "COUNTED_ROWS", 100)
+    sets = table(
+        spark,
+        "period string, set_no long, features array<string>, cuts array<array<double>>",
+        [
+            ("a", 0, ["y", "x"], [[5.5], np.linspace(-1, 1, 300).tolist()]),
+            ("b", 1 << 33, ["x"], [[]]),
+        ],
+    )
+    labelled = with_columns(
+        rows,
+        x="IF(id = 7, NULL, x)",
+        set_no=f"IF(period = 'a', 0, {1 << 33})",
+        block="int(IF(period = 'a', id % 3, 3))",
+    )
+    per_block = select(sets, "*", block="explode(sequence(0, 3))")
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        in_place, shuffled = (
+            rows_of(blocks.binned_blocks(labelled, given, ["period"]))
+            for given in (sets.collect(), per_block)
+        )
+    assert len(in_place) == 4 and in_place == shuffled

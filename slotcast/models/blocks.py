@@ -16,8 +16,8 @@ from slotcast.functions.measures import significant_bits
 from slotcast.settings import TARGETS, Keys
 from slotcast.sources.schemas import DOUBLE, INT, schema
 
-# A task counts or bins the values of about this many rows at a time: 50 MB of features.
-COUNTED_ROWS = 200_000
+# A task counts or bins the values of about this many rows at a time: 25 MB of features.
+COUNTED_ROWS = 100_000
 # How many tallies a task merges in one step, and how many features' cuts it sends together.
 _TALLIES_AT_ONCE = 64
 
@@ -28,12 +28,11 @@ _BLOCK_COLUMNS = (
 # What a block holds of each row beside its bins.
 _UNBINNED = {target.column: float for target in TARGETS} | {"row_hash": np.int64, "held_out": bool}
 
+# A tally is a row of many kilobytes, and a feature has one for every run of rows.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # A block is one row of megabytes, where Parquet, the cache and Arrow expect thousands to a batch.
 BLOCK_FILES = {"maxRecordsPerFile": 6, "parquet.enable.dictionary": False}
-BLOCK_BATCHES = {
-    "spark.sql.inMemoryColumnarStorage.batchSize": 1,
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
-}
+BLOCK_BATCHES = {"spark.sql.inMemoryColumnarStorage.batchSize": 1, **SMALL_BATCHES}
 
 
 class Block(NamedTuple):
@@ -180,7 +179,8 @@ def _cut_tallies(batches: Iterable[pa.RecordBatch], max_bins: int) -> Iterator[p
                 repeated, rows = np.concatenate([[values, counts], *parts], axis=1)
                 values, places = np.unique(repeated, return_inverse=True)
                 counts = np.bincount(places, rows)
-            yield owners[0], _cuts(values, counts.astype(np.int64), max_bins)
+            # A slice would keep its whole batch of tallies in memory until the cuts are sent.
+            yield owners[0].take([0]), _cuts(values, counts.astype(np.int64), max_bins)
 
     for some in batched(features(), _TALLIES_AT_ONCE):
         owners, cuts = zip(*some)

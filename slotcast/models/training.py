@@ -27,7 +27,13 @@ from pyspark.sql.types import ArrayType
 from slotcast.errors import ConfigurationError
 from slotcast.frames import aggregate, cached, join_on, observe, select, union_all
 from slotcast.functions.sql import literal, one_of
-from slotcast.models.blocks import BLOCK_BATCHES, BLOCK_FILES, binned_blocks, fit_cuts
+from slotcast.models.blocks import (
+    BLOCK_BATCHES,
+    BLOCK_FILES,
+    SMALL_BATCHES,
+    binned_blocks,
+    fit_cuts,
+)
 from slotcast.models.params import DEFAULTS, FIT, LEARNER_COLUMNS, RULES, Learner, Tuning
 from slotcast.models.single import fit_in_task
 from slotcast.models.spread import SpreadBoosting
@@ -148,7 +154,8 @@ class _Training:
             large_rows=f"sum(IF({is_large}, group_rows, 0))",
             broken_rule="min(broken_rule)",
         )
-        sets = write_table(described, f"{self.folder}/sets")
+        with with_settings(self.spark, SMALL_BATCHES):
+            sets = write_table(described, f"{self.folder}/sets")
         if rule := found.get["broken_rule"]:
             raise ConfigurationError(f"A candidate does not meet: {rule}.")
 

@@ -1,8 +1,10 @@
 """Training and scoring as Spark jobs: how the work is spread must not change the result."""
 
+import weakref
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotcast.errors import ConfigurationError
@@ -284,3 +286,32 @@ def test_rows_binned_where_they_lie_give_the_same_blocks(spark, rows, monkeypatc
             for given in (sets.collect(), per_block)
         )
     assert len(in_place) == 4 and in_place == shuffled
+
+
+def test_tallies_enter_python_in_small_batches(spark, rows, monkeypatch):
+    limits = []
+
+    def noting(frame, path, write=training.write_table, **options):
+        if path.endswith("/sets"):
+            limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return write(frame, path, **options)
+
+    monkeypatch.setattr(training, "write_table", noting)
+    fit_models(rows, candidates(spark, [STUMP]), ["period"], FEATURES)
+    assert limits == ["2m"]
+
+
+def test_the_cuts_of_a_feature_keep_none_of_its_batches_alive():
+    buffers, alive = [], []
+
+    def batches():
+        for index in range(20):
+            place = np.array([index], np.int32)
+            buffers.append(weakref.ref(place))
+            alive.append(sum(buffer() is not None for buffer in buffers))
+            tally = np.array([index, index + 1, 5, 5], float).tobytes()
+            yield pa.record_batch({"index": place, "tally": [tally], "_set": ["a"]})
+
+    found = pa.Table.from_batches(blocks._cut_tallies(batches(), 16))
+    assert found.to_pylist() == [{"index": n, "cuts": [n + 0.5]} for n in range(20)]
+    assert max(alive) <= 3

@@ -7,6 +7,10 @@ from slotcast.functions.measures import not_nan
 from slotcast.functions.sql import ROWS_SO_FAR, over
 from slotcast.settings import Keys
 
+# Spark goes through a sliding frame anew for every row. Beyond this width, two running counts
+# cost less.
+NARROW_FRAME = 8
+
 
 class Past:
     """Builds such expressions, and notes the window columns that they are written in.
@@ -32,7 +36,9 @@ class Past:
 
     def all_present(self, column: str, rows: int) -> str:
         """True if there are that many rows and each has a value."""
-        return f"{self._over_last(rows, f'count({column})')} = {rows}"
+        if rows <= NARROW_FRAME:
+            return f"{self._over_last(rows, f'count({column})')} = {rows}"
+        return f"{self._count_up_to(column, 1)} - {self._count_up_to(column, rows + 1)} = {rows}"
 
     def mean(self, column: str, rows: int) -> str:
         """The mean."""
@@ -62,6 +68,10 @@ class Past:
         value = self._over_last(rows, f"{function}({column})")
         return f"IF({self.all_present(column, rows)}, {value}, NULL)"
 
+    def _count_up_to(self, column: str, back: int) -> str:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {back} PRECEDING"
+        return self._window(f"count({column})", frame)
+
     def _over_last(self, rows: int, function: str) -> str:
         return self._window(function, f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING")
 

@@ -58,10 +58,13 @@ def backtest_scalers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def standardize(rows: DataFrame, fitted_on: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale each period's features by its rows in ``fitted_on``; a period without any is lost."""
     flat, scaled = {}, {}
+    # A feature without a scaler is divided by 0, which gives null. Statistics that are never null
+    # save two tests for every value.
     for name in features:
         for statistic in ("mean", "scale"):
-            flat[f"_{statistic}_{name}"] = f"map_from_arrays(features, {statistic}s)['{name}']"
-        scaled[name] = f"({name} - _mean_{name}) / _scale_{name}"
+            found = f"map_from_arrays(features, {statistic}s)['{name}']"
+            flat[f"_{statistic}_{name}"] = f"coalesce({found}, 0D)"
+        scaled[name] = f"try_divide({name} - _mean_{name}, _scale_{name})"
     scalers = select(fit_scalers(fitted_on, ["period"], features), "period", **flat)
     # The broadcast side has one row per period, however many series there are.
     joined = rows.join(F.broadcast(scalers), "period")

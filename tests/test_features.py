@@ -105,3 +105,15 @@ def test_scaling_uses_the_population_deviation_of_the_fitted_rows(spark):
     assert scaled["x"].tolist() == pytest.approx([-1.224745, 0, 1.224745, 120.024997])
     assert scaled["flat"].tolist() == [0, 0, 0, 1]
     assert scaled["absent"].isna().all()
+
+
+def test_a_wide_frame_is_not_counted_anew_for_every_row(spark):
+    rows = featured(spark, slot_rows(1, "2023-06-01", 8), [QUARTER_HOUR]).select("complete")
+    assert "RowFrame, -32, -1" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(rows) == [(False,)] * 224 + [(True,)] * 32
+
+
+def test_a_feature_without_fitted_values_is_scaled_to_null(spark):
+    rows = table(spark, "period string, x double, late double", [("1h", 1, None), ("1h", 3, 4)])
+    scaled = scaling.standardize(rows, rows.where("x = 1"), ["x", "late"])
+    assert rows_of(scaled, "x", "late") == [(0, None), (2, None)]

@@ -1,8 +1,10 @@
 """Large inputs get more tasks, which changes neither the results nor the session."""
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotcast import sizing
@@ -104,3 +106,21 @@ def test_scalers_and_cuts_get_more_tasks_for_more_rows(spark, workspace):
     ):
         assert forecast.train(workspace, candidates).count() == 1
     assert ", 12), ENSURE_REQUIREMENTS" in plans[0]
+
+
+def test_stored_tables_are_not_sorted_by_period_and_features_stay_in_time_order(spark, workspace):
+    slots, plans, writers = slot_rows(1, "2023-06-01", 10) + slot_rows(2, "2023-06-01", 10), [], []
+
+    def noting(*arguments, write=planned(plans, prepare.write_table)):
+        writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(*arguments)
+
+    with patch.object(prepare, "write_table", noting):
+        prepare.aggregate_history(table(spark, "slot_history", slots), workspace)
+        prepare.featurize(workspace)
+    assert min(writers) > len(workspace.periods) and "Sort [period" not in plans[1]
+    files = list(Path(workspace.path("features")).glob("*/*.parquet"))
+    assert len({file.parent for file in files}) == len(workspace.periods)
+    for file in files:
+        times = pq.read_table(file)["interval_start"].to_pylist()
+        assert times == sorted(times)
